@@ -10,14 +10,10 @@ from pricelens.functions import ColumnOrName, as_column
 # The spellings accepted for each type. Spark's own casts also take 'NaN', '45d', '0x1p3' and '2019-03'.
 _SPELLINGS = {
     "int": r"\A *[+-]?\d++ *\z",
-    "double": r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z",
+    "double": r"\A-?\d{1,300}+(?:\.\d*+)?\z",
     "date": r"\A *(?!0000)\d{4}-\d\d-\d\d *\z",
 }
-
-
-def is_spelt_as(text: ColumnOrName, sql_type: str) -> Column:
-    """Whether the text, apart from outer spaces, has the plain form of an 'int', 'double' or 'date'."""
-    return F.rlike(text, F.lit(_SPELLINGS[sql_type]))
+_ANY_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -28,8 +24,11 @@ def is_finite(value: ColumnOrName) -> Column:
 def safe_cast(text: ColumnOrName, sql_type: str) -> Column:
     """Text as an 'int', a finite 'double' or a real yyyy-MM-dd 'date'; anything else gives null."""
     value = as_column(text).try_cast(sql_type)
-    valid = is_spelt_as(text, sql_type)
-    return F.when(valid & is_finite(value) if sql_type == "double" else valid, value)
+    plain = F.when(F.rlike(text, F.lit(_SPELLINGS[sql_type])), value)
+    if sql_type != "double":
+        return plain
+    # Only the rare number with an exponent or hundreds of digits can overflow, and is converted twice to find out.
+    return plain.when(F.rlike(text, F.lit(_ANY_DECIMAL)) & is_finite(value), value)
 
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: float = 1.0) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.frames import append_rows
 from pricelens.operators.typed_sheets import column_types, misfits, named_values, sheet_columns, typed_table
-from pricelens.sources.landing import list_files, scan_files
-from pricelens.sources.workbooks import decode_workbooks
+from pricelens.sources.landing import list_files
+from pricelens.sources.workbooks import read_workbooks
 from pricelens.storage.scratch import weigh
 from pricelens.storage.tables import Store
 
@@ -30,7 +30,7 @@ def read_sheets(spark: SparkSession, folders: Mapping[str, str], pattern: str =
         listing = list_files(spark, folder, pattern)
         if not listing.n_files:
             raise FileNotFoundError(f"no file matches {pattern} in {folder}")
-        sheets = decode_workbooks(scan_files(spark, folder, pattern), first_sheet=True, dates=True)
+        sheets = read_workbooks(spark, folder, pattern, listing, first_sheet=True, dates=True)
         if sheets.n_unreadable or listing.empty:
             raise ValueError(f"{folder} holds {sheets.n_unreadable + len(listing.empty)} unreadable workbooks")
         cells.append(sheets.cells.withColumn("target_table", F.lit(target)))

@@ -110,7 +110,7 @@ def inflation_forecast_study(spark: SparkSession, export_dir: str, report_dir: s
     """Measure the gap to the official index, forecast the staple, gather the key findings; return the outlook."""
     prices = _analysed_export(spark, export_dir)
     gapped = gaps.inflation_gap(prices)
-    regions, commodities = materialize_all(gaps.region_gap(gapped), series.price_series(prices, ["commodity_name"]))
+    trend, commodities = materialize_all(gaps.gap_trend(gapped), series.price_series(prices, ["commodity_name"]))
     report = Store(spark, report_dir)
     report.replace(
         {
@@ -119,10 +119,10 @@ def inflation_forecast_study(spark: SparkSession, export_dir: str, report_dir: s
             "forecast_components": partial(commodity_components, commodities),
             "island_forecasts": partial(island_forecasts, prices, staple),
             "key_findings": partial(comparison.key_findings, prices),
-            "region_gap": regions,
-            "top_bottom_gaps": partial(gaps.top_and_bottom, regions),
-            "divergent_region_trend": partial(gaps.most_divergent_trend, gaps.gap_trend(gapped)),
-            "gap_year_pivot": partial(gaps.gap_by_year, gapped),
+            "region_gap": partial(gaps.region_gap, gapped),
+            "top_bottom_gaps": partial(gaps.top_and_bottom, trend),
+            "divergent_region_trend": partial(gaps.most_divergent_trend, trend),
+            "gap_year_pivot": partial(gaps.gap_by_year, trend),
         }
     )
     return _staple_outlook(report.read_all())

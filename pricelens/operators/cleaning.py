@@ -1,18 +1,31 @@
 """From bronze text to typed silver rows. The price operators are row-wise and work on streams too."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import month_index, month_number
-from pricelens.functions.numbers import is_finite, is_spelt_as, safe_cast
+from pricelens.functions.numbers import is_finite, safe_cast
 from pricelens.functions.text import is_tag, leading_code, tidy_text
+from pricelens.operators.crosstab import ANNUAL_AVERAGE, attach_labels, resolve_header, row_labels
+from pricelens.operators.frames import computed_once
 from pricelens.operators.regions import RegionRules, canonicalize_exact, canonicalize_patterns, classify_members
 
 # Reasons for which cleaning drops a record. Records with any other reason reach silver and fail an assertion there.
 DROP_REASONS = ("tag_row", "no_date", "no_price", "bad_price", "nonpositive_price")
 
+_INDEX_COLUMNS = (
+    "source_file",
+    "row_idx",
+    "col_idx",
+    "region_name",
+    "commodity_description",
+    "commodity_code",
+    "cpi_year",
+    "cpi_month",
+    "cpi_month_num",
+    "cpi_value",
+)
+
 
 def drop_tag_rows(records: DataFrame, column: str = "obs_date") -> DataFrame:
     """Remove header rows that were pasted among the records; records without a date stay."""
@@ -25,12 +38,17 @@ def clean_prices(records: DataFrame, rules: RegionRules) -> DataFrame:
     A record needs some date text and a price above zero. A date that cannot be read stays, as null, so that the
     assertions bring it to light.
     """
-    price = F.col("value_php").try_cast("double")
-    usable = drop_tag_rows(records).where("obs_date IS NOT NULL")
-    usable = usable.where(is_spelt_as("value_php", "double") & (price > 0) & (price < math.inf))
-    named = canonicalize_exact(usable, "adm1_name", rules.aliases)
-    placed = classify_members(named, "region_name", rules.islands, rules.default_island)
-    return placed.withColumn("price_date", safe_cast("obs_date", "date")).select(
+    parsed = computed_once(
+        drop_tag_rows(records).where("obs_date IS NOT NULL AND value_php IS NOT NULL"),
+        price_date=safe_cast("obs_date", "date"),
+        price_php=safe_cast("value_php", "double"),
+    )
+    named = canonicalize_exact(parsed.where("price_php > 0"), "adm1_name", rules.aliases)
+    if rules.spelling_islands is None:
+        placed = classify_members(named, "region_name", rules.islands, rules.default_island)
+    else:
+        placed = classify_members(named, tidy_text("adm1_name", "upper"), rules.spelling_islands, rules.default_island)
+    return placed.select(
         "source_file",
         "line_no",
         "landed_at",
@@ -47,7 +65,7 @@ def clean_prices(records: DataFrame, rules: RegionRules) -> DataFrame:
         tidy_text("item_name").alias("commodity_name"),
         tidy_text("item_unit", "upper").alias("unit"),
         tidy_text("item_price_type", "title").alias("price_type"),
-        price.alias("price_php"),
+        "price_php",
         safe_cast("value_usd", "double").alias("price_usd"),
     )
 
@@ -57,19 +75,23 @@ def clean_index(records: DataFrame, rules: RegionRules) -> DataFrame:
 
     Records lacking a region, item or value go, as do annual averages. An unknown month keeps its row, without a number.
     """
-    usable = records.dropna(subset=["region", "commodity", "cpi_value"]).where("cpi_month <> 'Ave'")
-    return canonicalize_patterns(usable, "region", rules.patterns, whole_words=rules.whole_words).select(
-        "source_file",
-        "row_idx",
-        "col_idx",
-        "region_name",
-        F.col("commodity").alias("commodity_description"),
-        leading_code("commodity").alias("commodity_code"),
-        "cpi_year",
-        "cpi_month",
-        month_number("cpi_month").alias("cpi_month_num"),
-        "cpi_value",
-    )
+    return _clean_months(_clean_labels(records.where("cpi_value IS NOT NULL"), rules)).select(*_INDEX_COLUMNS)
+
+
+def clean_index_sheets(cells: DataFrame, rules: RegionRules) -> DataFrame:
+    """`clean_index` straight from the cells of index sheets, cleaning each label once instead of once per value."""
+    rows, header = _clean_labels(row_labels(cells), rules), _clean_months(resolve_header(cells))
+    return attach_labels(cells, rows, header).select(*_INDEX_COLUMNS)
+
+
+def _clean_labels(df: DataFrame, rules: RegionRules) -> DataFrame:
+    labelled = df.where("region IS NOT NULL AND commodity IS NOT NULL")
+    named = canonicalize_patterns(labelled, "region", rules.patterns, whole_words=rules.whole_words)
+    return named.withColumns({"commodity_description": F.col("commodity"), "commodity_code": leading_code("commodity")})
+
+
+def _clean_months(df: DataFrame) -> DataFrame:
+    return df.where(F.col("cpi_month") != ANNUAL_AVERAGE).withColumn("cpi_month_num", month_number("cpi_month"))
 
 
 def clean_rates(history: DataFrame) -> DataFrame:
@@ -90,25 +112,25 @@ def positive_rates(rates: DataFrame) -> DataFrame:
     return rates.where("usd_php_rate > 0")
 
 
-def _with_reason(records: DataFrame) -> DataFrame:
-    """Add the first thing wrong with each raw price record, if any, and whether cleaning drops it for that."""
-    price = safe_cast("value_php", "double")
+def _assessed(records: DataFrame) -> DataFrame:
+    """Add each raw price record's date and price, the first thing wrong with it, and whether that gets it dropped."""
+    parsed = computed_once(records, _date=safe_cast("obs_date", "date"), _price=safe_cast("value_php", "double"))
     reason = (
         F.when(is_tag("obs_date"), "tag_row")
         .when(F.isnull("obs_date"), "no_date")
         .when(F.isnull("value_php"), "no_price")
-        .when(F.isnull(price), "bad_price")
-        .when(price <= 0, "nonpositive_price")
-        .when(F.isnull(safe_cast("obs_date", "date")), "bad_date")
+        .when(F.isnull("_price"), "bad_price")
+        .when(F.col("_price") <= 0, "nonpositive_price")
+        .when(F.isnull("_date"), "bad_date")
         .when(F.isnull("adm1_name"), "no_region")
         .when(F.isnull("item_name"), "no_commodity")
     )
-    return records.withColumn("reason", reason).withColumn("dropped", F.col("reason").isin(*DROP_REASONS))
+    return parsed.withColumn("reason", reason).withColumn("dropped", F.col("reason").isin(*DROP_REASONS))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The raw price records that cleaning drops or that would fail an assertion, with `reason` and `dropped`."""
-    return _with_reason(records).where("reason IS NOT NULL")
+    return _assessed(records).where("reason IS NOT NULL").drop("_date", "_price")
 
 
 def split_quarantine(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,10 +145,10 @@ def split_quarantine(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def delivery_quality(records: DataFrame, late_after_months: int = 2) -> DataFrame:
     """Per delivered file: how many records it has, and how many are dropped, failing or late."""
-    delay = month_index("landed_at") - month_index(safe_cast("obs_date", "date"))
+    delay = month_index("landed_at") - month_index("_date")
     kept = ~F.coalesce("dropped", F.lit(False))
     return (
-        _with_reason(records)
+        _assessed(records)
         .groupBy("source_file")
         .agg(
             F.count("*").alias("n_records"),

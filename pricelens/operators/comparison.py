@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricelens.columns import FOOD_INDEX, ITEM, RATE, RATIO
 from pricelens.functions.dates import month_start
 from pricelens.functions.numbers import percent_change
-from pricelens.operators.frames import labelled_rows
+from pricelens.operators.frames import aggregate_known, labelled_rows
 from pricelens.operators.ordering import highest, lowest, ranked
 
 BASE_YEAR = 2018
@@ -24,11 +24,7 @@ _VOLATILITY_PLACES = 6
 
 def mean_price(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of prices and their mean for each group."""
-    return (
-        prices.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_obs"), F.avg("price_php").alias("avg_price_php"))
-    )
+    return aggregate_known(prices, keys, F.count("*").alias("n_obs"), F.avg("price_php").alias("avg_price_php"))
 
 
 def region_ranking(prices: DataFrame) -> DataFrame:
@@ -60,7 +56,7 @@ def region_extremes(prices: DataFrame) -> DataFrame:
 def category_by_island(prices: DataFrame, groups: Sequence[str] = ISLAND_GROUPS) -> DataFrame:
     """Mean price with a row per category and a lower-case column per island group."""
     cells = (F.avg(F.when(F.col("island_group") == name, F.col("price_php"))).alias(name.lower()) for name in groups)
-    return prices.dropna(subset="commodity_category").groupBy("commodity_category").agg(*cells)
+    return aggregate_known(prices, ["commodity_category"], *cells)
 
 
 def category_trend(prices: DataFrame) -> DataFrame:
@@ -97,11 +93,8 @@ def period_change(prices: DataFrame, base: int = BASE_YEAR, end: int = END_YEAR)
 
 def volatility(prices: DataFrame, by: str = "commodity_name") -> DataFrame:
     """Groups ranked by the sample deviation of their prices, highest first; a group of one has none and comes last."""
-    spreads = (
-        prices.dropna(subset=by)
-        .groupBy(by)
-        .agg(F.count("*").alias("n_obs"), F.stddev_samp("price_php").alias("std_price_php"))
-    )
+    spread = F.stddev_samp("price_php").alias("std_price_php")
+    spreads = aggregate_known(prices, [by], F.count("*").alias("n_obs"), spread)
     return ranked(spreads, [F.round("std_price_php", _VOLATILITY_PLACES).desc_nulls_last(), by], "volatility_rank")
 
 

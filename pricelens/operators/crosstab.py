@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numbers import safe_cast
 from pricelens.functions.text import strip, text_matches
+from pricelens.operators.frames import computed_once
 
 BLOCK_ROWS = 4096
 
@@ -92,27 +93,29 @@ def row_labels(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataF
     return filled.where(~text_matches("commodity", equals=HEADING_LABELS, contains=HEADING_PHRASES))
 
 
-def numeric_cells(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
-    """The data cells that hold a finite number, as `cpi_value`; placeholders such as '..' and annotated figures go."""
-    return (
-        cells.where(f"row_idx >= {layout.first_data_row}")
+def attach_labels(
+    cells: DataFrame, rows: DataFrame, header: DataFrame, layout: SheetLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """The cells that hold a finite number, as `cpi_value`, with all columns of their row's labels and their heading.
+
+    Placeholders such as '..' and annotated figures go.
+    """
+    item_cells = cells.where(f"col_idx = {layout.item_column}")
+    blocks = item_cells.select("source_file", _block("row_idx").alias("_block")).distinct()
+    # Every block gets its own copy of the header, so the columns of a long sheet are not hot join keys.
+    block_headers = header.join(blocks.hint("shuffle_hash"), "source_file")
+    # Cells compress so well that Spark, going by file size, would otherwise broadcast them instead of their labels.
+    placed = (
+        cells.join(rows.hint("shuffle_hash"), ["source_file", "row_idx"])
+        .withColumn("_block", _block("row_idx"))
+        .join(block_headers.hint("shuffle_hash"), ["source_file", "_block", "col_idx"])
         .withColumn("cell_text", strip("cell_text"))
-        .select("source_file", "row_idx", "col_idx", safe_cast("cell_text", "double").alias("cpi_value"))
-        .where("cpi_value IS NOT NULL")
     )
+    numbers = computed_once(placed, cpi_value=safe_cast("cell_text", "double"))
+    return numbers.where("cpi_value IS NOT NULL").drop("cell_text", "_block")
 
 
 def unpivot_crosstab(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """One record per numeric cell under a month heading, with its region, item, year and month."""
-    blocks = (
-        cells.where(f"col_idx = {layout.item_column}").select("source_file", _block("row_idx").alias("_block")).distinct()
-    )
-    # Every block gets its own copy of the header, so the columns of a long sheet are not hot join keys.
-    headers = resolve_header(cells, layout).join(blocks, "source_file")
-    return (
-        numeric_cells(cells, layout)
-        .join(row_labels(cells, layout), ["source_file", "row_idx"])
-        .withColumn("_block", _block("row_idx"))
-        .join(headers, ["source_file", "_block", "col_idx"])
-        .select("source_file", "row_idx", "col_idx", "region", "commodity", "cpi_year", "cpi_month", "cpi_value")
-    )
+    records = attach_labels(cells, row_labels(cells, layout), resolve_header(cells, layout), layout)
+    return records.select("source_file", "row_idx", "col_idx", "region", "commodity", "cpi_year", "cpi_month", "cpi_value")

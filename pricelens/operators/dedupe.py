@@ -34,7 +34,8 @@ def _pick(
 ) -> DataFrame:
     others = [name for name in df.columns if name not in (*keys, *order)]
     named = [value.alias(name) for name, value in aggregates.items()]
-    winners = df.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_winner"), *named)
+    # This aggregate sorts its input by key. With a hash in front, the sort compares numbers instead of long texts.
+    winners = df.groupBy(F.xxhash64(*keys), *keys).agg(extreme(F.struct(*order, *others)).alias("_winner"), *named)
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in df.columns), *aggregates)
 
 

@@ -145,5 +145,19 @@ def backtest(
         fit(F.col("training"), settings).alias("model"),
         "testing",
     )
-    predicted = predict(models.select("*", F.inline_outer("testing")), settings=settings)
-    return predicted.select(*keys, "ds", "n_train", "y", "naive_yhat", "yhat", "yhat_lower", "yhat_upper")
+    points = models.select("*", F.posexplode_outer("testing")).selectExpr("*", "col.*", "pos + 1 AS step")
+    return predict(points, settings=settings).select(
+        *keys, "ds", "step", "n_train", "y", "naive_yhat", "yhat", "yhat_lower", "yhat_upper"
+    )
+
+
+def accuracy_by_step(tested: DataFrame) -> DataFrame:
+    """Per step ahead in a `backtest`: the mean percentage errors, and how often the model wins and its interval holds."""
+    miss, naive_miss = (F.abs(percent_change("y", prediction)) for prediction in ("yhat", "naive_yhat"))
+    return tested.groupBy("step").agg(
+        F.count("*").alias("n_series"),
+        F.avg(miss).alias("error_pct"),
+        F.avg(naive_miss).alias("naive_error_pct"),
+        F.avg((miss < naive_miss).cast("int")).alias("win_share"),
+        F.avg(F.expr("int(y BETWEEN yhat_lower AND yhat_upper)")).alias("covered_share"),
+    )

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,24 @@ def append_rows(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters test.
+
+    Spark pushes a filter down by copying the expressions behind its columns, and so would parse the same text once per
+    test. It cannot do that through a generator, and a generator of one row costs next to nothing.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def aggregate_known(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by `keys`, leaving out the groups with a null in their key.
+
+    The test is itself an aggregate. As a plain filter it would be moved to the scan and compute every key twice.
+    """
+    known = F.bool_and(reduce(and_, map(F.isnotnull, keys)))
+    return df.groupBy(*keys).agg(*aggregates, known.alias("_known")).where("_known").drop("_known")
+
+
 def with_placeholders(df: DataFrame, column: str, values: Sequence[str | int]) -> DataFrame:
     """Add an otherwise null row for each value, so that grouping by `column` reports empty groups as well."""
     one_row = df.sparkSession.range(1, numPartitions=1)

@@ -4,15 +4,17 @@ The gap is the price minus the index: pesos minus index points, pooled over all
 natural unit, and is meant for comparing regions and months with each other.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.columns import FOOD_INDEX, RATIO
-from pricelens.operators.comparison import BASE_YEAR, END_YEAR
+from pricelens.columns import FOOD_INDEX, MARKET_SERIES, RATIO
+from pricelens.operators.comparison import BASE_YEAR, END_YEAR, mean_price
+from pricelens.operators.enrichment import attach_index
 from pricelens.operators.frames import append_rows
 from pricelens.operators.ordering import top_k
+from pricelens.storage.scratch import materialize
 
 
 def inflation_gap(enriched: DataFrame) -> DataFrame:
@@ -35,8 +37,22 @@ def gap_trend(gaps: DataFrame) -> DataFrame:
     return gaps.groupBy("price_date", "region_name").agg(F.count("*").alias("n_obs"), F.avg("gap").alias("avg_gap"))
 
 
-def top_and_bottom(regions: DataFrame, k: int = 3) -> DataFrame:
-    """The `k` rows of `region_gap` with the highest and the `k` with the lowest mean gap, whatever their sign."""
+def gap_trend_against(prices: DataFrame, basket: DataFrame) -> DataFrame:
+    """`gap_trend` for prices that are not enriched yet. They are averaged first, so only the means meet the index."""
+    means = mean_price(prices, ["price_date", "region_name"]).selectExpr(
+        "*", "avg_price_php AS price_php", "year(price_date) AS price_year", "month(price_date) AS price_month"
+    )
+    return inflation_gap(attach_index(means, basket)).selectExpr("price_date", "region_name", "n_obs", "gap AS avg_gap")
+
+
+def _mean_gap(condition: str = "true") -> Column:
+    """Aggregate over rows of `gap_trend`: the mean gap of the prices behind those that meet the condition."""
+    return F.expr(f"sum(avg_gap * n_obs) FILTER (WHERE {condition}) / sum(n_obs) FILTER (WHERE {condition})")
+
+
+def top_and_bottom(trend: DataFrame, k: int = 3) -> DataFrame:
+    """The `k` regions of a `gap_trend` with the highest and the `k` with the lowest mean gap, whatever its sign."""
+    regions = materialize(trend.groupBy("region_name").agg(_mean_gap().alias("avg_gap")))
     return append_rows(
         top_k(regions, [order, "region_name"], k, "gap_rank").select(
             F.lit(side).alias("side"), "gap_rank", "region_name", "avg_gap"
@@ -48,14 +64,37 @@ def top_and_bottom(regions: DataFrame, k: int = 3) -> DataFrame:
 def most_divergent_trend(trend: DataFrame, k: int = 5) -> DataFrame:
     """The `gap_trend` of the `k` regions whose mean gap is furthest from zero."""
     regions = trend.groupBy("region_name").agg(
-        F.expr("abs(sum(avg_gap * n_obs) / sum(n_obs))").alias("divergence"),
-        F.collect_list(F.struct("price_date", "avg_gap")).alias("one_per_date"),
+        F.abs(_mean_gap()).alias("divergence"), F.collect_list(F.struct("price_date", "avg_gap")).alias("one_per_date")
     )
     chosen = top_k(regions, [F.desc("divergence"), "region_name"], k, "divergence_rank")
     return chosen.select("region_name", "divergence_rank", F.inline("one_per_date"))
 
 
-def gap_by_year(gaps: DataFrame, years: Iterable[int] = range(BASE_YEAR, END_YEAR + 1)) -> DataFrame:
-    """Mean gap with a row per region and a column `y<year>` per year."""
-    cells = (F.avg(F.when(F.col("price_year") == year, F.col("gap"))).alias(f"y{year}") for year in years)
-    return gaps.groupBy("region_name").agg(*cells)
+def gap_by_year(trend: DataFrame, years: Iterable[int] = range(BASE_YEAR, END_YEAR + 1)) -> DataFrame:
+    """The mean gap of a `gap_trend` with a row per region and a column `y<year>` per year."""
+    return trend.groupBy("region_name").agg(*(_mean_gap(f"year(price_date) = {n}").alias(f"y{n}") for n in years))
+
+
+def yearly_inflation(prices: DataFrame, basket: DataFrame) -> DataFrame:
+    """Per region and month: how much market prices rose over twelve months, beside the rise of the official index.
+
+    Unlike the gap, both are percentages. Market inflation is the geometric mean of the changes of the goods that the
+    same market priced in both months, so a shift in what is reported does not pass for a change in prices.
+    """
+    month = ["region_name", "price_year", "price_month"]
+    goods = mean_price(prices, [*MARKET_SERIES, "price_year", "price_month"])
+    market = (
+        _with_yearly_ratio(goods, MARKET_SERIES, "avg_price_php")
+        .groupBy(*month)
+        .agg(F.count("ratio").alias("n_series"), F.expr("expm1(avg(ln(ratio))) * 100").alias("market_inflation_pct"))
+    )
+    index = basket.select("region_name", "cpi_year", "cpi_month_num", "avg_food_cpi").toDF(*month, "index")
+    official = _with_yearly_ratio(index.where("index > 0 AND price_year <= 9999"), ["region_name"], "index")
+    rises = official.selectExpr(*month, "(ratio - 1) * 100 AS official_inflation_pct")
+    both = market.where("n_series > 0").join(rises, month, "left")
+    return both.withColumn("excess_pct", F.expr("market_inflation_pct - official_inflation_pct"))
+
+
+def _with_yearly_ratio(monthly: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    a_year_ago = Window.partitionBy(*keys).orderBy(F.expr("price_year * 12 + price_month")).rangeBetween(-12, -12)
+    return monthly.withColumn("ratio", F.try_divide(value, F.max(value).over(a_year_ago)))

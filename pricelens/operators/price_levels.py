@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.columns import ITEM, MARKET
-from pricelens.operators.frames import append_rows
+from pricelens.operators.frames import aggregate_known, append_rows
 from pricelens.parallel import concurrently
 from pricelens.storage.scratch import broadcast_within_limit, materialize, measure, weigh
 
@@ -37,11 +37,8 @@ def market_price_levels(prices: DataFrame, tolerance: float = 1e-5, max_passes:
 
     The fit stops once the log prices left unexplained, summed per market, add up to `tolerance` in absolute value.
     """
-    cells = materialize(
-        prices.dropna(subset=[*MARKET, *ITEM])
-        .groupBy(*MARKET, *ITEM)
-        .agg(F.count("*").alias("n"), F.sum(F.log("price_php")).alias("log_sum"))
-    )
+    totals = (F.count("*").alias("n"), F.sum(F.log("price_php")).alias("log_sum"))
+    cells = materialize(aggregate_known(prices, [*MARKET, *ITEM], *totals))
     number = F.monotonically_increasing_id()
     by_market = cells.groupBy(*MARKET).agg(F.sum("n").alias("n_obs"))
     by_item = cells.groupBy(*ITEM).agg(F.expr("sum(log_sum) / sum(n) AS log_mean"), F.count("*").alias("n_sellers"))

@@ -9,7 +9,7 @@ from pricelens.columns import OBSERVATION
 from pricelens.functions.dates import month_label
 from pricelens.functions.keys import fingerprint
 from pricelens.functions.numbers import safe_ratio
-from pricelens.operators.frames import labelled_rows, with_placeholders
+from pricelens.operators.frames import aggregate_known, labelled_rows, with_placeholders
 from pricelens.operators.ordering import running_total
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -33,6 +33,11 @@ def profile(prices: DataFrame) -> DataFrame:
     )
 
 
+def preview(prices: DataFrame, n: int = 5) -> DataFrame:
+    """The `n` earliest prices, for a first look at a table."""
+    return prices.orderBy(F.asc_nulls_last("price_date"), "source_file", "line_no").limit(n)
+
+
 def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, how many rows lack a value and what percentage that is."""
     counts = df.agg(F.count("*").alias("n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns))
@@ -98,7 +103,7 @@ def approx_describe(df: DataFrame, measures: Sequence[str], rank_error: float =
 def approx_price_bands(prices: DataFrame, keys: Sequence[str], rank_error: float = 0.01) -> DataFrame:
     """Per group with non-null keys, the approximate 10th, 50th and 90th percentile of its prices."""
     band = (value.alias(name) for name, value in _approximate("price_php", BAND, rank_error).items())
-    return prices.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("n_obs"), *band)
+    return aggregate_known(prices, keys, F.count("*").alias("n_obs"), *band)
 
 
 def approx_profile(prices: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.frames import append_rows, labelled_rows, with_placeholders
+from pricelens.columns import MARKET_SERIES, OBSERVATION
+from pricelens.functions.numbers import percent_change
+from pricelens.operators.frames import aggregate_known, append_rows, labelled_rows, with_placeholders
 from pricelens.operators.star import DIMENSIONS
+from pricelens.storage.scratch import lookup_side
 
 # The columns of each table that must be filled, and those that must be unique.
 ASSERTIONS = {
@@ -133,3 +136,46 @@ def check_rate_history(rates: DataFrame, prices: DataFrame) -> DataFrame:
         )
         .dropna(subset=["rate_year", "rate_month"])
     )
+
+
+def price_outliers(prices: DataFrame, factor: float = 4.0, min_dates: int = 5) -> DataFrame:
+    """The prices at least `factor` times above or below the median of their series that year, as a slipped digit is.
+
+    The median is taken over the dates of the year, so a flood of repeated reports neither sways it nor fills one task.
+    """
+    series_year = [*MARKET_SERIES, "price_year"]
+    daily = (F.avg("price_php").alias("mean"), F.min("price_php").alias("low"), F.max("price_php").alias("high"))
+
+    def is_far(price: Column) -> Column:
+        return (price >= F.col("typical_price") * factor) | (price * factor <= F.col("typical_price"))
+
+    # Only the few series with an outlier are joined back to the prices.
+    suspects = (
+        aggregate_known(prices, [*series_year, "price_date"], *daily)
+        .groupBy(*series_year)
+        .agg(
+            F.median("mean").alias("typical_price"),
+            F.count("*").alias("n_dates"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+        .where((F.col("n_dates") >= min_dates) & (is_far(F.col("low")) | is_far(F.col("high"))))
+        .select(*series_year, "typical_price")
+    )
+    outliers = prices.join(lookup_side(suspects), series_year).where(is_far(F.col("price_php")))
+    return outliers.select("source_file", "line_no", *OBSERVATION, "price_php", "typical_price")
+
+
+def index_revisions(index: DataFrame) -> DataFrame:
+    """The regions, items and months for which overlapping sheets give different index values, and by how much."""
+    return (
+        index.where("cpi_month_num IS NOT NULL")
+        .groupBy("region_name", "commodity_description", "cpi_year", "cpi_month_num")
+        .agg(
+            F.count_distinct("source_file").alias("n_files"),
+            F.min("cpi_value").alias("min_value"),
+            F.max("cpi_value").alias("max_value"),
+        )
+        .where("n_files > 1 AND min_value < max_value")
+        .withColumn("spread_pct", percent_change("min_value", "max_value"))
+    )

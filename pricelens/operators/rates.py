@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import month_start
-from pricelens.functions.numbers import is_finite
+from pricelens.functions.numbers import is_finite, percent_change
 from pricelens.operators.dedupe import earliest_per_key
+from pricelens.operators.frames import computed_once
 
 HISTORY_LABEL = "historical_file"
 LIVE_LABEL = "live_api"
@@ -32,7 +33,7 @@ def parse_quotes(quotes: DataFrame, base: str = "usd", currency: str = "php") ->
     and 'no_rate' otherwise. A quote belongs to the month in which it was fetched.
     """
     found = F.from_json("body", f"{base} struct<{currency}: double>", _STRICT_JSON)[base][currency]
-    parsed = quotes.withColumns({"_valid": _is_json_object("body"), "_rate": found})
+    parsed = computed_once(quotes, _valid=_is_json_object("body"), _rate=found)
     usable = F.col("_valid") & is_finite("_rate")
     return parsed.select(
         "quote_id",
@@ -59,6 +60,18 @@ def first_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def monthly_averages(quotes: DataFrame) -> DataFrame:
+    """Per month: the mean of the daily mean quotes, and how far the first quote, which stands for the month, is off."""
+    usable = parse_quotes(quotes).where("usd_php_rate IS NOT NULL").distinct()
+    days = usable.groupBy("quote_month", F.to_date("fetched_at")).agg(
+        F.avg("usd_php_rate").alias("daily_rate"), F.min(F.struct("fetched_at", "quote_id", "usd_php_rate")).alias("first")
+    )
+    months = days.groupBy("quote_month").agg(
+        F.count("*").alias("n_days"), F.avg("daily_rate").alias("mean_rate"), F.min("first").usd_php_rate.alias("first_rate")
+    )
+    return months.withColumn("first_rate_error_pct", percent_change("mean_rate", "first_rate"))
+
+
 def new_periods(history: DataFrame, incoming: DataFrame, key: str = "month_date") -> DataFrame:
     """The incoming rows for periods that the history lacks. The first write wins, so a rerun adds nothing."""
     return incoming.join(history.select(key), key, "left_anti")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions import ColumnOrName
+from pricelens.functions import ColumnOrName, as_column
 from pricelens.functions.text import tidy_text
 from pricelens.storage.scratch import lookup_side
 
@@ -27,7 +27,8 @@ class RegionRules:
     `aliases` maps upper-case spellings in price files to standard names, and `patterns` does so for the labels
     of index sheets. `islands` lists the members of each island group; all other regions fall to `default_island`.
     `national` is the name that the patterns give to the whole country, and `whole_words` says how their phrases
-    match (see `canonicalize_patterns`).
+    match (see `canonicalize_patterns`). If `spelling_islands` is given, prices take their island group from it, by the
+    sender's upper-case spelling of the region instead of its standard name.
     """
 
     aliases: DataFrame
@@ -36,6 +37,7 @@ class RegionRules:
     default_island: str = "South"
     national: str = "National"
     whole_words: bool = True
+    spelling_islands: DataFrame | None = None
 
 
 def canonicalize_exact(df: DataFrame, spelling: str, aliases: DataFrame, output: str = "region_name") -> DataFrame:
@@ -45,10 +47,10 @@ def canonicalize_exact(df: DataFrame, spelling: str, aliases: DataFrame, output:
 
 
 def classify_members(
-    df: DataFrame, region: str, members: DataFrame, default: str, output: str = "island_group"
+    df: DataFrame, region: ColumnOrName, members: DataFrame, default: str, output: str = "island_group"
 ) -> DataFrame:
     """Add the island group that `members` lists the region under, else `default`, also for a null region."""
-    return _look_up(df, F.col(region), members.select("region_name", "island_group"), F.lit(default), output)
+    return _look_up(df, as_column(region), members.select("region_name", "island_group"), F.lit(default), output)
 
 
 def _look_up(df: DataFrame, key: Column, pairs: DataFrame, default: Column, output: str) -> DataFrame:

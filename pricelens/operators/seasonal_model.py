@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pricelens.functions.statistics import CONSTANT_RANGE
 
 # Days count from 1970-01-01. From each of `bend_days` on, the trend's slope changes by its entry in `bends`, in pesos
-# per day; the first bend is the opening slope. Future bends add a deviation of `wander * days_ahead**1.5`.
+# per day; the first bend is the opening slope. `noise` is the deviation of a price around the fit. After `last_day` its
+# variance is multiplied by the polynomial in the days ahead whose coefficients are `doubt`.
 MODEL_FIELDS = {
     "level": "double",
     "bend_days": "array<double>",
@@ -28,7 +29,7 @@ MODEL_FIELDS = {
     "rate_slope": "double",
     "last_day": "double",
     "noise": "double",
-    "wander": "double",
+    "doubt": "array<double>",
 }
 
 _RADIANS_PER_DAY = 2 * math.pi / 365.25
@@ -91,54 +92,67 @@ def fit_stack(days: np.ndarray, prices: np.ndarray, rates: np.ndarray, settings:
     harmonics = np.arange(1, settings.yearly_order + 1)
     angles = days[:, :, None] * harmonics * _RADIANS_PER_DAY
 
-    trend, effects, variance = _posterior_mode(
+    trend_terms = np.dstack([np.ones_like(days), ramps])
+    weights, variance, covariance = _posterior_mode(
         prices / peak,
-        trend_terms=np.dstack([np.ones_like(days), ramps]),
+        trend_terms,
         effect_terms=np.dstack([np.sin(angles), np.cos(angles), (rates - rate_mean) / rate_spread]),
         effect_scales=settings.effect_scale / np.r_[harmonics, harmonics, 1],
         settings=settings,
     )
-    bends = trend[:, 1:] * peak / span
-    # The future is taken to bend as often and as sharply as the past did.
-    typical_bend = np.abs(bends[:, 1:]).sum(axis=1) / max(n_bends, 1)
+    level, bends, waves, rate_slope = np.split(weights, [1, n_bends + 2, -1], axis=1)
     return {
-        "level": trend[:, 0] * peak[:, 0],
+        "level": (level * peak).ravel(),
         "bend_days": bend_days,
-        "bends": bends,
-        "waves": effects[:, :-1],
-        "rate_mean": rate_mean[:, 0],
-        "rate_slope": effects[:, -1] / rate_spread[:, 0],
+        "bends": bends * peak / span,
+        "waves": waves,
+        "rate_mean": rate_mean.ravel(),
+        "rate_slope": (rate_slope / rate_spread).ravel(),
         "last_day": days[:, -1],
-        "noise": np.sqrt(variance) * peak[:, 0],
-        "wander": typical_bend * np.sqrt(2 / 3 * n_bends / span[:, 0]),
+        "noise": (np.sqrt(variance) * peak).ravel(),
+        "doubt": _doubt(trend_terms[:, -1], bends[:, 1:], variance, covariance) / span ** np.arange(4),
     }
 
 
 def _posterior_mode(
     y: np.ndarray, trend_terms: np.ndarray, effect_terms: np.ndarray, effect_scales: np.ndarray, settings: ModelSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trend weights, effect weights and noise variance, by Gauss-Newton steps that reweight the Laplace prior.
+    """The weights of all terms, the noise variance, and the weights' covariance in units of that variance.
 
-    The number of steps is fixed, so that the result is a smooth function of each series alone.
+    Each Gauss-Newton step also reweights the Laplace prior. The number of steps is fixed, so that the result is a
+    smooth function of each series alone.
     """
     count, length, split = trend_terms.shape
     scales = np.r_[_LINE_PRIOR_SCALE, _LINE_PRIOR_SCALE, np.full(split - 2, settings.changepoint_scale), effect_scales]
     precision = np.tile(scales**-2.0, (count, 1))
     diagonal = np.arange(len(scales))
-    freedom = max(length - len(effect_scales) - 1, 1)
 
     y = y[:, :, None]
     trend, effect = y.mean(axis=1, keepdims=True), np.zeros_like(y)
     variance = y.var(axis=1).clip(_MIN_NOISE**2)
     for _ in range(settings.iterations):
         gradient = np.dstack([trend_terms * (1 + effect), effect_terms * trend])
-        curvature = gradient.mT @ gradient
-        curvature[:, diagonal, diagonal] += precision * variance
+        curvature, penalty = gradient.mT @ gradient, precision * variance
+        curvature[:, diagonal, diagonal] += penalty
         weights = np.linalg.solve(curvature, gradient.mT @ (y + trend * effect))
         trend, effect = trend_terms @ weights[:, :split], effect_terms @ weights[:, split:]
-        variance = (np.square(y - trend * (1 + effect)).sum(axis=1) / freedom).clip(_MIN_NOISE**2)
+        squared_error = np.square(y - trend * (1 + effect)).sum(axis=1)
+        variance = (squared_error / max(length - len(effect_scales) - 1, 1)).clip(_MIN_NOISE**2)
         precision[:, 2:split] = 1 / (settings.changepoint_scale * np.hypot(weights[:, 2:split, 0], _MIN_BEND))
-    return weights[:, :split, 0], weights[:, split:, 0], variance[:, 0]
+
+    covariance = np.linalg.inv(curvature)
+    spent = (1 - covariance[:, diagonal, diagonal] * penalty).sum(axis=1, keepdims=True)
+    return weights[:, :, 0], (squared_error / (length - spent).clip(1)).clip(_MIN_NOISE**2), covariance
+
+
+def _doubt(last_terms: np.ndarray, bends: np.ndarray, variance: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """How the variance grows with time: the last level and slope are uncertain, and the trend bends on as it did."""
+    split = last_terms.shape[1]
+    level_and_slope = np.dstack([last_terms, np.broadcast_to(np.arange(split) > 0, last_terms.shape)])
+    end = level_and_slope.mT @ covariance[:, :split, :split] @ level_and_slope
+    # The prior shrinks the fitted bends, so their expected squares include their own variance.
+    bending = np.square(bends).sum(axis=1) / variance.ravel() + covariance[:, 2:split, 2:split].trace(0, 1, 2)
+    return np.column_stack([1 + end[:, 0, 0], 2 * end[:, 0, 1], end[:, 1, 1], bending / 3])
 
 
 def predict(rows: DataFrame, width: float = 0.95, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -149,12 +163,13 @@ def predict(rows: DataFrame, width: float = 0.95, settings: ModelSettings = DEFA
         for first, wave in ((0, "sin"), (order, "cos"))
         for n in range(order)
     )
+    doubt = " + ".join(f"model.doubt[{power}] * pow(_day - model.last_day, {power})" for power in range(4))
     components = {
         "trend": "aggregate(arrays_zip(model.bend_days, model.bends), model.level, "
         "(level, bend) -> level + bend.bends * greatest(_day - bend.bend_days, 0))",
         "yearly": " + ".join(["0D", *waves]),
         "rate_effect": "coalesce(model.rate_slope * (rate - model.rate_mean), 0)",
-        "_deviation": "hypot(model.noise, model.wander * pow(greatest(_day - model.last_day, 0), 1.5))",
+        "_deviation": f"model.noise * if(_day > model.last_day, sqrt({doubt}), 1)",
     }
     margin = F.col("_deviation") * NormalDist().inv_cdf((1 + width) / 2)
     return (

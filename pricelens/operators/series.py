@@ -13,6 +13,7 @@ from pricelens.columns import RATE
 from pricelens.functions import ColumnOrName
 from pricelens.functions.dates import month_index, month_start
 from pricelens.functions.numbers import percent_change
+from pricelens.operators.frames import aggregate_known
 
 # Fewer points than a year of monthly prices say too little to fit anything.
 MIN_POINTS = 12
@@ -26,11 +27,8 @@ def in_time_order(keys: Sequence[str]) -> WindowSpec:
 
 def price_series(prices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The mean price `y` of each group with non-null keys on each date, with the date's exchange rate if it has one."""
-    return (
-        prices.dropna(subset=[*keys, "price_date"])
-        .groupBy(*keys, F.col("price_date").alias("ds"))
-        .agg(F.avg("price_php").alias("y"), F.min(RATE).alias("rate"), F.count("*").alias("n_obs"))
-    )
+    point = (F.avg("price_php").alias("y"), F.min(RATE).alias("rate"), F.count("*").alias("n_obs"))
+    return aggregate_known(prices, [*keys, "price_date"], *point).withColumnRenamed("price_date", "ds")
 
 
 def with_rate(series: DataFrame) -> DataFrame:

@@ -20,6 +20,6 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Hash a scan over all cores if it has fewer splits than that; larger scans are left as they are."""
+    """Hash a scan over all cores if its splits would leave most of them idle; larger scans are left as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if 0 < scan.rdd.getNumPartitions() < cores / 2 else scan

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.columns import MARKET_SERIES
 from pricelens.jobs import studies
 from pricelens.operators import forecasting
+from pricelens.operators.series import price_series
 from pricelens.plans.models import analysed_rated_prices
 from pricelens.plans.series import COMMODITY, all_market_series, commodity_series
 
@@ -42,4 +43,16 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's last twelve prices as predicted from the earlier ones, beside a forecast of no change."""
-    return forecasting.backtest(commodity_series(spark, data_dir), COMMODITY).drop("yhat_lower", "yhat_upper")
+    return forecasting.backtest(commodity_series(spark, data_dir), COMMODITY).drop("step", "yhat_lower", "yhat_upper")
+
+
+def market_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forecasts of all market series fare on held-out prices, from one to twelve points ahead."""
+    return forecasting.accuracy_by_step(forecasting.backtest(all_market_series(spark, data_dir), MARKET_SERIES))
+
+
+def island_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every commodity in each island group, the mean of the next twelve months against the latest price."""
+    keys = (*COMMODITY, "island_group")
+    points = price_series(analysed_rated_prices(spark, data_dir), keys)
+    return forecasting.outlook(forecasting.forecast(points, keys, include_history=False), keys)

@@ -3,26 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import gaps
-from pricelens.plans.models import analysed_enriched_prices
-
-
-def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gaps.inflation_gap(analysed_enriched_prices(spark, data_dir))
+from pricelens.plans.models import analysed_enriched_prices, analysed_prices, food_basket_index, silver_prices
 
 
 def region_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far prices run above or below the food index in each region."""
-    return gaps.region_gap(_gaps(spark, data_dir))
+    return gaps.region_gap(gaps.inflation_gap(analysed_enriched_prices(spark, data_dir)))
 
 
 def gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap of each region over time."""
-    return gaps.gap_trend(_gaps(spark, data_dir))
+    return gaps.gap_trend_against(analysed_prices(spark, data_dir), food_basket_index(spark, data_dir))
 
 
 def top_bottom_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three regions with the highest and the three with the lowest mean gap."""
-    return gaps.top_and_bottom(region_gap(spark, data_dir))
+    return gaps.top_and_bottom(gap_trend(spark, data_dir))
 
 
 def divergent_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +28,9 @@ def divergent_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean gap as a matrix of region by year."""
-    return gaps.gap_by_year(_gaps(spark, data_dir))
+    return gaps.gap_by_year(gap_trend(spark, data_dir))
+
+
+def yearly_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like-for-like market inflation beside official food inflation, per region and month."""
+    return gaps.yearly_inflation(silver_prices(spark, data_dir), food_basket_index(spark, data_dir))

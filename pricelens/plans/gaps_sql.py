@@ -1,6 +1,6 @@
 """What the gap queries return, stated in DuckDB SQL over the archive's tables."""
 
-from pricelens.plans.models_sql import ANALYSED_ENRICHED_PRICES
+from pricelens.plans.models_sql import ANALYSED_ENRICHED_PRICES, FOOD_BASKET_INDEX, SILVER_PRICES
 
 _GAPS = f"SELECT *, price_php - regional_food_cpi AS gap FROM ({ANALYSED_ENRICHED_PRICES}) WHERE gap IS NOT NULL"
 
@@ -36,3 +36,25 @@ SELECT region_name,
     avg(gap) FILTER (price_year = 2022) AS y2022, avg(gap) FILTER (price_year = 2023) AS y2023
 FROM ({_GAPS}) GROUP BY region_name
 """
+
+YEARLY_INFLATION = f"""
+WITH goods AS (
+    SELECT region_name, market_name, commodity_name, unit, price_type, price_year, price_month, avg(price_php) AS price
+    FROM ({SILVER_PRICES}) GROUP BY ALL
+),
+market AS (
+    SELECT region_name, price_year, price_month, count(*) AS n_series,
+        (geomean(price / earlier) - 1) * 100 AS market_inflation_pct
+    FROM goods
+    NATURAL JOIN (SELECT * EXCLUDE (price) REPLACE (price_year + 1 AS price_year), price AS earlier FROM goods)
+    GROUP BY region_name, price_year, price_month
+),
+basket AS (FROM ({FOOD_BASKET_INDEX}) WHERE avg_food_cpi > 0),
+official AS (
+    SELECT region_name, later.cpi_year AS price_year, cpi_month_num AS price_month,
+        (later.avg_food_cpi / earlier.avg_food_cpi - 1) * 100 AS official_inflation_pct
+    FROM basket AS later JOIN basket AS earlier USING (region_name, cpi_month_num)
+    WHERE later.cpi_year = earlier.cpi_year + 1
+)
+SELECT *, market_inflation_pct - official_inflation_pct AS excess_pct FROM market NATURAL LEFT JOIN official
+"""

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.columns import DELIVERY_ORDER, OBSERVATION
 from pricelens.operators import enrichment, star
-from pricelens.operators.cleaning import clean_index, clean_prices, clean_rates
+from pricelens.operators.cleaning import clean_index_sheets, clean_prices, clean_rates
 from pricelens.operators.dedupe import latest_reports
-from pricelens.plans.ingestion import unpivot_index_sheets
 from pricelens.sources.archive import read_rules, read_table
 from pricelens.storage.scratch import lookup_side
 
@@ -23,7 +22,7 @@ def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index records with standard region names, item codes and month numbers."""
-    return clean_index(unpivot_index_sheets(spark, data_dir), read_rules(spark, data_dir))
+    return clean_index_sheets(read_table(spark, data_dir, "index_cells"), read_rules(spark, data_dir))
 
 
 def silver_rates(spark: SparkSession, data_dir: str) -> DataFrame:

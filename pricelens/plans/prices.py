@@ -12,6 +12,11 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile(analysed_prices(spark, data_dir))
 
 
+def price_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five analysed prices with all their columns."""
+    return profiling.preview(analysed_enriched_prices(spark, data_dir))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many analysed prices lack an exchange rate, a food index or a ratio."""
     return profiling.null_profile(analysed_enriched_prices(spark, data_dir), LOOKED_UP_MEASURES)

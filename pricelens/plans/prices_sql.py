@@ -11,6 +11,8 @@ SELECT count(*) AS n_rows, min(price_date) AS first_date, max(price_date) AS las
 FROM ({ANALYSED_PRICES})
 """
 
+PRICE_PREVIEW = f"FROM ({ANALYSED_ENRICHED_PRICES}) ORDER BY price_date, source_file, line_no LIMIT 5"
+
 _NULLS = """
 SELECT '{0}' AS column_name, count(*) AS n_rows, count(*) - count({0}) AS n_nulls,
     n_nulls / nullif(n_rows, 0) * 100 AS null_pct

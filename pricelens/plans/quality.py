@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.jobs import layers
 from pricelens.operators import enrichment, quality, star
 from pricelens.operators.cleaning import rejected_records
+from pricelens.operators.rates import monthly_averages
 from pricelens.operators.regions import label_report
 from pricelens.plans import models
 from pricelens.plans.ingestion import unpivot_index_sheets
@@ -80,3 +81,18 @@ def index_region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions and years whose prices lack an exchange rate or a food index."""
     return enrichment.coverage(models.enriched_prices(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices so far from their market's usual price for that good that they were probably mistyped."""
+    return quality.price_outliers(models.silver_prices(spark, data_dir))
+
+
+def index_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index values on which overlapping sheets disagree."""
+    return quality.index_revisions(models.silver_index(spark, data_dir))
+
+
+def first_quote_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's first live quote, which enters the rate history, lies from the month's mean rate."""
+    return monthly_averages(read_table(spark, data_dir, "rate_quotes"))

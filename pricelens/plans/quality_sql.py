@@ -1,6 +1,6 @@
 """What the data-quality queries return, stated in DuckDB SQL over the archive's tables."""
 
-from pricelens.plans.ingestion_sql import MACRO_DATE, MACRO_NUMBER
+from pricelens.plans.ingestion_sql import MACRO_DATE, MACRO_NUMBER, PARSED_QUOTES
 from pricelens.plans.models_sql import (
     COMMODITY_DIMENSION,
     DATE_DIMENSION,
@@ -143,3 +143,38 @@ SELECT region_name, price_year, count(*) AS n_obs,
     count(*) - count(price_usd_current_rate) AS without_usd
 FROM ({ENRICHED_PRICES}) GROUP BY ALL
 """
+
+PRICE_OUTLIERS = f"""
+WITH prices AS ({SILVER_PRICES}),
+daily AS (
+    SELECT region_name, market_name, commodity_name, unit, price_type, price_year, price_date, avg(price_php) AS mean
+    FROM prices GROUP BY ALL
+),
+typical AS (
+    SELECT * EXCLUDE (price_date, mean), median(mean) AS typical_price FROM daily GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT source_file, line_no, price_date, region_name, market_name, commodity_name, unit, price_type, price_php,
+    typical_price
+FROM prices NATURAL JOIN typical
+WHERE price_php >= 4 * typical_price OR typical_price >= 4 * price_php
+"""
+
+INDEX_REVISIONS = f"""
+SELECT region_name, commodity_description, cpi_year, cpi_month_num, count(DISTINCT source_file) AS n_files,
+    min(cpi_value) AS min_value, max(cpi_value) AS max_value, (max_value / nullif(min_value, 0) - 1) * 100 AS spread_pct
+FROM ({SILVER_INDEX}) WHERE cpi_month_num IS NOT NULL
+GROUP BY region_name, commodity_description, cpi_year, cpi_month_num
+HAVING n_files > 1 AND count(DISTINCT cpi_value) > 1
+"""
+
+FIRST_QUOTE_ERRORS = f"""
+WITH usable AS (
+    SELECT DISTINCT quote_id, fetched_at, quote_month, usd_php_rate
+    FROM ({PARSED_QUOTES}) JOIN rate_quotes USING (quote_id) WHERE status = 'ok'
+)
+SELECT quote_month, count(DISTINCT fetched_at::DATE) AS n_days, sum(usd_php_rate / that_day) / n_days AS mean_rate,
+    first(usd_php_rate ORDER BY fetched_at, quote_id) AS first_rate,
+    (first_rate / nullif(mean_rate, 0) - 1) * 100 AS first_rate_error_pct
+FROM (SELECT *, count(*) OVER (PARTITION BY fetched_at::DATE) AS that_day FROM usable)
+GROUP BY quote_month
+"""

@@ -63,11 +63,20 @@ def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 @dataclass(frozen=True)
 class Listing:
-    """What a folder holds, without its contents. Spark skips `empty` files silently, so they are named here."""
+    """The sizes of some files in bytes. Spark skips `empty` files silently, so they are named here."""
 
-    n_files: int
-    largest: int
-    empty: tuple[str, ...]
+    n_files: int = 0
+    total: int = 0
+    largest: int = 0
+    empty: tuple[str, ...] = ()
+
+    def pack(self, scan: DataFrame, bytes_per_task: int) -> DataFrame:
+        """A scan of these files in as many tasks as their bytes call for.
+
+        Spark charges megabytes for opening a file. It would turn small deliveries into a swarm of tasks, each of which
+        leaves a tiny file behind.
+        """
+        return scan.coalesce(max(scan.sparkSession.sparkContext.defaultParallelism, self.total // bytes_per_task))
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> Listing:
@@ -76,10 +85,10 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> Listing:
     visible = f"[!._]{pattern}" if pattern.startswith("*") else pattern
     n_files = place.count(visible)
     if not n_files:
-        return Listing(0, 0, ())
-    filled, largest = scan_files(spark, folder, pattern).agg(F.count("*"), F.zeroifnull(F.max("length"))).first()
+        return Listing()
+    filled, total, largest = scan_files(spark, folder, pattern).agg(F.count("*"), F.sum("length"), F.max("length")).first()
     sizes = place.sizes(visible) if filled < n_files else {}
-    return Listing(n_files, largest, tuple(name for name, size in sizes.items() if not size))
+    return Listing(n_files, total or 0, largest or 0, tuple(name for name, size in sizes.items() if not size))
 
 
 def land_files(files: DataFrame, folder: str) -> None:

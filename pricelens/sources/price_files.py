@@ -15,7 +15,7 @@ from pricelens.functions.text import column_name
 from pricelens.operators.cleaning import drop_tag_rows
 from pricelens.operators.frames import append_rows
 from pricelens.sources.archive import PRICE_FIELDS
-from pricelens.sources.landing import delivery_columns
+from pricelens.sources.landing import Listing, delivery_columns
 from pricelens.storage.files import literal_path
 from pricelens.storage.scratch import lookup_side, materialize
 
@@ -24,6 +24,7 @@ MISSING_TEXTS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_PIECE = 4096
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 # A quote opens a field only as its first character. Possessive quantifiers keep matching linear on any input.
 _IN_QUOTES = r'"(?:[^"]++|"")*+'
@@ -110,13 +111,14 @@ def readable(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NULL").drop("problem")
 
 
-def read_price_files(spark: SparkSession, paths: Sequence[str], largest: int) -> DataFrame:
-    """`parse_price_files` for the given files and folders, whose longest file has `largest` bytes."""
+def read_price_files(spark: SparkSession, paths: Sequence[str], listing: Listing) -> DataFrame:
+    """`parse_price_files` for the given files and folders, which `listing` describes."""
     paths = list(map(literal_path, paths))
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     whole = spark.read.text(paths, wholetext=True).where(is_small)
-    texts = [whole.select(*delivery_columns(), F.col("value").alias("content"), F.lit(3).alias("first_line"))]
-    if largest > WHOLE_FILE_BYTES:
+    whole = whole.select(*delivery_columns(), F.col("value").alias("content"), F.lit(3).alias("first_line"))
+    texts = [listing.pack(whole, _BYTES_PER_TASK)]
+    if listing.largest > WHOLE_FILE_BYTES:
         texts.append(_pieces(_chunks(spark.read.text(paths, lineSep="\n").where(~is_small))))
     return parse_price_files(append_rows(texts))
 

@@ -6,16 +6,19 @@ from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.parallel import spread
 from pricelens.sources.archive import CELL_SCHEMA
+from pricelens.sources.landing import Listing, scan_files
 from pricelens.sources.xlsx import UNREADABLE, sheet_cells
 from pricelens.storage.scratch import lookup_side, measure
 
 INDEX_WORKBOOKS = "cpi_*.xlsx"
 
+# Zipped XML holds about a cell for every ten bytes, so a task gets far fewer bytes than usual.
+_BYTES_PER_TASK = 16 * 1024 * 1024
 _CELLS_PER_BATCH = 50_000
 _ARROW_SCHEMA = pa.schema(
     {
@@ -42,6 +45,13 @@ def named_like(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(F.col("source_file").like(like))
 
 
+def read_workbooks(
+    spark: SparkSession, folder: str, pattern: str, listing: Listing, first_sheet: bool = False, dates: bool = False
+) -> Sheets:
+    """`decode_workbooks` for the files of a folder that match the glob, which `listing` describes."""
+    return decode_workbooks(listing.pack(scan_files(spark, folder, pattern), _BYTES_PER_TASK), first_sheet, dates)
+
+
 def decode_workbooks(files: DataFrame, first_sheet: bool = False, dates: bool = False) -> Sheets:
     """Decode one sheet of each file, given as `source_file` and binary `content`; see `sheet_cells` for the options.
 

@@ -13,8 +13,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricelens.parallel import concurrently
@@ -32,9 +34,16 @@ def new_version() -> str:
     return f"v-{uuid.uuid4().hex[:16]}"
 
 
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table whose size the optimizer knows, which it does not for one made from a Python list."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    """A table without rows."""
+    return literal_table(spark, [], schema)
 
 
 @dataclass(frozen=True)

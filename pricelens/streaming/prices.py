@@ -12,6 +12,7 @@ from pricelens.operators.enrichment import analysis_slice, attach_index
 from pricelens.operators.gaps import gap_trend, inflation_gap
 from pricelens.operators.regions import RegionRules
 from pricelens.sources.archive import SCHEMAS
+from pricelens.sources.landing import Listing
 from pricelens.sources.price_files import read_price_files, readable
 from pricelens.storage.files import literal_path
 from pricelens.storage.tables import PartitionedTable, empty_table
@@ -41,7 +42,8 @@ def append_price_files(
     def write_batch(batch: DataFrame, number: int) -> None:
         # At most `files_per_batch` names.
         if sizes := {file.path: file.length for file in batch.collect()}:
-            records = readable(read_price_files(spark, list(sizes), max(sizes.values())))
+            listing = Listing(len(sizes), sum(sizes.values()), max(sizes.values()))
+            records = readable(read_price_files(spark, list(sizes), listing))
             table.replace_part(number, clean_prices(records, rules))
 
     catch_up(arrivals, folder, write_batch)
