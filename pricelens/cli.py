@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens import presets
 from pricelens.jobs import incremental, ingest, layers, ledgers, studies
 from pricelens.jobs.refresh import STAGES, refresh, run_report
-from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.comparison import ISLAND_GROUPS
 from pricelens.operators.enrichment import basket_index, enrich_prices
 from pricelens.operators.forecasting import RICE
+from pricelens.operators.quality import ASSERTIONS
 from pricelens.operators.regions import RegionRules
+from pricelens.operators.star import FACT
 from pricelens.session import build_session
 from pricelens.sources.archive import read_rules
 from pricelens.sources.export import write_export
-from pricelens.sources.landing import land_deliveries, list_files
-from pricelens.sources.price_files import read_price_files, readable
+from pricelens.sources.landing import land_deliveries
 from pricelens.sources.rate_files import read_rate_history
 from pricelens.sources.workbooks import INDEX_WORKBOOKS
 from pricelens.storage.scratch import lookup_side
-from pricelens.storage.tables import Warehouse
+from pricelens.storage.tables import Warehouse, superseded_versions
 from pricelens.streaming import prices as price_streams
 from pricelens.streaming.inbox import watch
 from pricelens.streaming.rates import update_rate_history
@@ -87,15 +87,27 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the assertions on the stored silver tables and the last built star."""
     warehouse = Warehouse(spark, args.warehouse)
-    return layers.check_tables(warehouse.silver.read_all() | warehouse.candidate.read_all(), warehouse.audit)
+    tables = warehouse.silver.read_all() | warehouse.candidate.read_all()
+    if missing := ASSERTIONS.keys() - tables.keys():
+        raise FileNotFoundError(f"{args.warehouse} lacks {', '.join(sorted(missing))}")
+    return layers.check_tables(tables, warehouse.audit)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export the stored prices, enriched, as CSV."""
-    silver = Warehouse(spark, args.warehouse).silver
-    basket = lookup_side(basket_index(silver.read(layers.INDEX)))
-    enriched = enrich_prices(silver.read(layers.PRICES), basket, silver.read(layers.RATES))
-    log.info("exported to %s", write_export(enriched, args.export))
+    """Export the published fact as CSV."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.unchecked:
+        prices, index, rates = map(warehouse.silver.read, (layers.PRICES, layers.INDEX, layers.RATES))
+        rows = enrich_prices(prices, lookup_side(basket_index(index)), rates)
+    else:
+        rows = warehouse.gold.read(FACT)
+    log.info("exported to %s", write_export(rows, args.export))
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the version folders that nothing refers to any more."""
+    for path in superseded_versions(spark, args.folder):
+        print(path)
 
 
 def _rate_study(spark: SparkSession, args: Namespace) -> None:
@@ -108,10 +120,12 @@ def _forecast_study(spark: SparkSession, args: Namespace) -> None:
     studies.inflation_forecast_study(spark, args.export, args.report, args.staple).show(truncate=False)
 
 
-def _merge(spark: SparkSession, args: Namespace) -> None:
+def _merge(spark: SparkSession, args: Namespace) -> bool:
     """Merge a folder of price files into a table of current prices."""
-    records = readable(read_price_files(spark, [args.files], list_files(spark, args.files)))
-    incremental.merge_deliveries(clean_prices(records, _rules(spark, args.rules)), args.table)
+    unreadable = incremental.merge_price_files(spark, args.files, _rules(spark, args.rules), args.table)
+    if unreadable:
+        log.error("%d files in %s are unreadable and were left out", unreadable, args.files)
+    return not unreadable
 
 
 def _load_sheets(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +189,7 @@ _ARGUMENTS = {
     "inbox": "folder in which new files arrive",
     "table": "folder of the table to keep current",
     "history": "CSV file or folder of the rate history to start from",
+    "folder": "a layer of a warehouse, a report, an export or a table",
     "output": "folder to write to",
 }
 
@@ -203,7 +218,8 @@ def _parser() -> ArgumentParser:
     monthly.add_argument("--positive-rates", action="store_true", help="drop exchange rates up to zero")
     monthly.add_argument("--quarantine", action="store_true", help="set aside what would fail the assertions")
     command("check", _check, "warehouse")
-    command("export", _export, "warehouse", "export")
+    exporting = command("export", _export, "warehouse", "export")
+    exporting.add_argument("--unchecked", action="store_true", help="export all silver prices, enriched, instead")
     rates = command("rate-study", _rate_study, "export", "report")
     rates.add_argument("--islands", nargs="+", default=ISLAND_GROUPS, help="the island groups to show")
     forecasts = command("forecast-study", _forecast_study, "export", "report")
@@ -215,6 +231,7 @@ def _parser() -> ArgumentParser:
     command("stream-latest-prices", _stream_latest_prices, "inbox", "rules", "table")
     command("stream-delivery-quality", _stream_delivery_quality, "inbox", "table")
     command("stream-rate-history", _stream_rate_history, "inbox", "history", "table")
+    command("superseded", _superseded, "folder")
     query = command("query", _query, "archive", "--output")
     query.add_argument("name", type=_plan, help="module and function in pricelens.plans, like gaps.region_gap")
     return parser

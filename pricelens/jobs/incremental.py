@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.columns import OBSERVATION
+from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.dedupe import latest_per_key, latest_reports
 from pricelens.operators.frames import append_rows
+from pricelens.operators.regions import RegionRules
+from pricelens.sources.landing import list_files
+from pricelens.sources.price_files import PriceFiles
 from pricelens.storage.files import Location, literal_path
+from pricelens.storage.scratch import scratch_scope
 from pricelens.storage.tables import PartitionedTable, with_parts
 
 _CURRENT_COLUMNS = (*OBSERVATION, "price_php", "price_usd", "source_file", "landed_at")
 _MONTH = ("price_year", "price_month")
+_LINES_PER_RUN = 50_000
 
 
 def current_prices(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -37,6 +43,16 @@ def merge_deliveries(prices: DataFrame, folder: str) -> None:
     table.merge(prices.select(*_CURRENT_COLUMNS), _newer_price_wins)
 
 
+def merge_price_files(spark: SparkSession, files_dir: str, rules: RegionRules, folder: str) -> int:
+    """`merge_deliveries` for a folder of tagged price files. Returns how many of them were unreadable."""
+    listing = list_files(spark, files_dir)
+    with scratch_scope(spark):
+        files = PriceFiles(spark, [files_dir], listing)
+        merge_deliveries(clean_prices(files.records, rules), folder)
+        unreadable = files.unreadable()
+        return len(listing.empty) + (unreadable.count() if unreadable else 0)
+
+
 def _as_kept(prices: DataFrame) -> DataFrame:
     return prices.selectExpr(*_CURRENT_COLUMNS, "'kept' AS outcome")
 
@@ -59,10 +75,17 @@ def load_months(prices: DataFrame, folder: str) -> None:
     Only the months that the prices fall into are read, and no file is ever rewritten. Repeating a load, also one
     that died midway, therefore adds exactly what is still missing.
     """
-    spark = prices.sparkSession
-    if Location(spark, folder).exists():
-        month = F.expr("zeroifnull(price_year * 100 + price_month)")
-        prices, months = with_parts(prices, month)
-        known = read_monthly_table(spark, folder, prices).where(month.isin(months))
-        prices = prices.join(known, ["source_file", "line_no"], "left_anti")
-    prices.hint("rebalance", *_MONTH).write.mode("append").partitionBy(*_MONTH).parquet(folder)
+    with scratch_scope(prices.sparkSession):
+        if Location(prices.sparkSession, folder).exists():
+            prices = _not_yet_stored(prices, folder)
+        # Each month gets few files, but a very long delivery is not left to the one task that writes its month.
+        runs = prices.withColumn("_run", F.expr(f"line_no div {_LINES_PER_RUN}")).hint("rebalance", *_MONTH, "_run")
+        runs.drop("_run").write.mode("append").partitionBy(*_MONTH).parquet(folder)
+
+
+def _not_yet_stored(prices: DataFrame, folder: str) -> DataFrame:
+    month = F.expr("zeroifnull(price_year * 100 + price_month)")
+    prices, months = with_parts(prices, month)
+    stored = read_monthly_table(prices.sparkSession, folder, prices).where(month.isin(months))
+    # Both sides grow with the data, however small their files may look to Spark.
+    return prices.join(stored.hint("merge"), ["line_no", "source_file"], "left_anti").select(prices.columns)

@@ -111,7 +111,7 @@ def build_gold(
     facts = star.price_facts(prices, done["basket"], rates)
     if not policy.quarantine:
         stored = {name: candidate.open(version) for name, version in done["dimensions"].items()}
-        facts = star.repeat_per_variant(facts, stored)
+        facts = star.repeat_per_variant(facts, star.variant_counts(stored))
     fact = candidate.stage(_stamped({star.FACT: facts}, as_of), partition_by=["price_year"])
     candidate.publish(done["dimensions"] | fact)
 

@@ -31,8 +31,8 @@ def read_sheets(spark: SparkSession, folders: Mapping[str, str], pattern: str =
         if not listing.n_files:
             raise FileNotFoundError(f"no file matches {pattern} in {folder}")
         sheets = read_workbooks(spark, folder, pattern, listing, first_sheet=True, dates=True)
-        if sheets.n_unreadable or listing.empty:
-            raise ValueError(f"{folder} holds {sheets.n_unreadable + len(listing.empty)} unreadable workbooks")
+        if broken := len(listing.empty) + (sheets.unreadable.count() if sheets.unreadable else 0):
+            raise ValueError(f"{folder} holds {broken} unreadable workbooks")
         cells.append(sheets.cells.withColumn("target_table", F.lit(target)))
     return append_rows(cells)
 

@@ -15,6 +15,7 @@ from pricelens.operators.cleaning import split_quarantine
 from pricelens.operators.regions import RegionRules
 from pricelens.sources.archive import read_rules
 from pricelens.sources.workbooks import INDEX_WORKBOOKS
+from pricelens.storage.scratch import scratch_scope
 from pricelens.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,8 @@ def refresh(
         if stage in sound:
             log.info("stage %s is already finished", stage)
             continue
-        sound[stage] = _with_one_retry(stage, work[stage])
+        with scratch_scope(spark):
+            sound[stage] = _with_one_retry(stage, work[stage])
         journal.append(progress)
     return all(sound.values())
 

@@ -1,6 +1,6 @@
 """The two standing analyses. Each reads the CSV export and replaces its result tables in a report folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from pricelens.operators.enrichment import analysis_slice
 from pricelens.operators.forecasting import RICE, forecast
 from pricelens.operators.frames import append_rows
 from pricelens.sources.export import EXPORTED_RATE, read_export
-from pricelens.storage.scratch import materialize, materialize_all
-from pricelens.storage.tables import Store
+from pricelens.storage.scratch import materialize, materialize_all, scratch_scope
+from pricelens.storage.tables import Store, TableSource
 
 ISLAND_INTERVAL_WIDTH = 0.9
 
@@ -31,38 +31,42 @@ _ANALYSED_COLUMNS = (
 _INTERVAL = ("yhat", "yhat_lower", "yhat_upper")
 
 
-def _analysed_export(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The export's analysed years. The CSV is parsed once; each result then reads only its own columns."""
+def _run_study(
+    spark: SparkSession, export_dir: str, report_dir: str, results: Callable[[DataFrame], Mapping[str, TableSource]]
+) -> dict[str, DataFrame]:
+    """Store the `results` of the export's analysed years. The CSV is parsed only once for all of them."""
     exported = read_export(spark, export_dir).withColumnRenamed(EXPORTED_RATE, RATE)
-    return materialize(analysis_slice(exported).select(*_ANALYSED_COLUMNS))
+    report = Store(spark, report_dir)
+    with scratch_scope(spark):
+        report.replace(results(materialize(analysis_slice(exported).select(*_ANALYSED_COLUMNS))))
+    return report.read_all()
 
 
 def exchange_rate_study(
     spark: SparkSession, export_dir: str, report_dir: str, islands: Sequence[str] = comparison.ISLAND_GROUPS
 ) -> DataFrame:
     """Profile the prices, compare regions and categories, test them against the exchange rate; return the headline."""
-    prices = _analysed_export(spark, export_dir)
+    return _headline(_run_study(spark, export_dir, report_dir, partial(_exchange_rate_results, islands=islands)))
+
+
+def _exchange_rate_results(prices: DataFrame, islands: Sequence[str]) -> dict[str, TableSource]:
     national, trend = materialize_all(series.price_series(prices), comparison.category_trend(prices))
-    report = Store(spark, report_dir)
-    report.replace(
-        {
-            "dataset_profile": partial(profiling.profile, prices),
-            "null_profile": partial(profiling.null_profile, prices, LOOKED_UP_MEASURES),
-            "describe_measures": partial(profiling.describe, prices, MEASURES),
-            "region_price_ranking": partial(comparison.region_ranking, prices),
-            "region_price_extremes": partial(comparison.region_extremes, prices),
-            "category_island_pivot": partial(comparison.category_by_island, prices, islands),
-            "category_trend": trend,
-            "category_growth": partial(comparison.category_growth, trend),
-            "category_rate_sensitivity": partial(correlation.rate_sensitivity, prices),
-            "rate_price_series": partial(series.rate_and_price, national),
-            "rate_depreciation": partial(series.depreciation, national),
-            "lag_correlation": partial(correlation.lag_correlation, national),
-            "lag_trend_lines": partial(correlation.lag_trend_lines, national),
-            "lagged_regression": partial(regression.fitted_values, national),
-        }
-    )
-    return _headline(report.read_all())
+    return {
+        "dataset_profile": partial(profiling.profile, prices),
+        "null_profile": partial(profiling.null_profile, prices, LOOKED_UP_MEASURES),
+        "describe_measures": partial(profiling.describe, prices, MEASURES),
+        "region_price_ranking": partial(comparison.region_ranking, prices),
+        "region_price_extremes": partial(comparison.region_extremes, prices),
+        "category_island_pivot": partial(comparison.category_by_island, prices, islands),
+        "category_rate_sensitivity": partial(correlation.rate_sensitivity, prices),
+        "category_trend": trend,
+        "category_growth": partial(comparison.category_growth, trend),
+        "rate_price_series": partial(series.rate_and_price, national),
+        "rate_depreciation": partial(series.depreciation, national),
+        "lag_correlation": partial(correlation.lag_correlation, national),
+        "lag_trend_lines": partial(correlation.lag_trend_lines, national),
+        "lagged_regression": partial(regression.fitted_values, national),
+    }
 
 
 def _headline(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,24 +112,23 @@ def island_forecasts(prices: DataFrame, commodity: str = RICE) -> DataFrame:
 
 def inflation_forecast_study(spark: SparkSession, export_dir: str, report_dir: str, staple: str = RICE) -> DataFrame:
     """Measure the gap to the official index, forecast the staple, gather the key findings; return the outlook."""
-    prices = _analysed_export(spark, export_dir)
+    return _staple_outlook(_run_study(spark, export_dir, report_dir, partial(_forecast_results, staple=staple)))
+
+
+def _forecast_results(prices: DataFrame, staple: str) -> dict[str, TableSource]:
     gapped = gaps.inflation_gap(prices)
     trend, commodities = materialize_all(gaps.gap_trend(gapped), series.price_series(prices, ["commodity_name"]))
-    report = Store(spark, report_dir)
-    report.replace(
-        {
-            "rice_forecast": partial(national_forecast, commodities, staple),
-            "rice_forecast_with_rate": partial(national_forecast, commodities, staple, use_rate=True),
-            "forecast_components": partial(commodity_components, commodities),
-            "island_forecasts": partial(island_forecasts, prices, staple),
-            "key_findings": partial(comparison.key_findings, prices),
-            "region_gap": partial(gaps.region_gap, gapped),
-            "top_bottom_gaps": partial(gaps.top_and_bottom, trend),
-            "divergent_region_trend": partial(gaps.most_divergent_trend, trend),
-            "gap_year_pivot": partial(gaps.gap_by_year, trend),
-        }
-    )
-    return _staple_outlook(report.read_all())
+    return {
+        "rice_forecast": partial(national_forecast, commodities, staple),
+        "rice_forecast_with_rate": partial(national_forecast, commodities, staple, use_rate=True),
+        "forecast_components": partial(commodity_components, commodities),
+        "island_forecasts": partial(island_forecasts, prices, staple),
+        "key_findings": partial(comparison.key_findings, prices),
+        "region_gap": partial(gaps.region_gap, gapped),
+        "top_bottom_gaps": partial(gaps.top_and_bottom, trend),
+        "divergent_region_trend": partial(gaps.most_divergent_trend, trend),
+        "gap_year_pivot": partial(gaps.gap_by_year, trend),
+    }
 
 
 def _staple_outlook(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -110,7 +110,7 @@ def key_findings(enriched: DataFrame, base: int = BASE_YEAR, end: int = END_YEAR
     widest = highest("region_name", "avg_gap")
     wildest = highest("commodity_name", "spread", compared=F.round("spread", _VOLATILITY_PLACES))
     return groups.agg(
-        *(F.max(F.when(F.col("is_total"), F.col(name))).alias(name) for name in ("price_change_pct", "rate_change_pct")),
+        *(F.expr(f"max({name}) FILTER (WHERE is_total) AS {name}") for name in ("price_change_pct", "rate_change_pct")),
         *_extreme_regions(),
         widest["name"].alias("largest_gap_region"),
         widest["value"].alias("largest_gap"),

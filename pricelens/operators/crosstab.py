@@ -117,5 +117,6 @@ def attach_labels(
 
 def unpivot_crosstab(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """One record per numeric cell under a month heading, with its region, item, year and month."""
-    records = attach_labels(cells, row_labels(cells, layout), resolve_header(cells, layout), layout)
-    return records.select("source_file", "row_idx", "col_idx", "region", "commodity", "cpi_year", "cpi_month", "cpi_value")
+    return attach_labels(cells, row_labels(cells, layout), resolve_header(cells, layout), layout).select(
+        "source_file", "row_idx", "col_idx", "region", "commodity", "cpi_year", "cpi_month", "cpi_value"
+    )

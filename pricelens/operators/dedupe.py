@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.columns import DELIVERY_ORDER, OBSERVATION
+from pricelens.operators.frames import group_for_sorting
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -34,8 +35,7 @@ def _pick(
 ) -> DataFrame:
     others = [name for name in df.columns if name not in (*keys, *order)]
     named = [value.alias(name) for name, value in aggregates.items()]
-    # This aggregate sorts its input by key. With a hash in front, the sort compares numbers instead of long texts.
-    winners = df.groupBy(F.xxhash64(*keys), *keys).agg(extreme(F.struct(*order, *others)).alias("_winner"), *named)
+    winners = group_for_sorting(df, keys).agg(extreme(F.struct(*order, *others)).alias("_winner"), *named)
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in df.columns), *aggregates)
 
 

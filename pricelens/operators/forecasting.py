@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.numbers import percent_change
+from pricelens.operators.frames import group_for_sorting
 from pricelens.operators.seasonal_model import DEFAULT_SETTINGS, ModelSettings, fit, predict
 from pricelens.operators.series import HORIZON_MONTHS, MIN_POINTS, month_starts_after, with_rate
 
@@ -15,7 +16,8 @@ RICE = "Rice (regular, milled)"
 def _packed(series: DataFrame, keys: Sequence[str], min_points: int) -> DataFrame:
     """One row per series that is long enough, with its `points` in date order."""
     points = F.sort_array(F.collect_list(F.struct("ds", "y", "rate")))
-    return series.groupBy(*keys).agg(points.alias("points")).where(F.size("points") >= max(min_points, 2))
+    packed = group_for_sorting(series, keys).agg(points.alias("points")).drop("_hash")
+    return packed.where(F.size("points") >= max(min_points, 2))
 
 
 def _without_rate(series: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def backtest(
 
 
 def accuracy_by_step(tested: DataFrame) -> DataFrame:
-    """Per step ahead in a `backtest`: the mean percentage errors, and how often the model wins and its interval holds."""
+    """Per step ahead in a `backtest`: mean percentage errors, and how often the model wins and its interval holds."""
     miss, naive_miss = (F.abs(percent_change("y", prediction)) for prediction in ("yhat", "naive_yhat"))
     return tested.groupBy("step").agg(
         F.count("*").alias("n_series"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -28,10 +28,18 @@ def aggregate_known(df: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
     The test is itself an aggregate. As a plain filter it would be moved to the scan and compute every key twice.
     """
-    known = F.bool_and(reduce(and_, map(F.isnotnull, keys)))
+    known = F.bool_and(reduce(and_, map(F.isnotnull, keys), F.lit(True)))
     return df.groupBy(*keys).agg(*aggregates, known.alias("_known")).where("_known").drop("_known")
 
 
+def group_for_sorting(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """`groupBy` for aggregates of arrays or structs, which Spark computes by sorting; adds the column `_hash`.
+
+    With a hash of the keys in front, the sort compares numbers instead of long texts that mostly begin alike.
+    """
+    return df.groupBy(F.xxhash64(F.lit(0), *keys).alias("_hash"), *keys)
+
+
 def with_placeholders(df: DataFrame, column: str, values: Sequence[str | int]) -> DataFrame:
     """Add an otherwise null row for each value, so that grouping by `column` reports empty groups as well."""
     one_row = df.sparkSession.range(1, numPartitions=1)

@@ -97,7 +97,7 @@ def _solve(links: _Links, tolerance: float, max_passes: int) -> DataFrame:
 
 
 def _with_pull(state: DataFrame, links: _Links) -> DataFrame:
-    """Add `pull`: how far a market's `guess` exceeds the mean guess behind each of its items, summed over its prices."""
+    """Add `pull`: how far a market's `guess` exceeds the mean guess behind its items, summed over its prices."""
     guesses = broadcast_within_limit(state.select("market", "guess"), links.n_markets * _VECTOR_ENTRY_BYTES)
     guessed = links.table.join(guesses, "market")
     item_means = guessed.groupBy("item").agg(F.expr("sum(n * guess) / sum(n) AS item_mean"))

@@ -1,6 +1,6 @@
 """Size, completeness and distribution of a price table, exactly or from mergeable sketches."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pricelens.columns import OBSERVATION
 from pricelens.functions.dates import month_label
 from pricelens.functions.keys import fingerprint
 from pricelens.functions.numbers import safe_ratio
-from pricelens.operators.frames import aggregate_known, labelled_rows, with_placeholders
+from pricelens.operators.frames import aggregate_known, with_placeholders
 from pricelens.operators.ordering import running_total
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -17,6 +17,9 @@ BAND = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 # 2**14 registers give distinct counts a standard error under 1%.
 _SKETCH_BITS = 14
+# A KLL sketch of this size misplaces a quantile by under 0.02% of the rows, 99 times out of 100.
+_QUANTILE_SKETCH_SIZE = 16384
+_MERGE_GROUPS = 256
 
 
 def profile(prices: DataFrame) -> DataFrame:
@@ -78,32 +81,45 @@ def _interpolated(share: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def _approximate(value: str, shares: Mapping[str, float], rank_error: float) -> dict[str, Column]:
-    # Merging sketches loses a little, so they are kept twice as fine as the error allowed.
-    quantiles = F.percentile_approx(value, list(shares.values()), int(2 / rank_error))
-    return {name: F.get(quantiles, number) for number, name in enumerate(shares)}
-
-
-def approx_describe(df: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """`describe` in one pass and without a large shuffle; a quartile may be off by `rank_error` of the rows."""
-    summaries = {
-        name: {
-            "n_values": F.count(name),
-            "mean_value": F.avg(name),
-            "std_value": F.stddev_samp(name),
-            "min_value": F.min(name),
-            **_approximate(name, QUARTILES, rank_error),
-            "max_value": F.max(name),
-        }
-        for name in measures
-    }
-    return df.select(labelled_rows("measure", summaries))
+def _merge_group() -> Column:
+    """Divides the scan's tasks into groups, so that no single task has to merge the sketches of all of them."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("_group")
+
+
+def approx_describe(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """`describe` in one pass and without a large shuffle; a quartile may be off by up to 0.1% of the rows."""
+    values = df.unpivot([], list(measures), "measure", "value").select("*", _merge_group())
+    groups = values.groupBy("measure", "_group").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    overall = F.expr("try_divide(sum(n * mean) OVER (PARTITION BY measure), sum(n) OVER (PARTITION BY measure))")
+    sketch = F.when(F.sum("n") > 0, F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE))
+    return (
+        with_placeholders(groups, "measure", measures)
+        .withColumn("overall", overall)
+        .groupBy("measure")
+        .agg(
+            F.zeroifnull(F.sum("n")).alias("n_values"),
+            F.max("overall").alias("mean_value"),
+            F.expr("sqrt(try_divide(sum(n * (variance + pow(mean - overall, 2))), sum(n) - 1))").alias("std_value"),
+            F.min("low").alias("min_value"),
+            *(F.kll_sketch_get_quantile_double(sketch, F.lit(share)).alias(name) for name, share in QUARTILES.items()),
+            F.max("high").alias("max_value"),
+        )
+    )
 
 
 def approx_price_bands(prices: DataFrame, keys: Sequence[str], rank_error: float = 0.01) -> DataFrame:
-    """Per group with non-null keys, the approximate 10th, 50th and 90th percentile of its prices."""
-    band = (value.alias(name) for name, value in _approximate("price_php", BAND, rank_error).items())
-    return aggregate_known(prices, keys, F.count("*").alias("n_obs"), *band)
+    """Per group with non-null keys, the 10th, 50th and 90th percentile of its prices, to within `rank_error`."""
+    # Merging summaries loses a little, so they are kept twice as fine as the error allowed.
+    band = F.percentile_approx("price_php", list(BAND.values()), int(2 / rank_error))
+    named = (F.get(band, number).alias(name) for number, name in enumerate(BAND))
+    return aggregate_known(prices, keys, F.count("*").alias("n_obs"), *named)
 
 
 def approx_profile(prices: DataFrame) -> DataFrame:
@@ -113,12 +129,11 @@ def approx_profile(prices: DataFrame) -> DataFrame:
         "approx_commodities": F.when(F.isnotnull("commodity_name"), fingerprint("commodity_name")),
         "approx_observations": fingerprint(*OBSERVATION),
     }
-    sketches = (F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items())
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     return (
-        prices.groupBy("price_year")
-        .agg(F.count("*").alias("n_rows"), *sketches)
+        prices.select("price_year", *(value.alias(name) for name, value in counted.items()), _merge_group())
+        .groupBy("price_year", "_group")
+        .agg(F.count("*").alias("n_rows"), *(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted))
         .withColumn("period", F.explode(F.array(F.col("price_year").cast("string"), F.lit("all"))))
         .groupBy("period")
-        .agg(F.sum("n_rows").alias("n_rows"), *estimates)
+        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in counted))
     )

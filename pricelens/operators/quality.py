@@ -67,7 +67,7 @@ def check_accepted_values(df: DataFrame, accepted: Mapping[str, Sequence[str] |
 
     A list is given as its values or as a table of one column.
     """
-    values = df.select("source_file", labelled_rows("column_name", {name: {"bad_value": df[name]} for name in accepted}))
+    values = df.unpivot("source_file", list(accepted), "column_name", "bad_value")
     for name, allowed in accepted.items():
         in_column = F.col("column_name") == name
         if isinstance(allowed, DataFrame):
@@ -103,8 +103,9 @@ def check_relationships(fact: DataFrame, versions: Mapping[str, Mapping[str, Dat
         )
     )
     orphan = F.expr("key IS NOT NULL AND n > 0 AND NOT known")
+    per_version = labelled_rows("dim_version", {version: {"known": F.col(flag)} for version, flag in flags.items()})
     return (
-        per_key.select("*", labelled_rows("dim_version", {name: {"known": F.col(flag)} for name, flag in flags.items()}))
+        per_key.select("*", per_version)
         .groupBy("dim_version", "key_column")
         .agg(
             F.zeroifnull(F.sum(F.when(F.isnull("key"), F.col("n")))).alias("null_keys"),

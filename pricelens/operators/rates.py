@@ -62,14 +62,21 @@ def first_quotes(quotes: DataFrame) -> DataFrame:
 
 def monthly_averages(quotes: DataFrame) -> DataFrame:
     """Per month: the mean of the daily mean quotes, and how far the first quote, which stands for the month, is off."""
-    usable = parse_quotes(quotes).where("usd_php_rate IS NOT NULL").distinct()
-    days = usable.groupBy("quote_month", F.to_date("fetched_at")).agg(
-        F.avg("usd_php_rate").alias("daily_rate"), F.min(F.struct("fetched_at", "quote_id", "usd_php_rate")).alias("first")
+    first = F.min(F.struct("fetched_at", "quote_id", "usd_php_rate"))
+    return (
+        parse_quotes(quotes)
+        .where("usd_php_rate IS NOT NULL")
+        .distinct()
+        .groupBy("quote_month", F.to_date("fetched_at"))
+        .agg(F.avg("usd_php_rate").alias("daily_rate"), first.alias("first"))
+        .groupBy("quote_month")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg("daily_rate").alias("mean_rate"),
+            F.min("first")["usd_php_rate"].alias("first_rate"),
+        )
+        .withColumn("first_rate_error_pct", percent_change("mean_rate", "first_rate"))
     )
-    months = days.groupBy("quote_month").agg(
-        F.count("*").alias("n_days"), F.avg("daily_rate").alias("mean_rate"), F.min("first").usd_php_rate.alias("first_rate")
-    )
-    return months.withColumn("first_rate_error_pct", percent_change("mean_rate", "first_rate"))
 
 
 def new_periods(history: DataFrame, incoming: DataFrame, key: str = "month_date") -> DataFrame:

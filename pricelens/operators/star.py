@@ -116,22 +116,26 @@ def price_facts(prices: DataFrame, basket: DataFrame, rates: DataFrame) -> DataF
     return keyed.select("source_file", "line_no", *(each.key for each in DIMENSIONS), *ENRICHED_COLUMNS)
 
 
-def repeat_per_variant(facts: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Repeat each fact once per combination of dimension rows that it matches, as joining the dimensions would.
+def variant_counts(dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per dimension that can have them, a lookup of the members with several variants.
 
-    Only the members with several variants are looked up. They are few where the dimensions are healthy, so the facts
-    stay where they are however large the dimensions grow.
+    They are few where the dimensions are healthy, so joining them leaves the facts in place however large the
+    dimensions grow.
     """
 
-    def repeated_members(dimension: Dimension) -> DataFrame:
+    def lookup(dimension: Dimension) -> DataFrame:
         variants = dims[dimension.table].groupBy(*dimension.identity).agg(F.count("*").alias(dimension.table))
         return lookup_side(variants.where(f"{dimension.table} > 1"))
 
-    repeats = concurrently(facts.sparkSession, {each.table: partial(repeated_members, each) for each in WITH_VARIANTS})
+    return concurrently(dims[MARKET.table].sparkSession, {each.table: partial(lookup, each) for each in WITH_VARIANTS})
+
+
+def repeat_per_variant(facts: DataFrame, variants: Mapping[str, DataFrame]) -> DataFrame:
+    """Repeat each fact once per combination of the `variant_counts` it matches, as joining the dimensions would."""
     counted = facts
     for dimension in WITH_VARIANTS:
-        counted = counted.join(repeats[dimension.table], list(dimension.identity), "left")
-    copies = reduce(mul, (F.coalesce(table, F.lit(1)) for table in repeats))
+        counted = counted.join(variants[dimension.table], list(dimension.identity), "left")
+    copies = reduce(mul, (F.coalesce(table, F.lit(1)) for table in variants))
     return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(facts.columns)
 
 

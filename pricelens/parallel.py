@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,12 @@ _MAX_CONCURRENT_JOBS = 8
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Submit independent Spark actions together, under the caller's job group, and wait for all of them."""
+    """Submit independent Spark actions together, in the caller's job group and context, and wait for them all."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}
 
 

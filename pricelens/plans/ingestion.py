@@ -8,6 +8,7 @@ from pricelens.jobs.ingest import Deliveries
 from pricelens.jobs.ledgers import load_sheets
 from pricelens.operators.crosstab import resolve_header, unpivot_crosstab
 from pricelens.operators.rates import parse_quotes
+from pricelens.parallel import spread
 from pricelens.sources.archive import read_table
 from pricelens.sources.landing import land_deliveries
 from pricelens.sources.price_files import column_report
@@ -57,7 +58,8 @@ def ingest_index_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty cells of the active sheet of every newly landed index workbook."""
-    return decode_workbooks(named_like(read_table(spark, data_dir, "index_workbooks"), INDEX_WORKBOOKS)).cells
+    workbooks = spread(read_table(spark, data_dir, "index_workbooks"), "source_file")
+    return decode_workbooks(named_like(workbooks, INDEX_WORKBOOKS)).cells
 
 
 def sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_rate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote once, with its month, whether it is usable, and its rate."""
-    return parse_quotes(read_table(spark, data_dir, "rate_quotes")).drop("fetched_at").distinct()
+    return parse_quotes(spread(read_table(spark, data_dir, "rate_quotes"), "quote_id")).drop("fetched_at").distinct()
 
 
 def load_typed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ SELECT strftime(quote_month, '%Y-%m-%d') AS month_date, quote_id,
     round(usd_php_rate::VARCHAR::DECIMAL(30, 12), 4)::DOUBLE AS usd_php_rate, 'live_api' AS source_label
 FROM ({PARSED_QUOTES}) JOIN rate_quotes USING (quote_id)
 WHERE status = 'ok'
-    AND strftime(quote_month, '%Y-%m-%d') NOT IN (SELECT h.month_date FROM rate_history h WHERE h.month_date IS NOT NULL)
+    AND strftime(quote_month, '%Y-%m-%d')
+        NOT IN (SELECT h.month_date FROM rate_history h WHERE h.month_date IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY quote_month ORDER BY fetched_at, quote_id) = 1
 """
 
@@ -146,7 +147,9 @@ header AS (
     SELECT target_table, source_file, text AS column_name, min(col_idx) AS col_idx
     FROM cells WHERE row_idx = 0 AND text IS NOT NULL GROUP BY ALL
 ),
-sizes AS (SELECT target_table, count(DISTINCT (source_file, row_idx)) FILTER (row_idx > 0) AS row_count FROM cells GROUP BY 1),
+sizes AS (
+    SELECT target_table, count(DISTINCT (source_file, row_idx)) FILTER (row_idx > 0) AS row_count FROM cells GROUP BY 1
+),
 kinds AS (
     SELECT target_table, column_name, count(text) AS filled,
         count(*) FILTER (regexp_full_match(text, '-?\d+')) AS wholes,

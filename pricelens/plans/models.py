@@ -1,13 +1,23 @@
 """The silver and gold tables, computed straight from the archive, and the views that the analyses start from."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.columns import DELIVERY_ORDER, OBSERVATION
 from pricelens.operators import enrichment, star
 from pricelens.operators.cleaning import clean_index_sheets, clean_prices, clean_rates
 from pricelens.operators.dedupe import latest_reports
+from pricelens.parallel import concurrently, spread
 from pricelens.sources.archive import read_rules, read_table
-from pricelens.storage.scratch import lookup_side
+from pricelens.storage.scratch import lookup_side, materialize
+
+
+def build_together(spark: SparkSession, data_dir: str, *builders: Callable) -> list:
+    """The results of functions of `(spark, data_dir)`, called side by side because some of them run jobs."""
+    calls = {builder.__name__: partial(builder, spark, data_dir) for builder in builders}
+    return list(concurrently(spark, calls).values())
 
 
 def delivered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +25,12 @@ def delivered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_prices(read_table(spark, data_dir, "price_reports"), read_rules(spark, data_dir))
 
 
+def prices_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`delivered_prices` for jobs that write them out, which is slow enough to be worth spreading over all cores."""
+    reports = spread(read_table(spark, data_dir, "price_reports"), "source_file", "line_no")
+    return clean_prices(reports, read_rules(spark, data_dir))
+
+
 def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable price records, typed and tidied, with standard region names and island groups."""
     return delivered_prices(spark, data_dir).drop("landed_at")
@@ -25,6 +41,12 @@ def silver_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_index_sheets(read_table(spark, data_dir, "index_cells"), read_rules(spark, data_dir))
 
 
+def stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the gold layer and its checks read of the index, unpivoted once because they read it several times."""
+    columns = ("region_name", "commodity_description", "cpi_year", "cpi_month_num", "cpi_value")
+    return materialize(silver_index(spark, data_dir).select(*columns))
+
+
 def silver_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed monthly rate history."""
     return clean_rates(read_table(spark, data_dir, "rate_history"))
@@ -61,18 +83,26 @@ def food_basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.basket_index(silver_index(spark, data_dir))
 
 
+def basket_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The food index, ready to be joined to the prices."""
+    return lookup_side(food_basket_index(spark, data_dir))
+
+
 def enriched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price once, with its exchange rate, dollar value, food index and price-to-index ratio."""
-    basket = lookup_side(food_basket_index(spark, data_dir))
-    return enrichment.enrich_prices(silver_prices(spark, data_dir), basket, silver_rates(spark, data_dir))
+    return enrichment.enrich_prices(*build_together(spark, data_dir, silver_prices, basket_lookup, silver_rates))
 
 
 def fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table. A repeated dimension key or rate month repeats the prices that match it."""
+    *inputs, variants = build_together(spark, data_dir, silver_prices, basket_lookup, silver_rates, _variant_counts)
+    return star.repeat_per_variant(star.price_facts(*inputs), variants)
+
+
+def _variant_counts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     prices = silver_prices(spark, data_dir)
-    facts = star.price_facts(prices, lookup_side(food_basket_index(spark, data_dir)), silver_rates(spark, data_dir))
     dims = {star.COMMODITY.table: star.dim_commodity(prices), star.MARKET.table: star.dim_market(prices)}
-    return star.repeat_per_variant(facts, dims)
+    return star.variant_counts(dims)
 
 
 def analysed_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,9 @@ _ENRICHED_COLUMNS = """
     rate AS current_usd_php_rate, regional_food_cpi, price_to_cpi_ratio
 """
 
-_RATES_BY_MONTH = f"SELECT rate_year AS price_year, rate_month AS price_month, usd_php_rate AS rate FROM ({SILVER_RATES})"
+_RATES_BY_MONTH = f"""
+SELECT rate_year AS price_year, rate_month AS price_month, usd_php_rate AS rate FROM ({SILVER_RATES})
+"""
 
 ENRICHED_PRICES = f"""
 SELECT source_file, line_no, {_ENRICHED_COLUMNS}

@@ -54,7 +54,8 @@ FROM ({_REGION_MEANS})
 """
 
 REGION_EXTREMES = f"""
-SELECT first(region_name ORDER BY avg_price_php DESC, region_name) AS dearest_region, max(avg_price_php) AS dearest_price,
+SELECT first(region_name ORDER BY avg_price_php DESC, region_name) AS dearest_region,
+    max(avg_price_php) AS dearest_price,
     first(region_name ORDER BY avg_price_php, region_name) AS cheapest_region, min(avg_price_php) AS cheapest_price,
     dearest_price - cheapest_price AS price_spread
 FROM ({_REGION_MEANS})

@@ -11,7 +11,7 @@ from pricelens.operators.regions import label_report
 from pricelens.plans import models
 from pricelens.plans.ingestion import unpivot_index_sheets
 from pricelens.sources.archive import read_rules, read_table
-from pricelens.storage.scratch import materialize_all, scratch_folder
+from pricelens.storage.scratch import materialize, scratch_folder
 from pricelens.storage.tables import Warehouse
 
 # The dimensions of the load at this moment serve as the earlier version that facts are also checked against.
@@ -19,21 +19,25 @@ EARLIER_LOAD = "2023-01-01 00:00:00"
 REJECTED_PRICES = "rejected_prices"
 
 
-def _stored_silver(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Prices and index, cleaned once for checks that read them many times."""
-    return materialize_all(models.delivered_prices(spark, data_dir), models.silver_index(spark, data_dir))
+def _checked_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the prices that the checks read, cleaned once because they are read many times."""
+    attributes = {name for dimension in star.DIMENSIONS for name in dimension.attributes}
+    prices = models.prices_to_store(spark, data_dir)
+    return materialize(prices.select("landed_at", "price_date", "price_php", *sorted(attributes)))
 
 
-def _facts(prices: DataFrame, index: DataFrame, rates: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    # No check reads the food index, so Spark drops that join and the basket is never computed.
-    return star.repeat_per_variant(star.price_facts(prices, enrichment.basket_index(index), rates), dims)
+def _checked_facts(prices: DataFrame, rates: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The rows and keys of the fact, without the dollar values and food index, which no check reads."""
+    months = rates.selectExpr("rate_year AS price_year", "rate_month AS price_month")
+    keyed = star.attach_dimension_keys(prices.join(months, months.columns, "left"))
+    return star.repeat_per_variant(keyed, star.variant_counts(dims))
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty assertions on silver and gold, each with its number of failures."""
-    prices, index = _stored_silver(spark, data_dir)
+    prices, index = models.build_together(spark, data_dir, _checked_prices, models.stored_index)
     dims = star.dimensions(prices, index, read_rules(spark, data_dir))
-    facts = _facts(prices, index, models.silver_rates(spark, data_dir), dims)
+    facts = _checked_facts(prices, models.silver_rates(spark, data_dir), dims)
     audit = Warehouse(spark, scratch_folder(spark, "warehouse")).audit
     layers.check_tables({layers.PRICES: prices, layers.INDEX: index, **dims, star.FACT: facts}, audit)
     return audit.read(layers.ASSERTION_RESULTS)
@@ -56,10 +60,10 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys that the current dimensions lack, and those that the dimensions of an earlier load lack."""
     rules = read_rules(spark, data_dir)
-    prices, index = _stored_silver(spark, data_dir)
+    prices, index = models.build_together(spark, data_dir, _checked_prices, models.stored_index)
     earlier = prices.where(F.col("landed_at") < F.lit(EARLIER_LOAD).cast("timestamp_ntz"))
     versions = {"current": star.dimensions(prices, index, rules), "stale": star.dimensions(earlier, index, rules)}
-    facts = _facts(prices, index, models.silver_rates(spark, data_dir), versions["current"])
+    facts = _checked_facts(prices, models.silver_rates(spark, data_dir), versions["current"])
     return quality.check_relationships(facts, versions)
 
 

@@ -43,7 +43,8 @@ checked AS (
     ) AS listed(table_name, names)
 ),
 assertions AS (
-    SELECT *, unnest(if(starts_with(table_name, 'dim_'), ['not_null', 'unique'], ['not_null'])) AS check_name FROM checked
+    SELECT *, unnest(if(starts_with(table_name, 'dim_'), ['not_null', 'unique'], ['not_null'])) AS check_name
+    FROM checked
 )
 SELECT table_name, column_name, check_name,
     coalesce(sum(CASE WHEN check_name = 'not_null' AND value IS NULL THEN n

@@ -53,7 +53,7 @@ WITH series AS ({COMMODITY_SERIES})
 SELECT commodity_name, ds, false AS is_future, 0 AS step FROM series
 UNION ALL
 SELECT commodity_name, (date_trunc('month', last_date) + to_months(step))::DATE, true, step
-FROM (SELECT commodity_name, max(ds) AS last_date, unnest(range(1, 13))::INT AS step FROM series GROUP BY commodity_name)
+FROM (SELECT commodity_name, max(ds) AS last_date, unnest(range(1, 13))::INT AS step FROM series GROUP BY 1)
 """
 
 # Pairs at lags 0 to 6 of the series in the first placeholder, keyed by the second.
@@ -131,7 +131,9 @@ SELECT commodity_category, n_pairs AS n_points, r, p_value, significant,
 FROM ({_CATEGORY_TESTS})
 """
 
-_MARKET_PAIRS = _PAIRS.format(f"FROM ({MARKET_SERIES}) QUALIFY count(rate) OVER (PARTITION BY {_MARKET}) >= 12", _MARKET)
+_MARKET_PAIRS = _PAIRS.format(
+    f"FROM ({MARKET_SERIES}) QUALIFY count(rate) OVER (PARTITION BY {_MARKET}) >= 12", _MARKET
+)
 
 _MARKET_TESTS = _TESTED.format(
     f"SELECT {_MARKET}, lag_steps, count(*) AS n_pairs, {_R} AS r FROM ({_MARKET_PAIRS}) GROUP BY ALL"

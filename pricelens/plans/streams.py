@@ -1,27 +1,38 @@
 """Backfills of the streaming tables.
 
-The archived rows are delivered to an inbox period by period, in the order in which they arrived. After each period
-the stream is started from its checkpoint, catches up and stops.
+A table of many files is streamed where it lies, a share of its files per batch. Any other is delivered to an inbox
+period by period, in the order in which its rows arrived; after each period the stream is started from its checkpoint,
+catches up and stops.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.plans.models import food_basket_index
-from pricelens.sources.archive import read_rules, read_table
+from pricelens.plans.models import basket_lookup
+from pricelens.sources.archive import read_rules, read_table, table_path
 from pricelens.sources.landing import land_files
-from pricelens.storage.scratch import lookup_side, scratch_folder
+from pricelens.storage.files import Location
+from pricelens.storage.scratch import scratch_folder
 from pricelens.streaming import prices, rates
-from pricelens.streaming.inbox import in_arrival_order, watch
+from pricelens.streaming.inbox import FILES_PER_BATCH, in_arrival_order, watch
+
+BATCHES = 3
 
 
 def _backfill(
     spark: SparkSession, data_dir: str, table: str, arrival: str, update: Callable[..., DataFrame], *static: object
 ) -> DataFrame:
     """Replay a table through `update(stream, *static, folder)`, and return what that has stored in the end."""
-    inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    for period in in_arrival_order(read_table(spark, data_dir, table), arrival):
+    rows, folder = read_table(spark, data_dir, table), scratch_folder(spark, "stream")
+    n_files = Location(spark, table_path(data_dir, table)).count("*.parquet")
+    if n_files >= BATCHES:
+        stream = watch(spark, table_path(data_dir, table), table, min(math.ceil(n_files / BATCHES), FILES_PER_BATCH))
+        return update(stream, *static, folder)
+
+    inbox = scratch_folder(spark, "inbox")
+    for period in in_arrival_order(rows, arrival, BATCHES):
         period.write.mode("append").parquet(inbox)
         stored = update(watch(spark, inbox, table), *static, folder)
     return stored
@@ -38,7 +49,7 @@ def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver prices of the newly landed files, each file cleaned as it arrives."""
     inbox, folder = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
     rules = read_rules(spark, data_dir)
-    for period in in_arrival_order(read_table(spark, data_dir, "price_files"), "landed_at"):
+    for period in in_arrival_order(read_table(spark, data_dir, "price_files"), "landed_at", BATCHES):
         land_files(period, inbox)
         stored = prices.append_price_files(spark, inbox, rules, folder)
     return stored.drop("line_no", "landed_at")
@@ -46,7 +57,7 @@ def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap to the food index per region and date, kept current from streaming reports."""
-    rules, basket = read_rules(spark, data_dir), lookup_side(food_basket_index(spark, data_dir))
+    rules, basket = read_rules(spark, data_dir), basket_lookup(spark, data_dir)
     return _backfill(spark, data_dir, "price_reports", "landed_at", prices.update_gap_trend, rules, basket)
 
 

@@ -1,6 +1,7 @@
 """The jobs that build and maintain stored tables, each run into a new scratch folder and answered from its output."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from pricelens.jobs import incremental, ingest, layers, studies
 from pricelens.jobs.refresh import refresh, run_report
 from pricelens.operators import star
 from pricelens.operators.cleaning import clean_prices, drop_tag_rows
-from pricelens.operators.enrichment import analysis_slice
+from pricelens.operators.enrichment import analysis_slice, enrich_prices
+from pricelens.parallel import concurrently, spread
 from pricelens.plans import models
 from pricelens.plans.ingestion import landed_folder, unpivot_index_sheets
 from pricelens.sources.archive import read_rules, read_table
 from pricelens.sources.export import read_export, write_export
-from pricelens.sources.price_files import parse_price_files, readable
-from pricelens.storage.scratch import materialize, materialize_all, scratch_folder
+from pricelens.sources.landing import RawFolder, list_files
+from pricelens.sources.price_files import PriceFiles
+from pricelens.storage.scratch import lookup_side, materialize, scratch_folder
 from pricelens.storage.tables import Warehouse
 
 # Reports that landed from this moment on make up the second load of `reload_changed_months`.
@@ -41,7 +44,7 @@ def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three silver tables, and reconcile their row counts with their input."""
     bronze = {
-        ingest.PRICES: drop_tag_rows(read_table(spark, data_dir, "price_reports")),
+        ingest.PRICES: drop_tag_rows(spread(read_table(spark, data_dir, "price_reports"), "source_file", "line_no")),
         ingest.INDEX: materialize(unpivot_index_sheets(spark, data_dir)),
         ingest.RATES: read_table(spark, data_dir, "rate_history"),
     }
@@ -50,9 +53,13 @@ def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.reconcile_silver(bronze, silver.read_all())
 
 
+def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(models.prices_to_store(spark, data_dir))
+
+
 def _silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The silver tables, cleaned once because every gold table reads them."""
-    prices, index = materialize_all(models.silver_prices(spark, data_dir), models.silver_index(spark, data_dir))
+    prices, index = models.build_together(spark, data_dir, _stored_prices, models.stored_index)
     return {layers.PRICES: prices, layers.INDEX: index, layers.RATES: models.silver_rates(spark, data_dir)}
 
 
@@ -75,7 +82,8 @@ def publish_checked_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _exported(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "export")
-    write_export(models.enriched_prices(spark, data_dir), folder)
+    inputs = models.build_together(spark, data_dir, models.prices_to_store, models.basket_lookup, models.silver_rates)
+    write_export(enrich_prices(*inputs), folder)
     return folder
 
 
@@ -95,11 +103,19 @@ def inflation_forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.inflation_forecast_study(spark, _exported(spark, data_dir), scratch_folder(spark, "report"))
 
 
+def _landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the newly landed price files, with the landing times that the archive has for them."""
+    folder = RawFolder.at(landed_folder(spark, data_dir, "price_files")).prices
+    records = PriceFiles(spark, [folder], list_files(spark, folder)).records
+    times = lookup_side(read_table(spark, data_dir, "price_files").drop("content"))
+    return records.drop("landed_at").join(times, "source_file")
+
+
 def upsert_price_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's current prices, merge the newly landed files into them, and return the table."""
     folder = scratch_folder(spark, "current-prices")
-    incremental.start_current_prices(models.delivered_prices(spark, data_dir), folder)
-    landed = readable(parse_price_files(read_table(spark, data_dir, "price_files")))
+    start = partial(incremental.start_current_prices, models.prices_to_store(spark, data_dir), folder)
+    landed = concurrently(spark, {"start": start, "landed": partial(_landed_records, spark, data_dir)})["landed"]
     incremental.merge_deliveries(clean_prices(landed, read_rules(spark, data_dir)), folder)
     return incremental.current_prices(spark, folder).read().select(*OBSERVATION, "price_php", "source_file", "outcome")
 
@@ -107,7 +123,7 @@ def upsert_price_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier reports by month, add the later ones, and show what that did to each month."""
     folder = scratch_folder(spark, "monthly-prices")
-    prices = models.delivered_prices(spark, data_dir)
+    prices = models.prices_to_store(spark, data_dir)
     is_later = F.col("landed_at") >= F.lit(SECOND_LOAD_FROM).cast("timestamp_ntz")
     incremental.load_months(prices.where(~is_later), folder)
     incremental.load_months(prices.where(is_later), folder)

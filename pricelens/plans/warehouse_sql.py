@@ -69,7 +69,8 @@ FROM (
 
 EXPORTED_PRICES = f"""
 SELECT source_file, line_no, price_date, price_year, region_name, island_group, market_name, commodity_name,
-    commodity_category, price_php, price_usd, current_usd_php_rate AS monthly_rate, regional_food_cpi, price_to_cpi_ratio
+    commodity_category, price_php, price_usd, current_usd_php_rate AS monthly_rate,
+    regional_food_cpi, price_to_cpi_ratio
 FROM ({ANALYSED_ENRICHED_PRICES})
 """
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Deliveries are many small files; Spark's default cost of opening one packs too few of them into a task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # One refresh compiles several hundred classes, and streams and iterative fits keep coming back to the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

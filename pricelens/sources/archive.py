@@ -37,9 +37,14 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
+    """A table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(folder, name)))
 
 
 def read_rules(spark: SparkSession, folder: str) -> RegionRules:

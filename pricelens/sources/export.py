@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.columns import RATE
 from pricelens.sources.exact_csv import read_csv, write_csv
 from pricelens.storage.files import Journal
-from pricelens.storage.tables import new_version
+from pricelens.storage.tables import CURRENT, new_version
 
 EXPORTED_RATE = "monthly_rate"
 
@@ -41,13 +41,13 @@ def write_export(enriched: DataFrame, folder: str) -> str:
     version = new_version()
     renamed = enriched.withColumnRenamed(RATE, EXPORTED_RATE)
     write_csv(renamed.select(*(F.col(name).alias(name.upper()) for name in EXPORT_COLUMNS)), f"{folder}/{version}")
-    Journal(enriched.sparkSession, f"{folder}/_current").append({"path": version})
+    Journal(enriched.sparkSession, f"{folder}/{CURRENT}").append({"path": version})
     return f"{folder}/{version}"
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The last complete export in the folder, or the CSV files lying directly in it, typed and in lower case."""
-    current = Journal(spark, f"{folder}/_current").latest()
+    current = Journal(spark, f"{folder}/{CURRENT}").latest()
     schema = ", ".join(f"{name.upper()} {kind}" for name, kind in EXPORT_COLUMNS.items())
     path = f"{folder}/{current['path']}" if current else folder
     return read_csv(spark, path, schema, strict=True).toDF(*EXPORT_COLUMNS)

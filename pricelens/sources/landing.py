@@ -25,6 +25,8 @@ from pricelens.sources.archive import read_table
 from pricelens.sources.rate_files import append_rate_history, append_rate_quotes
 from pricelens.storage.files import Location, escape_name, literal_path
 
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -71,12 +73,15 @@ class Listing:
     empty: tuple[str, ...] = ()
 
     def pack(self, scan: DataFrame, bytes_per_task: int) -> DataFrame:
-        """A scan of these files in as many tasks as their bytes call for.
+        """A scan of these files, dealt evenly to as many tasks as their bytes call for.
 
-        Spark charges megabytes for opening a file. It would turn small deliveries into a swarm of tasks, each of which
-        leaves a tiny file behind.
+        Spark charges megabytes for opening a file and fills tasks from the largest file down. Small deliveries would
+        become a swarm of unequal tasks that each leave a tiny file behind; moving them costs far less than parsing.
         """
-        return scan.coalesce(max(scan.sparkSession.sparkContext.defaultParallelism, self.total // bytes_per_task))
+        if self.total >= self.n_files * _SMALL_FILE_BYTES:
+            return scan
+        tasks = max(scan.sparkSession.sparkContext.defaultParallelism, self.total // bytes_per_task)
+        return scan.repartition(min(tasks, self.n_files), "source_file")
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> Listing:
@@ -86,7 +91,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> Listing:
     n_files = place.count(visible)
     if not n_files:
         return Listing()
-    filled, total, largest = scan_files(spark, folder, pattern).agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    files = scan_files(spark, folder, pattern)
+    filled, total, largest = files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
     sizes = place.sizes(visible) if filled < n_files else {}
     return Listing(n_files, total or 0, largest or 0, tuple(name for name, size in sizes.items() if not size))
 

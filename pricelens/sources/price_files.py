@@ -1,13 +1,13 @@
 """Tagged price CSV files: line 1 is a caption, line 2 names the columns by tags such as '#date', records follow.
 
 Every file has its own column order, which Spark's CSV source cannot follow. A file is therefore read as one text and
-cut up by expressions, beside its own tag row: no shuffle, no join and no Python. Files too large for that are first
-divided into pieces that each look like a small file.
+cut up by expressions, beside its own tag row, without a join or Python. Files too large for that are first divided
+into pieces that each look like a small file.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import ColumnOrName
@@ -106,21 +106,31 @@ def _unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TEXTS), text)
 
 
-def readable(parsed: DataFrame) -> DataFrame:
-    """The records among the rows of `parse_price_files`."""
-    return parsed.where("problem IS NULL").drop("problem")
+class PriceFiles:
+    """The `records` of the given files and folders, which `listing` describes."""
 
+    def __init__(self, spark: SparkSession, paths: Sequence[str], listing: Listing):
+        self._parsed = parse_price_files(_texts(spark, list(map(literal_path, paths)), listing))
+        self._seen = Observation()
+        watched = self._parsed.observe(self._seen, F.count("problem").alias("problems"))
+        self.records = watched.where("problem IS NULL").drop("problem")
 
-def read_price_files(spark: SparkSession, paths: Sequence[str], listing: Listing) -> DataFrame:
-    """`parse_price_files` for the given files and folders, which `listing` describes."""
-    paths = list(map(literal_path, paths))
+    def unreadable(self) -> DataFrame | None:
+        """The files with a `problem`, if there are any. This waits until `records` have been computed."""
+        if not self._seen.get["problems"]:
+            return None
+        return self._parsed.where("problem IS NOT NULL").select("source_file", "problem").distinct()
+
+
+def _texts(spark: SparkSession, paths: list[str], listing: Listing) -> DataFrame:
+    """The small files whole and the large ones in pieces."""
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     whole = spark.read.text(paths, wholetext=True).where(is_small)
     whole = whole.select(*delivery_columns(), F.col("value").alias("content"), F.lit(3).alias("first_line"))
     texts = [listing.pack(whole, _BYTES_PER_TASK)]
     if listing.largest > WHOLE_FILE_BYTES:
         texts.append(_pieces(_chunks(spark.read.text(paths, lineSep="\n").where(~is_small))))
-    return parse_price_files(append_rows(texts))
+    return append_rows(texts)
 
 
 def _chunks(lines: DataFrame) -> DataFrame:

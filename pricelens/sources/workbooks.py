@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.parallel import spread
 from pricelens.sources.archive import CELL_SCHEMA
 from pricelens.sources.landing import Listing, scan_files
 from pricelens.sources.xlsx import UNREADABLE, sheet_cells
@@ -32,11 +31,10 @@ _ARROW_SCHEMA = pa.schema(
 
 
 class Sheets(NamedTuple):
-    """The cells of the readable files, and the other files with their `problem`."""
+    """The cells of the readable files, and the other files with their `problem`, if there are any."""
 
     cells: DataFrame
-    unreadable: DataFrame
-    n_unreadable: int
+    unreadable: DataFrame | None
 
 
 def named_like(files: DataFrame, pattern: str) -> DataFrame:
@@ -58,15 +56,14 @@ def decode_workbooks(files: DataFrame, first_sheet: bool = False, dates: bool =
     A zip file cannot be split, so one task streams each file. The cells are written out at once: later steps then
     read them in even splits, and as often as they need, without decoding again.
     """
-    contents = spread(files.select("source_file", "content"), "source_file")
+    contents = files.select("source_file", "content")
     rows = contents.mapInArrow(partial(_decode, first_sheet, dates), f"{CELL_SCHEMA}, problem string")
     stored, found = measure(rows, problems=F.count("problem"))
+    if not found["problems"]:
+        return Sheets(stored.drop("problem"), None)
     unreadable = stored.where("problem IS NOT NULL").select("source_file", "problem")
-    cells = stored.drop("problem")
-    if found["problems"]:
-        # A file may break off after some of its cells have been passed on.
-        cells = cells.join(lookup_side(unreadable), "source_file", "left_anti")
-    return Sheets(cells, unreadable, found["problems"])
+    # A file may break off after some of its cells have been passed on.
+    return Sheets(stored.drop("problem").join(lookup_side(unreadable), "source_file", "left_anti"), unreadable)
 
 
 def _decode(first_sheet: bool, dates: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Separators and control characters, and the marks for which Spark would skip a file or try to decompress it.
+_UNSAFE_IN_NAME = re.compile(r"[%/\\:\x00-\x1f]|\A[._]|_\Z|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\Z)")
+
 
 def literal_path(path: str) -> str:
     """The path with its glob characters escaped, for Spark readers."""
@@ -14,8 +17,8 @@ def literal_path(path: str) -> str:
 
 
 def escape_name(name: str) -> str:
-    """A name as one visible file name: separators, control characters and marks that hide a file become %XX."""
-    return re.sub(r"\A[._]|_\Z|[%/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", name)
+    """A name as that of one plain, visible file, with every character that would prevent this written as %XX."""
+    return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
 
 class Location:
@@ -34,13 +37,8 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def make_folder(self, remove_on_exit: bool = False) -> None:
-        """Create the folder; with `remove_on_exit` it must be new, and goes when the application ends."""
-        if remove_on_exit and self.exists():
-            raise FileExistsError(self.qualified())
+    def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
-        if remove_on_exit:
-            self._fs.deleteOnExit(self._path)
 
     def count(self, pattern: str) -> int:
         """How many entries of the folder match the glob."""
@@ -50,6 +48,11 @@ class Location:
         """Name and length of each entry of the folder that matches the glob."""
         return {entry.getPath().getName(): entry.getLen() for entry in self._entries(pattern)}
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries of the folder that match the glob."""
+        in_order = self._fs.globStatus(self._path_class(f"{literal_path(self._path.toString())}/{pattern}"))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
     def move_to(self, path: str) -> None:
         """Rename to a path that must not exist yet."""
         target = self._path_class(path)
@@ -77,6 +80,21 @@ class Location:
         return self._fs.listStatus(self._path, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
 
 
+class OwnFolder(Location):
+    """A new folder with a random name under `parent`: the only kind of thing that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/pricelens-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
 @dataclass(frozen=True)
 class Journal:
     """Numbered JSON notes in a folder, of which the last one counts.
@@ -90,16 +108,17 @@ class Journal:
 
     def latest(self) -> dict:
         """The last note, or an empty one."""
-        length = self._length()
-        return json.loads(Location(self.spark, self._note(length)).read_text()) if length else {}
+        number = self._last_number()
+        return json.loads(Location(self.spark, self._note(number)).read_text()) if number else {}
 
     def append(self, note: dict) -> None:
         draft = Location(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(note, indent=1))
-        draft.move_to(self._note(self._length() + 1))
+        draft.move_to(self._note(self._last_number() + 1))
 
-    def _length(self) -> int:
-        return Location(self.spark, self.folder).count("*.json")
+    def _last_number(self) -> int:
+        last = Location(self.spark, self.folder).last_name("[0-9]*.json")
+        return int(last.removesuffix(".json")) if last else 0
 
     def _note(self, number: int) -> str:
         return f"{self.folder}/{number:08d}.json"

@@ -6,6 +6,9 @@ Writing a table there cuts its lineage, survives the loss of any executor and te
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import NamedTuple
 
@@ -14,25 +17,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from pricelens.parallel import concurrently
-from pricelens.storage.files import Location, literal_path
+from pricelens.storage.files import OwnFolder, literal_path
 
 BROADCAST_LIMIT_SETTING = "spark.pricelens.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-_roots: dict[tuple[str, str | None], str] = {}
+_roots: dict[tuple[str, str | None], OwnFolder] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`, which lasts until the application ends."""
+    """An unused path under `spark.checkpoint.dir`. It lasts as long as the `scratch_scope`, or else the application."""
+    return f"{(_scope.get() or _root(spark)).path}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends. For jobs that store their results elsewhere."""
+    folder = OwnFolder(spark, _root(spark).path)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
+def _root(spark: SparkSession) -> OwnFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     key = (spark.sparkContext.applicationId, shared)
     with _roots_lock:
         if key not in _roots:
-            root = f"{(shared or _local_folder(spark)).rstrip('/')}/pricelens-{uuid.uuid4().hex}"
-            Location(spark, root).make_folder(remove_on_exit=True)
-            _roots[key] = root
-    return f"{_roots[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+            _roots[key] = OwnFolder(spark, shared or _local_folder(spark))
+            _roots[key].remove_on_exit()
+        return _roots[key]
 
 
 def _local_folder(spark: SparkSession) -> str:

@@ -2,11 +2,12 @@
 
 New data always goes to a new folder, and a journal names the folders in force. Readers therefore never see
 half a table, a failed job leaves the earlier tables as they were, and a table can be rebuilt from itself.
-Nothing is deleted: superseded folders stay until their owner expires them.
+Nothing is deleted: `superseded_versions` lists the folders that their owner may expire.
 """
 
 import json
 import logging
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -21,10 +22,15 @@ from pyspark.sql.types import StructType
 
 from pricelens.parallel import concurrently
 from pricelens.storage.files import Journal, Location, escape_name, literal_path
-from pricelens.storage.scratch import measure
+from pricelens.storage.scratch import measure, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# The journals of a folder: what its readers see, and what awaits testing.
+CURRENT, CANDIDATE = "_current", "_candidate"
+
+_VERSION = re.compile("v-[0-9a-f]{16}")
+
 # A table to write, or a function that builds it. Functions let builds that run jobs of their own overlap.
 TableSource = DataFrame | Callable[[], DataFrame]
 
@@ -58,7 +64,7 @@ class Version:
 class Store:
     """A folder of named tables, such as one layer of the warehouse."""
 
-    def __init__(self, spark: SparkSession, folder: str, journal: str = "_current"):
+    def __init__(self, spark: SparkSession, folder: str, journal: str = CURRENT):
         self.spark = spark
         self.folder = folder
         self._journal = Journal(spark, f"{folder}/{journal}")
@@ -122,7 +128,7 @@ class Warehouse:
         self.spark = spark
         self.bronze = Store(spark, f"{folder}/bronze")
         self.silver = Store(spark, f"{folder}/silver")
-        self.candidate = Store(spark, f"{folder}/gold", journal="_candidate")
+        self.candidate = Store(spark, f"{folder}/gold", journal=CANDIDATE)
         self.gold = Store(spark, f"{folder}/gold")
         self.audit = Store(spark, f"{folder}/audit")
         self.progress = Journal(spark, f"{folder}/_progress")
@@ -139,7 +145,7 @@ class PartitionedTable:
         self.spark = spark
         self.folder = folder
         self._part = part
-        self._journal = Journal(spark, f"{folder}/_current")
+        self._journal = Journal(spark, f"{folder}/{CURRENT}")
 
     def create_if_missing(self, schema: StructType) -> None:
         if not self._journal.latest():
@@ -176,9 +182,10 @@ class PartitionedTable:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that `changes` touch by `combine(their stored rows, changes)`."""
-        changes, parts = with_parts(changes, self._part)
-        if parts:
-            self.replace_parts(combine(self.read(parts), changes))
+        with scratch_scope(self.spark):
+            changes, parts = with_parts(changes, self._part)
+            if parts:
+                self.replace_parts(combine(self.read(parts), changes))
 
     def _publish(self, schema: StructType, parts: dict[str, str]) -> None:
         self._journal.append({"schema": schema.jsonValue(), "parts": self.parts() | parts})
@@ -188,3 +195,21 @@ def with_parts(changes: DataFrame, part: Column) -> tuple[DataFrame, list[int]]:
     """The changes, computed once, and the distinct parts of a table that they fall into."""
     stored, found = measure(changes, parts=F.to_json(F.collect_set(part)))
     return stored, json.loads(found["parts"])
+
+
+def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The version folders of a layer, report, export or table that nothing refers to any more.
+
+    Ask while no job writes there: a version that is still being written is not referred to either.
+    """
+    notes = [Journal(spark, f"{folder}/{name}").latest() for name in (CURRENT, CANDIDATE)]
+    if not any(notes):
+        raise FileNotFoundError(f"nothing has been published in {folder}")
+    in_force = json.dumps(notes)
+    tables = [f"{folder}/{name}" for name in Location(spark, folder).sizes("[!_]*") if not _VERSION.fullmatch(name)]
+    return sorted(
+        f"{parent}/{name}"
+        for parent in (folder, *tables)
+        for name in Location(spark, parent).sizes("v-*")
+        if _VERSION.fullmatch(name) and name not in in_force
+    )

@@ -1,6 +1,7 @@
 """Folders that are watched for new files, and the replay of archived rows into them."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelens.sources.archive import SCHEMAS
 from pricelens.storage.files import literal_path
+from pricelens.storage.scratch import scratch_scope
 
 FILES_PER_BATCH = 2000
 
@@ -23,11 +25,29 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = F
 
 def catch_up(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass every batch that the checkpoint in `folder` has not yet seen to `write_batch`, then stop."""
+
+    def write_and_tidy_up(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            write_batch(batch, number)
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
-    writer.foreachBatch(write_batch).trigger(availableNow=True).start().awaitTermination()
+    with _few_listing_tasks(stream.sparkSession):
+        writer.foreachBatch(write_and_tidy_up).trigger(availableNow=True).start().awaitTermination()
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, have Spark look up the files of a batch with one task per core instead of one per file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(earlier), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
 
 
-def in_arrival_order(rows: DataFrame, arrival: str, periods: int = 3) -> Iterator[DataFrame]:
+def in_arrival_order(rows: DataFrame, arrival: str, periods: int) -> Iterator[DataFrame]:
     """All rows, divided into equally long periods of their non-null `arrival` time, for replaying history."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first == last:

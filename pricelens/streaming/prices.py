@@ -1,5 +1,6 @@
 """Tables that follow the price deliveries as they land."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,15 @@ from pricelens.operators.gaps import gap_trend, inflation_gap
 from pricelens.operators.regions import RegionRules
 from pricelens.sources.archive import SCHEMAS
 from pricelens.sources.landing import Listing
-from pricelens.sources.price_files import read_price_files, readable
+from pricelens.sources.price_files import PriceFiles
 from pricelens.storage.files import literal_path
 from pricelens.storage.tables import PartitionedTable, empty_table
 from pricelens.streaming.inbox import ANY_AGE, FILES_PER_BATCH, catch_up
 
+log = logging.getLogger(__name__)
+
+UNREADABLE = "_unreadable"
+
 # Hash buckets of the keyed tables. A table must keep the number it was started with.
 BUCKETS = 8
 
@@ -41,10 +46,14 @@ def append_price_files(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         # At most `files_per_batch` names.
-        if sizes := {file.path: file.length for file in batch.collect()}:
-            listing = Listing(len(sizes), sum(sizes.values()), max(sizes.values()))
-            records = readable(read_price_files(spark, list(sizes), listing))
-            table.replace_part(number, clean_prices(records, rules))
+        sizes = {file.path: file.length for file in batch.collect()}
+        if not sizes:
+            return
+        files = PriceFiles(spark, list(sizes), Listing(len(sizes), sum(sizes.values()), max(sizes.values())))
+        table.replace_part(number, clean_prices(files.records, rules))
+        if unreadable := files.unreadable():
+            PartitionedTable(spark, f"{folder}/{UNREADABLE}").replace_part(number, unreadable)
+            log.error("batch %d had unreadable files; they are listed in %s/%s", number, folder, UNREADABLE)
 
     catch_up(arrivals, folder, write_batch)
     return table.read()

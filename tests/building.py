@@ -132,16 +132,19 @@ def _letters(column: int) -> str:
 
 def workbook_from_xml(sheets: Sequence[str], strings: str = "", active: int = 0) -> bytes:
     """An .xlsx file from the XML of its sheets' rows and of its shared strings."""
-    parts = {f"s{n}": ("worksheet", f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>") for n, rows in enumerate(sheets)}
+    parts = {
+        f"sheet{number}": ("worksheet", f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>")
+        for number, rows in enumerate(sheets)
+    }
     tabs = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in parts)
-    parts["texts"] = ("sharedStrings", f"<sst {_MAIN}>{strings}</sst>")
+    book = f'<bookViews><workbookView activeTab="{active}"/></bookViews><sheets>{tabs}</sheets>'
     styles = '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs>'
+    parts["texts"] = ("sharedStrings", f"<sst {_MAIN}>{strings}</sst>")
     parts["looks"] = ("styles", f"<styleSheet {_MAIN}>{styles}</styleSheet>")
-    links = (f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{key}.xml"/>' for key, (kind, _) in parts.items())
-    view = f'<bookViews><workbookView activeTab="{active}"/></bookViews>'
+    links = (f'<Relationship Id="{key}" Type="{_LINKS}/{parts[key][0]}" Target="{key}.xml"/>' for key in parts)
     content = BytesIO()
     with ZipFile(content, "w") as package:
-        package.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_LINKS}">{view}<sheets>{tabs}</sheets></workbook>')
+        package.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_LINKS}">{book}</workbook>')
         package.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>")
         for key, (_, xml) in parts.items():
             package.writestr(f"xl/{key}.xml", xml)
@@ -151,8 +154,10 @@ def workbook_from_xml(sheets: Sequence[str], strings: str = "", active: int = 0)
 def sound_raw_files() -> dict[str, str | bytes]:
     """A raw folder that passes all assertions: two years of one rice series, their index and their rates."""
     months = [month(n) for n in range(24)]
-    prices = (f"{day},Region I,North,Market A,18.2,120.6,cereals,Rice,kg,retail,{40 + n},1" for n, day in enumerate(months))
-    rates = (f"{day:%Y-%m}-01,{day.year},{day.month},{day:%b},{n and 50 + n % 5},20,file" for n, day in enumerate(months))
+    series = "Region I,North,Market A,18.2,120.6,cereals,Rice,kg,retail"
+    prices = (f"{day},{series},{40 + n},1" for n, day in enumerate(months))
+    pesos = [0, *(50 + n % 5 for n in range(1, 24))]
+    rates = (f"{day:%Y-%m}-01,{day.year},{day.month},{day:%b},{rate},20,file" for day, rate in zip(months, pesos))
     sheet = [
         [],
         [],

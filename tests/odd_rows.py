@@ -105,13 +105,14 @@ def odd_rows() -> dict[str, list[tuple]]:
     files = {
         "_hidden 100%41+[a]:b.csv": f"caption\n{TAG_ROW}\n{record},41,0.8\n\n{record},43,NA,surplus\n{TAG_ROW}\n,\n \n",
         "../up.csv": '"caption\r\n#VALUE,##Date,#x.y z,,\r\n" 7 ","2020-01-15"\r\n"""a"",\r\nb\\",""\r\n\r\nNone',
-        "later.csv": f"caption\n{TAG_ROW}\n{record},42,0.8",
+        "later.csv.gz": f"caption\n{TAG_ROW}\n{record},42,0.8",
         "twice.csv": "caption\n#date,#a b,#A-B\n2020-01-15,1,2\n",
         "undated.csv": "caption\n#value\n1\n",
         "short.csv": "caption",
         "empty.csv": "",
     }
-    moments = (datetime(2030, 1, 31, 23, 59, 59, 999999) + timedelta(days=n // 2 * 20) for n in range(len(QUOTE_BODIES)))
+    end_of_january = datetime(2030, 1, 31, 23, 59, 59, 999999)
+    moments = (end_of_january + timedelta(days=n // 2 * 20) for n in range(len(QUOTE_BODIES)))
     quotes = [(-number, moment, body) for number, (moment, body) in enumerate(zip(moments, QUOTE_BODIES), 1)]
     return {
         "price_reports": _price_reports(),

@@ -35,6 +35,8 @@ def test_from_raw_files_to_reports(spark, cli, tmp_path):
 def test_faults_and_errors_give_a_failure_status(cli, tmp_path):
     write_files(tmp_path / "raw", sound_raw_files() | {"prices/untagged.csv": "date,value\n2020-01-15,3\n"})
     assert cli("ingest @warehouse --raw @raw") == 1
+    assert cli("merge @raw/prices philippines @current") == 1
+    assert cli("ingest @warehouse") == 1
     assert cli("export @warehouse @export") == 1
     assert cli("check @warehouse") == 1
 

@@ -10,7 +10,8 @@ from pricelens.storage.tables import literal_table
 
 
 def evaluate(spark, column, values, kind="string"):
-    return [row[0] for row in literal_table(spark, [(value,) for value in values], f"x {kind}").select(column).collect()]
+    table = literal_table(spark, [(value,) for value in values], f"x {kind}")
+    return [row[0] for row in table.select(column).collect()]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -48,8 +49,9 @@ def test_tidying_removes_spaces_only_and_stripping_all_white_space(spark):
 
 
 def test_item_codes_and_column_names(spark):
-    assert evaluate(spark, text.leading_code("x"), ["01.1 - FOOD", "NON-FOOD", "FOOD", "-"]) == ["01.1", "NON", None, ""]
-    assert evaluate(spark, text.column_name("x"), ["##adm1+name", " #re-check.flag"]) == ["ADM1+NAME", "_#RE_CHECK_FLAG"]
+    items, tags = ["01.1 - FOOD", "NON-FOOD", "FOOD", "-"], ["##adm1+name", " #re-check.flag"]
+    assert evaluate(spark, text.leading_code("x"), items) == ["01.1", "NON", None, ""]
+    assert evaluate(spark, text.column_name("x"), tags) == ["ADM1+NAME", "_#RE_CHECK_FLAG"]
 
 
 def test_calendar_labels(spark):

@@ -12,14 +12,15 @@ LONG = "x" * 51
 
 
 def test_workbooks_become_a_typed_table_and_misfits_are_kept_whole(spark, tmp_path):
-    first = [["No", "Day", "Paid", "Sum", "note.text"], [1, date(2020, 2, 29), True, 2.5, LONG], [2**31, None, False, 3]]
+    first = [["No", "Day", "Paid", "Sum", "note.1"], [1, date(2020, 2, 29), True, 2.5, LONG], [2**31, None, False, 3]]
     second = [["Paid", "no", "No", None], [True, "x", 3, "unnamed"]]
-    folder = write_files(tmp_path / "in", {"a.xlsx": workbook(first, [["other"]], active=1), "b.xlsx": workbook(second)})
+    books = {"a.xlsx": workbook(first, [["other"]], active=1), "b.xlsx": workbook(second)}
+    folder = write_files(tmp_path / "in", books)
     for _ in range(2):
         ledgers.load_sheets(ledgers.read_sheets(spark, {"sales": folder}), str(tmp_path / "out"))
 
     sales = Store(spark, str(tmp_path / "out/tables")).read("sales")
-    kinds = {"Day": "date", "No": "int", "Paid": "string", "Sum": "decimal(15,2)", "no_": "string", "note.text": "string"}
+    kinds = {"Day": "date", "No": "int", "Paid": "string", "Sum": "decimal(15,2)", "no_": "string", "note.1": "string"}
     assert dict(sales.dtypes[2:]) == kinds
     expected = [
         ("a.xlsx", 1, date(2020, 2, 29), 1, "TRUE", Decimal("2.50"), None, None),
@@ -28,7 +29,7 @@ def test_workbooks_become_a_typed_table_and_misfits_are_kept_whole(spark, tmp_pa
     ]
     assert_rows(sales, expected)
     misfits = Store(spark, str(tmp_path / "out/audit")).read(ledgers.MISFITS)
-    assert_rows(misfits.select("row_idx", "column_name", "value"), [(1, "note.text", LONG), (2, "No", "2147483648")])
+    assert_rows(misfits.select("row_idx", "column_name", "value"), [(1, "note.1", LONG), (2, "No", "2147483648")])
 
 
 def test_an_unreadable_workbook_stops_the_load(spark, tmp_path):

@@ -49,7 +49,7 @@ def test_records_are_those_that_the_csv_module_finds(spark, tmp_path, monkeypatc
     files = {f"{number}.csv": random_file(Random(number)) for number in range(25)}
     folder = write_files(tmp_path, files)
 
-    records = price_files.readable(price_files.read_price_files(spark, [folder], list_files(spark, folder))).collect()
+    records = price_files.PriceFiles(spark, [folder], list_files(spark, folder)).records.collect()
 
     in_order = sorted(records, key=lambda row: row[:2])
     expected = [record for name in sorted(files) for record in records_by_csv_module(name, files[name])]
@@ -66,7 +66,7 @@ def test_a_very_long_field_is_read_whole(spark):
 
 def test_unreadable_files_fail_the_load_until_they_are_mended(spark, tmp_path):
     good = "caption\n#date,#value\n2020-01-15,3\n"
-    broken = {"prices/undated.csv": "c\n#value\n3\n", "prices/twice.csv": "c\n#date,#DATE\n1,2\n", "prices/void.csv": ""}
+    broken = {"prices/undated.csv": "c\n#value\n3", "prices/twice.csv": "c\n#date,#DATE\n1,2", "prices/void.csv": ""}
     deliveries = ingest.Deliveries(write_files(tmp_path / "raw", {"prices/good.csv": good, **broken}))
     bronze = Store(spark, str(tmp_path / "bronze"))
 
@@ -81,6 +81,11 @@ def test_unreadable_files_fail_the_load_until_they_are_mended(spark, tmp_path):
     assert bronze.read("bronze_prices_unreadable").isEmpty()
 
 
+def test_a_load_without_any_prices_is_marked_failed(spark, tmp_path):
+    load = ingest.load_prices(ingest.Deliveries(str(tmp_path / "raw")), Store(spark, str(tmp_path / "bronze")))
+    assert load.rows == 0 and "there is no file" in load.errors[0]
+
+
 def test_any_name_survives_landing_and_stays_inside_the_folder(spark, tmp_path):
     names = ["../up.csv", "_hidden", ".dot", "a b+c%41[1]{x}*?.csv", "c:\\x", "é.gz", "x._COPYING_"]
     files = literal_table(spark, [(name, f"in {name}") for name in names], "source_file string, content string")

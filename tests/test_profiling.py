@@ -41,7 +41,7 @@ def test_exact_summaries_agree_with_numpy(spark):
     names = [*samples, "single", "void"]
     table = literal_table(spark, zip(*columns), ", ".join(f"{name} double" for name in names))
     expected = [
-        (name, len(values), *map(float, (values.mean(), values.std(ddof=1), *np.quantile(values, np.linspace(0, 1, 5)))))
+        (name, len(values), values.mean(), values.std(ddof=1), *np.quantile(values, np.linspace(0, 1, 5)))
         for name, values in samples.items()
     ]
     expected += [("single", 1, 3.0, None, *[3.0] * 5), ("void", 0, *[None] * 7)]
@@ -69,7 +69,7 @@ def assert_within_rank(found: float, values, share: float, error: float) -> None
 
 def test_approximate_quartiles_stay_within_their_rank_error(spark, odd_dir, analysed):
     summaries = prices.approx_describe(spark, odd_dir).collect()
-    assert [row.measure for row in summaries] == list(MEASURES)
+    assert sorted(row.measure for row in summaries) == sorted(MEASURES)
     for row in summaries:
         values = analysed[row.measure].dropna()
         exact = (len(values), values.mean(), values.std(), values.min(), values.max())
@@ -92,6 +92,7 @@ def test_distinct_estimates_are_close(spark, odd_dir, analysed):
     estimates = {row.period: row for row in prices.approx_profile(spark, odd_dir).collect()}
     assert estimates.keys() == periods.keys()
     for period, rows in periods.items():
-        exact = (rows.market_name.nunique(), rows.commodity_name.nunique(), len(rows.drop_duplicates(list(OBSERVATION))))
+        observations = rows.drop_duplicates(list(OBSERVATION))
+        exact = (rows.market_name.nunique(), rows.commodity_name.nunique(), len(observations))
         assert estimates[period].n_rows == len(rows)
         assert estimates[period][2:] == pytest.approx(exact, rel=0.03)

@@ -11,8 +11,13 @@ from tests.building import write_files
 from tests.comparing import assert_rows
 from tests.odd_rows import QUOTE_BODIES
 
-HISTORY = "date,year,month,name,rate,days,source\r\n2018-01-01,2018,1,Jan,50.25,21,\r\n2018-02-01,2018,2,Feb,,1,live_api\r\n"
-KNOWN = [("2018-01-01", 2018, 1, "Jan", 50.25, 21, "historical_file"), ("2018-02-01", 2018, 2, "Feb", None, 1, "live_api")]
+HISTORY = "\r\n".join(
+    ["date,year,month,name,rate,days,source", "2018-01-01,2018,1,Jan,50.25,21,", "2018-02-01,2018,2,Feb,,1,live_api"]
+)
+KNOWN = [
+    ("2018-01-01", 2018, 1, "Jan", 50.25, 21, "historical_file"),
+    ("2018-02-01", 2018, 2, "Feb", None, 1, "live_api"),
+]
 
 
 def quote_lines(*quotes: tuple[int, str, object]) -> str:
@@ -41,7 +46,8 @@ def test_the_first_usable_quote_adds_its_month_once(bronze, tmp_path):
         (3, "2018-03-09T00:00:00", 52.123456),
     )
     raw = tmp_path / "raw"
-    deliveries = ingest.Deliveries(write_files(raw, {"rates/history/h.csv": HISTORY, "rates/quotes/q.json": quotes + "{"}))
+    files = {"rates/history/h.csv": HISTORY, "rates/quotes/q.json": quotes + "{"}
+    deliveries = ingest.Deliveries(write_files(raw, files))
     expected = [*KNOWN, ("2018-03-01", 2018, 3, "Mar", 52.1235, 1, "live_api")]
     ingest.load_rates(deliveries, bronze)
     assert_rows(bronze.read(ingest.RATES), expected)

@@ -121,5 +121,8 @@ def test_the_monthly_refresh_reports_every_table(spark, odd_dir, merged_dir):
         ("fact_prices", "gold"): models_sql.PRICE_FACTS,
     }
     failed = run_sql(f"FROM ({quality_sql.ASSERTION_RESULTS}) WHERE NOT passed", merged_dir)["table_name"].to_pylist()
-    expected = [(*table, len(run_sql(sql, merged_dir)), failed.count(table[0]), False) for table, sql in statements.items()]
+    expected = [
+        (table, layer, len(run_sql(sql, merged_dir)), failed.count(table), False)
+        for (table, layer), sql in statements.items()
+    ]
     assert_rows(warehouse_plans.monthly_refresh(spark, odd_dir), expected)

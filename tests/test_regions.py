@@ -43,7 +43,8 @@ def test_a_repeated_alias_does_not_multiply_rows(spark):
 @pytest.mark.parametrize(("loose", "capital_island"), [(False, "Luzon"), (True, "Mindanao")])
 def test_island_groups(spark, loose, capital_island):
     spellings = ["National Capital Region (NCR)", " region vi ", "Atlantis", None]
-    prices = clean_prices(reports(spark, *({"adm1_name": each} for each in spellings)), presets.philippines(spark, loose))
+    records = reports(spark, *({"adm1_name": each} for each in spellings))
+    prices = clean_prices(records, presets.philippines(spark, loose))
     expected = [
         ("National Capital Region", capital_island),
         ("Region VI - Western Visayas", "Visayas"),

@@ -33,8 +33,8 @@ def test_enrichment_keeps_one_row_per_price_and_borrows_nothing(spark, rules, ba
 
 
 def test_the_fact_equals_joining_the_dimensions(spark, rules, basket, rates):
-    changes = [{}, {"geo_lat": "1"}, {"item_type": "other"}, {"item_unit": None}, {"adm1_name": None}, {"obs_date": "?"}]
-    prices = clean_prices(reports(spark, *changes), rules)
+    changes = [{"geo_lat": "1"}, {"item_type": "other"}, {"item_unit": None}, {"adm1_name": None}, {"obs_date": "?"}]
+    prices = clean_prices(reports(spark, {}, *changes), rules)
     dims = star.dimensions(prices, basket, rules)
     joined = prices.join(rates.toDF("price_year", "price_month", "rate"), ["price_year", "price_month"], "left")
     for dimension in star.DIMENSIONS:
@@ -42,7 +42,7 @@ def test_the_fact_equals_joining_the_dimensions(spark, rules, basket, rates):
         joined = joined.join(table.select(dimension.key, *dimension.identity), list(dimension.identity), "left")
 
     compared = ["line_no", *(dimension.key for dimension in star.DIMENSIONS)]
-    facts = star.repeat_per_variant(star.price_facts(prices, basket, rates), dims)
+    facts = star.repeat_per_variant(star.price_facts(prices, basket, rates), star.variant_counts(dims))
     assert_rows(facts.select(compared), joined.select(compared).collect())
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pricelens.jobs.ingest import SPARK_ERRORS
 from pricelens.sources.export import EXPORT_COLUMNS, read_export, write_export
 from pricelens.storage import scratch
-from pricelens.storage.tables import PartitionedTable, Store, literal_table
+from pricelens.storage.files import Journal, Location
+from pricelens.storage.tables import PartitionedTable, Store, Warehouse, literal_table, superseded_versions
 from tests.building import write_files
 from tests.comparing import assert_rows
 
@@ -17,6 +18,14 @@ def failing_rows(spark):
     return spark.range(8).selectExpr("if(id = 7, raise_error('a task fails'), id) AS id")
 
 
+def test_the_last_note_counts_also_after_older_ones_were_expired(spark, tmp_path):
+    folder = tmp_path / "odd [name] {1} 100%"
+    journal = Journal(spark, write_files(folder, {"00000007.json": '{"n": 7}', "cut-off.draft": '{"n"'}))
+    for number in range(7, 30):
+        assert journal.latest() == {"n": number}
+        journal.append({"n": number + 1})
+
+
 def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.replace({"a": spark.range(1), "b": spark.range(2)})
@@ -59,6 +68,23 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_the_scratch_tables_made_inside_it(spark):
+    before = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        inside = [path for table in scratch.materialize_all(before, before) for path in table.inputFiles()]
+    assert inside and not any(Location(spark, path).exists() for path in inside)
+    assert before.count() == scratch.materialize(before).count() == 1
+
+
+def test_versions_are_superseded_once_no_journal_names_them(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    old, published, _ = (warehouse.candidate.replace({"a": spark.range(1)}) for _ in range(3))
+    warehouse.gold.publish(published)
+    assert superseded_versions(spark, warehouse.gold.folder) == [f"{warehouse.gold.folder}/{old['a'].path}"]
+    with pytest.raises(FileNotFoundError):
+        superseded_versions(spark, f"{warehouse.gold.folder}/a")
+
+
 def test_a_cluster_gets_no_local_scratch_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -79,7 +105,8 @@ def test_every_value_survives_the_export_and_a_new_export_replaces_the_old(spark
         {"string": text, "double": numbers[n % 4], "date": date(1 + n * 700, 2, 28), "int": n, "bigint": 2**62 + n}
         for n, text in enumerate(texts)
     ]
-    rows = [tuple(value[kind] for kind in EXPORT_COLUMNS.values()) for value in values] + [(None,) * len(EXPORT_COLUMNS)]
+    rows = [tuple(value[kind] for kind in EXPORT_COLUMNS.values()) for value in values]
+    rows.append((None,) * len(EXPORT_COLUMNS))
     table = literal_table(spark, rows, ", ".join(map(" ".join, EXPORT_COLUMNS.items())))
     write_export(table, str(tmp_path))
     files = Path(write_export(table, str(tmp_path))).glob("*.csv")

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricelens.plans import gaps_sql, ingestion_sql, streams_sql
-from pricelens.plans.models import food_basket_index
-from pricelens.sources.archive import read_rules, read_table
+from pricelens.plans import gaps_sql, ingestion_sql, streams, streams_sql
+from pricelens.plans.models import basket_lookup
+from pricelens.sources.archive import read_rules, read_table, table_path
 from pricelens.sources.landing import land_files
-from pricelens.storage.scratch import lookup_side
+from pricelens.storage.tables import PartitionedTable
 from pricelens.streaming import inbox, prices, rates
 from tests.comparing import assert_matches_sql
 
@@ -70,10 +70,12 @@ def test_price_files(spark, odd_dir, tmp_path, crash_and_resume):
     land_files(read_table(spark, odd_dir, "price_files"), folder)
     stored = crash_and_resume(prices.append_price_files, spark, folder, read_rules(spark, odd_dir), files_per_batch=4)
     assert_matches_sql(stored.drop("line_no", "landed_at"), streams_sql.CLEANED_FILE_PRICES, odd_dir)
+    unreadable = PartitionedTable(spark, str(tmp_path / "table" / prices.UNREADABLE)).read()
+    assert sorted(row.source_file for row in unreadable.collect()) == ["short.csv", "twice.csv", "undated.csv"]
 
 
 def test_gap_trend(spark, odd_dir, shuffled, crash_and_resume):
-    rules, basket = read_rules(spark, odd_dir), lookup_side(food_basket_index(spark, odd_dir))
+    rules, basket = read_rules(spark, odd_dir), basket_lookup(spark, odd_dir)
     stored = crash_and_resume(prices.update_gap_trend, shuffled("price_reports"), rules, basket)
     assert_matches_sql(stored, gaps_sql.GAP_TREND, odd_dir)
 
@@ -86,3 +88,8 @@ def test_latest_prices(spark, odd_dir, shuffled, crash_and_resume):
 def test_delivery_quality(odd_dir, shuffled, crash_and_resume):
     stored = crash_and_resume(prices.update_delivery_quality, shuffled("price_reports"))
     assert_matches_sql(stored, streams_sql.DELIVERY_QUALITY, odd_dir)
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "price_reports").repartition(5).write.parquet(table_path(str(tmp_path), "price_reports"))
+    assert_matches_sql(streams.stream_delivery_quality(spark, str(tmp_path)), streams_sql.DELIVERY_QUALITY, odd_dir)
