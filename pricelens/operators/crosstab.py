@@ -108,7 +108,7 @@ def attach_labels(
     placed = (
         cells.join(rows.hint("shuffle_hash"), ["source_file", "row_idx"])
         .withColumn("_block", _block("row_idx"))
-        .join(block_headers.hint("shuffle_hash"), ["source_file", "_block", "col_idx"])
+        .join(block_headers, ["col_idx", "_block", "source_file"])
         .withColumn("cell_text", strip("cell_text"))
     )
     numbers = computed_once(placed, cpi_value=safe_cast("cell_text", "double"))

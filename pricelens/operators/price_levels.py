@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricelens.columns import ITEM, MARKET
 from pricelens.operators.frames import aggregate_known, append_rows
 from pricelens.parallel import concurrently
-from pricelens.storage.scratch import broadcast_within_limit, materialize, measure, weigh
+from pricelens.storage.scratch import fits_broadcast, materialize, measure, weigh
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ class _Links:
     n_items: int
 
 
-def market_price_levels(prices: DataFrame, tolerance: float = 1e-5, max_passes: int = 1000) -> DataFrame:
+def market_price_levels(prices: DataFrame, tolerance: float = 1e-4, max_passes: int = 1000) -> DataFrame:
     """Each market's price level, where 100 is the geometric mean over all prices of the markets linked to it.
 
     The fit stops once the log prices left unexplained, summed per market, add up to `tolerance` in absolute value.
@@ -98,13 +98,19 @@ def _solve(links: _Links, tolerance: float, max_passes: int) -> DataFrame:
 
 def _with_pull(state: DataFrame, links: _Links) -> DataFrame:
     """Add `pull`: how far a market's `guess` exceeds the mean guess behind its items, summed over its prices."""
-    guesses = broadcast_within_limit(state.select("market", "guess"), links.n_markets * _VECTOR_ENTRY_BYTES)
-    guessed = links.table.join(guesses, "market")
+    guessed = links.table.join(_join_side(state.select("market", "guess"), links.n_markets), "market")
     item_means = guessed.groupBy("item").agg(F.expr("sum(n * guess) / sum(n) AS item_mean"))
-    pulls = guessed.join(broadcast_within_limit(item_means, links.n_items * _VECTOR_ENTRY_BYTES), "item")
+    pulls = guessed.join(_join_side(item_means, links.n_items), "item")
     # Each market has one state row, so summing carries its columns along without a third join.
     return (
         append_rows([state, pulls.selectExpr("market", "n * (guess - item_mean) AS pull")])
         .groupBy("market")
         .agg(*(F.sum(name).alias(name) for name in (*state.columns, "pull") if name != "market"))
     )
+
+
+def _join_side(vector: DataFrame, entries: int) -> DataFrame:
+    if fits_broadcast(vector.sparkSession, entries * _VECTOR_ENTRY_BYTES):
+        return F.broadcast(vector)
+    # Spark splits the hot keys of a join only between stored tables, not where one side is still being aggregated.
+    return materialize(vector).hint("merge")

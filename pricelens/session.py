@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash instead of sorting where every partition of one side turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Deliveries are many small files; Spark's default cost of opening one packs too few of them into a task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # One refresh compiles several hundred classes, and streams and iterative fits keep coming back to the same ones.

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# Separators and control characters, and the marks for which Spark would skip a file or try to decompress it.
-_UNSAFE_IN_NAME = re.compile(r"[%/\\:\x00-\x1f]|\A[._]|_\Z|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\Z)")
+# Separators, all but printable ASCII, and the marks for which Spark would skip a file or try to decompress it.
+_UNSAFE_IN_NAME = re.compile(r"[%/\\:]|[^ -~]|\A[._]|_\Z|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\Z)")
 
 
 def literal_path(path: str) -> str:
@@ -18,7 +18,7 @@ def literal_path(path: str) -> str:
 
 def escape_name(name: str) -> str:
     """A name as that of one plain, visible file, with every character that would prevent this written as %XX."""
-    return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
+    return _UNSAFE_IN_NAME.sub(lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), name)
 
 
 class Location:

@@ -87,13 +87,9 @@ def measure(df: DataFrame, **aggregates: Column) -> Measured:
     return Measured(table, observation.get)
 
 
-def broadcast_within_limit(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark a join side of known size for broadcast if it is under the limit.
-
-    A larger side is left to a shuffle join, in which adaptive execution splits the partitions of hot keys.
-    """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(df) if size_bytes <= limit else df.hint("merge")
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether a table of this size in memory may be sent to every executor."""
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 class Weighed(NamedTuple):
@@ -104,7 +100,8 @@ class Weighed(NamedTuple):
     size_bytes: int
 
     def as_join_side(self) -> DataFrame:
-        return broadcast_within_limit(self.table, self.size_bytes)
+        """The table marked for broadcast if it fits, else for a shuffle join, whose hot keys Spark splits itself."""
+        return self.table.hint("broadcast" if fits_broadcast(self.table.sparkSession, self.size_bytes) else "merge")
 
 
 def weigh(df: DataFrame) -> Weighed:

@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 from pricelens.plans import forecasts, gaps, ingestion, models, models_sql, prices, series
-from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
+from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING, lookup_side
 from tests.comparing import assert_matches_sql
 
 
@@ -38,6 +38,17 @@ def test_lookups_beyond_the_broadcast_limit_are_joined_by_shuffle(spark, sample_
     assert_matches_sql(facts, models_sql.PRICE_FACTS, sample_dir)
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.shuffle.partitions", 50)
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS text")
+    joined = rows.join(lookup_side(spark.range(60_000).groupBy("id").count()), "id", "left")
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_query_reads_only_the_tables_and_columns_it_needs_and_parses_once(spark, sample_dir):
     plan = plan_of(series.future_frame(spark, sample_dir))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<obs_date:string,item_name:string,value_php:string>"]
