@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import ColumnOrName, as_column
 
-# The spellings accepted for each type. Spark's own casts also take 'NaN', '45d', '0x1p3' and '2019-03'.
+# The usual spelling of each type. Spark's own casts also take 'NaN', '45d', '0x1p3' and '2019-03'.
 _SPELLINGS = {
     "int": r"\A *[+-]?\d++ *\z",
     "double": r"\A-?\d{1,300}+(?:\.\d*+)?\z",
     "date": r"\A *(?!0000)\d{4}-\d\d-\d\d *\z",
 }
+# Every accepted spelling of a double: outer spaces, a sign and an exponent are allowed.
 _ANY_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
@@ -27,7 +28,7 @@ def safe_cast(text: ColumnOrName, sql_type: str) -> Column:
     plain = F.when(F.rlike(text, F.lit(_SPELLINGS[sql_type])), value)
     if sql_type != "double":
         return plain
-    # Only the rare number with an exponent or hundreds of digits can overflow, and is converted twice to find out.
+    # The usual spelling cannot overflow. Only the rare other ones are converted twice, to see that they are finite.
     return plain.when(F.rlike(text, F.lit(_ANY_DECIMAL)) & is_finite(value), value)
 
 

@@ -10,7 +10,7 @@ from pricelens.operators.frames import append_rows
 from pricelens.operators.regions import RegionRules
 from pricelens.sources.landing import list_files
 from pricelens.sources.price_files import PriceFiles
-from pricelens.storage.files import Location, literal_path
+from pricelens.storage.files import Location, appending, literal_path
 from pricelens.storage.scratch import scratch_scope
 from pricelens.storage.tables import PartitionedTable, with_parts
 
@@ -80,7 +80,7 @@ def load_months(prices: DataFrame, folder: str) -> None:
             prices = _not_yet_stored(prices, folder)
         # Each month gets few files, but a very long delivery is not left to the one task that writes its month.
         runs = prices.withColumn("_run", F.expr(f"line_no div {_LINES_PER_RUN}")).hint("rebalance", *_MONTH, "_run")
-        runs.drop("_run").write.mode("append").partitionBy(*_MONTH).parquet(folder)
+        appending(runs.drop("_run")).partitionBy(*_MONTH).parquet(folder)
 
 
 def _not_yet_stored(prices: DataFrame, folder: str) -> DataFrame:

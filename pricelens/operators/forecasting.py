@@ -37,11 +37,7 @@ def fit_models(
 
 
 def forecast_from(
-    models: DataFrame,
-    periods: int = HORIZON_MONTHS,
-    width: float = 0.95,
-    include_history: bool = True,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    models: DataFrame, periods: int = HORIZON_MONTHS, width: float = 0.95, include_history: bool = True
 ) -> DataFrame:
     """Predictions of `fit_models` for the `periods` month starts after each series, and optionally for its own dates.
 
@@ -62,7 +58,7 @@ def forecast_from(
         (F.concat("points", future) if include_history else future).alias("points"),
     )
     dated = rows.select("*", F.inline_outer("points")).drop("points").withColumn("is_future", F.expr("ds > last_date"))
-    return predict(dated, width, settings)
+    return predict(dated, width)
 
 
 def forecast(
@@ -76,7 +72,7 @@ def forecast(
 ) -> DataFrame:
     """Fit every series of at least twelve points and predict it, with components and an interval."""
     models = fit_models(series, keys, use_rate, settings=settings)
-    return forecast_from(models, periods, width, include_history, settings)
+    return forecast_from(models, periods, width, include_history)
 
 
 def outlook(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,7 +144,7 @@ def backtest(
         "testing",
     )
     points = models.select("*", F.posexplode_outer("testing")).selectExpr("*", "col.*", "pos + 1 AS step")
-    return predict(points, settings=settings).select(
+    return predict(points).select(
         *keys, "ds", "step", "n_train", "y", "naive_yhat", "yhat", "yhat_lower", "yhat_upper"
     )
 

@@ -1,6 +1,8 @@
 """Data assertions. Each counts its failures instead of raising, so one run reports everything that is wrong."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +32,9 @@ ACCEPTED_VALUES = {
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the number of rows in which it is null."""
-    counts = df.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns))
+    """Per column, the number of rows in which it is null. Parquet blocks without a null are skipped unread."""
+    incomplete = df.where(reduce(or_, map(F.isnull, columns)))
+    counts = incomplete.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns))
     return counts.unpivot([], list(columns), "column_name", "failures")
 
 
@@ -81,13 +84,16 @@ def check_accepted_values(df: DataFrame, accepted: Mapping[str, Sequence[str] |
     )
 
 
-def check_relationships(fact: DataFrame, versions: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+def check_relationships(
+    fact: DataFrame, versions: Mapping[str, Mapping[str, DataFrame]], weight: str | None = None
+) -> DataFrame:
     """Per named version of the dimensions and per key: the fact rows and keys that the dimension lacks.
 
     The fact is read once and reduced to a count per key before it meets any dimension. Null keys are not failures.
+    `weight` names a column that says how many rows each row stands for.
     """
     keys = [each.key for each in DIMENSIONS]
-    used = fact.unpivot([], keys, "key_column", "key").withColumn("n", F.lit(1))
+    used = fact.withColumn("n", F.col(weight) if weight else F.lit(1)).unpivot("n", keys, "key_column", "key")
     known = (
         dims[each.table].select(F.lit(each.key), each.key, F.lit(version)).toDF("key_column", "key", "version")
         for version, dims in versions.items()
@@ -98,7 +104,7 @@ def check_relationships(fact: DataFrame, versions: Mapping[str, Mapping[str, Dat
         with_placeholders(append_rows([used, *known]), "key_column", keys)
         .groupBy("key_column", "key")
         .agg(
-            F.count("n").alias("n"),
+            F.zeroifnull(F.sum("n")).alias("n"),
             *(F.bool_or(F.col("version").eqNullSafe(version)).alias(flag) for version, flag in flags.items()),
         )
     )

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pricelens.functions.statistics import CONSTANT_RANGE
 
 # Days count from 1970-01-01. From each of `bend_days` on, the trend's slope changes by its entry in `bends`, in pesos
-# per day; the first bend is the opening slope. `noise` is the deviation of a price around the fit. After `last_day` its
-# variance is multiplied by the polynomial in the days ahead whose coefficients are `doubt`.
+# per day; the first bend is the opening slope. `amplitudes` and `phases` describe sine waves of one, two and more
+# cycles a year. `noise` is the deviation of a price around the fit. After `last_day` its variance is multiplied by the
+# polynomial in the days ahead whose coefficients are `doubt`.
 MODEL_FIELDS = {
     "level": "double",
     "bend_days": "array<double>",
     "bends": "array<double>",
-    "waves": "array<double>",
+    "amplitudes": "array<double>",
+    "phases": "array<double>",
     "rate_mean": "double",
     "rate_slope": "double",
     "last_day": "double",
@@ -100,12 +102,13 @@ def fit_stack(days: np.ndarray, prices: np.ndarray, rates: np.ndarray, settings:
         effect_scales=settings.effect_scale / np.r_[harmonics, harmonics, 1],
         settings=settings,
     )
-    level, bends, waves, rate_slope = np.split(weights, [1, n_bends + 2, -1], axis=1)
+    level, bends, sines, cosines, rate_slope = np.split(weights, [1, n_bends + 2, -1 - len(harmonics), -1], axis=1)
     return {
         "level": (level * peak).ravel(),
         "bend_days": bend_days,
         "bends": bends * peak / span,
-        "waves": waves,
+        "amplitudes": np.hypot(sines, cosines),
+        "phases": np.arctan2(cosines, sines),
         "rate_mean": rate_mean.ravel(),
         "rate_slope": (rate_slope / rate_spread).ravel(),
         "last_day": days[:, -1],
@@ -155,19 +158,14 @@ def _doubt(last_terms: np.ndarray, bends: np.ndarray, variance: np.ndarray, cova
     return np.column_stack([1 + end[:, 0, 0], 2 * end[:, 0, 1], end[:, 1, 1], bending / 3])
 
 
-def predict(rows: DataFrame, width: float = 0.95, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def predict(rows: DataFrame, width: float = 0.95) -> DataFrame:
     """For rows of `model`, `ds` and `rate`, add the three components, `yhat`, and an interval of the given coverage."""
-    order = settings.yearly_order
-    waves = (
-        f"model.waves[{first + n}] * {wave}(_day * {(n + 1) * _RADIANS_PER_DAY!r}D)"
-        for first, wave in ((0, "sin"), (order, "cos"))
-        for n in range(order)
-    )
+    wave = f"amplitude * sin(_day * (n + 1) * {_RADIANS_PER_DAY!r}D + model.phases[n])"
     doubt = " + ".join(f"model.doubt[{power}] * pow(_day - model.last_day, {power})" for power in range(4))
     components = {
         "trend": "aggregate(arrays_zip(model.bend_days, model.bends), model.level, "
         "(level, bend) -> level + bend.bends * greatest(_day - bend.bend_days, 0))",
-        "yearly": " + ".join(["0D", *waves]),
+        "yearly": f"aggregate(transform(model.amplitudes, (amplitude, n) -> {wave}), 0D, (sum, wave) -> sum + wave)",
         "rate_effect": "coalesce(model.rate_slope * (rate - model.rate_mean), 0)",
         "_deviation": f"model.noise * if(_day > model.last_day, sqrt({doubt}), 1)",
     }

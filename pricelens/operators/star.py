@@ -130,13 +130,17 @@ def variant_counts(dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return concurrently(dims[MARKET.table].sparkSession, {each.table: partial(lookup, each) for each in WITH_VARIANTS})
 
 
-def repeat_per_variant(facts: DataFrame, variants: Mapping[str, DataFrame]) -> DataFrame:
-    """Repeat each fact once per combination of the `variant_counts` it matches, as joining the dimensions would."""
-    counted = facts
+def with_copies(facts: DataFrame, variants: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `copies`: how many combinations of dimension rows each fact matches, by the given `variant_counts`."""
     for dimension in WITH_VARIANTS:
-        counted = counted.join(variants[dimension.table], list(dimension.identity), "left")
-    copies = reduce(mul, (F.coalesce(table, F.lit(1)) for table in variants))
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(facts.columns)
+        facts = facts.join(variants[dimension.table], list(dimension.identity), "left")
+    return facts.withColumn("copies", reduce(mul, (F.coalesce(table, F.lit(1)) for table in variants))).drop(*variants)
+
+
+def repeat_per_variant(facts: DataFrame, variants: Mapping[str, DataFrame]) -> DataFrame:
+    """Repeat each fact as often as joining the dimensions would."""
+    copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return with_copies(facts, variants).withColumn("_copy", copy).select(facts.columns)
 
 
 def key_conflicts(prices: DataFrame) -> DataFrame:

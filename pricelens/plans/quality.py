@@ -26,18 +26,18 @@ def _checked_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(prices.select("landed_at", "price_date", "price_php", *sorted(attributes)))
 
 
-def _checked_facts(prices: DataFrame, rates: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The rows and keys of the fact, without the dollar values and food index, which no check reads."""
+def _keyed_prices(prices: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows and keys of `star.price_facts`, without the dollar values and food index, which no check reads."""
     months = rates.selectExpr("rate_year AS price_year", "rate_month AS price_month")
-    keyed = star.attach_dimension_keys(prices.join(months, months.columns, "left"))
-    return star.repeat_per_variant(keyed, star.variant_counts(dims))
+    return star.attach_dimension_keys(prices.join(months, months.columns, "left"))
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty assertions on silver and gold, each with its number of failures."""
     prices, index = models.build_together(spark, data_dir, _checked_prices, models.stored_index)
     dims = star.dimensions(prices, index, read_rules(spark, data_dir))
-    facts = _checked_facts(prices, models.silver_rates(spark, data_dir), dims)
+    keyed = _keyed_prices(prices, models.silver_rates(spark, data_dir))
+    facts = star.repeat_per_variant(keyed, star.variant_counts(dims))
     audit = Warehouse(spark, scratch_folder(spark, "warehouse")).audit
     layers.check_tables({layers.PRICES: prices, layers.INDEX: index, **dims, star.FACT: facts}, audit)
     return audit.read(layers.ASSERTION_RESULTS)
@@ -63,8 +63,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, index = models.build_together(spark, data_dir, _checked_prices, models.stored_index)
     earlier = prices.where(F.col("landed_at") < F.lit(EARLIER_LOAD).cast("timestamp_ntz"))
     versions = {"current": star.dimensions(prices, index, rules), "stale": star.dimensions(earlier, index, rules)}
-    facts = _checked_facts(prices, models.silver_rates(spark, data_dir), versions["current"])
-    return quality.check_relationships(facts, versions)
+    keyed = _keyed_prices(prices, models.silver_rates(spark, data_dir))
+    facts = star.with_copies(keyed, star.variant_counts(versions["current"]))
+    return quality.check_relationships(facts, versions, weight="copies")
 
 
 def check_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.storage.files import literal_path
+from pricelens.storage.files import appending, literal_path
 
 # A file with quoted line breaks cannot be split for reading, so no file is written longer than this.
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write a folder of headed CSV files."""
-    df.write.mode(mode).options(
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Add headed CSV files to a folder."""
+    appending(df).options(
         header=True,
         escape='"',
         lineSep="\n",

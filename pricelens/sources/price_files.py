@@ -24,6 +24,7 @@ MISSING_TEXTS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_PIECE = 4096
+_CHUNKS_PER_FILE = 128
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
 # A quote opens a field only as its first character. Possessive quantifiers keep matching linear on any input.
@@ -159,7 +160,8 @@ def _pieces(chunks: DataFrame) -> DataFrame:
     Whether a chunk starts inside quotes depends on all chunks before it. So each one reports how it would end in
     either case, and only those flags are followed through the file.
     """
-    chunks = materialize(chunks)
+    # Spark reads thousands of rows at a time if a file has them, which for rows this long would be gigabytes.
+    chunks = materialize(chunks, maxRecordsPerFile=_CHUNKS_PER_FILE)
     ends = {
         name: (F.col("chunk") >= 0) & F.concat(F.lit(opening), "text").rlike(_ENDS_IN_QUOTES)
         for name, opening in (("open_from_outside", ""), ("open_from_inside", '"'))

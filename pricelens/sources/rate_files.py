@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources.archive import SCHEMAS
 from pricelens.sources.exact_csv import read_csv, write_csv
-from pricelens.storage.files import literal_path
+from pricelens.storage.files import appending, literal_path
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -16,7 +16,7 @@ def read_rate_history(spark: SparkSession, path: str) -> DataFrame:
 
 def append_rate_history(rows: DataFrame, folder: str) -> None:
     """Add rows as a new file, which cannot harm the earlier ones."""
-    write_csv(rows, folder, mode="append")
+    write_csv(rows, folder)
 
 
 def read_rate_quotes(spark: SparkSession, path: str) -> DataFrame:
@@ -26,4 +26,4 @@ def read_rate_quotes(spark: SparkSession, path: str) -> DataFrame:
 
 def append_rate_quotes(quotes: DataFrame, folder: str) -> None:
     """Add quotes as new files."""
-    quotes.write.mode("append").option("timestampNTZFormat", _MICROSECONDS).json(folder)
+    appending(quotes).option("timestampNTZFormat", _MICROSECONDS).json(folder)

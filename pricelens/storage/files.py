@@ -1,11 +1,12 @@
-"""Small metadata operations on whichever file system Spark is configured for."""
+"""Paths and small file operations on whichever file system Spark is configured for."""
 
 import json
 import re
+import secrets
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Separators, all but printable ASCII, and the marks for which Spark would skip a file or try to decompress it.
 _UNSAFE_IN_NAME = re.compile(r"[%/\\:]|[^ -~]|\A[._]|_\Z|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\Z)")
@@ -21,6 +22,14 @@ def escape_name(name: str) -> str:
     return _UNSAFE_IN_NAME.sub(lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), name)
 
 
+def appending(df: DataFrame) -> DataFrameWriter:
+    """A writer that adds to a folder, and never commits what a killed earlier job left there.
+
+    Hadoop stages all jobs under the same attempt number by default, and publishes everything that it finds under it.
+    """
+    return df.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 

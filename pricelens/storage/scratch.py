@@ -67,10 +67,10 @@ class Measured(NamedTuple):
     metrics: dict
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **write_options: object) -> DataFrame:
     """Compute the rows once and continue from the written copy."""
     path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.options(**write_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 

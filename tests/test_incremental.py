@@ -52,3 +52,15 @@ def test_a_load_adds_only_what_is_missing_and_rewrites_no_file(spark, rules, tmp
         assert_rows(incremental.read_monthly_table(spark, str(folder), prices), prices.collect())
     assert first.items() <= data_files(folder).items()
     assert not any("price_year=2019" in name for name in data_files(folder).keys() - first.keys())
+
+
+def test_what_a_killed_load_left_behind_is_not_added_beside_its_repeat(spark, rules, tmp_path):
+    folder = tmp_path / "prices"
+    prices = clean_prices(reports(spark, {}, {}), rules)
+    incremental.load_months(prices.where("line_no = 0"), str(folder))
+    # Where Hadoop keeps the output of a finished task until its whole job commits.
+    finished_task = folder / "_temporary/0/task_202401010000_0001_m_000000"
+    prices.where("line_no = 1").write.partitionBy("price_year", "price_month").parquet(str(finished_task))
+
+    incremental.load_months(prices, str(folder))
+    assert_rows(incremental.read_monthly_table(spark, str(folder), prices), prices.collect())
