@@ -33,12 +33,18 @@ def pearson_test(
     )
 
 
-def lag_correlation(series: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] = LAGS) -> DataFrame:
-    """Per series and lag, the test of the price against the earlier rate. Without keys, every lag gets a row."""
+def _pairs_by_lag(series: DataFrame, keys: Sequence[str], lags: Sequence[int]) -> DataFrame:
+    """`lag_pairs`. A single series, given without keys, is reported at every lag, also one that it has no pairs for."""
     pairs = lag_pairs(series, keys, lags)
-    if not keys:
-        pairs = with_placeholders(pairs, "lag_steps", lags)
-    return pearson_test(pairs, "lagged_rate", "y", [*keys, "lag_steps"])
+    return pairs if keys else with_placeholders(pairs, "lag_steps", lags)
+
+
+def lag_correlation(
+    series: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] = LAGS, min_points: int = 0
+) -> DataFrame:
+    """Per lag and series with at least `min_points` rates, the test of the price against the earlier rate."""
+    tests = pearson_test(_pairs_by_lag(series, keys, lags), "lagged_rate", "y", [*keys, "lag_steps"])
+    return tests.where(F.col("n_pairs") + F.col("lag_steps") >= min_points)
 
 
 def mark_strongest_lag(correlations: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,9 +56,7 @@ def mark_strongest_lag(correlations: DataFrame, keys: Sequence[str]) -> DataFram
 
 def lag_trend_lines(series: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] = TREND_LINE_LAGS) -> DataFrame:
     """Per series and lag, the least-squares line of price on the earlier rate, and the range of rates it spans."""
-    pairs = lag_pairs(series, keys, lags)
-    if not keys:
-        pairs = with_placeholders(pairs, "lag_steps", lags)
+    pairs = _pairs_by_lag(series, keys, lags)
     slope, intercept = least_squares("lagged_rate", "y")
     line = {"slope": slope, "intercept": intercept, "min_rate": F.min("lagged_rate"), "max_rate": F.max("lagged_rate")}
     return pearson_test(pairs, "lagged_rate", "y", [*keys, "lag_steps"], **line).select(

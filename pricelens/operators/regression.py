@@ -42,10 +42,11 @@ def fitted_values(series: DataFrame, keys: Sequence[str] = (), lag: int = 1) ->
     )
 
 
-def lagged_regression(series: DataFrame, keys: Sequence[str] = (), lag: int = 1) -> DataFrame:
-    """One row per series with the line and fit of `fitted_values`."""
+def lagged_regression(series: DataFrame, keys: Sequence[str] = (), lag: int = 1, min_points: int = 0) -> DataFrame:
+    """The line and fit of `fitted_values`, once for each series with at least `min_points` rates."""
     shared = (F.max(name).alias(name) for name in _FIT)
-    return fitted_values(series, keys, lag).groupBy(*keys).agg(F.count("*").alias("n_pairs"), *shared)
+    lines = fitted_values(series, keys, lag).groupBy(*keys).agg(F.count("*").alias("n_pairs"), *shared)
+    return lines.where(F.col("n_pairs") + lag >= min_points)
 
 
 def robust_regression(

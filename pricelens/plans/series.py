@@ -18,10 +18,6 @@ def all_market_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.price_series(analysed_rated_prices(spark, data_dir), MARKET_SERIES)
 
 
-def _rated_market_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.long_enough(series.with_rate(all_market_series(spark, data_dir)), MARKET_SERIES)
-
-
 def rate_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange rate beside the national mean price, by date."""
     return series.rate_and_price(_national(spark, data_dir))
@@ -92,13 +88,14 @@ def category_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market series' correlation with the exchange rate at each lag, its strongest one marked."""
-    correlations = correlation.lag_correlation(_rated_market_series(spark, data_dir), MARKET_SERIES)
+    points = all_market_series(spark, data_dir)
+    correlations = correlation.lag_correlation(points, MARKET_SERIES, min_points=series.MIN_POINTS)
     return correlation.mark_strongest_lag(correlations, MARKET_SERIES)
 
 
 def market_rate_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market series' line of price on the previous exchange rate."""
-    return regression.lagged_regression(_rated_market_series(spark, data_dir), MARKET_SERIES)
+    return regression.lagged_regression(all_market_series(spark, data_dir), MARKET_SERIES, min_points=series.MIN_POINTS)
 
 
 def robust_rate_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
