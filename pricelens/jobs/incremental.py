@@ -12,7 +12,7 @@ from pricelens.sources.landing import list_files
 from pricelens.sources.price_files import PriceFiles
 from pricelens.storage.files import Location, appending, literal_path
 from pricelens.storage.scratch import scratch_scope
-from pricelens.storage.tables import PartitionedTable, with_parts
+from pricelens.storage.tables import PartitionedTable
 
 _CURRENT_COLUMNS = (*OBSERVATION, "price_php", "price_usd", "source_file", "landed_at")
 _MONTH = ("price_year", "price_month")
@@ -75,17 +75,17 @@ def load_months(prices: DataFrame, folder: str) -> None:
     Only the months that the prices fall into are read, and no file is ever rewritten. Repeating a load, also one
     that died midway, therefore adds exactly what is still missing.
     """
-    with scratch_scope(prices.sparkSession):
-        if Location(prices.sparkSession, folder).exists():
-            prices = _not_yet_stored(prices, folder)
-        # Each month gets few files, but a very long delivery is not left to the one task that writes its month.
-        runs = prices.withColumn("_run", F.expr(f"line_no div {_LINES_PER_RUN}")).hint("rebalance", *_MONTH, "_run")
-        appending(runs.drop("_run")).partitionBy(*_MONTH).parquet(folder)
+    if Location(prices.sparkSession, folder).exists():
+        prices = _not_yet_stored(prices, folder)
+    # Each month gets few files, but a very long delivery is not left to the one task that writes its month.
+    runs = prices.withColumn("_run", F.expr(f"line_no div {_LINES_PER_RUN}")).hint("rebalance", *_MONTH, "_run")
+    appending(runs.drop("_run")).partitionBy(*_MONTH).parquet(folder)
 
 
 def _not_yet_stored(prices: DataFrame, folder: str) -> DataFrame:
     month = F.expr("zeroifnull(price_year * 100 + price_month)")
-    prices, months = with_parts(prices, month)
+    # At most one row per calendar month.
+    months = [row[0] for row in prices.select(month).distinct().collect()]
     stored = read_monthly_table(prices.sparkSession, folder, prices).where(month.isin(months))
     # Both sides grow with the data, however small their files may look to Spark.
     return prices.join(stored.hint("merge"), ["line_no", "source_file"], "left_anti").select(prices.columns)

@@ -183,20 +183,14 @@ class PartitionedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that `changes` touch by `combine(their stored rows, changes)`."""
         with scratch_scope(self.spark):
-            changes, parts = with_parts(changes, self._part)
-            if parts:
+            changes, touched = measure(changes, parts=F.to_json(F.collect_set(self._part)))
+            if parts := json.loads(touched["parts"]):
                 self.replace_parts(combine(self.read(parts), changes))
 
     def _publish(self, schema: StructType, parts: dict[str, str]) -> None:
         self._journal.append({"schema": schema.jsonValue(), "parts": self.parts() | parts})
 
 
-def with_parts(changes: DataFrame, part: Column) -> tuple[DataFrame, list[int]]:
-    """The changes, computed once, and the distinct parts of a table that they fall into."""
-    stored, found = measure(changes, parts=F.to_json(F.collect_set(part)))
-    return stored, json.loads(found["parts"])
-
-
 def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
     """The version folders of a layer, report, export or table that nothing refers to any more.
 

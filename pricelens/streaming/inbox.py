@@ -12,6 +12,7 @@ from pricelens.storage.files import literal_path
 from pricelens.storage.scratch import scratch_scope
 
 FILES_PER_BATCH = 2000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # By default Spark ignores a file that is a week older than the newest one, as a copied or restored file may be.
 ANY_AGE = {"maxFileAge": "36500d"}
@@ -23,24 +24,33 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = F
     return reader.parquet(literal_path(folder))
 
 
-def catch_up(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]) -> None:
-    """Pass every batch that the checkpoint in `folder` has not yet seen to `write_batch`, then stop."""
+def catch_up(
+    stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None], state_partitions: int | None = None
+) -> None:
+    """Pass every batch that the checkpoint in `folder` has not yet seen to `write_batch`, then stop.
+
+    Every partition of a stream's state writes files in every batch, so a small state should name a few
+    `state_partitions` instead of taking the session's number, which is sized for whole tables.
+    """
+    spark = stream.sparkSession
 
     def write_and_tidy_up(batch: DataFrame, number: int) -> None:
-        with scratch_scope(stream.sparkSession):
+        with scratch_scope(spark):
             write_batch(batch, number)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
-    with _few_listing_tasks(stream.sparkSession):
-        writer.foreachBatch(write_and_tidy_up).trigger(availableNow=True).start().awaitTermination()
+    # Left alone, Spark looks up the files of a batch with one task per file.
+    with _at_most(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        with _at_most(spark, "spark.sql.shuffle.partitions", state_partitions):
+            query = writer.foreachBatch(write_and_tidy_up).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 @contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """While the block runs, have Spark look up the files of a batch with one task per core instead of one per file."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(earlier), spark.sparkContext.defaultParallelism))
+def _at_most(spark: SparkSession, setting: str, limit: int | None) -> Iterator[None]:
+    """Hold a setting of the session down to the limit, if there is one, while the block runs."""
+    earlier = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(earlier, limit or earlier))
     try:
         yield
     finally:

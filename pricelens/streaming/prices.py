@@ -26,6 +26,9 @@ UNREADABLE = "_unreadable"
 # Hash buckets of the keyed tables. A table must keep the number it was started with.
 BUCKETS = 8
 
+# The running totals have one row per region and date, or per file.
+STATE_PARTITIONS = 16
+
 
 def append_price_files(
     spark: SparkSession, inbox: str, rules: RegionRules, folder: str, files_per_batch: int = FILES_PER_BATCH
@@ -62,7 +65,7 @@ def append_price_files(
 def update_gap_trend(reports: DataFrame, rules: RegionRules, basket: DataFrame, folder: str) -> DataFrame:
     """Keep the mean gap to the food index per region and date. The state is one sum and count for each of them."""
     trend = gap_trend(inflation_gap(attach_index(analysis_slice(clean_prices(reports, rules)), basket)))
-    return _upsert(trend, folder, ["price_date", "region_name"], ["n_obs"], F.year("price_date"))
+    return _upsert(trend, folder, ["price_date", "region_name"], ["n_obs"], F.year("price_date"), STATE_PARTITIONS)
 
 
 def update_latest_prices(reports: DataFrame, rules: RegionRules, folder: str, buckets: int = BUCKETS) -> DataFrame:
@@ -77,14 +80,22 @@ def update_latest_prices(reports: DataFrame, rules: RegionRules, folder: str, bu
 
 def update_delivery_quality(reports: DataFrame, folder: str, buckets: int = BUCKETS) -> DataFrame:
     """Keep the counts of dropped, failing and late records of every delivered file, which may span batches."""
-    return _upsert(delivery_quality(reports), folder, ["source_file"], ["n_records"], _bucket(["source_file"], buckets))
+    file = ["source_file"]
+    return _upsert(delivery_quality(reports), folder, file, ["n_records"], _bucket(file, buckets), STATE_PARTITIONS)
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
-def _upsert(stream: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str], part: Column) -> DataFrame:
+def _upsert(
+    stream: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    part: Column,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Store each key's row that sorts last by `order`. Running totals are ordered by their count, which only grows."""
     table = PartitionedTable(stream.sparkSession, folder, part)
     table.create_if_missing(stream.schema)
@@ -92,5 +103,8 @@ def _upsert(stream: DataFrame, folder: str, keys: Sequence[str], order: Sequence
     def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(changes), keys, order)
 
-    catch_up(stream, folder, lambda batch, _: table.merge(latest_per_key(batch, keys, order), keep_latest))
+    def write_batch(batch: DataFrame, _: int) -> None:
+        table.merge(latest_per_key(batch, keys, order), keep_latest)
+
+    catch_up(stream, folder, write_batch, state_partitions)
     return table.read()

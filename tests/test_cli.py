@@ -3,6 +3,7 @@ import pytest
 from pricelens.cli import main
 from pricelens.jobs.incremental import current_prices
 from pricelens.plans import prices_sql
+from pricelens.sources.archive import read_table
 from pricelens.storage.tables import PartitionedTable, Store
 from tests.building import reports, sound_raw_files, workbook, write_files
 from tests.comparing import assert_matches_sql
@@ -49,6 +50,18 @@ def test_merging_files_and_loading_sheets(spark, cli, tmp_path):
     assert Store(spark, str(tmp_path / "ledgers/tables")).read("sales").first().No == 1
 
 
+def test_landing_an_archive_and_streaming_what_has_landed(spark, cli, sample_dir, tmp_path):
+    assert cli(f"land {sample_dir} @raw") == 0
+    for table in ("price_reports", "rate_quotes"):
+        read_table(spark, sample_dir, table).write.parquet(str(tmp_path / table))
+    assert cli(f"stream-price-files @raw/prices {sample_dir} @files") == 0
+    assert cli(f"stream-latest-prices @price_reports {sample_dir} @board") == 0
+    assert cli("stream-delivery-quality @price_reports @quality") == 0
+    assert cli("stream-rate-history @rate_quotes @raw/rates/history @rates") == 0
+    assert all(PartitionedTable(spark, str(tmp_path / name)).read().count() for name in ("files", "board", "quality"))
+    assert Store(spark, str(tmp_path / "rates")).read("rate_history").where("quote_id IS NOT NULL").count()
+
+
 def test_running_a_query_by_name(spark, cli, sample_dir, tmp_path):
     assert cli(f"query {sample_dir} prices.dataset_profile --output @profile") == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "profile")), prices_sql.DATASET_PROFILE, sample_dir)

@@ -4,7 +4,7 @@ import pytest
 
 from pricelens.jobs import incremental
 from pricelens.operators.cleaning import clean_prices
-from tests.building import LANDED, data_files, reports
+from tests.building import LANDED, data_files, reports, write_files
 from tests.comparing import assert_rows
 
 LATER = LANDED + timedelta(microseconds=1)
@@ -64,3 +64,10 @@ def test_what_a_killed_load_left_behind_is_not_added_beside_its_repeat(spark, ru
 
     incremental.load_months(prices, str(folder))
     assert_rows(incremental.read_monthly_table(spark, str(folder), prices), prices.collect())
+
+
+def test_a_load_does_not_open_the_files_of_other_months(spark, rules, tmp_path):
+    folder = tmp_path / "prices"
+    write_files(folder, {"price_year=2019/price_month=1/part.parquet": "made up, and no Parquet"})
+    incremental.load_months(clean_prices(reports(spark, {}), rules), str(folder))
+    assert spark.read.parquet(str(folder / "price_year=2020")).count() == 1

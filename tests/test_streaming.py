@@ -36,14 +36,14 @@ def crash_and_resume(monkeypatch, tmp_path):
     """Runs an update that dies after storing its second batch, before Spark notes that, and then runs it again."""
     written = []
 
-    def catch_up_with_a_crash(stream, folder, write_batch):
+    def catch_up_with_a_crash(stream, folder, write_batch, *options):
         def write_then_die(batch, number):
             write_batch(batch, number)
             written.append(number)
             if len(written) == 2:
                 raise OSError("the machine is gone")
 
-        inbox.catch_up(stream, folder, write_then_die)
+        inbox.catch_up(stream, folder, write_then_die, *options)
 
     def run(update, *inputs, **options):
         with pytest.raises(StreamingQueryException, match="machine is gone"):
@@ -93,3 +93,10 @@ def test_delivery_quality(odd_dir, shuffled, crash_and_resume):
 def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "price_reports").repartition(5).write.parquet(table_path(str(tmp_path), "price_reports"))
     assert_matches_sql(streams.stream_delivery_quality(spark, str(tmp_path)), streams_sql.DELIVERY_QUALITY, odd_dir)
+
+
+def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, shuffled, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 500)
+    prices.update_delivery_quality(shuffled("price_reports"), str(tmp_path / "table"))
+    assert len(list(tmp_path.glob("table/_checkpoint/state/0/[0-9]*"))) == prices.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
