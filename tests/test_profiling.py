@@ -78,6 +78,16 @@ def test_approximate_quartiles_stay_within_their_rank_error(spark, odd_dir, anal
             assert_within_rank(row[name], values, share, 0.001)
 
 
+def test_quartiles_hold_once_the_sketches_overflow_and_are_merged(spark):
+    n = 600_000
+    table = spark.range(n, numPartitions=5).selectExpr("double(if(id % 3 = 0, 7, id)) AS heaped")
+    [summary] = profiling.approx_describe(table, ["heaped"]).collect()
+    values = np.where(np.arange(n) % 3 == 0, 7, np.arange(n))
+    assert summary.std_value == pytest.approx(values.std(ddof=1), rel=1e-9)
+    for name, share in profiling.QUARTILES.items():
+        assert_within_rank(summary[name], values, share, 0.001)
+
+
 def test_price_bands_stay_within_their_rank_error(spark, odd_dir, analysed):
     groups = dict(list(analysed.groupby(["commodity_name", "unit", "price_year"]).price_php))
     bands = {row[:3]: row for row in prices.approx_price_bands(spark, odd_dir).collect()}
