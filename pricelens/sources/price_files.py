@@ -7,7 +7,7 @@ into pieces that each look like a small file.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelens.functions import ColumnOrName
@@ -32,6 +32,7 @@ _IN_QUOTES = r'"(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _FIELD = rf'(?:{_IN_QUOTES}"?+)?+{_PLAIN}'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
+_FIRST_OF_SEVERAL_RECORDS = rf"\A({_FIELD}(?:,{_FIELD})*+\r?)\n"
 _ENDS_IN_QUOTES = rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_IN_QUOTES}\z"
 
 _FILE = ["source_file", "landed_at"]
@@ -155,36 +156,58 @@ def _chunks(lines: DataFrame) -> DataFrame:
 
 
 def _pieces(chunks: DataFrame) -> DataFrame:
-    """Chunks as small files: each behind its file's header, and joined to the one before if a record spans both.
-
-    Whether a chunk starts inside quotes depends on all chunks before it. So each one reports how it would end in
-    either case, and only those flags are followed through the file.
-    """
+    """Chunks as small files, each behind its file's header. The rest of a record goes to the piece where it began."""
     # Spark reads thousands of rows at a time if a file has them, which for rows this long would be gigabytes.
     chunks = materialize(chunks, maxRecordsPerFile=_CHUNKS_PER_FILE)
-    ends = {
-        name: (F.col("chunk") >= 0) & F.concat(F.lit(opening), "text").rlike(_ENDS_IN_QUOTES)
-        for name, opening in (("open_from_outside", ""), ("open_from_inside", '"'))
-    }
-    so_far = Window.partitionBy(*_FILE).orderBy("split", "chunk")
-    # A chunk ends the same either way, keeps the state or flips it. The last of the first kind settles the state,
-    # and the flips since then give it for every later chunk.
-    flips = F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(so_far)
-    settled = F.expr("if(open_from_outside = open_from_inside, int(open_from_outside) - flips, NULL)")
-    layout = (
-        chunks.withColumns(ends)
-        .select(*_CHUNK, *ends, "n_lines", F.expr("if(chunk < 0, text, NULL) AS header"))
-        .withColumn("flips", flips)
-        .withColumn("line", F.sum("n_lines").over(so_far) - F.col("n_lines") + 1)
-        .withColumn("ends_open", (F.last(settled, ignorenulls=True).over(so_far) + F.col("flips")).bitwiseAND(1))
-        .withColumn("fresh_line", F.when(F.lag("ends_open", default=0).over(so_far) == 0, F.col("line")))
-        .withColumns({"first_line": F.max("fresh_line").over(so_far), "header": F.first("header").over(so_far)})
-        .select(*_CHUNK, "first_line", "header")
-    )
-    in_order = F.sort_array(F.collect_list(F.when(F.col("chunk") >= 0, F.struct("split", "chunk", "text"))))
+    fragments = """stack(2,
+        earlier_piece, if(rest >= 0, left(text, rest), NULL),
+        piece, if(chunk >= 0, substr(text, rest + 2), NULL)
+    ) AS (first_line, fragment)"""
+    in_order = F.sort_array(F.collect_list(F.struct("split", "chunk", "fragment")))
     return (
-        chunks.join(lookup_side(layout), _CHUNK)
+        chunks.join(lookup_side(_layout(chunks)), _CHUNK)
+        .selectExpr(*_CHUNK, "header", fragments)
         .groupBy(*_FILE, "first_line", "header")
-        .agg(F.concat_ws("\n", "header", in_order["text"]).alias("content"))
+        .agg(F.concat_ws("\n", "header", in_order["fragment"]).alias("content"))
         .drop("header")
     )
+
+
+def _layout(chunks: DataFrame) -> DataFrame:
+    """Per chunk: its file's `header`, its own `piece` and the `earlier_piece`, both named by a line number.
+
+    `rest` is the length of the chunk's opening text that belongs to the earlier piece, or -1.
+    """
+    so_far = Window.partitionBy(*_FILE).orderBy("split", "chunk")
+    line = F.sum("n_lines").over(so_far) - F.col("n_lines") + 1
+    return (
+        _with_quote_state(chunks, so_far)
+        .withColumns({"line": line, "header": F.first("header").over(so_far)})
+        .withColumn("piece", F.max(F.expr("if(NOT starts_open OR rest >= 0, line, NULL)")).over(so_far))
+        .withColumn("earlier_piece", F.lag("piece", default=1).over(so_far))
+        .selectExpr(*_CHUNK, "header", "piece", "earlier_piece", "if(starts_open, rest, -1) AS rest")
+    )
+
+
+def _with_quote_state(chunks: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Summaries of the chunks, with `starts_open`: whether a chunk begins inside a quoted field.
+
+    That depends on all chunks before it. So each one reports how it would end in either case, and only those flags
+    are followed through the file: a chunk ends the same either way, keeps the state or flips it. The last of the first
+    kind settles the state, and the flips since then give it for every later chunk.
+    """
+    is_body, as_if_open = F.col("chunk") >= 0, F.concat(F.lit('"'), "text")
+    summaries = chunks.select(
+        *_CHUNK,
+        "n_lines",
+        F.when(~is_body, F.col("text")).alias("header"),
+        (is_body & F.col("text").rlike(_ENDS_IN_QUOTES)).alias("open_from_outside"),
+        (is_body & as_if_open.rlike(_ENDS_IN_QUOTES)).alias("open_from_inside"),
+        (F.length(F.regexp_extract(as_if_open, _FIRST_OF_SEVERAL_RECORDS, 1)) - 1).alias("rest"),
+    )
+    settled = F.expr("if(open_from_outside = open_from_inside, int(open_from_outside) - flips, NULL)")
+    return (
+        summaries.withColumn("flips", F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(so_far))
+        .withColumn("ends_open", (F.last(settled, ignorenulls=True).over(so_far) + F.col("flips")).bitwiseAND(1))
+        .withColumn("starts_open", F.lag("ends_open", default=0).over(so_far) == 1)
+    )

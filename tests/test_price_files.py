@@ -57,6 +57,16 @@ def test_records_are_those_that_the_csv_module_finds(spark, tmp_path, monkeypatc
     assert len({row[:2] for row in records}) == len(records)
 
 
+def test_pieces_stay_small_when_every_chunk_begins_inside_a_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(price_files, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(price_files, "LINES_PER_PIECE", 4)
+    monkeypatch.setattr(price_files, "parse_price_files", lambda pieces: pieces.selectExpr("content", "NULL problem"))
+    folder = write_files(tmp_path, {"a.csv": "caption\n#date,#value\n" + '2020-01-15,"two\nlines"\n' * 100})
+    pieces = price_files.PriceFiles(spark, [folder], list_files(spark, folder)).records.collect()
+    records = [piece.content.count('2020-01-15,"two\nlines"') for piece in pieces]
+    assert (sum(records), max(records)) == (100, 2)
+
+
 def test_a_very_long_field_is_read_whole(spark):
     remark = 'a "quoted", long\nremark ' * 40_000
     content = 'caption\n#date,#loc+market+name\n2020-01-15,"' + remark.replace('"', '""') + '"\n'
