@@ -6,10 +6,10 @@ Writing a table there cuts its lineage, survives the loss of any executor and te
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,6 +44,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+class LoopScratch:
+    """Scratch space for an iteration in which each pass reads only what the pass before it wrote."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = (_scope.get() or _root(spark)).path
+        self._last: OwnFolder | None = None
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        """Free the tables of the previous pass once this block has written its own."""
+        folder = OwnFolder(self._spark, self._parent)
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+
+
 def _root(spark: SparkSession) -> OwnFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     key = (spark.sparkContext.applicationId, shared)
@@ -69,7 +91,22 @@ class Measured(NamedTuple):
 
 def materialize(df: DataFrame, **write_options: object) -> DataFrame:
     """Compute the rows once and continue from the written copy."""
-    path = scratch_folder(df.sparkSession, "table")
+    return _store(df, scratch_folder(df.sparkSession, "table"), **write_options)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator write its result and then free the scratch tables that it needed on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        path = scratch_folder(rows.sparkSession, "table")
+        with scratch_scope(rows.sparkSession):
+            return _store(operator(rows, *args, **options), path)
+
+    return run
+
+
+def _store(df: DataFrame, path: str, **write_options: object) -> DataFrame:
     df.write.options(**write_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
