@@ -3,13 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontamination, near_duplicates, packing, personal_data, quality_classifier
+from pricelens.llm import (
+    decontamination,
+    html_extraction,
+    language_model,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_classifier,
+    vector_search,
+)
+from pricelens.llm.page_layouts import example_pages
 from pricelens.llm.tokenizing import Vocabulary
 from pricelens.storage.files import literal_path
 
 QUALITY_THRESHOLD = 0.3
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
+MODEL_ORDER = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +34,20 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_classes(docs, near_duplicates.Similarity(threshold=0.85))
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, by a model fitted to common layouts and to the pages that mark their own article."""
+    pages = read_table(spark, folder, "pages")
+    model = html_extraction.fit_extractor(html_extraction.self_labelled(pages), also=example_pages())
+    texts = html_extraction.extract_main_text(pages, model)
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "confidence")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all the others."""
+    index = vector_search.build_index(vector_search.quantize(read_table(spark, folder, "embeddings")))
+    return vector_search.top_k(index, index.table.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and a digest of the spans in strict formats, and all spans, learned ones included."""
 
@@ -66,6 +91,21 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a backoff model that has not seen the held-out seventh."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
+    model = language_model.fit(docs.where(~held_out), MODEL_ORDER)
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, by a model that has not seen the labels of the held-out fifth."""
     docs = read_table(spark, folder, "documents")
