@@ -127,14 +127,19 @@ def backtest(
     series: DataFrame,
     keys: Sequence[str],
     held_out: int = 12,
-    min_points: int = 36,
+    min_points: int = MIN_POINTS,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Predict the last `held_out` points of each series from the earlier ones, beside a forecast of no change."""
-    split = _packed(_without_rate(series), keys, max(min_points, held_out + 2)).select(
+    """Predict the last `held_out` points of each series from the earlier ones, beside a forecast of no change.
+
+    A series keeps the twelve points that a model needs and so may have fewer to test. One with none left gives a
+    single row without a `step`.
+    """
+    n_train = F.greatest(F.size("points") - held_out, F.lit(MIN_POINTS))
+    split = _packed(_without_rate(series), keys, max(min_points, MIN_POINTS)).select(
         *keys,
-        F.slice("points", 1, F.size("points") - held_out).alias("training"),
-        F.slice("points", -held_out, held_out).alias("testing"),
+        F.slice("points", 1, n_train).alias("training"),
+        F.slice("points", n_train + 1, held_out).alias("testing"),
     )
     models = split.select(
         *keys,
@@ -150,7 +155,10 @@ def backtest(
 
 
 def accuracy_by_step(tested: DataFrame) -> DataFrame:
-    """Per step ahead in a `backtest`: mean percentage errors, and how often the model wins and its interval holds."""
+    """Per step ahead in a `backtest`: mean percentage errors, and how often the model wins and its interval holds.
+
+    The row without a step counts the series that were too short to test; with those of step 1 they make up all.
+    """
     miss, naive_miss = (F.abs(percent_change("y", prediction)) for prediction in ("yhat", "naive_yhat"))
     return tested.groupBy("step").agg(
         F.count("*").alias("n_series"),

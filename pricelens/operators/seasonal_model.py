@@ -9,6 +9,7 @@ import math
 from dataclasses import dataclass
 from itertools import batched
 from statistics import NormalDist
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from pricelens.functions.statistics import CONSTANT_RANGE
 
 # Days count from 1970-01-01. From each of `bend_days` on, the trend's slope changes by its entry in `bends`, in pesos
-# per day; the first bend is the opening slope. `amplitudes` and `phases` describe sine waves of one, two and more
-# cycles a year. `noise` is the deviation of a price around the fit. After `last_day` its variance is multiplied by the
-# polynomial in the days ahead whose coefficients are `doubt`.
+# per day; the first bend is the opening slope. The trend never falls below `floor`. `amplitudes` and `phases` describe
+# sine waves of one, two and more cycles a year. `noise` is the deviation of a price around the fit. After `last_day`
+# its variance is multiplied by the polynomial in the days ahead whose coefficients are `doubt`.
 MODEL_FIELDS = {
     "level": "double",
     "bend_days": "array<double>",
     "bends": "array<double>",
+    "floor": "double",
     "amplitudes": "array<double>",
     "phases": "array<double>",
     "rate_mean": "double",
@@ -38,6 +40,8 @@ _RADIANS_PER_DAY = 2 * math.pi / 365.25
 _LINE_PRIOR_SCALE = 5.0
 _MIN_NOISE = 1e-3
 _MIN_BEND = 1e-4
+# A falling trend levels off at this share of the lowest price seen.
+_FLOOR_SHARE = 0.1
 _SERIES_PER_SOLVE = 64
 
 
@@ -45,17 +49,17 @@ _SERIES_PER_SOLVE = 64
 class ModelSettings:
     """Priors and size of the model. Scales refer to prices divided by their maximum, over a history of length 1.
 
-    Monthly prices pin down at most five yearly harmonics, and say nothing about the days between two observations.
-    The defaults therefore use three, with a prior that shrinks the n-th by n, so that a model fitted on mid-month
-    prices stays sound on the first of the month.
+    Monthly prices pin down five yearly harmonics, and say nothing about the days between two observations. A prior
+    that shrinks the n-th harmonic by n keeps a model fitted on mid-month prices sound on the first of the month.
+    Each series is fitted until a step moves none of its weights by more than `tolerance`.
     """
 
     changepoint_scale: float = 0.3
     changepoints: int = 25
     changepoint_range: float = 0.8
-    yearly_order: int = 3
+    yearly_order: int = 5
     effect_scale: float = 0.1
-    iterations: int = 12
+    tolerance: float = 1e-6
 
 
 DEFAULT_SETTINGS = ModelSettings()
@@ -94,68 +98,144 @@ def fit_stack(days: np.ndarray, prices: np.ndarray, rates: np.ndarray, settings:
     harmonics = np.arange(1, settings.yearly_order + 1)
     angles = days[:, :, None] * harmonics * _RADIANS_PER_DAY
 
-    trend_terms = np.dstack([np.ones_like(days), ramps])
-    weights, variance, covariance = _posterior_mode(
-        prices / peak,
-        trend_terms,
+    effect_scales = settings.effect_scale / np.r_[harmonics, harmonics, 1]
+    scales = np.r_[_LINE_PRIOR_SCALE, _LINE_PRIOR_SCALE, np.full(n_bends, np.inf), effect_scales]
+    posterior = _Posterior(
+        y=prices / peak,
+        trend_terms=np.dstack([np.ones_like(days), ramps]),
         effect_terms=np.dstack([np.sin(angles), np.cos(angles), (rates - rate_mean) / rate_spread]),
-        effect_scales=settings.effect_scale / np.r_[harmonics, harmonics, 1],
-        settings=settings,
+        variance=(np.diff(prices / peak).var(axis=1, keepdims=True) / 2).clip(_MIN_NOISE**2),
+        normal=scales**-2.0,
+        laplace=np.isinf(scales) / settings.changepoint_scale,
     )
+    weights = _mode(posterior, settings.tolerance)
+    variance, doubt = _uncertainty(posterior, weights)
     level, bends, sines, cosines, rate_slope = np.split(weights, [1, n_bends + 2, -1 - len(harmonics), -1], axis=1)
     return {
         "level": (level * peak).ravel(),
         "bend_days": bend_days,
         "bends": bends * peak / span,
+        "floor": np.minimum(prices, prices * _FLOOR_SHARE).min(axis=1),
         "amplitudes": np.hypot(sines, cosines),
         "phases": np.arctan2(cosines, sines),
         "rate_mean": rate_mean.ravel(),
         "rate_slope": (rate_slope / rate_spread).ravel(),
         "last_day": days[:, -1],
         "noise": (np.sqrt(variance) * peak).ravel(),
-        "doubt": _doubt(trend_terms[:, -1], bends[:, 1:], variance, covariance) / span ** np.arange(4),
+        "doubt": doubt / variance / span ** np.arange(4),
     }
 
 
-def _posterior_mode(
-    y: np.ndarray, trend_terms: np.ndarray, effect_terms: np.ndarray, effect_scales: np.ndarray, settings: ModelSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The weights of all terms, the noise variance, and the weights' covariance in units of that variance.
+class _Posterior(NamedTuple):
+    """The fitting problem of some series: four fields with a row for each, and the priors that they share.
 
-    Each Gauss-Newton step also reweights the Laplace prior. The number of steps is fixed, so that the result is a
-    smooth function of each series alone.
+    `variance`, which weighs the priors against the prices, is taken from the changes between successive prices. Taken
+    from the residuals, it would shrink with them until the trend of a short series ran through every price.
     """
-    count, length, split = trend_terms.shape
-    scales = np.r_[_LINE_PRIOR_SCALE, _LINE_PRIOR_SCALE, np.full(split - 2, settings.changepoint_scale), effect_scales]
-    precision = np.tile(scales**-2.0, (count, 1))
-    diagonal = np.arange(len(scales))
-
-    y = y[:, :, None]
-    trend, effect = y.mean(axis=1, keepdims=True), np.zeros_like(y)
-    variance = y.var(axis=1).clip(_MIN_NOISE**2)
-    for _ in range(settings.iterations):
-        gradient = np.dstack([trend_terms * (1 + effect), effect_terms * trend])
-        curvature, penalty = gradient.mT @ gradient, precision * variance
-        curvature[:, diagonal, diagonal] += penalty
-        weights = np.linalg.solve(curvature, gradient.mT @ (y + trend * effect))
-        trend, effect = trend_terms @ weights[:, :split], effect_terms @ weights[:, split:]
-        squared_error = np.square(y - trend * (1 + effect)).sum(axis=1)
-        variance = (squared_error / max(length - len(effect_scales) - 1, 1)).clip(_MIN_NOISE**2)
-        precision[:, 2:split] = 1 / (settings.changepoint_scale * np.hypot(weights[:, 2:split, 0], _MIN_BEND))
-
-    covariance = np.linalg.inv(curvature)
-    spent = (1 - covariance[:, diagonal, diagonal] * penalty).sum(axis=1, keepdims=True)
-    return weights[:, :, 0], (squared_error / (length - spent).clip(1)).clip(_MIN_NOISE**2), covariance
-
-
-def _doubt(last_terms: np.ndarray, bends: np.ndarray, variance: np.ndarray, covariance: np.ndarray) -> np.ndarray:
-    """How the variance grows with time: the last level and slope are uncertain, and the trend bends on as it did."""
-    split = last_terms.shape[1]
-    level_and_slope = np.dstack([last_terms, np.broadcast_to(np.arange(split) > 0, last_terms.shape)])
+
+    y: np.ndarray
+    trend_terms: np.ndarray
+    effect_terms: np.ndarray
+    variance: np.ndarray
+    normal: np.ndarray
+    laplace: np.ndarray
+
+    def only(self, rows: np.ndarray) -> Self:
+        return _Posterior(*(field[rows] for field in self[:4]), self.normal, self.laplace)
+
+    def factors(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The trend, and one plus the effects."""
+        of_trend, of_effects = np.split(weights, [self.trend_terms.shape[2]], axis=1)
+        return _times(self.trend_terms, of_trend), 1 + _times(self.effect_terms, of_effects)
+
+    def linearised(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The residuals, and how each fitted price changes with each weight."""
+        trend, effects = self.factors(weights)
+        slopes = np.dstack([self.trend_terms * effects[:, :, None], self.effect_terms * trend[:, :, None]])
+        return self.y - trend * effects, slopes
+
+    def loss(self, weights: np.ndarray) -> np.ndarray:
+        prior = self.normal * weights**2 / 2 + self.laplace * np.hypot(weights, _MIN_BEND)
+        misfit = np.square(self.y - np.multiply(*self.factors(weights))) / 2
+        return misfit.sum(axis=1) + (self.variance * prior).sum(axis=1)
+
+    def curvature(self, slopes: np.ndarray, stiffness: np.ndarray) -> np.ndarray:
+        """The second derivatives of the loss, given those of the absolute values in the Laplace prior."""
+        matrix, diagonal = slopes.mT @ slopes, np.arange(len(self.normal))
+        matrix[:, diagonal, diagonal] += self.variance * (self.normal + self.laplace * stiffness)
+        return matrix
+
+
+def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (matrices @ vectors[:, :, None])[:, :, 0]
+
+
+def _mode(posterior: _Posterior, tolerance: float) -> np.ndarray:
+    """The likeliest weights, by Gauss-Newton steps that are halved until they lower the loss.
+
+    The signs of the bends are unknowns of their own (Chan, Golub and Mulet, 1999), which takes a dozen steps where
+    reweighting the prior takes hundreds. A series leaves the stack once it has settled, so no other can affect it.
+    """
+    settled = np.zeros((len(posterior.y), len(posterior.normal)))
+    settled[:, 0] = posterior.y.mean(axis=1)
+    rows, signs = np.arange(len(settled)), np.zeros_like(settled)
+    while len(rows):
+        weights = settled[rows]
+        residuals, slopes = posterior.linearised(weights)
+        size = np.hypot(weights, _MIN_BEND)
+        stiffness = (1 - signs * weights / size) / size
+        pull = _times(slopes.mT, residuals) - posterior.variance * weights * (posterior.normal + posterior.laplace / size)
+        step = np.linalg.solve(posterior.curvature(slopes, stiffness), pull[:, :, None])[:, :, 0]
+        signs = np.clip(weights / size + stiffness * step, 0.1 * signs - 0.9, 0.1 * signs + 0.9)
+
+        loss = posterior.loss(weights)
+        while (overshot := (posterior.loss(weights + step) > loss) & (np.abs(step).max(axis=1) > tolerance)).any():
+            step[overshot] /= 2
+        settled[rows] += step
+        moving = (np.abs(step).max(axis=1) > tolerance) & (posterior.loss(settled[rows]) < loss)
+        if not moving.all():
+            rows, signs, posterior = rows[moving], signs[moving], posterior.only(moving)
+    return settled
+
+
+def _uncertainty(posterior: _Posterior, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The variance around the fit, and that of a forecast as a polynomial in the time ahead.
+
+    A forecast misses by the next shock, by what past shocks did to the fitted level, slope and effects, and by the
+    bends to come. Shocks persist, and a bending trend absorbs part of them, so they are measured against a line.
+    """
+    residuals, slopes = posterior.linearised(weights)
+    _, length, split = posterior.trend_terms.shape
+    inverse = np.linalg.inv(posterior.curvature(slopes, 1 / np.hypot(weights, _MIN_BEND)))
+    influence = inverse @ slopes.mT
+    spent = np.einsum("swp,spw->sw", influence, slopes)
+
+    def variance_of(errors: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+        """Less two more degrees of freedom, as for Student's distribution, since it is itself estimated."""
+        return (np.square(errors).sum(axis=1) / (length - fitted - 2).clip(1)).clip(_MIN_NOISE**2)
+
+    line = slopes[:, :, :2]
+    shocks = posterior.y - _times(line, _times(np.linalg.pinv(line), posterior.y))
+    measured = (shocks[:, 1:] * shocks[:, :-1]).sum(axis=1) / np.square(shocks).sum(axis=1).clip(_MIN_NOISE**2)
+    # Fitting the line hides some persistence (Marriott and Pope, 1954), and the more of the shocks the longer they last.
+    persistence = (measured + (2 + 4 * measured) / length).clip(0, 0.99)
+    absorbed = (2 * (1 + persistence) / (1 - persistence)).clip(max=length / 2)
+    shock_variance = variance_of(shocks, absorbed + spent[:, split:].sum(axis=1))
+    lags = np.abs(np.arange(length) - np.arange(length)[:, None])
+    correlation = (persistence[:, None] ** np.arange(length)).take(lags, axis=1)
+    covariance = influence @ correlation @ influence.mT * shock_variance[:, None, None]
+
+    last = posterior.trend_terms[:, -1]
+    level_and_slope = np.dstack([last, np.broadcast_to(np.arange(split) > 0, last.shape)])
     end = level_and_slope.mT @ covariance[:, :split, :split] @ level_and_slope
+    effects = (slopes[:, :, split:] @ covariance[:, split:, split:] * slopes[:, :, split:]).sum(axis=2).mean(axis=1)
     # The prior shrinks the fitted bends, so their expected squares include their own variance.
-    bending = np.square(bends).sum(axis=1) / variance.ravel() + covariance[:, 2:split, 2:split].trace(0, 1, 2)
-    return np.column_stack([1 + end[:, 0, 0], 2 * end[:, 0, 1], end[:, 1, 1], bending / 3])
+    bending = (np.square(weights) + posterior.variance * inverse.diagonal(0, 1, 2))[:, 2:split].sum(axis=1)
+    doubt = np.column_stack([shock_variance + effects + end[:, 0, 0], 2 * end[:, 0, 1], end[:, 1, 1], bending / 3])
+    # Shocks are in proportion to the price, so those of a series that has risen will be larger than they were.
+    trend, _ = posterior.factors(weights)
+    risen = (trend[:, -1:] ** 2 / np.square(trend).mean(axis=1, keepdims=True).clip(_MIN_NOISE**2)).clip(1)
+    return variance_of(residuals, spent.sum(axis=1))[:, None], doubt * risen
 
 
 def predict(rows: DataFrame, width: float = 0.95) -> DataFrame:
@@ -163,17 +243,18 @@ def predict(rows: DataFrame, width: float = 0.95) -> DataFrame:
     wave = f"amplitude * sin(_day * (n + 1) * {_RADIANS_PER_DAY!r}D + model.phases[n])"
     doubt = " + ".join(f"model.doubt[{power}] * pow(_day - model.last_day, {power})" for power in range(4))
     components = {
-        "trend": "aggregate(arrays_zip(model.bend_days, model.bends), model.level, "
-        "(level, bend) -> level + bend.bends * greatest(_day - bend.bend_days, 0))",
+        "trend": "greatest(model.floor, aggregate(arrays_zip(model.bend_days, model.bends), model.level, "
+        "(level, bend) -> level + bend.bends * greatest(_day - bend.bend_days, 0)))",
         "yearly": f"aggregate(transform(model.amplitudes, (amplitude, n) -> {wave}), 0D, (sum, wave) -> sum + wave)",
         "rate_effect": "coalesce(model.rate_slope * (rate - model.rate_mean), 0)",
         "_deviation": f"model.noise * if(_day > model.last_day, sqrt({doubt}), 1)",
     }
     margin = F.col("_deviation") * NormalDist().inv_cdf((1 + width) / 2)
+    lower = F.greatest(F.col("yhat") - margin, F.when(F.col("yhat") > 0, 0.0))
     return (
         rows.withColumn("_day", F.unix_date("ds"))
         .withColumns({name: F.expr(formula) for name, formula in components.items()})
         .withColumn("yhat", F.expr("trend * (1 + yearly + rate_effect)"))
-        .withColumns({"yhat_lower": F.col("yhat") - margin, "yhat_upper": F.col("yhat") + margin})
+        .withColumns({"yhat_lower": lower, "yhat_upper": F.col("yhat") + margin})
         .drop("model", "_day", "_deviation")
     )

@@ -9,6 +9,9 @@ from pricelens.operators.series import price_series
 from pricelens.plans.models import analysed_rated_prices
 from pricelens.plans.series import COMMODITY, all_market_series, commodity_series
 
+# The national backtest compares like with like: twelve held-out points after two years or more of history.
+BACKTEST_MIN_POINTS = 36
+
 
 def rice_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national rice price, fitted and forecast, with a 95% interval."""
@@ -42,8 +45,9 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each commodity's last twelve prices as predicted from the earlier ones, beside a forecast of no change."""
-    return forecasting.backtest(commodity_series(spark, data_dir), COMMODITY).drop("step", "yhat_lower", "yhat_upper")
+    """The last twelve prices of each commodity with 36 or more, as predicted from the others and by no change."""
+    tested = forecasting.backtest(commodity_series(spark, data_dir), COMMODITY, min_points=BACKTEST_MIN_POINTS)
+    return tested.drop("step", "yhat_lower", "yhat_upper")
 
 
 def market_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
