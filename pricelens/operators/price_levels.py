@@ -6,111 +6,134 @@ Every vector is a table; only two dot products and the remaining error come back
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.columns import ITEM, MARKET
 from pricelens.operators.frames import aggregate_known, append_rows
 from pricelens.parallel import concurrently
-from pricelens.storage.scratch import fits_broadcast, materialize, measure, weigh
+from pricelens.storage.scratch import LoopScratch, fits_broadcast, keeps_only_result, materialize, measure, weigh
 
 log = logging.getLogger(__name__)
 
+PRICES_PER_KEY = 1_000_000
+
 _VECTOR_ENTRY_BYTES = 24
 _FLOAT_ERROR_PER_PRICE = 1e-14
 
-
-@dataclass(frozen=True)
-class _Links:
-    """One row per market and item that another market sells too, with both replaced by numbers."""
-
-    table: DataFrame
-    n_markets: int
-    n_items: int
+# Joins a vector, which has its entries' `weight` in prices, to the links between markets and items.
+_LinkJoin = Callable[[DataFrame], DataFrame]
 
 
-def market_price_levels(prices: DataFrame, tolerance: float = 1e-4, max_passes: int = 1000) -> DataFrame:
+@keeps_only_result
+def market_price_levels(prices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Each market's price level, where 100 is the geometric mean over all prices of the markets linked to it.
 
-    The fit stops once the log prices left unexplained, summed per market, add up to `tolerance` in absolute value.
+    The fit stops once no market's unexplained log prices add up to more than `tolerance` and their rounding error.
+    Even a market that hangs on one price is then off by about that share, and a chain of a thousand such by 0.1%.
+    There is no limit on the passes; the fit fails only if one makes no progress.
     """
     totals = (F.count("*").alias("n"), F.sum(F.log("price_php")).alias("log_sum"))
     cells = materialize(aggregate_known(prices, [*MARKET, *ITEM], *totals))
     number = F.monotonically_increasing_id()
     by_market = cells.groupBy(*MARKET).agg(F.sum("n").alias("n_obs"))
-    by_item = cells.groupBy(*ITEM).agg(F.expr("sum(log_sum) / sum(n) AS log_mean"), F.count("*").alias("n_sellers"))
+    by_item = cells.groupBy(*ITEM).agg(
+        F.expr("sum(log_sum) / sum(n) AS log_mean"), F.sum("n").alias("item_weight"), F.count("*").alias("n_sellers")
+    )
     numbering = {
         "markets": partial(weigh, by_market.withColumn("market", number)),
         "items": partial(weigh, by_item.where("n_sellers > 1").withColumn("item", number)),
     }
     markets, items = concurrently(prices.sparkSession, numbering).values()
-    linked, size = measure(
+    links = materialize(
         cells.join(items.as_join_side(), list(ITEM))
         .join(markets.as_join_side(), list(MARKET))
-        .selectExpr("market", "item", "n", "n_obs", "log_sum - n * log_mean AS excess"),
-        prices=F.zeroifnull(F.sum("n")),
+        .selectExpr("market", "item", "n", "n_obs AS market_weight", "item_weight", "log_sum - n * log_mean AS excess")
     )
-    reachable = max(tolerance, size["prices"] * _FLOAT_ERROR_PER_PRICE)
-    effects = _solve(_Links(linked, markets.rows, items.rows), reachable, max_passes)
+    with _link_join(links, "market", markets.rows) as by_markets, _link_join(links, "item", items.rows) as by_items:
+        effects = _solve(links, partial(_with_pull, by_markets, by_items), tolerance)
     level = 100 * F.exp(F.zeroifnull("effect"))
     return markets.table.join(effects, "market", "left").select(*MARKET, "n_obs", level.alias("price_level"))
 
 
-def _solve(links: _Links, tolerance: float, max_passes: int) -> DataFrame:
+@contextmanager
+def _link_join(links: DataFrame, key: str, entries: int) -> Iterator[_LinkJoin]:
+    """A join in which only the vector moves: by broadcast if it fits, or else to links partitioned once for all passes.
+
+    The links of a heavy key are dealt to several parts, and its entry is copied to each.
+    """
+    if fits_broadcast(links.sparkSession, entries * _VECTOR_ENTRY_BYTES):
+        yield lambda vector: links.join(F.broadcast(vector), key)
+        return
+    part = F.pmod(F.xxhash64("market", "item"), F.ceil(F.col(f"{key}_weight") / PRICES_PER_KEY))
+    dealt = links.select("market", "item", "n", "item_weight", part.alias("part"))
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = dealt.repartition(partitions, key, "part").sortWithinPartitions(key, "part").persist(StorageLevel.DISK_ONLY)
+    each_part = F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") / PRICES_PER_KEY) - 1))
+    try:
+        # Spark relies on the partitioning of a persisted table only once that has been computed.
+        placed.count()
+        yield lambda vector: placed.join(vector.withColumn("part", each_part).hint("merge"), [key, "part"])
+    finally:
+        placed.unpersist()
+
+
+def _solve(links: DataFrame, with_pull: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
     """`market` and `effect`, by conjugate gradients in the single-reduction form of Chronopoulos and Gear (1989).
 
     Dividing each market's residual by its number of prices serves twice. It is the preconditioner, and it makes every
     step average zero over the prices of each set of linked markets, so those sets never have to be found.
     """
     state = (
-        links.table.groupBy("market")
-        .agg(F.max("n_obs").alias("n_obs"), F.sum("excess").alias("residual"))
+        links.groupBy("market")
+        .agg(F.max("market_weight").alias("weight"), F.sum("n").alias("n_linked"), F.sum("excess").alias("residual"))
         .withColumns(dict.fromkeys(("effect", "direction", "response"), F.lit(0.0)))
     )
+    scratch = LoopScratch(links.sparkSession)
     previous_norm = step = None
-    for done in range(max_passes):
-        state, sums = measure(
-            _with_pull(state.withColumn("guess", F.expr("residual / n_obs")), links),
-            error=F.expr("zeroifnull(sum(abs(residual)))"),
-            norm=F.expr("sum(guess * residual)"),
-            curvature=F.expr("sum(guess * pull)"),
-        )
+    for done in count():
+        with scratch.next_pass():
+            state, sums = measure(
+                with_pull(state.withColumn("guess", F.expr("residual / weight"))),
+                error=F.zeroifnull(F.max(F.abs("residual") - F.col("weight") * _FLOAT_ERROR_PER_PRICE)),
+                norm=F.expr("sum(guess * residual)"),
+                curvature=F.expr("sum(guess * pull)"),
+            )
         log.info("price levels after %d passes: error %.3g", done, sums["error"])
         if sums["error"] <= tolerance:
             return state.select("market", "effect")
         keep = sums["norm"] / previous_norm if done else 0.0
-        step = sums["norm"] / (sums["curvature"] - (keep * sums["norm"] / step if done else 0.0))
-        previous_norm = sums["norm"]
+        curvature = sums["curvature"] - (keep * sums["norm"] / step if done else 0.0)
+        if not curvature > sums["norm"] * _FLOAT_ERROR_PER_PRICE:
+            raise ArithmeticError(f"market price levels stalled at an error of {sums['error']:.3g}")
+        step, previous_norm = sums["norm"] / curvature, sums["norm"]
         direction, response = F.col("guess") + keep * F.col("direction"), F.col("pull") + keep * F.col("response")
         state = state.select(
-            "market",
-            "n_obs",
+            *("market", "weight", "n_linked"),
             (F.col("residual") - step * response).alias("residual"),
             (F.col("effect") + step * direction).alias("effect"),
             direction.alias("direction"),
             response.alias("response"),
         )
-    raise ArithmeticError(f"market price levels did not converge in {max_passes} passes")
 
 
-def _with_pull(state: DataFrame, links: _Links) -> DataFrame:
+def _with_pull(by_markets: _LinkJoin, by_items: _LinkJoin, state: DataFrame) -> DataFrame:
     """Add `pull`: how far a market's `guess` exceeds the mean guess behind its items, summed over its prices."""
-    guessed = links.table.join(_join_side(state.select("market", "guess"), links.n_markets), "market")
-    item_means = guessed.groupBy("item").agg(F.expr("sum(n * guess) / sum(n) AS item_mean"))
-    pulls = guessed.join(_join_side(item_means, links.n_items), "item")
+    item_means = (
+        by_markets(state.select("market", "weight", "guess"))
+        .groupBy("item")
+        .agg(F.max("item_weight").alias("weight"), F.expr("sum(n * guess) / sum(n) AS item_mean"))
+    )
+    own = state.withColumn("pull", F.expr("n_linked * guess"))
     # Each market has one state row, so summing carries its columns along without a third join.
     return (
-        append_rows([state, pulls.selectExpr("market", "n * (guess - item_mean) AS pull")])
+        append_rows([own, by_items(item_means).selectExpr("market", "-n * item_mean AS pull")])
         .groupBy("market")
-        .agg(*(F.sum(name).alias(name) for name in (*state.columns, "pull") if name != "market"))
+        .agg(*(F.sum(name).alias(name) for name in own.columns if name != "market"))
     )
-
-
-def _join_side(vector: DataFrame, entries: int) -> DataFrame:
-    if fits_broadcast(vector.sparkSession, entries * _VECTOR_ENTRY_BYTES):
-        return F.broadcast(vector)
-    # Spark splits the hot keys of a join only between stored tables, not where one side is still being aggregated.
-    return materialize(vector).hint("merge")

@@ -1,15 +1,19 @@
+import re
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from pricelens.columns import ITEM, MARKET
+from pricelens.operators import price_levels
 from pricelens.operators.price_levels import market_price_levels
 from pricelens.plans import models_sql, prices
-from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
+from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING, scratch_folder
 from pricelens.storage.tables import literal_table
 from tests.comparing import assert_rows, run_sql
+from tests.test_plan_shapes import plan_of
 
 
 def price_table(spark, rows):
@@ -38,7 +42,8 @@ def test_levels_of_all_markets(spark, odd_dir):
     assert_rows(prices.market_price_levels(spark, odd_dir), expected, margin=0.005)
 
 
-def test_chains_separate_sets_and_loners_without_any_broadcast(spark, configure):
+def test_chains_separate_sets_and_loners_without_any_broadcast(spark, configure, monkeypatch):
+    monkeypatch.setattr(price_levels, "PRICES_PER_KEY", 2)
     configure(BROADCAST_LIMIT_SETTING, 0)
     chain = [(f"m{n + side}", f"good {n}", (n + 1) * 2**side) for n in range(4) for side in (0, 1)]
     apart = [("p", "tea", 1), ("p", "tea", 1), ("p", "own", 9), ("q", "tea", 16)]
@@ -52,6 +57,24 @@ def test_no_prices_give_no_levels(spark):
     assert market_price_levels(price_table(spark, [])).isEmpty()
 
 
-def test_an_unfinished_fit_is_an_error(spark):
-    with pytest.raises(ArithmeticError, match="did not converge"):
-        market_price_levels(price_table(spark, [("p", "tea", 1), ("q", "tea", 2)]), max_passes=1)
+def test_a_chain_takes_as_many_passes_as_it_needs_and_leaves_only_its_result(spark):
+    scratch = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+    earlier = set(scratch.rglob("_SUCCESS"))
+    chain = [(f"m{n + side:02d}", f"good {n}", 1.1**side) for n in range(30) for side in (0, 1)]
+    levels = market_price_levels(price_table(spark, chain)).select("market_name", "price_level")
+    assert_rows(levels, [(f"m{n:02d}", 100 * 1.1 ** (n - 15)) for n in range(31)], margin=1e-4)
+    assert len(set(scratch.rglob("_SUCCESS")) - earlier) == 1
+
+
+def test_links_too_large_for_broadcasts_are_not_shuffled_again_in_a_pass(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    links = spark.range(100).selectExpr("id % 7 market", "id item", "1L n", "15L market_weight", "1L item_weight")
+    with price_levels._link_join(links, "market", 7) as join:
+        joined = join(spark.range(7).selectExpr("id market", "15L weight"))
+        assert len(joined.collect()) == 100
+        assert not re.search(r"Input \[5].*\nArguments: .*ENSURE_REQUIREMENTS", plan_of(joined))
+
+
+def test_a_fit_that_makes_no_progress_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="stalled"):
+        market_price_levels(price_table(spark, [("p", "tea", 1), ("q", "tea", 1)]), tolerance=-1)
