@@ -15,7 +15,6 @@ from pricelens.jobs.refresh import STAGES, refresh, run_report
 from pricelens.operators.comparison import ISLAND_GROUPS
 from pricelens.operators.enrichment import basket_index, enrich_prices
 from pricelens.operators.forecasting import RICE
-from pricelens.operators.quality import ASSERTIONS
 from pricelens.operators.regions import RegionRules
 from pricelens.operators.star import FACT
 from pricelens.session import build_session
@@ -86,11 +85,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the assertions on the stored silver tables and the last built star."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tables = warehouse.silver.read_all() | warehouse.candidate.read_all()
-    if missing := ASSERTIONS.keys() - tables.keys():
-        raise FileNotFoundError(f"{args.warehouse} lacks {', '.join(sorted(missing))}")
-    return layers.check_tables(tables, warehouse.audit)
+    return layers.check_warehouse(Warehouse(spark, args.warehouse))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -128,15 +123,22 @@ def _merge(spark: SparkSession, args: Namespace) -> bool:
     return not unreadable
 
 
-def _load_sheets(spark: SparkSession, args: Namespace) -> None:
+def _load_sheets(spark: SparkSession, args: Namespace) -> bool:
     """Load folders of plain workbooks into typed tables."""
     folders = dict(entry.split("=", 1) for entry in args.sheets)
-    ledgers.load_sheets(ledgers.read_sheets(spark, folders), args.output).show(100, truncate=False)
+    load = ledgers.load_sheets(ledgers.read_sheets(spark, folders), args.output)
+    load.types.show(100, truncate=False)
+    return not load.failed
 
 
-def _stream_price_files(spark: SparkSession, args: Namespace) -> None:
+def _stream_price_files(spark: SparkSession, args: Namespace) -> bool:
     """Clean the price files that have arrived into a silver table."""
     price_streams.append_price_files(spark, args.inbox, _rules(spark, args.rules), args.table)
+    unreadable = price_streams.unreadable_price_files(spark, args.inbox, args.table)
+    if count := unreadable.count():
+        log.error("%d files in %s are unreadable; take them out and deliver them under new names", count, args.inbox)
+        unreadable.show(truncate=False)
+    return not count
 
 
 def _stream_gap_trend(spark: SparkSession, args: Namespace) -> None:

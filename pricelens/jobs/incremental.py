@@ -50,7 +50,7 @@ def merge_price_files(spark: SparkSession, files_dir: str, rules: RegionRules, f
         files = PriceFiles(spark, [files_dir], listing)
         merge_deliveries(clean_prices(files.records, rules), folder)
         unreadable = files.unreadable()
-        return len(listing.empty) + (unreadable.count() if unreadable else 0)
+        return unreadable.count() if unreadable else 0
 
 
 def _as_kept(prices: DataFrame) -> DataFrame:

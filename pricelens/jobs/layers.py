@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -19,7 +19,7 @@ from pricelens.operators.quality import ASSERTIONS, run_assertions
 from pricelens.operators.regions import RegionRules
 from pricelens.parallel import concurrently
 from pricelens.storage.scratch import lookup_side
-from pricelens.storage.tables import Store, Warehouse
+from pricelens.storage.tables import Store, Version, Warehouse, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -114,6 +114,7 @@ def build_gold(
         facts = star.repeat_per_variant(facts, star.variant_counts(stored))
     fact = candidate.stage(_stamped({star.FACT: facts}, as_of), partition_by=["price_year"])
     candidate.publish(done["dimensions"] | fact)
+    warehouse.policy.append(asdict(policy))
 
 
 def _stamped(tables: Mapping[str, DataFrame], as_of: datetime) -> dict[str, DataFrame]:
@@ -132,6 +133,16 @@ def check_tables(tables: Mapping[str, DataFrame], audit: Store) -> bool:
     return not failed
 
 
+def check_warehouse(warehouse: Warehouse) -> bool:
+    """`check_tables` for silver and the last built star. Prices that its policy quarantined are not held against it."""
+    tables = warehouse.silver.read_all() | warehouse.candidate.read_all()
+    if missing := ASSERTIONS.keys() - tables.keys():
+        raise FileNotFoundError(f"the warehouse lacks {', '.join(sorted(missing))}")
+    if Policy(**warehouse.policy.latest()).quarantine:
+        tables[PRICES], _ = split_quarantine(tables[PRICES])
+    return check_tables(tables, warehouse.audit)
+
+
 def publish_gold(warehouse: Warehouse) -> None:
     """Show the candidate's five tables to the readers of gold, in one step."""
     warehouse.gold.publish(warehouse.candidate.versions())
@@ -147,11 +158,12 @@ def publish_checked_gold(silver: Mapping[str, DataFrame], rules: RegionRules, wa
     return passed
 
 
-def table_report(tables: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:
-    """Each table's number of rows, and how many of the assertion `results` failed on it."""
-    rows = (df.select(F.lit(name).alias("table_name"), F.lit(True).alias("is_row")) for name, df in tables.items())
+def table_report(versions: Mapping[str, Version], results: DataFrame) -> DataFrame:
+    """Each table's number of rows, as counted while it was written, and how many of the `results` failed on it."""
+    sizes = ((name, version.rows) for name, version in versions.items())
+    counts = literal_table(results.sparkSession, sizes, "table_name string, row_count long")
     return (
-        with_placeholders(append_rows([*rows, results.select("table_name", "passed")]), "table_name", list(tables))
+        append_rows([counts, results.where(F.col("table_name").isin(*versions)).select("table_name", "passed")])
         .groupBy("table_name")
-        .agg(F.count("is_row").alias("row_count"), F.count_if(~F.col("passed")).cast("int").alias("failed_checks"))
+        .agg(F.max("row_count").alias("row_count"), F.count_if(~F.col("passed")).cast("int").alias("failed_checks"))
     )

@@ -1,9 +1,9 @@
 """The side loader: plain sheets with a header row become typed tables."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,24 @@ from pricelens.operators.frames import append_rows
 from pricelens.operators.typed_sheets import column_types, misfits, named_values, sheet_columns, typed_table
 from pricelens.sources.landing import list_files
 from pricelens.sources.workbooks import read_workbooks
-from pricelens.storage.scratch import weigh
-from pricelens.storage.tables import Store
+from pricelens.storage.scratch import lookup_side, materialize, scratch_scope, weigh
+from pricelens.storage.tables import Store, literal_table
 
 log = logging.getLogger(__name__)
 
-COLUMN_TYPES, MISFITS = "column_types", "misfits"
+COLUMN_TYPES, MISFITS, LOADS = "column_types", "misfits", "loads"
 
-# Column names and types become table schemas. More than this means the sheets have no real header row.
+# Column names and types become a table's schema. More than this means that its sheets have no real header row.
 MAX_COLUMNS = 20_000
 
 
+class SheetLoad(NamedTuple):
+    """The type chosen for every column of every target, and the targets that could not be loaded."""
+
+    types: DataFrame
+    failed: list[str]
+
+
 def read_sheets(spark: SparkSession, folders: Mapping[str, str], pattern: str = "*.xlsx") -> DataFrame:
     """The cells of the first sheet of every workbook, given the folder that feeds each target table."""
     cells = []
@@ -31,36 +38,42 @@ def read_sheets(spark: SparkSession, folders: Mapping[str, str], pattern: str =
         if not listing.n_files:
             raise FileNotFoundError(f"no file matches {pattern} in {folder}")
         sheets = read_workbooks(spark, folder, pattern, listing, first_sheet=True, dates=True)
-        if broken := len(listing.empty) + (sheets.unreadable.count() if sheets.unreadable else 0):
-            raise ValueError(f"{folder} holds {broken} unreadable workbooks")
+        if sheets.unreadable:
+            raise ValueError(f"{folder} holds {sheets.unreadable.count()} unreadable workbooks")
         cells.append(sheets.cells.withColumn("target_table", F.lit(target)))
     return append_rows(cells)
 
 
-def load_sheets(cells: DataFrame, out_dir: str) -> DataFrame:
-    """Recreate one table per target under `tables`, and return the types chosen for their columns.
+def load_sheets(cells: DataFrame, out_dir: str) -> SheetLoad:
+    """Recreate one table per target under `tables`. A target with too many columns is reported and spares the others.
 
-    Those types, and every value that did not fit its type, are stored under `audit`.
+    The chosen types, every value that was dropped or rounded, and each target's outcome are stored under `audit`.
     """
     spark = cells.sparkSession
-    columns = weigh(sheet_columns(cells))
-    values = named_values(cells, columns.as_join_side())
     audit = Store(spark, f"{out_dir}/audit")
-    report = audit.stage({COLUMN_TYPES: column_types(values, columns.table)})
-    if report[COLUMN_TYPES].rows > MAX_COLUMNS:
-        raise ValueError(f"the sheets name {report[COLUMN_TYPES].rows} columns; at most {MAX_COLUMNS} can be loaded")
-
-    types = audit.open(report[COLUMN_TYPES])
-    schemas = defaultdict(dict)
-    for column in sorted(types.collect()):
-        schemas[column.target_table][column.column_name] = column.sql_type
-    loaded = Store(spark, f"{out_dir}/tables").replace(
-        {target: partial(typed_table, values, target, schema) for target, schema in schemas.items()}
-    )
-    report |= audit.stage({MISFITS: misfits(values, types)})
-    audit.publish(report)
-
-    log.info("loaded %s", ", ".join(f"{version.rows} rows into {name}" for name, version in loaded.items()))
-    if report[MISFITS].rows:
-        log.warning("%d values do not fit their column and are listed in %s", report[MISFITS].rows, MISFITS)
-    return types
+    with scratch_scope(spark):
+        columns = weigh(sheet_columns(cells))
+        values = materialize(named_values(cells, columns.as_join_side()), partition_by=["target_table"])
+        report = audit.stage({COLUMN_TYPES: column_types(values, columns.table)})
+        types = audit.open(report[COLUMN_TYPES])
+        # One row per target table.
+        widths = dict(types.groupBy("target_table").count().collect())
+        failed = sorted(target for target, width in widths.items() if width > MAX_COLUMNS)
+        loaded = Store(spark, f"{out_dir}/tables").replace(
+            {target: partial(_target_table, values, types, target) for target in widths.keys() - failed}
+        )
+        outcomes = [(target, version.rows, None) for target, version in loaded.items()]
+        outcomes += [(target, None, f"{widths[target]} columns; at most {MAX_COLUMNS} can be loaded") for target in failed]
+        loads = literal_table(spark, outcomes, "target_table string, rows_loaded long, problem string")
+        audit.publish(report | audit.stage({MISFITS: misfits(values, lookup_side(types)), LOADS: loads}))
+
+    for target, rows, problem in outcomes:
+        log.log(logging.ERROR if problem else logging.INFO, "%s: %s", target, problem or f"loaded {rows} rows")
+    for problem, count in audit.read(MISFITS).groupBy("problem").count().collect():
+        log.warning("%d values were %s and are listed in %s", count, problem, MISFITS)
+    return SheetLoad(types, failed)
+
+
+def _target_table(values: DataFrame, types: DataFrame, target: str) -> DataFrame:
+    own = types.where(F.col("target_table") == target).select("column_name", "sql_type")
+    return typed_table(values, target, dict(sorted(own.collect())))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pricelens.jobs import ingest, layers
 from pricelens.jobs.ingest import SPARK_ERRORS, Deliveries
 from pricelens.jobs.layers import AS_DELIVERED, Policy
-from pricelens.operators.cleaning import split_quarantine
 from pricelens.operators.regions import RegionRules
 from pricelens.sources.archive import read_rules
 from pricelens.sources.workbooks import INDEX_WORKBOOKS
@@ -106,10 +105,7 @@ class _Run:
         return True
 
     def tests(self, loads_ok: bool) -> bool:
-        tables = self.warehouse.silver.read_all() | self.warehouse.candidate.read_all()
-        if self.policy.quarantine:
-            tables[layers.PRICES], _ = split_quarantine(tables[layers.PRICES])
-        passed = layers.check_tables(tables, self.warehouse.audit)
+        passed = layers.check_warehouse(self.warehouse)
         if passed and loads_ok:
             layers.publish_gold(self.warehouse)
         return passed
@@ -117,7 +113,7 @@ class _Run:
 
 def run_report(warehouse: Warehouse) -> DataFrame:
     """The eleven tables of the last refresh with their rows and failed assertions, and whether the run was sound."""
-    stored = warehouse.bronze.read_all() | warehouse.silver.read_all() | warehouse.candidate.read_all()
+    stored = warehouse.bronze.versions() | warehouse.silver.versions() | warehouse.candidate.versions()
     tables = {name: stored[name] for names in _LAYER_TABLES.values() for name in names}
     layer = F.coalesce(*(F.when(F.col("table_name").isin(*names), layer) for layer, names in _LAYER_TABLES.items()))
     sound = warehouse.progress.latest()["stages"]

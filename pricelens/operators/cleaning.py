@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import month_index, month_number
 from pricelens.functions.numbers import is_finite, safe_cast
 from pricelens.functions.text import is_tag, leading_code, tidy_text
-from pricelens.operators.crosstab import ANNUAL_AVERAGE, attach_labels, resolve_header, row_labels
+from pricelens.operators.crosstab import ANNUAL_AVERAGE, attach_labels, margin_cells, resolve_header, row_labels
 from pricelens.operators.frames import computed_once
 from pricelens.operators.regions import RegionRules, canonicalize_exact, canonicalize_patterns, classify_members
 
@@ -32,6 +32,11 @@ def drop_tag_rows(records: DataFrame, column: str = "obs_date") -> DataFrame:
     return records.where(~is_tag(column))
 
 
+def maybe_from_year(records: DataFrame, year: int) -> DataFrame:
+    """The raw records that may date from that year or later, by a test on their text that reaches the Parquet scan."""
+    return records.where((F.col("obs_date") >= f"{year:04d}") | F.col("obs_date").startswith(" "))
+
+
 def clean_prices(records: DataFrame, rules: RegionRules) -> DataFrame:
     """Typed, tidy prices with standard region names and island groups.
 
@@ -78,10 +83,14 @@ def clean_index(records: DataFrame, rules: RegionRules) -> DataFrame:
     return _clean_months(_clean_labels(records.where("cpi_value IS NOT NULL"), rules)).select(*_INDEX_COLUMNS)
 
 
-def clean_index_sheets(cells: DataFrame, rules: RegionRules) -> DataFrame:
-    """`clean_index` straight from the cells of index sheets, cleaning each label once instead of once per value."""
-    rows, header = _clean_labels(row_labels(cells), rules), _clean_months(resolve_header(cells))
-    return attach_labels(cells, rows, header).select(*_INDEX_COLUMNS)
+def clean_index_sheets(cells: DataFrame, rules: RegionRules, items: str = "%") -> DataFrame:
+    """`clean_index` straight from the cells of index sheets, cleaning each label once instead of once per value.
+
+    Only rows whose upper-cased item is LIKE `items` are looked up.
+    """
+    margins = margin_cells(cells)
+    rows = _clean_labels(row_labels(margins).where(F.upper("commodity").like(items)), rules)
+    return attach_labels(cells, rows, _clean_months(resolve_header(margins))).select(*_INDEX_COLUMNS)
 
 
 def _clean_labels(df: DataFrame, rules: RegionRules) -> DataFrame:

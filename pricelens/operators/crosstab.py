@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.numbers import safe_cast
 from pricelens.functions.text import strip, text_matches
 from pricelens.operators.frames import computed_once
+from pricelens.storage.scratch import lookup_sides, materialize
 
 BLOCK_ROWS = 4096
 
@@ -60,6 +61,12 @@ def fill_down(df: DataFrame, column: str, keys: Sequence[str], position: str) ->
     )
 
 
+def margin_cells(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
+    """The header rows and label columns, set aside in one scan so that the data cells are read only once more."""
+    in_header = F.col("row_idx").isin(layout.year_row, layout.month_row)
+    return materialize(cells.where(in_header | F.col("col_idx").isin(layout.region_column, layout.item_column)))
+
+
 def resolve_header(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """The year and month label of each data column. A year is written once and holds for the columns to its right."""
     text = strip("cell_text")
@@ -93,30 +100,21 @@ def row_labels(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataF
     return filled.where(~text_matches("commodity", equals=HEADING_LABELS, contains=HEADING_PHRASES))
 
 
-def attach_labels(
-    cells: DataFrame, rows: DataFrame, header: DataFrame, layout: SheetLayout = STANDARD_LAYOUT
-) -> DataFrame:
+def attach_labels(cells: DataFrame, rows: DataFrame, header: DataFrame) -> DataFrame:
     """The cells that hold a finite number, as `cpi_value`, with all columns of their row's labels and their heading.
 
-    Placeholders such as '..' and annotated figures go.
+    Placeholders such as '..' and annotated figures go before the joins. Cells move only if a side is too large to
+    broadcast, and then Spark splits the columns of a long sheet as it does any hot key.
     """
-    item_cells = cells.where(f"col_idx = {layout.item_column}")
-    blocks = item_cells.select("source_file", _block("row_idx").alias("_block")).distinct()
-    # Every block gets its own copy of the header, so the columns of a long sheet are not hot join keys.
-    block_headers = header.join(blocks.hint("shuffle_hash"), "source_file")
-    # Cells compress so well that Spark, going by file size, would otherwise broadcast them instead of their labels.
-    placed = (
-        cells.join(rows.hint("shuffle_hash"), ["source_file", "row_idx"])
-        .withColumn("_block", _block("row_idx"))
-        .join(block_headers, ["col_idx", "_block", "source_file"])
-        .withColumn("cell_text", strip("cell_text"))
-    )
-    numbers = computed_once(placed, cpi_value=safe_cast("cell_text", "double"))
-    return numbers.where("cpi_value IS NOT NULL").drop("cell_text", "_block")
+    rows, header = lookup_sides(rows, header)
+    parsed = computed_once(cells.withColumn("cell_text", strip("cell_text")), cpi_value=safe_cast("cell_text", "double"))
+    numbers = parsed.where("cpi_value IS NOT NULL").drop("cell_text")
+    return numbers.join(rows, ["source_file", "row_idx"]).join(header, ["source_file", "col_idx"])
 
 
 def unpivot_crosstab(cells: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """One record per numeric cell under a month heading, with its region, item, year and month."""
-    return attach_labels(cells, row_labels(cells, layout), resolve_header(cells, layout), layout).select(
+    margins = margin_cells(cells, layout)
+    return attach_labels(cells, row_labels(margins, layout), resolve_header(margins, layout)).select(
         "source_file", "row_idx", "col_idx", "region", "commodity", "cpi_year", "cpi_month", "cpi_value"
     )

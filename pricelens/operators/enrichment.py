@@ -27,11 +27,12 @@ ENRICHED_COLUMNS = (
 )
 
 FIRST_ANALYSED_YEAR = 2018
+FOOD_ITEMS = "%FOOD%"
 
 _MONTH = ["price_year", "price_month"]
 
 
-def basket_index(index: DataFrame, pattern: str = "%FOOD%") -> DataFrame:
+def basket_index(index: DataFrame, pattern: str = FOOD_ITEMS) -> DataFrame:
     """The unweighted mean index per region and month over the items whose upper-cased description is LIKE `pattern`.
 
     The default pattern also takes 'NON-FOOD' and 'seafood', and parent items count beside their children.

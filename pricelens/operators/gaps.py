@@ -16,6 +16,8 @@ from pricelens.operators.frames import append_rows
 from pricelens.operators.ordering import top_k
 from pricelens.storage.scratch import materialize
 
+_MONTH = ("price_year", "price_month")
+
 
 def inflation_gap(enriched: DataFrame) -> DataFrame:
     """The prices that have a food index, each with its `gap`."""
@@ -75,26 +77,30 @@ def gap_by_year(trend: DataFrame, years: Iterable[int] = range(BASE_YEAR, END_YE
     return trend.groupBy("region_name").agg(*(_mean_gap(f"year(price_date) = {n}").alias(f"y{n}") for n in years))
 
 
-def yearly_inflation(prices: DataFrame, basket: DataFrame) -> DataFrame:
+def yearly_inflation(prices: DataFrame, index: DataFrame) -> DataFrame:
     """Per region and month: how much market prices rose over twelve months, beside the rise of the official index.
 
-    Unlike the gap, both are percentages. Market inflation is the geometric mean of the changes of the goods that the
-    same market priced in both months, so a shift in what is reported does not pass for a change in prices.
+    Unlike the gap, both are percentages, and both are geometric means over what was reported in both months: the goods
+    of each market, and the food items of the index. A shift in what is reported does not pass for a change in prices.
     """
-    month = ["region_name", "price_year", "price_month"]
-    goods = mean_price(prices, [*MARKET_SERIES, "price_year", "price_month"])
-    market = (
-        _with_yearly_ratio(goods, MARKET_SERIES, "avg_price_php")
-        .groupBy(*month)
-        .agg(F.count("ratio").alias("n_series"), F.expr("expm1(avg(ln(ratio))) * 100").alias("market_inflation_pct"))
+    goods = mean_price(prices, [*MARKET_SERIES, *_MONTH])
+    market = _yearly_change(goods, MARKET_SERIES, "avg_price_php", "market_inflation_pct")
+    item, description = ["region_name", "commodity_description"], F.upper("commodity_description")
+    items = (
+        index.where(description.contains("FOOD") & ~description.rlike(r"NON\W*FOOD"))
+        .where("cpi_value > 0 AND cpi_month_num IS NOT NULL AND cpi_year <= 9999")
+        .groupBy(*item, F.col("cpi_year").alias("price_year"), F.col("cpi_month_num").alias("price_month"))
+        .agg(F.avg("cpi_value").alias("cpi_value"))
     )
-    index = basket.select("region_name", "cpi_year", "cpi_month_num", "avg_food_cpi").toDF(*month, "index")
-    official = _with_yearly_ratio(index.where("index > 0 AND price_year <= 9999"), ["region_name"], "index")
-    rises = official.selectExpr(*month, "(ratio - 1) * 100 AS official_inflation_pct")
-    both = market.where("n_series > 0").join(rises, month, "left")
+    official = _yearly_change(items, item, "cpi_value", "official_inflation_pct").drop("n_series")
+    both = market.where("n_series > 0").join(official, ["region_name", *_MONTH], "left")
     return both.withColumn("excess_pct", F.expr("market_inflation_pct - official_inflation_pct"))
 
 
-def _with_yearly_ratio(monthly: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _yearly_change(monthly: DataFrame, keys: Sequence[str], value: str, output: str) -> DataFrame:
     a_year_ago = Window.partitionBy(*keys).orderBy(F.expr("price_year * 12 + price_month")).rangeBetween(-12, -12)
-    return monthly.withColumn("ratio", F.try_divide(value, F.max(value).over(a_year_ago)))
+    return (
+        monthly.withColumn("ratio", F.try_divide(value, F.max(value).over(a_year_ago)))
+        .groupBy("region_name", *_MONTH)
+        .agg(F.count("ratio").alias("n_series"), F.expr("expm1(avg(ln(ratio))) * 100").alias(output))
+    )

@@ -9,7 +9,7 @@ from pricelens.columns import OBSERVATION
 from pricelens.functions.dates import month_label
 from pricelens.functions.keys import fingerprint
 from pricelens.functions.numbers import safe_ratio
-from pricelens.operators.frames import aggregate_known, with_placeholders
+from pricelens.operators.frames import aggregate_known, labelled_rows, with_placeholders
 from pricelens.operators.ordering import running_total
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -49,6 +49,16 @@ def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def column_counts(df: DataFrame) -> DataFrame:
+    """Per column: its declared type, the table's number of rows, and how many of them are null there."""
+    figures = {
+        name: {"data_type": F.lit(kind), "row_count": F.col("_rows"), "null_count": F.col("_rows") - F.col(name)}
+        for name, kind in df.dtypes
+    }
+    filled = df.agg(F.count("*").alias("_rows"), *(F.count(name).alias(name) for name in df.columns))
+    return filled.select(labelled_rows("column_name", figures))
+
+
 def describe(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per measure: count, mean, sample deviation, extremes and exact, linearly interpolated quartiles.
 

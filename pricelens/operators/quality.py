@@ -145,7 +145,7 @@ def check_rate_history(rates: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(prices: DataFrame, factor: float = 4.0, min_dates: int = 5) -> DataFrame:
+def price_outliers(prices: DataFrame, factor: float = 4.0) -> DataFrame:
     """The prices at least `factor` times above or below the median of their series that year, as a slipped digit is.
 
     The median is taken over the dates of the year, so a flood of repeated reports neither sways it nor fills one task.
@@ -160,13 +160,8 @@ def price_outliers(prices: DataFrame, factor: float = 4.0, min_dates: int = 5) -
     suspects = (
         aggregate_known(prices, [*series_year, "price_date"], *daily)
         .groupBy(*series_year)
-        .agg(
-            F.median("mean").alias("typical_price"),
-            F.count("*").alias("n_dates"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
-        .where((F.col("n_dates") >= min_dates) & (is_far(F.col("low")) | is_far(F.col("high"))))
+        .agg(F.median("mean").alias("typical_price"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .where(is_far(F.col("low")) | is_far(F.col("high")))
         .select(*series_year, "typical_price")
     )
     outliers = prices.join(lookup_side(suspects), series_year).where(is_far(F.col("price_php")))

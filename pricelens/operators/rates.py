@@ -81,7 +81,8 @@ def monthly_averages(quotes: DataFrame) -> DataFrame:
 
 def new_periods(history: DataFrame, incoming: DataFrame, key: str = "month_date") -> DataFrame:
     """The incoming rows for periods that the history lacks. The first write wins, so a rerun adds nothing."""
-    return incoming.join(history.select(key), key, "left_anti")
+    known = history.select(F.col(key).alias("_known"))
+    return incoming.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
 
 
 def tag_source(history: DataFrame, label: str = HISTORY_LABEL) -> DataFrame:

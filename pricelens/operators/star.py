@@ -1,6 +1,6 @@
 """The gold star: region, commodity, market and month dimensions around one fact of prices."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_, mul
@@ -13,7 +13,6 @@ from pricelens.functions.dates import month_name, quarter_label
 from pricelens.functions.keys import surrogate_key
 from pricelens.operators.dedupe import latest_per_key
 from pricelens.operators.enrichment import ENRICHED_COLUMNS, attach_index, attach_rate
-from pricelens.operators.frames import append_rows
 from pricelens.operators.regions import RegionRules, classify_members
 from pricelens.parallel import concurrently
 from pricelens.storage.scratch import lookup_side
@@ -105,6 +104,19 @@ def dimensions(
     }
 
 
+def distinct_members(prices: DataFrame, of: Sequence[Dimension] = DIMENSIONS, **aggregates: Column) -> DataFrame:
+    """The variants of several dimensions' members from one pass, with `table_name`, `n_prices` and further aggregates.
+
+    The columns of other dimensions are null in each row, so the result can stand in for the prices in `dimensions`.
+    """
+    columns = list(dict.fromkeys(name for each in of for name in each.attributes))
+    left_out = {each.table: int("".join("01"[name not in each.attributes] for name in columns), 2) for each in of}
+    table_name = F.coalesce(*(F.when(F.grouping_id() == bits, table) for table, bits in left_out.items()))
+    named = {"table_name": table_name, "n_prices": F.count("*")} | aggregates
+    grouped = prices.groupingSets([list(each.attributes) for each in of], *columns)
+    return grouped.agg(*(value.alias(name) for name, value in named.items()))
+
+
 def attach_dimension_keys(prices: DataFrame) -> DataFrame:
     """Add the four keys. Each is a hash of columns the price already has, so no dimension is joined."""
     return prices.withColumns({each.key: F.when(each.is_identified(), each.key_column()) for each in DIMENSIONS})
@@ -145,15 +157,17 @@ def repeat_per_variant(facts: DataFrame, variants: Mapping[str, DataFrame]) -> D
 
 def key_conflicts(prices: DataFrame) -> DataFrame:
     """The dimension keys that come in several variants, and how many prices each of them multiplies."""
-    return append_rows(
-        prices.dropna(subset=dimension.identity[:1])
-        .groupBy(*dimension.attributes)
-        .agg(F.count_if(dimension.is_identified()).alias("price_rows"))
-        .groupBy(dimension.key_column().alias("dim_key"))
-        .agg(F.count("*").alias("n_variants"), F.sum("price_rows").alias("price_rows"))
+
+    def own(value: Callable[[Dimension], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("table_name") == each.table, value(each)) for each in WITH_VARIANTS))
+
+    matching = F.when(own(Dimension.is_identified), F.col("n_prices")).otherwise(0)
+    return (
+        distinct_members(prices, WITH_VARIANTS)
+        .where(own(lambda dimension: F.isnotnull(dimension.identity[0])))
+        .groupBy("table_name", own(Dimension.key_column).alias("dim_key"))
+        .agg(F.count("*").alias("n_variants"), F.sum(matching).alias("price_rows"))
         .where("n_variants > 1")
-        .select(F.lit(dimension.table).alias("table_name"), "*")
-        for dimension in WITH_VARIANTS
     )
 
 

@@ -103,10 +103,16 @@ def _convert(value: Column, sql_type: str) -> Column:
 
 
 def misfits(values: DataFrame, types: DataFrame) -> DataFrame:
-    """The values, whole and with their position, that the typed tables cannot hold and show as null."""
-    converts = _by_type({name: F.isnotnull(_convert(F.col("value"), name)) for name in (WHOLE, DECIMAL, TEXT)})
+    """The values, whole and with their position, that the typed tables do not hold as they were delivered.
+
+    `problem` is 'too large' for those shown as null, and 'rounded' for decimals with more than two places.
+    """
+    value = F.col("value")
+    converts = _by_type({name: F.isnotnull(_convert(value, name)) for name in (WHOLE, DECIMAL, TEXT)})
+    is_rounded = (F.col("sql_type") == DECIMAL) & value.rlike(r"\.\d\d0*+[1-9]")
     typed = values.join(types.select("target_table", "column_name", "sql_type"), ["target_table", "column_name"])
-    return typed.where(F.isnotnull("value") & ~converts)
+    problems = typed.withColumn("problem", F.when(~converts, "too large").when(is_rounded, "rounded"))
+    return problems.dropna(subset=["value", "problem"])
 
 
 def typed_table(values: DataFrame, target: str, types: Mapping[str, str]) -> DataFrame:

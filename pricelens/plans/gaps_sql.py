@@ -1,6 +1,6 @@
 """What the gap queries return, stated in DuckDB SQL over the archive's tables."""
 
-from pricelens.plans.models_sql import ANALYSED_ENRICHED_PRICES, FOOD_BASKET_INDEX, SILVER_PRICES
+from pricelens.plans.models_sql import ANALYSED_ENRICHED_PRICES, SILVER_INDEX, SILVER_PRICES
 
 _GAPS = f"SELECT *, price_php - regional_food_cpi AS gap FROM ({ANALYSED_ENRICHED_PRICES}) WHERE gap IS NOT NULL"
 
@@ -49,12 +49,18 @@ market AS (
     NATURAL JOIN (SELECT * EXCLUDE (price) REPLACE (price_year + 1 AS price_year), price AS earlier FROM goods)
     GROUP BY region_name, price_year, price_month
 ),
-basket AS (FROM ({FOOD_BASKET_INDEX}) WHERE avg_food_cpi > 0),
+items AS (
+    SELECT region_name, commodity_description, cpi_year, cpi_month_num, avg(cpi_value) AS level FROM ({SILVER_INDEX})
+    WHERE cpi_value > 0 AND commodity_description ILIKE '%food%'
+        AND NOT regexp_matches(upper(commodity_description), 'NON[^A-Z0-9_]*FOOD')
+    GROUP BY ALL
+),
 official AS (
     SELECT region_name, later.cpi_year AS price_year, cpi_month_num AS price_month,
-        (later.avg_food_cpi / earlier.avg_food_cpi - 1) * 100 AS official_inflation_pct
-    FROM basket AS later JOIN basket AS earlier USING (region_name, cpi_month_num)
+        (geomean(later.level / earlier.level) - 1) * 100 AS official_inflation_pct
+    FROM items AS later JOIN items AS earlier USING (region_name, commodity_description, cpi_month_num)
     WHERE later.cpi_year = earlier.cpi_year + 1
+    GROUP BY ALL
 )
 SELECT *, market_inflation_pct - official_inflation_pct AS excess_pct FROM market NATURAL LEFT JOIN official
 """

@@ -12,7 +12,7 @@ from pricelens.parallel import spread
 from pricelens.sources.archive import read_table
 from pricelens.sources.landing import land_deliveries
 from pricelens.sources.price_files import column_report
-from pricelens.sources.workbooks import INDEX_WORKBOOKS, decode_workbooks, named_like
+from pricelens.sources.workbooks import INDEX_WORKBOOKS, named_like
 from pricelens.storage.scratch import scratch_folder
 from pricelens.storage.tables import Store, Warehouse
 
@@ -57,9 +57,10 @@ def ingest_index_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-empty cells of the active sheet of every newly landed index workbook."""
-    workbooks = spread(read_table(spark, data_dir, "index_workbooks"), "source_file")
-    return decode_workbooks(named_like(workbooks, INDEX_WORKBOOKS)).cells
+    """The non-empty cells of the active sheet of every new index workbook. An unreadable one fails the load."""
+    workbooks, bronze = spread(read_table(spark, data_dir, "index_workbooks"), "source_file"), _new_bronze(spark)
+    ingest.load_cells(named_like(workbooks, INDEX_WORKBOOKS), bronze)
+    return bronze.read(ingest.CELLS)
 
 
 def sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +88,4 @@ def parse_rate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_typed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stall ledgers into typed tables, and return the type chosen for each column."""
     cells = read_table(spark, data_dir, "ledger_cells").where(F.col("target_table").isin(*LEDGER_TABLES))
-    return load_sheets(cells, scratch_folder(spark, "ledgers"))
+    return load_sheets(cells, scratch_folder(spark, "ledgers")).types

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.columns import DELIVERY_ORDER, OBSERVATION
 from pricelens.operators import enrichment, star
-from pricelens.operators.cleaning import clean_index_sheets, clean_prices, clean_rates
+from pricelens.operators.cleaning import clean_index_sheets, clean_prices, clean_rates, maybe_from_year
 from pricelens.operators.dedupe import latest_reports
 from pricelens.parallel import concurrently, spread
 from pricelens.sources.archive import read_rules, read_table
@@ -57,7 +57,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def food_basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official food index per region and month."""
-    return enrichment.basket_index(silver_index(spark, data_dir))
+    cells, rules = read_table(spark, data_dir, "index_cells"), read_rules(spark, data_dir)
+    return enrichment.basket_index(clean_index_sheets(cells, rules, enrichment.FOOD_ITEMS))
 
 
 def enriched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +73,8 @@ def fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _variant_counts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    prices = silver_prices(spark, data_dir)
-    dims = {star.COMMODITY.table: star.dim_commodity(prices), star.MARKET.table: star.dim_market(prices)}
+    members = materialize(star.distinct_members(silver_prices(spark, data_dir), star.WITH_VARIANTS))
+    dims = {star.COMMODITY.table: star.dim_commodity(members), star.MARKET.table: star.dim_market(members)}
     return star.variant_counts(dims)
 
 
@@ -82,7 +83,8 @@ def _variant_counts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def analysed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned prices of the analysed years."""
-    return enrichment.analysis_slice(delivered_prices(spark, data_dir))
+    reports = maybe_from_year(read_table(spark, data_dir, "price_reports"), enrichment.FIRST_ANALYSED_YEAR)
+    return enrichment.analysis_slice(clean_prices(reports, read_rules(spark, data_dir)))
 
 
 def analysed_rated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def analysed_rated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysed_enriched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of the analysed years with their exchange rate and food index."""
-    return enrichment.analysis_slice(enriched_prices(spark, data_dir))
+    return enrichment.enrich_prices(*build_together(spark, data_dir, analysed_prices, basket_lookup, silver_rates))
 
 
 def delivered_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ EARLIER_LOAD = "2023-01-01 00:00:00"
 REJECTED_PRICES = "rejected_prices"
 
 
-def _checked_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the prices that the checks read, cleaned once because they are read many times."""
+def _checked_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The columns of the prices that the checks read, cleaned once, and their members with their first `landed_at`."""
     attributes = {name for dimension in star.DIMENSIONS for name in dimension.attributes}
     prices = models.prices_to_store(spark, data_dir)
-    return materialize(prices.select("landed_at", "price_date", "price_php", *sorted(attributes)))
+    stored = materialize(prices.select("landed_at", "price_date", "price_php", *sorted(attributes)))
+    return stored, materialize(star.distinct_members(stored, landed_at=F.min("landed_at")))
 
 
 def _keyed_prices(prices: DataFrame, rates: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def _keyed_prices(prices: DataFrame, rates: DataFrame) -> DataFrame:
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty assertions on silver and gold, each with its number of failures."""
-    prices, index = models.build_together(spark, data_dir, _checked_prices, models.stored_index)
-    dims = star.dimensions(prices, index, read_rules(spark, data_dir))
+    (prices, members), index = models.build_together(spark, data_dir, _checked_prices, models.stored_index)
+    dims = star.dimensions(members, index, read_rules(spark, data_dir))
     keyed = _keyed_prices(prices, models.silver_rates(spark, data_dir))
     facts = star.repeat_per_variant(keyed, star.variant_counts(dims))
     audit = Warehouse(spark, scratch_folder(spark, "warehouse")).audit
@@ -60,9 +61,9 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys that the current dimensions lack, and those that the dimensions of an earlier load lack."""
     rules = read_rules(spark, data_dir)
-    prices, index = models.build_together(spark, data_dir, _checked_prices, models.stored_index)
-    earlier = prices.where(F.col("landed_at") < F.lit(EARLIER_LOAD).cast("timestamp_ntz"))
-    versions = {"current": star.dimensions(prices, index, rules), "stale": star.dimensions(earlier, index, rules)}
+    (prices, members), index = models.build_together(spark, data_dir, _checked_prices, models.stored_index)
+    earlier = members.where(F.col("landed_at") < F.lit(EARLIER_LOAD).cast("timestamp_ntz"))
+    versions = {"current": star.dimensions(members, index, rules), "stale": star.dimensions(earlier, index, rules)}
     keyed = _keyed_prices(prices, models.silver_rates(spark, data_dir))
     facts = star.with_copies(keyed, star.variant_counts(versions["current"]))
     return quality.check_relationships(facts, versions, weight="copies")

@@ -152,7 +152,7 @@ daily AS (
     FROM prices GROUP BY ALL
 ),
 typical AS (
-    SELECT * EXCLUDE (price_date, mean), median(mean) AS typical_price FROM daily GROUP BY ALL HAVING count(*) >= 5
+    SELECT * EXCLUDE (price_date, mean), median(mean) AS typical_price FROM daily GROUP BY ALL
 )
 SELECT source_file, line_no, price_date, region_name, market_name, commodity_name, unit, price_type, price_php,
     typical_price

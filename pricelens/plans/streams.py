@@ -1,19 +1,20 @@
 """Backfills of the streaming tables.
 
-A table of many files is streamed where it lies, a share of its files per batch. Any other is delivered to an inbox
-period by period, in the order in which its rows arrived; after each period the stream is started from its checkpoint,
-catches up and stops.
+A table of many files, partitioned or not, is streamed where it lies: one file first, and the rest in shares after a
+restart. One of too few files to make several batches is delivered to an inbox period by period, in the order in which
+its rows arrived. Either way the stream stops and resumes from its checkpoint.
 """
 
 import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.plans.models import basket_lookup
 from pricelens.sources.archive import read_rules, read_table, table_path
 from pricelens.sources.landing import land_files
-from pricelens.storage.files import Location
+from pricelens.storage.files import input_files, literal_path
 from pricelens.storage.scratch import scratch_folder
 from pricelens.streaming import prices, rates
 from pricelens.streaming.inbox import FILES_PER_BATCH, in_arrival_order, watch
@@ -26,10 +27,12 @@ def _backfill(
 ) -> DataFrame:
     """Replay a table through `update(stream, *static, folder)`, and return what that has stored in the end."""
     rows, folder = read_table(spark, data_dir, table), scratch_folder(spark, "stream")
-    n_files = Location(spark, table_path(data_dir, table)).count("*.parquet")
+    n_files, first = input_files(rows).agg(F.count("*"), F.min(F.substring_index("path", "/", -1))).first()
     if n_files >= BATCHES:
-        stream = watch(spark, table_path(data_dir, table), table, min(math.ceil(n_files / BATCHES), FILES_PER_BATCH))
-        return update(stream, *static, folder)
+        share = min(math.ceil(n_files / BATCHES), FILES_PER_BATCH)
+        for names in (literal_path(unquote(first)), "*"):
+            stored = update(watch(spark, table_path(data_dir, table), table, share, names), *static, folder)
+        return stored
 
     inbox = scratch_folder(spark, "inbox")
     for period in in_arrival_order(rows, arrival, BATCHES):

@@ -2,25 +2,28 @@
 
 from datetime import date
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.columns import OBSERVATION
-from pricelens.jobs import incremental, ingest, layers, studies
+from pricelens.jobs import incremental, ingest, layers, markets, restate, studies
 from pricelens.jobs.refresh import refresh, run_report
 from pricelens.operators import star
-from pricelens.operators.cleaning import clean_prices, drop_tag_rows
-from pricelens.operators.enrichment import analysis_slice, enrich_prices
+from pricelens.operators.cleaning import clean_index_sheets, clean_prices, clean_rates, drop_tag_rows
+from pricelens.operators.enrichment import analysis_slice, basket_index, enrich_prices
+from pricelens.operators.frames import append_rows
+from pricelens.operators.profiling import column_counts
 from pricelens.parallel import concurrently, spread
 from pricelens.plans import models
-from pricelens.plans.ingestion import landed_folder, unpivot_index_sheets
+from pricelens.plans.ingestion import ingest_rates, landed_folder, unpivot_index_sheets, workbook_cells
 from pricelens.sources.archive import read_rules, read_table
-from pricelens.sources.export import read_export, write_export
+from pricelens.sources.export import ANALYSED_COLUMNS, read_export, write_export
 from pricelens.sources.landing import RawFolder, list_files
 from pricelens.sources.price_files import PriceFiles
 from pricelens.storage.scratch import lookup_side, materialize, scratch_folder
-from pricelens.storage.tables import Warehouse
+from pricelens.storage.tables import Store, Warehouse
 
 # Reports that landed from this moment on make up the second load of `reload_changed_months`.
 SECOND_LOAD_FROM = "2023-07-01 00:00:00"
@@ -41,14 +44,17 @@ def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.control_totals(Warehouse(spark, out_dir).candidate.read(star.FACT))
 
 
-def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three silver tables, and reconcile their row counts with their input."""
-    bronze = {
+def _archived_bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
         ingest.PRICES: drop_tag_rows(spread(read_table(spark, data_dir, "price_reports"), "source_file", "line_no")),
         ingest.INDEX: materialize(unpivot_index_sheets(spark, data_dir)),
         ingest.RATES: read_table(spark, data_dir, "rate_history"),
     }
-    silver = Warehouse(spark, scratch_folder(spark, "warehouse")).silver
+
+
+def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three silver tables, and reconcile their row counts with their input."""
+    bronze, silver = _archived_bronze(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse")).silver
     layers.build_silver(bronze, read_rules(spark, data_dir), silver)
     return layers.reconcile_silver(bronze, silver.read_all())
 
@@ -75,22 +81,63 @@ def publish_checked_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unfit prices, publish the star of the others if it passes its assertions, and report the tables."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     published = layers.publish_checked_gold(_silver(spark, data_dir), read_rules(spark, data_dir), warehouse)
-    audit = warehouse.audit.read_all()
-    tables = warehouse.candidate.read_all() | {layers.QUARANTINE: audit[layers.QUARANTINE]}
-    return layers.table_report(tables, audit[layers.ASSERTION_RESULTS]).withColumn("published", F.lit(published))
+    tables = warehouse.candidate.versions() | {layers.QUARANTINE: warehouse.audit.versions()[layers.QUARANTINE]}
+    report = layers.table_report(tables, warehouse.audit.read(layers.ASSERTION_RESULTS))
+    return report.withColumn("published", F.lit(published))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all eleven tables, name them for SQL, and list their columns with types and counts through those names."""
+    folder, rules = scratch_folder(spark, "warehouse"), read_rules(spark, data_dir)
+    warehouse = Warehouse(spark, folder)
+    warehouse.bronze.replace(_archived_bronze(spark, data_dir))
+    layers.build_silver(warehouse.bronze.read_all(), rules, warehouse.silver)
+    layers.build_gold(warehouse.silver.read_all(), rules, warehouse)
+    layers.publish_gold(warehouse)
+
+    def columns_of(name: str, layer: str) -> DataFrame:
+        bookkeeping = () if layer == "bronze" else ("created_at", "landed_at")
+        counts = column_counts(spark.table(name).drop(*bookkeeping))
+        return counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
+
+    return append_rows(starmap(columns_of, Warehouse(spark, folder).register_views().items()))
+
+
+def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each market's changes of province and position as dated versions, and count the prices of each."""
+    store = Store(spark, scratch_folder(spark, "market-history"))
+    markets.build_market_history(_stored_prices(spark, data_dir), store)
+    return markets.versions_with_counts(store)
+
+
+def _late_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_index_sheets(workbook_cells(spark, data_dir), read_rules(spark, data_dir))
+
+
+def restate_gold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched prices, carry the new index workbooks and quoted rates into them, and list what changed."""
+    folder = scratch_folder(spark, "enriched-prices")
+    index, late_index, rates = models.build_together(spark, data_dir, models.stored_index, _late_index, ingest_rates)
+    prices, basket = models.delivered_prices(spark, data_dir), lookup_side(basket_index(index))
+    restate.start_enriched_table(enrich_prices(prices, basket, models.silver_rates(spark, data_dir)), folder)
+    return restate.restate(basket_index(append_rows([index, late_index])), clean_rates(rates), folder)
+
+
+def prices_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched prices, spread over all cores for writing."""
+    inputs = models.build_together(spark, data_dir, models.prices_to_store, models.basket_lookup, models.silver_rates)
+    return enrich_prices(*inputs)
 
 
 def _exported(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "export")
-    inputs = models.build_together(spark, data_dir, models.prices_to_store, models.basket_lookup, models.silver_rates)
-    write_export(enrich_prices(*inputs), folder)
+    write_export(prices_to_export(spark, data_dir), folder)
     return folder
 
 
 def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all enriched prices as CSV, and read back the years and columns that the analyses use."""
-    unused = ("price_month", "province_name", "unit", "price_type", "price_usd_current_rate")
-    return analysis_slice(read_export(spark, _exported(spark, data_dir))).drop(*unused)
+    return analysis_slice(read_export(spark, _exported(spark, data_dir))).select(*ANALYSED_COLUMNS)
 
 
 def exchange_rate_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,26 @@ SELECT price_year, price_month, count(*) FILTER (landed_at < '2023-07-01') AS ro
     rows_added > 0 AS touched
 FROM ({DELIVERED_PRICES}) GROUP BY price_year, price_month
 """
+
+MARKET_VERSIONS = f"""
+WITH days AS (
+    SELECT region_name, market_name, price_date, count(*) AS n,
+        last(struct_pack(province_name, latitude, longitude) ORDER BY landed_at, source_file, line_no) AS site
+    FROM ({DELIVERED_PRICES}) WHERE price_date IS NOT NULL AND region_name IS NOT NULL AND market_name IS NOT NULL
+    GROUP BY ALL
+),
+starts AS (
+    SELECT region_name, market_name, site, price_date AS valid_from FROM days
+    QUALIFY site IS DISTINCT FROM lag(site) OVER (PARTITION BY region_name, market_name ORDER BY price_date)
+),
+versions AS (
+    SELECT region_name, market_name, (row_number() OVER market)::INT AS version_no,
+        md5(market_name || '-' || region_name) AS market_key, site.*,
+        valid_from, lead(valid_from) OVER market AS valid_to
+    FROM starts WINDOW market AS (PARTITION BY region_name, market_name ORDER BY valid_from)
+)
+SELECT versions.*, sum(n)::BIGINT AS n_prices
+FROM versions JOIN days USING (region_name, market_name)
+WHERE price_date >= valid_from AND (price_date < valid_to OR valid_to IS NULL)
+GROUP BY ALL
+"""

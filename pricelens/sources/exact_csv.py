@@ -7,6 +7,7 @@ empty text as null. Here a null is an empty field, empty text is `""`, and quote
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.storage.files import appending, literal_path
 
@@ -32,3 +33,11 @@ def read_csv(spark: SparkSession, path: str, schema: str, strict: bool = False)
     # The parser hands out `nullValue` for unquoted empty fields. One that no text equals keeps `""` from being null.
     reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.options(**checks).csv(literal_path(path))
+
+
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each `file` with the `names` on its first line that is not empty."""
+    lines = spark.read.text(literal_path(path)).where("_metadata.file_block_start = 0 AND value <> ''")
+    in_order = lines.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS order", "value")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.min_by("value", "order")), F.lit(r',((?:"[^"]*+"|[^,])*+)'))
+    return in_order.groupBy("file").agg(F.transform(fields, lambda field: F.btrim(field, F.lit('"'))).alias("names"))

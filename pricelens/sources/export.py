@@ -1,11 +1,12 @@
 """The flat CSV export of enriched prices, for the studies and for tools outside Spark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.columns import RATE
-from pricelens.sources.exact_csv import read_csv, write_csv
+from pricelens.sources.exact_csv import read_csv, read_headers, write_csv
 from pricelens.storage.files import Journal
+from pricelens.storage.scratch import weigh
 from pricelens.storage.tables import CURRENT, new_version
 
 EXPORTED_RATE = "monthly_rate"
@@ -32,6 +33,14 @@ EXPORT_COLUMNS = {
     "price_to_cpi_ratio": "double",
 }
 
+# What the studies read. An export from elsewhere must have all but the first two.
+ANALYSED_COLUMNS = tuple(
+    name
+    for name in EXPORT_COLUMNS
+    if name not in ("price_month", "province_name", "unit", "price_type", "price_usd_current_rate")
+)
+REQUIRED_COLUMNS = ANALYSED_COLUMNS[2:]
+
 
 def write_export(enriched: DataFrame, folder: str) -> str:
     """Export enriched prices or facts under upper-case headings, in place of an earlier export.
@@ -46,8 +55,44 @@ def write_export(enriched: DataFrame, folder: str) -> str:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The last complete export in the folder, or the CSV files lying directly in it, typed and in lower case."""
+    """The last complete export of `write_export` in the folder, or else `import_csv`, typed and in lower case."""
     current = Journal(spark, f"{folder}/{CURRENT}").latest()
+    if not current:
+        return import_csv(spark, folder)
     schema = ", ".join(f"{name.upper()} {kind}" for name, kind in EXPORT_COLUMNS.items())
-    path = f"{folder}/{current['path']}" if current else folder
-    return read_csv(spark, path, schema, strict=True).toDF(*EXPORT_COLUMNS)
+    return read_csv(spark, f"{folder}/{current['path']}", schema, strict=True).toDF(*EXPORT_COLUMNS)
+
+
+def import_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file or folder from elsewhere. Each file's columns are found by its own header, in any order and case.
+
+    Unknown columns are ignored and absent ones are null. A file that lacks or repeats a required column is an error,
+    and so is a value that is not of its column's type.
+    """
+    names = F.transform("names", lambda name: F.lower(F.trim(name)))
+    headers = weigh(read_headers(spark, path).withColumn("names", names))
+    width = _checked_width(headers.table)
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in EXPORT_COLUMNS))
+    rows = read_csv(spark, path, ", ".join(f"field_{number} string" for number in range(width)))
+    return (
+        rows.select(F.col("_metadata.file_path").alias("file"), F.array(*rows.columns).alias("fields"))
+        .join(headers.as_join_side().select("file", places.alias("places")), "file")
+        .select(*(_typed(F.get("fields", F.col("places")[number]), name) for number, name in enumerate(EXPORT_COLUMNS)))
+    )
+
+
+def _checked_width(headers: DataFrame) -> int:
+    """The most columns that any file has, once every file is known to name each required column once."""
+    required = headers.select("*", F.explode(F.lit(list(REQUIRED_COLUMNS))).alias("required"))
+    uses = F.size(F.filter("names", lambda name: name == F.col("required")))
+    width, fault = required.agg(F.max(F.size("names")), F.min(F.when(uses != 1, F.struct("file", "required", uses)))).first()
+    if fault:
+        file, name, count = fault
+        raise ValueError(f"{file} {'repeats' if count else 'lacks'} the column {name}")
+    return width or 1
+
+
+def _typed(text: Column, name: str) -> Column:
+    kind = EXPORT_COLUMNS[name]
+    complaint = F.format_string(f"%s has '%s' in the {kind} column {name}", "file", text)
+    return F.coalesce(text.try_cast(kind), F.when(text != "", F.raise_error(complaint))).alias(name)

@@ -5,9 +5,12 @@
     rates/history/   the monthly rate history, as headed CSV
     rates/quotes/    answers of the live rate service, as JSON lines
 
-In a file name, %XX stands for the character with that code.
+In a file name, %XX stands for the character with that code. A name that this makes too long has its middle replaced by
+a digest, and is written out in full in the subfolder `_names`.
 """
 
+import hashlib
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -23,10 +26,15 @@ from pyspark.sql import functions as F
 from pricelens.parallel import concurrently
 from pricelens.sources.archive import read_table
 from pricelens.sources.rate_files import append_rate_history, append_rate_quotes
-from pricelens.storage.files import Location, escape_name, literal_path
+from pricelens.storage.files import Location, escape_name, input_files, literal_path
+from pricelens.storage.scratch import lookup_side, weigh
 
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 
+_FULL_NAMES = "_names"
+# File systems allow 255 bytes, of which Hadoop needs a few for the name of a checksum file.
+_MAX_NAME_BYTES, _KEPT_NAME_CHARS = 240, 96
+
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -45,32 +53,55 @@ class RawFolder:
         return cls(f"{folder}/prices", f"{folder}/index", f"{folder}/rates/history", f"{folder}/rates/quotes")
 
 
-def delivery_columns() -> list[Column]:
-    """`source_file` and `landed_at` of the file that a row of a file scan comes from."""
+def _delivered_name(encoded: Column) -> Column:
+    """Spark reports names URL-encoded, on top of the raw folder's own escapes."""
 
     def decoded(name: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
-    # Spark reports names URL-encoded, on top of the raw folder's own escapes.
-    name = decoded(decoded(F.col("_metadata.file_name")))
+    return decoded(decoded(encoded)).alias("source_file")
+
+
+def delivery_columns() -> list[Column]:
+    """`source_file` and `landed_at` of the file that a row of a file scan comes from; see also `with_full_names`."""
     modified = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-    return [name.alias("source_file"), modified.alias("landed_at")]
+    return [_delivered_name(F.col("_metadata.file_name")), modified.alias("landed_at")]
+
+
+def with_full_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Restore each `source_file` that had to be shortened when it landed in the folder."""
+    if not Location(rows.sparkSession, f"{folder}/{_FULL_NAMES}").count("*.json"):
+        return rows
+    reader = rows.sparkSession.read.schema("source_file string, full_name string")
+    named = rows.join(lookup_side(reader.json(f"{literal_path(folder)}/{_FULL_NAMES}/*.json")), "source_file", "left")
+    return named.withColumn("source_file", F.coalesce("full_name", "source_file")).select(rows.columns)
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """`source_file`, `landed_at`, `length` and `content` of each non-empty file that matches the glob."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(literal_path(folder))
-    return files.select(*delivery_columns(), "length", "content")
+    return with_full_names(_binary_files(spark, folder, pattern).select(*delivery_columns(), "length", "content"), folder)
+
+
+def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(literal_path(folder))
 
 
 @dataclass(frozen=True)
 class Listing:
-    """The sizes of some files in bytes. Spark skips `empty` files silently, so they are named here."""
+    """The sizes in bytes of some files of a folder.
+
+    Spark skips `empty` files silently. If there are any, they are listed here as `source_file` and `problem`.
+    """
 
+    folder: str
     n_files: int = 0
     total: int = 0
     largest: int = 0
-    empty: tuple[str, ...] = ()
+    empty: DataFrame | None = None
+
+    def with_empty(self, unreadable: DataFrame | None) -> DataFrame | None:
+        """A list of unreadable files, extended by the empty ones."""
+        return self.empty.union(unreadable) if self.empty and unreadable else self.empty or unreadable
 
     def pack(self, scan: DataFrame, bytes_per_task: int) -> DataFrame:
         """A scan of these files, dealt evenly to as many tasks as their bytes call for.
@@ -90,11 +121,15 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> Listing:
     visible = f"[!._]{pattern}" if pattern.startswith("*") else pattern
     n_files = place.count(visible)
     if not n_files:
-        return Listing()
-    files = scan_files(spark, folder, pattern)
+        return Listing(folder)
+    files = _binary_files(spark, folder, pattern)
     filled, total, largest = files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
-    sizes = place.sizes(visible) if filled < n_files else {}
-    return Listing(n_files, total or 0, largest or 0, tuple(name for name, size in sizes.items() if not size))
+    if filled == n_files:
+        return Listing(folder, n_files, total, largest)
+    listed = input_files(files).select(_delivered_name(F.substring_index("path", "/", -1)))
+    skipped = weigh(listed.join(files.select(delivery_columns()), "source_file", "left_anti"))
+    empty = with_full_names(skipped.table, folder).withColumn("problem", F.lit("the file is empty"))
+    return Listing(folder, filled + skipped.rows, total or 0, largest or 0, empty if skipped.rows else None)
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -112,15 +147,33 @@ def land_files(files: DataFrame, folder: str) -> None:
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", folder).groups("")
     target, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+
+    def write(file: str, content: pa.Buffer | bytes) -> None:
+        draft = f"{root}/.{uuid.uuid4().hex}"
+        with target.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        target.move(draft, f"{root}/{file}")
+
     for batch in batches:
         for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
-            draft = f"{root}/.{uuid.uuid4().hex}"
-            with target.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            target.move(draft, f"{root}/{escape_name(name)}")
+            if len(escape_name(name)) > _MAX_NAME_BYTES:
+                digest = hashlib.sha256(name.encode()).hexdigest()[:32]
+                entry = {"source_file": _shortened(name, digest), "full_name": name}
+                target.create_dir(f"{root}/{_FULL_NAMES}")
+                write(f"{_FULL_NAMES}/{digest}.json", json.dumps(entry).encode())
+                name = entry["source_file"]
+            write(escape_name(name), content.as_buffer())
         yield batch.select(["source_file"])
 
 
+def _shortened(name: str, digest: str) -> str:
+    """The digest between both ends of the name, by which patterns still recognise it."""
+    kept = _KEPT_NAME_CHARS
+    while len(escape_name(short := f"{name[:kept]}~{digest}~{name[-kept:]}")) > _MAX_NAME_BYTES:
+        kept -= 1
+    return short
+
+
 def land_deliveries(spark: SparkSession, archive_dir: str, raw_dir: str, tables: Sequence[str] = ()) -> None:
     """Unpack the archive's new files, rate history and quotes, or only the given `tables`, into a new raw folder."""
     if Location(spark, raw_dir).count("*"):

@@ -15,7 +15,7 @@ from pricelens.functions.text import column_name
 from pricelens.operators.cleaning import drop_tag_rows
 from pricelens.operators.frames import append_rows
 from pricelens.sources.archive import PRICE_FIELDS
-from pricelens.sources.landing import Listing, delivery_columns
+from pricelens.sources.landing import Listing, delivery_columns, with_full_names
 from pricelens.storage.files import literal_path
 from pricelens.storage.scratch import lookup_side, materialize
 
@@ -75,27 +75,24 @@ def parse_price_files(files: DataFrame) -> DataFrame:
     """The records of files given as `source_file`, `landed_at` and `content`, all fields as text.
 
     A file that lacks a DATE column or repeats a name gives no records, but a row whose `problem` says so.
-    `line_no` orders and identifies the records of a file; a quoted line break need not advance it.
+    `line_no` is the line on which a record begins, counted from 1.
     """
     names = F.array_remove("names", "")
     problem = F.when(~F.coalesce(F.array_contains("names", "DATE"), F.lit(False)), "no DATE column").when(
         F.size(F.array_distinct(names)) < F.size(names), "a column name is repeated"
     )
     body = F.when(F.isnull("problem"), F.get(F.split("content", "\n", 3), 2))
-    records = F.transform(
-        F.regexp_extract_all(body, F.lit(_RECORD)),
-        lambda record: F.when(record != "", F.transform(_fields(record), _unless_missing)),
-    )
+    by_line = F.flatten(F.transform(F.regexp_extract_all(body, F.lit(_RECORD)), _fields_by_line))
     first_line = F.col("first_line") if "first_line" in files.columns else F.lit(3)
     parsed = (
         files.withColumn("names", F.transform(_tags("content"), column_name))
         .withColumn("problem", problem)
         .withColumn("places", F.array(*(F.array_position("names", name) - 1 for name in PRICE_FIELDS)))
-        .select("*", F.posexplode_outer(records).alias("record", "fields"))
+        .select("*", F.posexplode_outer(by_line).alias("line", "fields"))
         .where("fields IS NOT NULL OR problem IS NOT NULL")
         .select(
             "source_file",
-            (first_line + F.col("record")).cast("long").alias("line_no"),
+            (first_line + F.col("line")).cast("long").alias("line_no"),
             "landed_at",
             *(F.expr(f"get(fields, int(places[{n}])) AS {field}") for n, field in enumerate(PRICE_FIELDS.values())),
             "problem",
@@ -104,6 +101,16 @@ def parse_price_files(files: DataFrame) -> DataFrame:
     return drop_tag_rows(parsed)
 
 
+def _fields_by_line(record: Column) -> Column:
+    """An entry for each line of a record: its fields for the first, and null for the others or for an empty line."""
+    first = F.when(record != "", F.transform(_fields(record), _unless_missing))
+    return F.concat(F.array(first), F.array_repeat(F.lit(None).cast("array<string>"), _line_breaks(record)))
+
+
+def _line_breaks(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+
 def _unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TEXTS), text)
 
@@ -113,15 +120,16 @@ class PriceFiles:
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], listing: Listing):
         self._parsed = parse_price_files(_texts(spark, list(map(literal_path, paths)), listing))
-        self._seen = Observation()
+        self._listing, self._seen = listing, Observation()
         watched = self._parsed.observe(self._seen, F.count("problem").alias("problems"))
         self.records = watched.where("problem IS NULL").drop("problem")
 
     def unreadable(self) -> DataFrame | None:
         """The files with a `problem`, if there are any. This waits until `records` have been computed."""
         if not self._seen.get["problems"]:
-            return None
-        return self._parsed.where("problem IS NOT NULL").select("source_file", "problem").distinct()
+            return self._listing.empty
+        problems = self._parsed.where("problem IS NOT NULL").select("source_file", "problem").distinct()
+        return self._listing.with_empty(problems)
 
 
 def _texts(spark: SparkSession, paths: list[str], listing: Listing) -> DataFrame:
@@ -132,7 +140,7 @@ def _texts(spark: SparkSession, paths: list[str], listing: Listing) -> DataFrame
     texts = [listing.pack(whole, _BYTES_PER_TASK)]
     if listing.largest > WHOLE_FILE_BYTES:
         texts.append(_pieces(_chunks(spark.read.text(paths, lineSep="\n").where(~is_small))))
-    return append_rows(texts)
+    return with_full_names(append_rows(texts), listing.folder)
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
@@ -174,16 +182,17 @@ def _pieces(chunks: DataFrame) -> DataFrame:
 
 
 def _layout(chunks: DataFrame) -> DataFrame:
-    """Per chunk: its file's `header`, its own `piece` and the `earlier_piece`, both named by a line number.
+    """Per chunk: its file's `header`, its own `piece` and the `earlier_piece`, each named by its first line.
 
     `rest` is the length of the chunk's opening text that belongs to the earlier piece, or -1.
     """
     so_far = Window.partitionBy(*_FILE).orderBy("split", "chunk")
     line = F.sum("n_lines").over(so_far) - F.col("n_lines") + 1
+    first_record_line = F.expr("CASE WHEN NOT starts_open THEN line WHEN rest >= 0 THEN line + rest_lines END")
     return (
         _with_quote_state(chunks, so_far)
         .withColumns({"line": line, "header": F.first("header").over(so_far)})
-        .withColumn("piece", F.max(F.expr("if(NOT starts_open OR rest >= 0, line, NULL)")).over(so_far))
+        .withColumn("piece", F.max(first_record_line).over(so_far))
         .withColumn("earlier_piece", F.lag("piece", default=1).over(so_far))
         .selectExpr(*_CHUNK, "header", "piece", "earlier_piece", "if(starts_open, rest, -1) AS rest")
     )
@@ -197,13 +206,15 @@ def _with_quote_state(chunks: DataFrame, so_far: WindowSpec) -> DataFrame:
     kind settles the state, and the flips since then give it for every later chunk.
     """
     is_body, as_if_open = F.col("chunk") >= 0, F.concat(F.lit('"'), "text")
+    rest = F.regexp_extract(as_if_open, _FIRST_OF_SEVERAL_RECORDS, 1)
     summaries = chunks.select(
         *_CHUNK,
         "n_lines",
         F.when(~is_body, F.col("text")).alias("header"),
         (is_body & F.col("text").rlike(_ENDS_IN_QUOTES)).alias("open_from_outside"),
         (is_body & as_if_open.rlike(_ENDS_IN_QUOTES)).alias("open_from_inside"),
-        (F.length(F.regexp_extract(as_if_open, _FIRST_OF_SEVERAL_RECORDS, 1)) - 1).alias("rest"),
+        (F.length(rest) - 1).alias("rest"),
+        (_line_breaks(rest) + 1).alias("rest_lines"),
     )
     settled = F.expr("if(open_from_outside = open_from_inside, int(open_from_outside) - flips, NULL)")
     return (

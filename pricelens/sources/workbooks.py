@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.sources.archive import CELL_SCHEMA
 from pricelens.sources.landing import Listing, scan_files
-from pricelens.sources.xlsx import UNREADABLE, sheet_cells
+from pricelens.sources.xlsx import sheet_cells
 from pricelens.storage.scratch import lookup_side, measure
 
 INDEX_WORKBOOKS = "cpi_*.xlsx"
@@ -47,7 +47,8 @@ def read_workbooks(
     spark: SparkSession, folder: str, pattern: str, listing: Listing, first_sheet: bool = False, dates: bool = False
 ) -> Sheets:
     """`decode_workbooks` for the files of a folder that match the glob, which `listing` describes."""
-    return decode_workbooks(listing.pack(scan_files(spark, folder, pattern), _BYTES_PER_TASK), first_sheet, dates)
+    sheets = decode_workbooks(listing.pack(scan_files(spark, folder, pattern), _BYTES_PER_TASK), first_sheet, dates)
+    return Sheets(sheets.cells, listing.with_empty(sheets.unreadable))
 
 
 def decode_workbooks(files: DataFrame, first_sheet: bool = False, dates: bool = False) -> Sheets:
@@ -73,7 +74,8 @@ def _decode(first_sheet: bool, dates: bool, batches: Iterator[pa.RecordBatch]) -
                 try:
                     for cell in sheet_cells(content.as_py(), first_sheet, dates):
                         yield name, *cell, None
-                except UNREADABLE as error:
+                # Damaged bytes can make the zip and XML readers raise nearly anything.
+                except Exception as error:
                     yield name, None, None, None, f"not a readable workbook: {error!r}"
 
     for some in batched(rows(), _CELLS_PER_BATCH):

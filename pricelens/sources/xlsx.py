@@ -2,16 +2,14 @@
 
 import posixpath
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from io import BytesIO
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
-from zipfile import BadZipFile, ZipFile
+from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
 
-# What reading a damaged, encrypted or foreign file raises.
-UNREADABLE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, ArithmeticError, RuntimeError)
+_POSITIONS = range(2**31)
 
 # The number formats that the file format itself defines as dates.
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
@@ -20,7 +18,8 @@ _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
 def sheet_cells(content: bytes, first_sheet: bool = False, dates: bool = False) -> Iterator[tuple[int, int, str]]:
     """Zero-based row, column and text of each non-empty cell of the active sheet, or of the first.
 
-    With `dates`, numbers formatted as dates are written as yyyy-MM-dd. The sheet is streamed row by row.
+    With `dates`, numbers formatted as dates are written as yyyy-MM-dd. The sheet is streamed row by row, so a
+    damaged file may raise after some cells.
     """
     with ZipFile(BytesIO(content)) as package:
         book = fromstring(package.read("xl/workbook.xml"))
@@ -45,6 +44,8 @@ def sheet_cells(content: bytes, first_sheet: bool = False, dates: bool = False)
                 text = _cell_text(cell, prefix, shared)
                 if text and cell.get("s") in date_styles and cell.get("t", "n") == "n":
                     text = (_day_zero(book) + timedelta(days=float(text))).date().isoformat()
+                if row_idx not in _POSITIONS or col_idx not in _POSITIONS:
+                    raise ValueError("a cell lies outside the sheet")
                 if text:
                     yield row_idx, col_idx, text
 

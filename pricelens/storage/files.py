@@ -7,6 +7,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 # Separators, all but printable ASCII, and the marks for which Spark would skip a file or try to decompress it.
 _UNSAFE_IN_NAME = re.compile(r"[%/\\:]|[^ -~]|\A[._]|_\Z|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\Z)")
@@ -30,6 +31,11 @@ def appending(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file behind a scan as `path`, also of empty ones. Spark's listing stays in the JVM."""
+    return scan.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(scan._jdf.inputFiles())).alias("path"))
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
@@ -53,9 +59,9 @@ class Location:
         """How many entries of the folder match the glob."""
         return len(self._entries(pattern))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """Name and length of each entry of the folder that matches the glob."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(pattern)}
+    def names(self, pattern: str) -> list[str]:
+        """The entries of the folder that match the glob. Each costs a call to the JVM, so this is for small folders."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the entries of the folder that match the glob."""

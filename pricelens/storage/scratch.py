@@ -6,7 +6,7 @@ Writing a table there cuts its lineage, survives the loss of any executor and te
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial, wraps
@@ -90,7 +90,7 @@ class Measured(NamedTuple):
 
 
 def materialize(df: DataFrame, **write_options: object) -> DataFrame:
-    """Compute the rows once and continue from the written copy."""
+    """Compute the rows once and continue from the written copy. The option `partition_by` names columns."""
     return _store(df, scratch_folder(df.sparkSession, "table"), **write_options)
 
 
@@ -106,8 +106,8 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     return run
 
 
-def _store(df: DataFrame, path: str, **write_options: object) -> DataFrame:
-    df.write.options(**write_options).parquet(path)
+def _store(df: DataFrame, path: str, partition_by: Sequence[str] = (), **write_options: object) -> DataFrame:
+    df.write.partitionBy(list(partition_by)).options(**write_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
@@ -156,6 +156,12 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return weigh(df).as_join_side()
 
 
+def lookup_sides(*frames: DataFrame) -> list[DataFrame]:
+    """`lookup_side` for several tables side by side."""
+    writes = {str(number): partial(lookup_side, df) for number, df in enumerate(frames)}
+    return list(concurrently(frames[0].sparkSession, writes).values())
+
+
 def _has_variable_width(field: StructField) -> bool:
     return isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType)
 

@@ -132,13 +132,26 @@ class Warehouse:
         self.gold = Store(spark, f"{folder}/gold")
         self.audit = Store(spark, f"{folder}/audit")
         self.progress = Journal(spark, f"{folder}/_progress")
+        self.policy = Journal(spark, f"{folder}/_policy")
+
+    def register_views(self) -> dict[str, str]:
+        """Let the session's SQL name every published bronze, silver and gold table; returns the layer of each.
+
+        A view keeps showing the version that it was registered with, until this is called again.
+        """
+        layers = {}
+        for layer, store in {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}.items():
+            for name, table in store.read_all().items():
+                table.createOrReplaceTempView(name)
+                layers[name] = layer
+        return layers
 
 
 class PartitionedTable:
     """A table that takes changes by rewriting only the parts they fall into.
 
-    `part` computes a row's part as a non-null whole number from a small range, such as a month or a hash bucket.
-    A table without it is filled through `replace_part`.
+    `part` computes a row's part as a non-null whole number from a small range, such as a month or a year.
+    Readers need not give it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part: Column | None = None):
@@ -165,19 +178,13 @@ class PartitionedTable:
         schema = StructType.fromJson(note["schema"])
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def replace_part(self, part: int, rows: DataFrame) -> None:
-        """Make `rows` the whole content of one part."""
-        version = new_version()
-        rows.write.parquet(f"{self.folder}/{version}")
-        self._publish(rows.schema, {str(part): version})
-
     def replace_parts(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the parts they fall into."""
         version = new_version()
         # Rebalancing gives small parts one file each and spreads a hot part over many tasks.
         arranged = rows.withColumn("_part", self._part).hint("rebalance", "_part")
         arranged.write.partitionBy("_part").parquet(f"{self.folder}/{version}")
-        folders = Location(self.spark, f"{self.folder}/{version}").sizes("_part=*")
+        folders = Location(self.spark, f"{self.folder}/{version}").names("_part=*")
         self._publish(rows.schema, {name.removeprefix("_part="): f"{version}/{name}" for name in folders})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -191,6 +198,56 @@ class PartitionedTable:
         self._journal.append({"schema": schema.jsonValue(), "parts": self.parts() | parts})
 
 
+class BatchTable:
+    """A table that a stream extends by writing only each batch's own rows.
+
+    `resolve` reduces the rows of several batches to what they mean together, such as sums or the latest row of each
+    key, and is applied on reading. Once `fan_in` or more of the newest parts outweigh the one before them, all those
+    are resolved into one, so a row is rewritten and the journal grows only with the logarithm of the table's size.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, resolve: Callable[[DataFrame], DataFrame] | None = None, fan_in: int = 8
+    ):
+        self.spark = spark
+        self.folder = folder
+        self._resolve, self._fan_in = resolve, fan_in
+        self._journal = Journal(spark, f"{folder}/{CURRENT}")
+
+    def create_if_missing(self, schema: StructType) -> None:
+        if not self._journal.latest():
+            self._journal.append({"schema": schema.jsonValue(), "last_batch": -1, "parts": []})
+
+    def read(self) -> DataFrame:
+        note = self._journal.latest()
+        if not note:
+            raise FileNotFoundError(f"no table has been published in {self.folder}")
+        return self._resolved(note["schema"], note["parts"])
+
+    def append(self, rows: DataFrame, batch: int) -> bool:
+        """Add a batch's resolved rows, and say whether it was new. Batches come in the order of their numbers."""
+        note = self._journal.latest()
+        if batch <= note["last_batch"]:
+            return False
+        parts = [*note["parts"], self._write(rows)]
+        for start, (_, size) in enumerate(parts[: -self._fan_in]):
+            if size <= sum(newer for _, newer in parts[start + 1 :]):
+                parts[start:] = [self._write(self._resolved(note["schema"], parts[start:]))]
+                break
+        self._journal.append(note | {"last_batch": batch, "parts": parts})
+        return True
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        version, written = new_version(), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.folder}/{version}")
+        return version, written.get["rows"]
+
+    def _resolved(self, schema: dict, parts: Sequence[tuple[str, int]]) -> DataFrame:
+        struct, paths = StructType.fromJson(schema), [literal_path(f"{self.folder}/{path}") for path, _ in parts]
+        rows = self.spark.read.schema(struct).parquet(*paths) if paths else empty_table(self.spark, struct)
+        return self._resolve(rows) if self._resolve and len(paths) > 1 else rows
+
+
 def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
     """The version folders of a layer, report, export or table that nothing refers to any more.
 
@@ -200,10 +257,10 @@ def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
     if not any(notes):
         raise FileNotFoundError(f"nothing has been published in {folder}")
     in_force = json.dumps(notes)
-    tables = [f"{folder}/{name}" for name in Location(spark, folder).sizes("[!_]*") if not _VERSION.fullmatch(name)]
+    tables = [f"{folder}/{name}" for name in Location(spark, folder).names("[!_]*") if not _VERSION.fullmatch(name)]
     return sorted(
         f"{parent}/{name}"
         for parent in (folder, *tables)
-        for name in Location(spark, parent).sizes("v-*")
+        for name in Location(spark, parent).names("v-*")
         if _VERSION.fullmatch(name) and name not in in_force
     )

@@ -18,10 +18,12 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the Parquet files arriving in the folder, with the declared schema of the archive's `table`."""
+def watch(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH, names: str = "*"
+) -> DataFrame:
+    """A stream of the Parquet files with matching `names` that arrive in the folder, typed as the archive's `table`."""
     reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, **ANY_AGE)
-    return reader.parquet(literal_path(folder))
+    return reader.option("pathGlobFilter", names).parquet(literal_path(folder))
 
 
 def catch_up(

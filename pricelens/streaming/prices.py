@@ -1,34 +1,34 @@
 """Tables that follow the price deliveries as they land."""
 
 import logging
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricelens.columns import DELIVERY_ORDER, MARKET, MARKET_SERIES, OBSERVATION
+from pricelens.columns import DELIVERY_ORDER, MARKET_SERIES, OBSERVATION
 from pricelens.operators.cleaning import clean_prices, delivery_quality
 from pricelens.operators.dedupe import latest_per_key
 from pricelens.operators.enrichment import analysis_slice, attach_index
 from pricelens.operators.gaps import gap_trend, inflation_gap
 from pricelens.operators.regions import RegionRules
 from pricelens.sources.archive import SCHEMAS
-from pricelens.sources.landing import Listing
+from pricelens.sources.landing import Listing, list_files, scan_files
 from pricelens.sources.price_files import PriceFiles
 from pricelens.storage.files import literal_path
-from pricelens.storage.tables import PartitionedTable, empty_table
+from pricelens.storage.tables import BatchTable, PartitionedTable, empty_table
 from pricelens.streaming.inbox import ANY_AGE, FILES_PER_BATCH, catch_up
 
 log = logging.getLogger(__name__)
 
-UNREADABLE = "_unreadable"
+_UNREADABLE = "_unreadable"
 
-# Hash buckets of the keyed tables. A table must keep the number it was started with.
-BUCKETS = 8
-
-# The running totals have one row per region and date, or per file.
+# The running totals of the gap have one row per region and date.
 STATE_PARTITIONS = 16
 
+_newest_prices = partial(latest_per_key, keys=MARKET_SERIES, order=("price_date", *DELIVERY_ORDER))
+
 
 def append_price_files(
     spark: SparkSession, inbox: str, rules: RegionRules, folder: str, files_per_batch: int = FILES_PER_BATCH
@@ -37,8 +37,9 @@ def append_price_files(
 
     The stream carries only file names, so that files of any size are read as the batch loader reads them.
     """
-    table = PartitionedTable(spark, folder)
+    table, rejects = BatchTable(spark, folder), BatchTable(spark, f"{folder}/{_UNREADABLE}")
     table.create_if_missing(clean_prices(empty_table(spark, SCHEMAS["price_reports"]), rules).schema)
+    rejects.create_if_missing(StructType.fromDDL("source_file string, problem string"))
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
@@ -52,59 +53,71 @@ def append_price_files(
         sizes = {file.path: file.length for file in batch.collect()}
         if not sizes:
             return
-        files = PriceFiles(spark, list(sizes), Listing(len(sizes), sum(sizes.values()), max(sizes.values())))
-        table.replace_part(number, clean_prices(files.records, rules))
+        files = PriceFiles(spark, list(sizes), Listing(inbox, len(sizes), sum(sizes.values()), max(sizes.values())))
+        # A replayed batch is parsed again, since the earlier attempt may have died before it listed its rejects.
+        if not table.append(clean_prices(files.records, rules), number):
+            files.records.write.format("noop").mode("append").save()
         if unreadable := files.unreadable():
-            PartitionedTable(spark, f"{folder}/{UNREADABLE}").replace_part(number, unreadable)
-            log.error("batch %d had unreadable files; they are listed in %s/%s", number, folder, UNREADABLE)
+            rejects.append(unreadable, number)
+            log.error("batch %d had unreadable files; they are listed in %s", number, rejects.folder)
 
     catch_up(arrivals, folder, write_batch)
     return table.read()
 
 
+def unreadable_price_files(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """`source_file` and `problem` of the files still in the inbox that `append_price_files` could not take."""
+    rejects, listing = BatchTable(spark, f"{folder}/{_UNREADABLE}").read(), list_files(spark, inbox)
+    return listing.with_empty(rejects.join(scan_files(spark, inbox).select("source_file"), "source_file", "left_semi"))
+
+
 def update_gap_trend(reports: DataFrame, rules: RegionRules, basket: DataFrame, folder: str) -> DataFrame:
     """Keep the mean gap to the food index per region and date. The state is one sum and count for each of them."""
     trend = gap_trend(inflation_gap(attach_index(analysis_slice(clean_prices(reports, rules)), basket)))
-    return _upsert(trend, folder, ["price_date", "region_name"], ["n_obs"], F.year("price_date"), STATE_PARTITIONS)
+    table = PartitionedTable(reports.sparkSession, folder, F.year("price_date"))
+    table.create_if_missing(trend.schema)
+
+    def keep_fullest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(changes), ["price_date", "region_name"], ["n_obs"])
+
+    catch_up(trend, folder, lambda batch, _: table.merge(batch, keep_fullest), STATE_PARTITIONS)
+    return table.read()
 
 
-def update_latest_prices(reports: DataFrame, rules: RegionRules, folder: str, buckets: int = BUCKETS) -> DataFrame:
+def price_board(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that `update_latest_prices` keeps."""
+    return BatchTable(spark, folder, _newest_prices)
+
+
+def update_latest_prices(reports: DataFrame, rules: RegionRules, folder: str) -> DataFrame:
     """Keep the newest price of each good in each market. A late report on an older date displaces nothing.
 
-    The stored board is the only state.
+    A batch writes only its own newest prices, and the stored board is the only state.
     """
     prices = clean_prices(reports, rules).dropna(subset=list(OBSERVATION))
     entries = prices.select(*MARKET_SERIES, "price_date", "price_php", *DELIVERY_ORDER)
-    return _upsert(entries, folder, MARKET_SERIES, ["price_date", *DELIVERY_ORDER], _bucket(MARKET, buckets))
-
+    board = price_board(reports.sparkSession, folder)
+    board.create_if_missing(entries.schema)
+    catch_up(entries, folder, lambda batch, number: board.append(_newest_prices(batch), number))
+    return board.read()
 
-def update_delivery_quality(reports: DataFrame, folder: str, buckets: int = BUCKETS) -> DataFrame:
-    """Keep the counts of dropped, failing and late records of every delivered file, which may span batches."""
-    file = ["source_file"]
-    return _upsert(delivery_quality(reports), folder, file, ["n_records"], _bucket(file, buckets), STATE_PARTITIONS)
 
+def delivery_counts(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that `update_delivery_quality` keeps."""
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
+    return BatchTable(spark, folder, added_up)
 
-def _upsert(
-    stream: DataFrame,
-    folder: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    part: Column,
-    state_partitions: int | None = None,
-) -> DataFrame:
-    """Store each key's row that sorts last by `order`. Running totals are ordered by their count, which only grows."""
-    table = PartitionedTable(stream.sparkSession, folder, part)
-    table.create_if_missing(stream.schema)
-
-    def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(changes), keys, order)
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        table.merge(latest_per_key(batch, keys, order), keep_latest)
+def update_delivery_quality(reports: DataFrame, folder: str) -> DataFrame:
+    """Keep the counts of dropped, failing and late records of every delivered file, which may span batches.
 
-    catch_up(stream, folder, write_batch, state_partitions)
+    Counts add up, so each batch stores its own and the stream has no state.
+    """
+    spark = reports.sparkSession
+    table = delivery_counts(spark, folder)
+    table.create_if_missing(delivery_quality(empty_table(spark, reports.schema)).schema)
+    catch_up(reports, folder, lambda batch, number: table.append(delivery_quality(batch), number))
     return table.read()

@@ -4,8 +4,8 @@ from pricelens.cli import main
 from pricelens.jobs.incremental import current_prices
 from pricelens.plans import prices_sql
 from pricelens.sources.archive import read_table
-from pricelens.storage.tables import PartitionedTable, Store
-from tests.building import reports, sound_raw_files, workbook, write_files
+from pricelens.storage.tables import BatchTable, PartitionedTable, Store
+from tests.building import TAG_ROW, reports, sound_raw_files, workbook, write_files
 from tests.comparing import assert_matches_sql
 
 
@@ -42,6 +42,21 @@ def test_faults_and_errors_give_a_failure_status(cli, tmp_path):
     assert cli("check @warehouse") == 1
 
 
+def test_checking_agrees_with_a_refresh_that_quarantined_prices(cli, tmp_path):
+    undated = f"caption\n{TAG_ROW}\nsoon,Region I,North,Market A,18.2,120.6,cereals,Rice,kg,retail,41,0.8"
+    write_files(tmp_path / "raw", sound_raw_files() | {"prices/undated.csv": undated})
+    assert cli("refresh @warehouse --raw @raw --rules philippines --quarantine") == 0
+    assert cli("check @warehouse") == 0
+
+
+@pytest.mark.parametrize("content", ["date,value\n2020-01-15,3\n", ""], ids=["untagged", "empty"])
+def test_the_file_stream_fails_while_an_unreadable_file_lies_in_its_inbox(cli, tmp_path, content):
+    write_files(tmp_path, sound_raw_files() | {"prices/bad.csv": content})
+    assert cli("stream-price-files @prices philippines @table") == 1
+    (tmp_path / "prices/bad.csv").unlink()
+    assert cli("stream-price-files @prices philippines @table") == 0
+
+
 def test_merging_files_and_loading_sheets(spark, cli, tmp_path):
     write_files(tmp_path, sound_raw_files() | {"books/a.xlsx": workbook([["No"], [1]])})
     assert cli("merge @prices philippines @current") == 0
@@ -58,7 +73,7 @@ def test_landing_an_archive_and_streaming_what_has_landed(spark, cli, sample_dir
     assert cli(f"stream-latest-prices @price_reports {sample_dir} @board") == 0
     assert cli("stream-delivery-quality @price_reports @quality") == 0
     assert cli("stream-rate-history @rate_quotes @raw/rates/history @rates") == 0
-    assert all(PartitionedTable(spark, str(tmp_path / name)).read().count() for name in ("files", "board", "quality"))
+    assert all(BatchTable(spark, str(tmp_path / name)).read().count() for name in ("files", "board", "quality"))
     assert Store(spark, str(tmp_path / "rates")).read("rate_history").where("quote_id IS NOT NULL").count()
 
 

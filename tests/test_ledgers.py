@@ -5,7 +5,7 @@ import pytest
 
 from pricelens.jobs import ledgers
 from pricelens.storage.tables import Store
-from tests.building import workbook, write_files
+from tests.building import cell_table, workbook, write_files
 from tests.comparing import assert_rows
 
 LONG = "x" * 51
@@ -35,3 +35,24 @@ def test_workbooks_become_a_typed_table_and_misfits_are_kept_whole(spark, tmp_pa
 def test_an_unreadable_workbook_stops_the_load(spark, tmp_path):
     with pytest.raises(ValueError, match="1 unreadable"):
         ledgers.read_sheets(spark, {"sales": write_files(tmp_path, {"a.xlsx": b"made up, and no workbook"})})
+
+
+def as_targets(spark, **grids):
+    return cell_table(spark, **grids).selectExpr("*", "source_file AS target_table")
+
+
+def test_rounded_decimals_are_listed_and_counted(spark, tmp_path, caplog):
+    cells = as_targets(spark, scales=[["kg"], ["0.004"], ["12.3456"], ["1.2500"], ["9" * 14]])
+    assert_rows(ledgers.load_sheets(cells, str(tmp_path)).types, [("scales", "kg", "DECIMAL(15,2)", 4, 0, 1)])
+    misfits = Store(spark, str(tmp_path / "audit")).read(ledgers.MISFITS).select("value", "problem")
+    assert_rows(misfits, [("0.004", "rounded"), ("12.3456", "rounded"), ("9" * 14, "too large")])
+    assert "2 values were rounded" in caplog.text
+
+
+def test_a_target_with_too_many_columns_spares_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledgers, "MAX_COLUMNS", 2)
+    load = ledgers.load_sheets(as_targets(spark, wide=["abc", "123"], narrow=["ab", "12"]), str(tmp_path))
+    assert (load.types.count(), load.failed) == (5, ["wide"])
+    assert list(Store(spark, str(tmp_path / "tables")).versions()) == ["narrow"]
+    loads = Store(spark, str(tmp_path / "audit")).read(ledgers.LOADS)
+    assert_rows(loads, [("narrow", 1, None), ("wide", None, "3 columns; at most 2 can be loaded")])

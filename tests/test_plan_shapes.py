@@ -5,8 +5,9 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from pricelens.plans import forecasts, gaps, ingestion, models, models_sql, prices, series
+from pricelens.plans import forecasts, gaps, ingestion, ingestion_sql, models, models_sql, prices, quality, series
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING, lookup_side
 from tests.comparing import assert_matches_sql
 
@@ -59,8 +60,34 @@ def test_the_key_findings_read_the_prices_once(spark, sample_dir):
     assert plan_of(prices.key_findings(spark, sample_dir)).count("price_reports.parquet") == 1
 
 
-def test_cells_are_never_broadcast(spark, sample_dir):
-    assert "BroadcastExchange" not in nodes(plan_of(ingestion.unpivot_index_sheets(spark, sample_dir)))
+def test_cells_are_never_broadcast(spark, sample_dir, configure):
+    plan = plan_of(ingestion.unpivot_index_sheets(spark, sample_dir))
+    assert not re.search(r"BroadcastExchange\nInput .*(cpi_value|cell_text)", plan) and "Exchange" not in nodes(plan)
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    records = ingestion.unpivot_index_sheets(spark, sample_dir)
+    assert "BroadcastExchange" not in nodes(plan_of(records))
+    assert_matches_sql(records, ingestion_sql.INDEX_RECORDS, sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (models.food_basket_index, "index_cells", 2),
+        (models.fact_prices, "price_reports", 2),
+        (quality.dimension_key_conflicts, "price_reports", 1),
+        (quality.check_relationships, "price_reports", 1),
+        (ingestion.load_typed_sheets, "ledger_cells", 2),
+    ],
+)
+def test_how_often_all_jobs_of_a_query_scan_its_table(spark, sample_dir, monkeypatch, query, table, scans):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (written.append(self._df), write(self, path)))
+    result = query(spark, sample_dir)
+    assert sum(plan_of(df).count(f"{table}.parquet") for df in [*written, result]) == scans
+
+
+def test_the_years_before_the_analysis_are_filtered_in_the_scan(spark, sample_dir):
+    assert "GreaterThanOrEqual(obs_date,2018)" in plan_of(prices.category_trend(spark, sample_dir))
 
 
 def test_repeated_reports_are_reduced_before_the_shuffle(spark, sample_dir):

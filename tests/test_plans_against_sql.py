@@ -100,6 +100,7 @@ STATEMENTS = {
     warehouse.exchange_rate_study: warehouse_sql.EXCHANGE_RATE_HEADLINE,
     warehouse.upsert_price_deliveries: warehouse_sql.MERGED_PRICES,
     warehouse.reload_changed_months: warehouse_sql.MONTHLY_LOADS,
+    warehouse.market_history: warehouse_sql.MARKET_VERSIONS,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

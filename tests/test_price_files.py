@@ -32,13 +32,14 @@ def random_file(chance: Random) -> str:
 
 
 def records_by_csv_module(name: str, content: str) -> list[tuple]:
-    tags, *records = csv.reader(StringIO(content.split("\n", 1)[1], newline=""))
-    rows = (dict(zip((tag[1:].upper() for tag in tags), record)) for record in records if record)
-    return [
-        (name, *(None if row.get(field) in price_files.MISSING_TEXTS else row.get(field) for field in PRICE_FIELDS))
-        for row in rows
-        if not row.get("DATE", "").startswith("#")
-    ]
+    reader, records = csv.reader(StringIO(content.split("\n", 1)[1], newline="")), []
+    names, line_no = [tag[1:].upper() for tag in next(reader)], 3
+    for record in reader:
+        row = {field: text for field, text in zip(names, record) if text not in price_files.MISSING_TEXTS}
+        if record and not row.get("DATE", "").startswith("#"):
+            records.append((name, line_no, *map(row.get, PRICE_FIELDS)))
+        line_no = reader.line_num + 2
+    return records
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 600], ids=["read whole", "read in pieces"])
@@ -53,8 +54,7 @@ def test_records_are_those_that_the_csv_module_finds(spark, tmp_path, monkeypatc
 
     in_order = sorted(records, key=lambda row: row[:2])
     expected = [record for name in sorted(files) for record in records_by_csv_module(name, files[name])]
-    assert [(row.source_file, *row[3:]) for row in in_order] == expected
-    assert len({row[:2] for row in records}) == len(records)
+    assert [(*row[:2], *row[3:]) for row in in_order] == expected
 
 
 def test_pieces_stay_small_when_every_chunk_begins_inside_a_record(spark, tmp_path, monkeypatch):
@@ -82,9 +82,9 @@ def test_unreadable_files_fail_the_load_until_they_are_mended(spark, tmp_path):
 
     load = ingest.load_prices(deliveries, bronze)
     assert load.rows == 1
-    assert load.errors == ("void.csv is empty", "2 unreadable files are listed in bronze_prices_unreadable")
+    assert load.errors == ("3 unreadable files are listed in bronze_prices_unreadable",)
     expected = [("undated.csv", "no DATE column"), ("twice.csv", "a column name is repeated")]
-    assert_rows(bronze.read("bronze_prices_unreadable"), expected)
+    assert_rows(bronze.read("bronze_prices_unreadable"), [*expected, ("void.csv", "the file is empty")])
 
     write_files(tmp_path / "raw", dict.fromkeys(broken, good))
     assert ingest.load_prices(deliveries, bronze) == ingest.Load(ingest.PRICES, 4)
@@ -97,7 +97,7 @@ def test_a_load_without_any_prices_is_marked_failed(spark, tmp_path):
 
 
 def test_any_name_survives_landing_and_stays_inside_the_folder(spark, tmp_path):
-    names = ["../up.csv", "_hidden", ".dot", "a b+c%41[1]{x}*?.csv", "c:\\x", "é.gz", "x._COPYING_"]
+    names = ["../up.csv", "_hidden", ".dot", "a b+c%41[1]{x}*?.csv", "c:\\x", "é.gz", "x._COPYING_", "米" * 80]
     files = literal_table(spark, [(name, f"in {name}") for name in names], "source_file string, content string")
     folder = str(tmp_path / "in box [1] 100%")
     land_files(files, folder)
@@ -105,6 +105,16 @@ def test_any_name_survives_landing_and_stays_inside_the_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["in box [1] 100%"]
 
 
+def test_long_names_come_back_in_full_on_records_and_on_unreadable_files(spark, tmp_path):
+    good, void = (f"{'価' * 40}{number}{'格' * 40}.csv" for number in (1, 2))
+    files = [(good, "caption\n#date,#value\n2020-01-15,3\n"), (void, "")]
+    land_files(literal_table(spark, files, "source_file string, content string"), str(tmp_path / "raw/prices"))
+    bronze = Store(spark, str(tmp_path / "bronze"))
+    ingest.load_prices(ingest.Deliveries(str(tmp_path / "raw")), bronze)
+    assert_rows(bronze.read(ingest.PRICES).select("source_file", "value_php"), [(good, "3")])
+    assert_rows(bronze.read("bronze_prices_unreadable"), [(void, "the file is empty")])
+
+
 def test_deliveries_are_not_landed_over_existing_files(spark, sample_dir, tmp_path):
     with pytest.raises(FileExistsError):
         land_deliveries(spark, sample_dir, write_files(tmp_path, {"prices/mine.csv": "keep"}))

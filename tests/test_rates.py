@@ -7,7 +7,7 @@ from pricelens.jobs import ingest
 from pricelens.operators.rates import parse_quotes
 from pricelens.sources.archive import SCHEMAS
 from pricelens.storage.tables import Store, literal_table
-from tests.building import write_files
+from tests.building import write_archive, write_files
 from tests.comparing import assert_rows
 from tests.odd_rows import QUOTE_BODIES
 
@@ -71,3 +71,15 @@ def test_a_missing_history_keeps_the_earlier_table(bronze, tmp_path):
     assert ingest.load_rates(nowhere, bronze) == ingest.Load(ingest.RATES, 0)
     ingest.load_rates(ingest.Deliveries(write_files(tmp_path / "raw", {"rates/history/h.csv": HISTORY})), bronze)
     assert ingest.load_rates(nowhere, bronze) == ingest.Load(ingest.RATES, 2)
+
+
+@pytest.mark.parametrize("history", [{}, {"rates/history/h.csv": HISTORY}], ids=["no file", "a file"])
+def test_the_archive_supplies_the_months_that_the_raw_folder_lacks(bronze, tmp_path, history):
+    archived = [("2017-12-01", 2017, 12, "Dec", 49.0, 19, "historical_file"), (*KNOWN[0][:4], 1.0, 1, "historical_file")]
+    quotes = quote_lines((1, "2017-12-20T00:00:00", 99.0), (2, "2018-03-09T00:00:00", 53.0))
+    raw = write_files(tmp_path / "raw", {"rates/quotes/q.json": quotes, **history})
+    deliveries = ingest.Deliveries(raw, write_archive(tmp_path / "archive", {"rate_history": archived}))
+    expected = [archived[0], *(KNOWN if history else archived[1:]), ("2018-03-01", 2018, 3, "Mar", 53.0, 1, "live_api")]
+    for _ in range(2):
+        ingest.load_rates(deliveries, bronze)
+        assert_rows(bronze.read(ingest.RATES), expected)

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelens.jobs import layers
 from pricelens.jobs.refresh import refresh, run_report
@@ -21,6 +22,20 @@ soon,Region I,North,Market A,18.2,120.6,cereals,Rice,kg,retail,41,0.8
 2021-01-15,Region I,North,Market A,18.3,120.6,cereals,Rice,kg,retail,43,0.8
 """
 
+STORED_TABLES = {
+    ("bronze_prices", "bronze"): "FROM price_reports WHERE NOT coalesce(obs_date LIKE '#%', false)",
+    ("bronze_index", "bronze"): ingestion_sql.INDEX_RECORDS,
+    ("bronze_rates", "bronze"): "FROM rate_history",
+    ("silver_prices", "silver"): models_sql.SILVER_PRICES,
+    ("silver_index", "silver"): models_sql.SILVER_INDEX,
+    ("silver_rates", "silver"): models_sql.SILVER_RATES,
+    ("dim_region", "gold"): models_sql.REGION_DIMENSION,
+    ("dim_commodity", "gold"): models_sql.COMMODITY_DIMENSION,
+    ("dim_market", "gold"): models_sql.MARKET_DIMENSION,
+    ("dim_date", "gold"): models_sql.DATE_DIMENSION,
+    ("fact_prices", "gold"): models_sql.PRICE_FACTS,
+}
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -52,6 +67,17 @@ def test_gold_changes_only_when_the_new_star_passes(run, warehouse, tmp_path):
     assert_rows(warehouse.audit.read(layers.QUARANTINE).select("price_php", "reason"), [(41.0, "bad_date")])
 
 
+def test_sql_sees_the_published_tables_as_of_their_registration(spark, run, warehouse, tmp_path):
+    question = "SELECT count(*), max(price_php) FROM fact_prices JOIN dim_date USING (date_key) WHERE year >= 2019"
+    assert run()
+    assert len(warehouse.register_views()) == 11
+    write_files(tmp_path / "raw", {"prices/flawed.csv": FLAWED_PRICES})
+    assert run(policy=layers.Policy(quarantine=True))
+    assert_rows(spark.sql(question), [(12, 63.0)])
+    warehouse.register_views()
+    assert_rows(spark.sql(question), [(14, 63.0)])
+
+
 def test_an_unreadable_delivery_keeps_gold_from_being_published(run, warehouse, tmp_path):
     write_files(tmp_path / "raw", {"index/cpi_cut.xlsx": b"made up, and no workbook"})
     assert not run()
@@ -107,22 +133,21 @@ def test_bronze_holds_every_delivery(spark, odd_dir, merged_dir):
 
 
 def test_the_monthly_refresh_reports_every_table(spark, odd_dir, merged_dir):
-    statements = {
-        ("bronze_prices", "bronze"): "FROM price_reports",
-        ("bronze_index", "bronze"): ingestion_sql.INDEX_RECORDS,
-        ("bronze_rates", "bronze"): "FROM rate_history",
-        ("silver_prices", "silver"): models_sql.SILVER_PRICES,
-        ("silver_index", "silver"): models_sql.SILVER_INDEX,
-        ("silver_rates", "silver"): models_sql.SILVER_RATES,
-        ("dim_region", "gold"): models_sql.REGION_DIMENSION,
-        ("dim_commodity", "gold"): models_sql.COMMODITY_DIMENSION,
-        ("dim_market", "gold"): models_sql.MARKET_DIMENSION,
-        ("dim_date", "gold"): models_sql.DATE_DIMENSION,
-        ("fact_prices", "gold"): models_sql.PRICE_FACTS,
-    }
     failed = run_sql(f"FROM ({quality_sql.ASSERTION_RESULTS}) WHERE NOT passed", merged_dir)["table_name"].to_pylist()
     expected = [
         (table, layer, len(run_sql(sql, merged_dir)), failed.count(table), False)
-        for (table, layer), sql in statements.items()
+        for (table, layer), sql in STORED_TABLES.items()
     ]
     assert_rows(warehouse_plans.monthly_refresh(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("archive", ["odd_dir", "empty_dir"])
+def test_the_catalog_lists_every_column_of_every_table(spark, request, archive):
+    folder = request.getfixturevalue(archive)
+    tables = {names: run_sql(sql, folder) for names, sql in STORED_TABLES.items()}
+    expected = [
+        (layer, name, field.name, field.dataType.simpleString(), len(rows), rows[field.name].null_count)
+        for (name, layer), rows in tables.items()
+        for field in from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)
+    ]
+    assert_rows(warehouse_plans.warehouse_catalog(spark, folder), expected)

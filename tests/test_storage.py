@@ -114,7 +114,8 @@ def test_every_value_survives_the_export_and_a_new_export_replaces_the_old(spark
     assert sorted(map(tuple, read_export(spark, str(tmp_path)).collect()), key=repr) == sorted(rows, key=repr)
 
 
-def test_an_export_with_other_columns_is_refused(spark, tmp_path):
-    header = ",".join(reversed(EXPORT_COLUMNS))
+def test_a_stray_file_with_other_columns_in_a_written_export_is_refused(spark, tmp_path):
+    version = write_export(literal_table(spark, [], ", ".join(map(" ".join, EXPORT_COLUMNS.items()))), str(tmp_path))
+    write_files(Path(version), {"other.csv": f"{','.join(reversed(EXPORT_COLUMNS))}\n{',' * 18}\n"})
     with pytest.raises(SPARK_ERRORS):
-        read_export(spark, write_files(tmp_path, {"other.csv": f"{header}\n{',' * 18}\n"})).collect()
+        read_export(spark, str(tmp_path)).collect()

@@ -11,9 +11,11 @@ from pricelens.plans import gaps_sql, ingestion_sql, streams, streams_sql
 from pricelens.plans.models import basket_lookup
 from pricelens.sources.archive import read_rules, read_table, table_path
 from pricelens.sources.landing import land_files
-from pricelens.storage.tables import PartitionedTable
+from pricelens.storage.files import Journal
+from pricelens.storage.tables import CURRENT, BatchTable
 from pricelens.streaming import inbox, prices, rates
-from tests.comparing import assert_matches_sql
+from tests.building import data_files, reports
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -70,8 +72,8 @@ def test_price_files(spark, odd_dir, tmp_path, crash_and_resume):
     land_files(read_table(spark, odd_dir, "price_files"), folder)
     stored = crash_and_resume(prices.append_price_files, spark, folder, read_rules(spark, odd_dir), files_per_batch=4)
     assert_matches_sql(stored.drop("line_no", "landed_at"), streams_sql.CLEANED_FILE_PRICES, odd_dir)
-    unreadable = PartitionedTable(spark, str(tmp_path / "table" / prices.UNREADABLE)).read()
-    assert sorted(row.source_file for row in unreadable.collect()) == ["short.csv", "twice.csv", "undated.csv"]
+    unreadable = prices.unreadable_price_files(spark, folder, str(tmp_path / "table"))
+    assert_rows(unreadable.select("source_file"), [("empty.csv",), ("short.csv",), ("twice.csv",), ("undated.csv",)])
 
 
 def test_gap_trend(spark, odd_dir, shuffled, crash_and_resume):
@@ -90,13 +92,47 @@ def test_delivery_quality(odd_dir, shuffled, crash_and_resume):
     assert_matches_sql(stored, streams_sql.DELIVERY_QUALITY, odd_dir)
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):
-    read_table(spark, odd_dir, "price_reports").repartition(5).write.parquet(table_path(str(tmp_path), "price_reports"))
+@pytest.mark.parametrize("partitions", [[], ["year"]], ids=["flat", "partitioned"])
+def test_a_table_of_many_files_is_streamed_in_place_and_resumed(spark, odd_dir, tmp_path, monkeypatch, partitions):
+    rows, path, watched = read_table(spark, odd_dir, "price_reports"), table_path(str(tmp_path), "price_reports"), []
+    rows.selectExpr("*", "year(landed_at) AS year").repartition(3).write.partitionBy(partitions).parquet(path)
+    monkeypatch.setattr(streams, "watch", lambda *args: watched.append(args[1]) or inbox.watch(*args))
     assert_matches_sql(streams.stream_delivery_quality(spark, str(tmp_path)), streams_sql.DELIVERY_QUALITY, odd_dir)
+    assert watched == [path, path]
 
 
-def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, shuffled, configure, tmp_path):
+def test_a_small_state_gets_few_partitions_and_counts_need_none(spark, odd_dir, shuffled, configure, tmp_path):
+    stream, rules, basket = shuffled("price_reports"), read_rules(spark, odd_dir), basket_lookup(spark, odd_dir)
     configure("spark.sql.shuffle.partitions", 500)
-    prices.update_delivery_quality(shuffled("price_reports"), str(tmp_path / "table"))
-    assert len(list(tmp_path.glob("table/_checkpoint/state/0/[0-9]*"))) == prices.STATE_PARTITIONS
+    prices.update_gap_trend(stream, rules, basket, str(tmp_path / "gaps"))
+    prices.update_delivery_quality(stream, str(tmp_path / "counts"))
+    assert len(list(tmp_path.glob("gaps/_checkpoint/state/0/[0-9]*"))) == prices.STATE_PARTITIONS
+    assert not (tmp_path / "counts/_checkpoint/state").exists()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_a_small_batch_on_a_large_board_writes_only_its_own_rows(spark, rules, tmp_path):
+    def deliver(*changes):
+        reports(spark, *changes).write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = inbox.watch(spark, str(tmp_path / "inbox"), "price_reports")
+        return prices.update_latest_prices(stream, rules, str(tmp_path / "board"))
+
+    deliver(*({"loc_market_name": f"Market {n}"} for n in range(2_000)))
+    before = data_files(tmp_path / "board")
+    board = deliver({"loc_market_name": "Market 7", "obs_date": "2021-01-15", "value_php": "50"})
+    added = data_files(tmp_path / "board").items() - before.items()
+    assert sum(pq.read_metadata(tmp_path / "board" / name).num_rows for name, _ in added) == 1
+    assert_rows(board.groupBy("price_php").count(), [(40.0, 1_999), (50.0, 1)])
+
+
+def test_small_parts_are_compacted_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"), fan_in=3)
+    large, small = (spark.range(rows, numPartitions=1).selectExpr("id", "1L AS n") for rows in (1_000, 2))
+    table.create_if_missing(large.schema)
+    table.append(large, 0)
+    journal = Journal(spark, f"{tmp_path}/{CURRENT}")
+    base = journal.latest()["parts"][0]
+    for batch in [*range(1, 13), 12, 3]:
+        table.append(small, batch)
+        assert journal.latest()["parts"][0] == base and len(journal.latest()["parts"]) <= 4
+    assert_rows(table.read().groupBy("n").count(), [(13, 2), (1, 998)])

@@ -1,6 +1,8 @@
 """The workbooks here are made up for the tests, and some are corrupted on purpose."""
 
+import re
 from datetime import date
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +13,7 @@ from pricelens.plans import ingestion, ingestion_sql
 from pricelens.sources.workbooks import INDEX_WORKBOOKS, decode_workbooks, named_like
 from pricelens.sources.xlsx import sheet_cells
 from pricelens.storage.tables import Store, literal_table
-from tests.building import grid_cells, workbook, workbook_from_xml, write_archive, write_files
+from tests.building import LANDED, grid_cells, workbook, workbook_from_xml, write_archive, write_files
 from tests.comparing import assert_matches_sql, assert_rows
 
 FILES = "source_file string, content binary"
@@ -54,6 +56,26 @@ def test_a_file_that_breaks_off_gives_no_cells_and_spares_the_others(spark):
     assert_rows(sheets.unreadable.select("source_file"), [("halfway",), ("cut",), ("void",)])
 
 
+def test_no_damage_fails_the_job(spark):
+    chance, sound = Random(1), workbook([["text", 7]])
+    contents = {"beyond": workbook_from_xml(['<row r="9999999999"><c><v>1</v></c></row>'])}
+    contents["bzip2"] = re.sub(rb"(?s)(?<=PK\x01\x02.{6})..", b"\x0c\x00", sound)
+    for number in range(500):
+        place = chance.randrange(len(sound))
+        contents[f"damaged {number}"] = sound[:place] + chance.randbytes(2) + sound[place + 2 :]
+    sheets = decode_workbooks(literal_table(spark, contents.items(), FILES))
+    read, refused = ({row.source_file for row in rows.collect()} for rows in sheets)
+    assert {"beyond", "bzip2"} <= refused == contents.keys() - read
+
+
+def test_an_unreadable_workbook_marks_the_load_of_cells_as_failed(spark, tmp_path, caplog):
+    books = [("cpi_a.xlsx", LANDED, workbook([[7]])), ("cpi_b.xlsx", LANDED, b"junk")]
+    cells = ingestion.workbook_cells(spark, write_archive(tmp_path, {"index_workbooks": books}))
+    assert_rows(cells, [("cpi_a.xlsx", 0, 0, "7")])
+    errors = [record.message for record in caplog.records if record.levelname == "ERROR"]
+    assert errors == ["workbook_cells: 1 unreadable files are listed in workbook_cells_unreadable"]
+
+
 def test_only_names_of_the_pattern_count(spark):
     names = ["cpi_.xlsx", "cpi_a\nb.xlsx", "cpix1.xlsx", "CPI_1.xlsx", "~$cpi_1.xlsx", "cpi_1.xlsx.download"]
     matching = named_like(literal_table(spark, [(name, b"") for name in names], FILES), INDEX_WORKBOOKS)
