@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelens.llm.arrays import Ragged, hash_columns, text_slices
+from pricelens.llm.bulk import in_bulk
 from pricelens.llm.good_turing import MAX_DISCOUNTED, count_frequencies, discounted, reductions
 from pricelens.llm.rows import texts_by_id
 from pricelens.llm.words import split_words
@@ -122,6 +123,7 @@ class KatzModel:
     vocabulary_size: int
 
 
+@in_bulk
 def fit(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000, frequent: int = 1 << 19) -> KatzModel:
     """Count all n-grams of all texts, and derive the discounts and backoff weights.
 
@@ -154,6 +156,7 @@ def fit(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000, frequent
     return KatzModel(grams, contexts, constants, totals["tokens"], totals["distinct"])
 
 
+@in_bulk
 @keeps_only_result
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, base_score and score, with tokens and ids as in `fit`.
