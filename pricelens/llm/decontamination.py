@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import Ragged, hash_columns, portions, ranges, sorted_set, text_slices
+from pricelens.llm.bulk import in_bulk
 from pricelens.llm.rows import one_per_id, texts_by_id, without_ids
 from pricelens.llm.words import ASCII_NON_ALPHANUMERIC, sliding_hashes, split_words
 from pricelens.storage.scratch import materialize, weigh
@@ -43,6 +44,7 @@ class Matching:
             raise ValueError("containment must be above 0 and at most 1, and windows and shingles need a word")
 
 
+@in_bulk
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), shard_bytes: int = 8 << 20
 ) -> DataFrame:

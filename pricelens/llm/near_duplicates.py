@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import Ragged, ranges, sorted_set, text_slices
+from pricelens.llm.bulk import in_bulk
 from pricelens.llm.components import connected_components
 from pricelens.llm.rows import one_per_id, texts_by_id, without_ids
 from pricelens.llm.words import shingles, split_words
@@ -59,6 +60,7 @@ class Similarity:
         return part * denominator >= whole * numerator
 
 
+@in_bulk
 @keeps_only_result
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = 300_000) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id linked to it by any path) and kept.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelens.llm.arrays import text_slices
+from pricelens.llm.bulk import in_bulk
 from pricelens.llm.rows import column, one_per_id, texts_by_id
 from pricelens.storage.scratch import LoopScratch, keeps_only_result, lookup_side, materialize, weigh
 
@@ -124,6 +125,7 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap
     return joined.select(row.alias("row")).select("row.*")
 
 
+@in_bulk
 @keeps_only_result
 def _spans(texts: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
     """(doc_id, spans) of the documents that have any. Identifiers and their contexts are stored only as hashes."""

@@ -3,7 +3,9 @@
 import hashlib
 import json
 import os
+import re
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -11,13 +13,16 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pricelens.llm.arrays import Ragged, joined_bytes
+from pricelens.llm.arrays import Ragged, joined_bytes, ranges
+from pricelens.llm.words import hash_spans
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Large slices let more words be found among those already encoded.
-ENCODING_SLICE_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 32 << 20
+_MEMO_SLOTS, _MEMO_IDS = 1 << 21, 1 << 22
+_MEMO_ENTRY = np.dtype([("key", np.int64), ("start", np.int32), ("length", np.int32)])
+# A word that the byte-level splitter leaves whole, and how it spells bytes: the unprintable ones count on from 256.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_BYTE_SPELLING = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -53,8 +58,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._by_word = _splits_at_spaces(json.loads(vocabulary.definition))
-        self._forget()
+        self._memo = np.zeros(_MEMO_SLOTS, _MEMO_ENTRY)
+        self._ids, self._used = np.empty(_MEMO_IDS, "<u4"), 0
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text as little-endian 32-bit numbers; a null text has none."""
@@ -63,38 +70,44 @@ class Encoder:
         ids = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
         return Ragged.from_arrow(pa.array(ids, pa.list_(pa.uint32())))
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = Ragged(np.empty(0, "<u4"), np.zeros(1, np.int64))
-
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
-        if self._words.nbytes + self._ids.values.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        """Look the words up by their hash in a memo of fixed size, in which a new word displaces any in its slot."""
+        if self._used > _MEMO_IDS:
+            self._memo["key"], self._used = 0, 0
         data, bounds = joined_bytes(texts)
         cuts = _word_cuts(np.frombuffer(data, np.uint8), bounds)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._learn(coded.dictionary[known:].to_pylist())
-        ids = self._ids.take(coded.indices.to_numpy()[known:])
+        keys = hash_spans(data, cuts[:-1], np.diff(cuts))
+        entries = self._memo.take(keys & (_MEMO_SLOTS - 1))
+        missed = np.flatnonzero(entries["key"] != keys)
+        new_keys, first, which = np.unique(keys[missed], return_index=True, return_inverse=True)
+        spans = zip(cuts[missed[first]].tolist(), cuts[missed[first] + 1].tolist(), strict=True)
+        entries[missed] = self._remember(new_keys, [self._word_ids(data[start:end]) for start, end in spans])[which]
+        lengths = entries["length"].astype(np.int64)
+        ids = Ragged.of_lengths(self._ids.take(ranges(entries["start"], lengths)), lengths)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, bounds)])
 
-    def _learn(self, words: list[str], at_once: int = 256) -> None:
-        ids, lengths = [self._ids.values], [self._ids.lengths]
-        for start in range(0, len(words), at_once):
-            some = words[start : start + at_once]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._ids = Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
+    def _word_ids(self, word: bytes) -> list[int]:
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_SPELLING))]
+        return self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
+    def _remember(self, keys: np.ndarray, ids: list[list[int]]) -> np.ndarray:
+        added = Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), "<u4"), list(map(len, ids)))
+        start, self._used = self._used, self._used + len(added.values)
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, self._used)
+        self._ids[start : self._used] = added.values
+        entries = np.rec.fromarrays([keys, start + added.offsets[:-1], added.lengths], dtype=_MEMO_ENTRY)
+        self._memo[keys & (_MEMO_SLOTS - 1)] = entries
+        return entries
 
 
 def _splits_at_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    greedy = any(token["rstrip"] or set(" \n.,") & set(token["content"]) for token in definition["added_tokens"])
-    return plain and not greedy and not definition.get("normalizer")
+    # Added tokens must neither span a cut nor hide inside a plain word.
+    apart = all(re.fullmatch(r"<[^\s.,]*>", token["content"]) and not token["rstrip"] for token in definition["added_tokens"])
+    return plain and apart and not definition.get("normalizer")
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -104,5 +117,6 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_cut[2:-1] = ((after == ord(".")) | (after == ord(","))) & (last >= ord("a")) & (last <= ord("z"))
     spaces = np.flatnonzero(((after == ord(" ")) | (after == ord("\n"))) & (last > ord(" ")))
     is_cut[spaces + 2] = (last[spaces] < 0x80) | ~np.isin(data[spaces], _WIDE_SPACE_BYTES)
+    is_cut[3:-1] |= is_cut[2:-2] & (after[:-1] == ord("\n")) & (after[1:] > ord(" ")) & (after[1:] < 0x80)
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)

@@ -23,7 +23,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower_case: bo
     in_word = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    hashes = _hash_spans(data.translate(_LOWER_CASE) if lower_case else data, starts, ends - starts)
+    hashes = hash_spans(data.translate(_LOWER_CASE) if lower_case else data, starts, ends - starts)
     return Ragged(hashes, np.searchsorted(starts, bounds))
 
 
@@ -42,7 +42,7 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged.of_lengths(sliding_hashes(padded, width)[ranges(starts, counts)], counts)
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash spans of bytes eight at a time, without a loop over spans or over their length."""
     eights = np.ndarray(len(data), "<i8", data + bytes(8), strides=(1,))
 
