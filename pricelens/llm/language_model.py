@@ -34,8 +34,11 @@ from pricelens.storage.scratch import keeps_only_result, lookup_side, materializ
 # frequent words follow by falling count.
 _SIGN_BIT = _END = np.int64(-(2**63))
 _START = 0
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES, _SLICE_RECORDS = 4 << 20, 600_000
+# A slice is dealt into at most this many batches, so that they stay worth compressing however many shards there are.
+_FAN_OUT = 2_048
 _SHARD_FILE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "compression": "none"}
+_BATCHES = "shard long, records binary"
 _TERMS = pa.schema(
     dict.fromkeys(["doc_id", "context", "found", "missed", "n_tokens", "n_known"], pa.int64())
     | dict.fromkeys(["log_counts", "score"], pa.float64())
@@ -64,6 +67,7 @@ class _Coding:
 
     order: int
     shards: int
+    spans: list[int]
     words: _Frequent
 
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,13 +80,14 @@ class _Coding:
             rows[0][tokens.offsets[:-1]] = _START
         return np.stack(rows), tokens.offsets
 
-    def by_shard(self, records: np.ndarray) -> Iterator[dict]:
-        """Deal n-grams, each followed by one value, into one packed row for each shard."""
+    def by_shard(self, records: np.ndarray, step: int = 0) -> pa.RecordBatch:
+        """Deal n-grams, each followed by one value, into one packed row for each run of `spans[step]` shards."""
         before, last = records[-3], records[-2]
-        shard = hash_columns([np.where(last > 0, before, 0), last]) % self.shards
+        shard = hash_columns([np.where(last > 0, before, 0), last]) % self.shards // self.spans[step]
         order = np.argsort(shard.astype(np.min_scalar_type(self.shards)), kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-            yield {"shard": shard[rows[0]], "records": _pack(records.take(rows, axis=1))}
+        dealt = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
+        packed = [_pack(records.take(rows, axis=1)) for rows in dealt]
+        return pa.record_batch({"shard": [shard[rows[0]] for rows in dealt], "records": packed})
 
 
 class _Shard:
@@ -137,11 +142,14 @@ def fit(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000, frequent
     counted = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     how_often = {f"seen_{count}": F.count_if(F.col("count") == count) for count in range(MAX_DISCOUNTED + 2)}
     words, totals = measure(counted, tokens=F.zeroifnull(F.sum("count")), distinct=F.count("*"), **how_often)
-    coding = _Coding(order, max(ceil(totals["tokens"] / shard_tokens), 1), _Frequent(words, "word", frequent))
+    shards, spans = max(ceil(totals["tokens"] / shard_tokens), 1), [1]
+    while spans[0] * _FAN_OUT < shards:
+        spans.insert(0, spans[0] * _FAN_OUT)
+    coding = _Coding(order, shards, spans, _Frequent(words, "word", frequent))
 
-    dealt = texts.mapInArrow(partial(_count_grams, coding), "shard long, records binary")
+    dealt = _down_to_shards(texts.mapInArrow(partial(_count_grams, coding), _BATCHES), coding)
     merged = _each_shard(dealt, ["shard"]).mapInArrow(
-        partial(_merge_grams, coding), "shard long, records binary, tokens long, frequencies array<array<long>>"
+        partial(_merge_grams, coding), f"{_BATCHES}, tokens long, frequencies array<array<long>>"
     )
     # A shard that holds a very frequent n-gram is asked for by more tokens than one task should answer.
     copies = F.greatest(F.round(F.col("tokens") / shard_tokens), F.lit(1)).cast("long")
@@ -165,7 +173,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     smoothing. Under a model fitted to nothing, both are 0.
     """
     texts, constants = texts_by_id(docs), model.constants
-    asked = texts.mapInArrow(partial(_requests, constants.coding), "shard long, records binary")
+    asked = _down_to_shards(texts.mapInArrow(partial(_requests, constants.coding), _BATCHES), constants.coding)
     busy = lookup_side(model.grams.where("copies > 1").select("shard", "copies"))
     requests = asked.join(busy, "shard", "left").select(
         "shard", F.zeroifnull(F.pmod(F.xxhash64("records"), "copies")).alias("copy"), F.lit(True).alias("asks"), "records"
@@ -213,6 +221,26 @@ def _each_shard(rows: DataFrame, key: list[str], *order: str) -> DataFrame:
     return rows.repartition(*key).sortWithinPartitions(*key, *order)
 
 
+def _down_to_shards(dealt: DataFrame, coding: _Coding) -> DataFrame:
+    """Pool the batches for each run of shards, in as many portions as it has shards, and deal them more finely."""
+    for step, span in enumerate(coding.spans[:-1], 1):
+        portions = dealt.repartition("shard", F.pmod(F.xxhash64("records"), F.lit(span))).sortWithinPartitions("shard")
+        dealt = portions.mapInArrow(partial(_deal_again, coding, step), _BATCHES)
+    return dealt
+
+
+def _deal_again(coding: _Coding, step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, rows in groupby(_rows(batches), itemgetter("shard")):
+        parts, waiting = [], 0
+        for row in rows:
+            if waiting >= _SLICE_RECORDS:
+                yield coding.by_shard(np.hstack(parts), step)
+                parts, waiting = [], 0
+            parts.append(_unpack(row["records"]))
+            waiting += parts[-1].shape[1]
+        yield coding.by_shard(np.hstack(parts), step)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
@@ -225,7 +253,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_grams(coding: _Coding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         grams, _ = coding.grams(batch["text"])
-        yield pa.RecordBatch.from_pylist(list(coding.by_shard(_summed(np.vstack([grams, np.ones_like(grams[0])])))))
+        yield coding.by_shard(_summed(np.vstack([grams, np.ones_like(grams[0])])))
 
 
 def _merge_grams(coding: _Coding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,7 +329,7 @@ def _requests(coding: _Coding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in text_slices(batches, _SLICE_BYTES):
         grams, offsets = coding.grams(batch["text"])
         owners = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
-        yield pa.RecordBatch.from_pylist(list(coding.by_shard(np.vstack([grams, owners]))))
+        yield coding.by_shard(np.vstack([grams, owners]))
 
 
 def _answer(constants: _Constants, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from pricelens.llm import language_model
 from pricelens.llm.good_turing import reductions
 from pricelens.llm.language_model import fit, score
 from tests.comparing import assert_rows
@@ -52,7 +53,8 @@ class PlainKatz:
 
 
 @pytest.mark.parametrize(("order", "shard_tokens", "frequent"), [(2, 2_000_000, 1 << 19), (2, 700, 20), (3, 1_500, 50), (4, 3_000, 0)])
-def test_scores_equal_the_plain_recursion_however_the_tables_are_split(spark, order, shard_tokens, frequent):
+def test_scores_equal_the_plain_recursion_however_the_tables_are_split(spark, monkeypatch, order, shard_tokens, frequent):
+    monkeypatch.setattr(language_model, "_FAN_OUT", 4)
     random = Random(order)
     training = [*ODD_TEXTS, *(prose(random, random.randrange(120)) for _ in range(150)), *["always the same"] * 9]
     texts = [*training, *(prose(random, 80, 20_000) for _ in range(30)), "always different", "never seen"]
