@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from pricelens.llm.arrays import Ragged, ranges, text_slices
 from pricelens.llm.bin_completion import pack_lengths
@@ -36,18 +35,22 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
 def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000, steps_per_piece: int = 50) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces (doc_id, piece, length), replacing columns of those names.
 
-    Pieces are dealt by hash into pools of about `pool_pieces`, so each pool has the whole table's mix of lengths, and
+    Lengths are dealt by hash into pools of about `pool_pieces`, so each pool has the whole table's mix of them, and
     a task packs each pool by `bin_completion` with `steps_per_piece` steps of search for each of its pieces. Equal
     lengths are placed in order of doc_id and piece, so reruns agree. Lengths outside 1 to `capacity` are an error.
     """
-    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    stored, totals = measure(pieces.drop("sequence_id", "offset"), rows=F.count("*"), misfits=F.count_if(~fits))
+    fits = F.coalesce(F.col("row.length").between(1, capacity), F.lit(False))
+    kept = F.struct(*map(column, pieces.drop("sequence_id", "offset").columns))
+    numbered = pieces.select(F.monotonically_increasing_id().alias("number"), kept.alias("row"))
+    stored, totals = measure(numbered, rows=F.count("*"), misfits=F.count_if(~fits))
     if totals["misfits"]:
         raise ValueError(f"{totals['misfits']} pieces have no length from 1 to {capacity}")
-    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(ceil(totals["rows"] / pool_pieces), 1)))
-    dealt = stored.select(pool.alias("pool"), F.struct(*map(column, stored.columns)).alias("row"))
-    schema = StructType([*stored.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.groupBy("pool").applyInArrow(lambda rows: _pack_pool(rows, capacity, steps_per_piece), schema)
+    pool = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(max(ceil(totals["rows"] / pool_pieces), 1)))
+    pools = stored.select(pool.alias("pool"), "number", "row.doc_id", "row.piece", "row.length").groupBy("pool")
+    places = pools.applyInArrow(
+        lambda rows: _pack_pool(rows, capacity, steps_per_piece), "number long, sequence_id long, offset long"
+    )
+    return stored.join(places.hint("merge"), "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def _cut(vocabulary: Vocabulary, capacity: int, end_id: int, batches: Iterator[p
 
 
 def _pack_pool(pool: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    pieces = pa.Table.from_struct_array(pool["row"]).sort_by([("doc_id", "descending"), ("piece", "descending")])
+    pieces = pool.sort_by([("doc_id", "descending"), ("piece", "descending")])
     lengths = pieces["length"].to_pylist()
     waiting = defaultdict(list)
     for row, length in enumerate(lengths):
@@ -95,4 +98,4 @@ def _pack_pool(pool: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
             row = waiting[length].pop()
             sequence_ids[row], offsets[row] = sequence_id, offset
             offset += length
-    return pieces.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+    return pa.table({"number": pieces["number"], "sequence_id": sequence_ids, "offset": offsets})
