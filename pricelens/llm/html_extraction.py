@@ -182,28 +182,29 @@ def _subtree_sums(nodes: list[Node], values: list) -> list:
     return values
 
 
-def _densest_container(nodes: list[Node], groups: list[str], hints: list[tuple[str, ...]], headlines: list[int]) -> int:
-    """The container with the most unlinked text of its own, favouring marked ones: a landmark for the features."""
-    container, trust, mass = [0] * len(nodes), [1.0] * len(nodes), Counter({0: 0.0})
+def _densest_container(nodes: list[Node], groups: list[str], hints: list[tuple], headlines: list[int]) -> int:
+    """The container with the most unlinked text in several blocks, favouring marked ones: a landmark for features."""
+    container, trust = [0] * len(nodes), [1.0] * len(nodes)
+    mass, blocks = Counter({0: 0.0}), Counter()
     for index, node in enumerate(nodes[1:], 1):
-        container[index] = index if groups[index] in _CONTAINERS else container[node.parent]
-        trust[index] = trust[node.parent]
-        if _is_margin(groups[index], hints[index]) and not headlines[index]:
-            trust[index] = 1e-4
-        elif "header" in (groups[index], *hints[index]):
-            trust[index] /= 1e3
-        elif groups[index] in ("article", "main"):
-            trust[index] = min(trust[index] * 30, 1e3)
-        elif "content" in hints[index]:
-            trust[index] = min(trust[index] * 3, 1e3)
-        if node.text:
-            own = container[index]
-            weight = (len(node.text) - node.link_chars) * trust[index]
-            mass[own] += weight
+        container[index] = own = index if groups[index] in _CONTAINERS else container[node.parent]
+        trust[index] = _trust(groups[index], hints[index], headlines[index] > 0, trust[node.parent])
+        if node.link_chars < len(node.text) / 2:
             # A box of bare text is a paragraph, and a section is part of something larger.
-            if own and (own == node.parent or groups[own] == "section"):
-                mass[container[nodes[own].parent]] += 0.7 * weight
-    return max(mass, key=lambda index: mass[index] * (4 if headlines[index] and index else 1))
+            is_part = own and (own == node.parent or groups[own] == "section")
+            for holder, share in [(own, 1), (container[nodes[own].parent], 0.7)][: 1 + is_part]:
+                mass[holder] += share * (len(node.text) - node.link_chars) * trust[index]
+                blocks[holder] += 1
+    return max(mass, key=lambda index: mass[index] * min(blocks[index], 5) * (4 if headlines[index] and index else 1))
+
+
+def _trust(group: str, hints: tuple[str, ...], has_headline: bool, inherited: float) -> float:
+    """How much a character counts inside an element, given how much it counts around it."""
+    if _is_margin(group, hints) and not has_headline:
+        return 1e-4
+    if "header" in (group, *hints):
+        return inherited / 1e3
+    return min(inherited * (30 if group in ("article", "main") else 3 if "content" in hints else 1), 1e3)
 
 
 def _places(nodes: list[Node], landmark: int, titled: bool) -> list[str]:
