@@ -57,7 +57,7 @@ def build_index(vectors: DataFrame, pivots: int = 16, block_values: int = 1 << 1
     return PivotIndex(materialize(indexed), blocks)
 
 
-def top_k(index: PivotIndex, queries: DataFrame, k: int, block_values: int = 1 << 16) -> DataFrame:
+def top_k(index: PivotIndex, queries: DataFrame, k: int, block_values: int = 1 << 19) -> DataFrame:
     """(query_id, rank, vec_id, score): the k highest inner products of each query (vec_id, vector), or all if fewer.
 
     A query never finds the row with its own id. Ties go to the smaller vec_id. Of vectors that differ in length, the
