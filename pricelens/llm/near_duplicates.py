@@ -43,7 +43,9 @@ class Similarity:
     distribution that a pair at the threshold misses with a probability of at most `miss_chance`.
     """
 
-    def __init__(self, threshold: float = 0.8, shingle_words: int = 5, sketch_size: int = 64, miss_chance: float = 1e-9):
+    def __init__(
+        self, threshold: float = 0.8, shingle_words: int = 5, sketch_size: int = 64, miss_chance: float = 1e-9
+    ):
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
         self.shingle_words = shingle_words
@@ -123,34 +125,40 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _list_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, n_shingles, lists, family) of the documents that share enough of their sketch with any others.
+    """(doc_id, n_shingles, lists, rarest) of the documents that share enough of their sketch with any others.
 
-    Of two sketches with n values in common, neither can hide all n among its n - 1 most frequent values. The family
-    is the most frequent value that remains; similar documents tend to agree on it.
+    Of two sketches with n values in common, neither can hide all n among its n - 1 most frequent values. The others
+    are its `lists`, from the shortest on, and `rarest` counts the sketches that hold the first.
     """
     retained = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     shared = materialize(retained.groupBy("value").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
     numerator, denominator = similarity.ratio.as_integer_ratio()
     needed = F.least(F.lit(similarity.least_agreement), F.ceil(F.col("n_shingles") * numerator / denominator))
+    lists = F.slice("shared.value", 1, F.size("shared") - needed.cast("int") + 1)
     return (
         retained.join(shared.hint("merge"), "value")
         .groupBy("doc_id", "n_shingles")
-        .agg(rarest_first.alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
         .where(F.size("shared") >= needed)
-        .select("doc_id", "n_shingles", F.slice("shared", 1, F.size("shared") - needed.cast("int") + 1).alias("lists"))
-        .withColumn("family", F.element_at("lists", -1))
+        .select("doc_id", "n_shingles", lists.alias("lists"), F.col("shared.count")[0].alias("rarest"))
     )
 
 
-def _block(group: str, part: Column) -> Column:
-    return F.xxhash64(group, part.cast("long"))
+def _in_families(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The candidates with a `family` that similar ones tend to share, and the (value, family) of all their lists.
 
+    Documents are first grouped by their longest list; each group then joins the lowest group that it meets in a list.
+    """
+    grouped = candidates.withColumn("longest", F.element_at("lists", -1))
+    meetings = materialize(grouped.select(F.explode("lists").alias("value"), "longest").distinct())
+    lowest = lookup_side(meetings.groupBy("value").agg(F.min("longest").alias("lowest")))
+    families = lookup_side(meetings.join(lowest, "value").groupBy("longest").agg(F.min("lowest").alias("family")))
+    members = grouped.join(families, "longest").selectExpr("doc_id", "n_shingles", "family", "rarest", "lists[0] value")
+    return members, materialize(meetings.join(families, "longest").select("value", "family").distinct())
 
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key also occurs in a row of another component."""
-    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("several"))
-    return rows.join(lookup_side(spread.where("several").select(key)), key, "left_semi")
+
+def _block(group: str, part: Column) -> Column:
+    return F.xxhash64(group, part.cast("long"))
 
 
 @dataclass(frozen=True)
@@ -162,69 +170,77 @@ class _Linker:
     block_weight: int
 
     def components(self, candidates: DataFrame) -> DataFrame:
-        members = self._in_blocks(candidates, "family")
-        families = materialize(members.select(F.explode("lists").alias("value"), "family", "parts").distinct())
-        extents = families.groupBy("value").agg(F.min("family").alias("head"), F.sum("parts").alias("blocks"))
-        lists = lookup_side(extents.where("blocks > 1"))
-        tiles = self._spanning_tiles(members, families.join(lists, "value"))
-        components = connected_components(self._links(members, tiles))
-
-        # A list within two blocks has been compared in full.
-        entries = (
-            candidates.join(lookup_side(components.toDF("doc_id", "component")), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
-            .select("doc_id", "n_shingles", "family", "component", F.explode("lists").alias("value"))
-            .join(lists.where("blocks > 2"), "value", "left_semi")
-        )
-        open_entries = materialize(_in_several_components(entries, "value"))
-        undecided = weigh(self._within_reach(open_entries.drop("value").distinct()))
-        if not undecided.rows:
+        docs, listed = _in_families(candidates)
+        members = materialize(self._in_blocks(docs, "family"))
+        components = connected_components(self._links(members, self._spanning_tiles(members, listed)))
+
+        found = members.join(lookup_side(components.toDF("doc_id", "component")), "doc_id", "left")
+        labelled = found.withColumn("component", F.coalesce("component", "doc_id"))
+        open_lists = weigh(self._open_lists(labelled, listed))
+        if not open_lists.rows:
             return components
-        members = materialize(self._in_sides(undecided.table))
-        links = self._links(members, self._remaining_tiles(members, open_entries))
+        undecided = labelled.join(lookup_side(open_lists.table.select("family").distinct()), "family")
+        members = materialize(self._in_sides(self._within_reach(undecided.select(*docs.columns, "component"))))
+        links = self._links(members, self._remaining_tiles(members, open_lists.table))
         return connected_components(components.union(links))
 
-    def _blocks_filled(self) -> Column:
-        return F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / self.block_weight
+    def _share_of_block(self) -> Column:
+        return (F.col("n_shingles") + _DOCUMENT_WEIGHT) / self.block_weight
 
     def _in_blocks(self, docs: DataFrame, group: str) -> DataFrame:
-        """Add `parts`, `part` and `block`, splitting each group by hash into as many blocks as its weight asks for."""
-        parts = docs.groupBy(group).agg(F.least(F.ceil(self._blocks_filled()), F.count("*")).alias("parts"))
+        """Add `parts`, `part` and `block`, splitting each group by hash into as many blocks as its weight asks for.
+
+        The members of a short list stay together, so that copies of one page meet among all pages of its template.
+        """
+        parts = docs.groupBy(group).agg(F.least(F.ceil(F.sum(self._share_of_block())), F.count("*")).alias("parts"))
+        nest = F.when(F.col("rarest") * self._share_of_block() <= 0.5, F.col("value")).otherwise(F.col("doc_id"))
         return (
             docs.join(lookup_side(parts.where("parts > 1")), group, "left")
             .fillna({"parts": 1})
-            .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+            .withColumn("part", F.pmod(F.xxhash64(nest), "parts"))
             .withColumn("block", _block(group, F.col("part")))
         )
 
     @staticmethod
-    def _spanning_tiles(members: DataFrame, listed_families: DataFrame) -> DataFrame:
+    def _spanning_tiles(members: DataFrame, listed: DataFrame) -> DataFrame:
         """Just enough tiles to connect the blocks of each family, and the families of each list."""
         within = members.select(_block("family", F.floor(F.col("part") / _FAN_OUT)), "block")
-        across = listed_families.where("family != head").select(_block("head", F.lit(0)), _block("family", F.lit(0)))
-        return within.union(across)
+        heads = listed.groupBy("value").agg(F.min("family").alias("head"), F.count("*").alias("families"))
+        others = listed.join(lookup_side(heads.where("families > 1")), "value").where("family != head")
+        return within.union(others.select(_block("head", F.lit(0)), _block("family", F.lit(0))))
+
+    @staticmethod
+    def _open_lists(members: DataFrame, listed: DataFrame) -> DataFrame:
+        """(value, family) of the lists that may hold several components and did not fit into one tile."""
+        extent = [F.min("component").alias("low"), F.max("component").alias("high"), F.max("parts").alias("parts")]
+        lists = listed.join(lookup_side(members.groupBy("family").agg(*extent)), "family").groupBy("value")
+        still_open = lists.agg(F.expr("min(low) < max(high) AND sum(parts) > 2 AS open")).where("open")
+        return listed.join(lookup_side(still_open), "value", "left_semi")
 
     def _within_reach(self, docs: DataFrame) -> DataFrame:
         """The documents that have enough shingles in other components for a link to one of them."""
-        held = self.sets.join(lookup_side(docs), "doc_id").select(*docs.columns, F.explode("shingles").alias("shingle"))
-        foreign = _in_several_components(held, "shingle").groupBy(docs.columns).count()
-        return foreign.where(self.similarity.reached(F.col("count"), F.col("n_shingles"))).drop("count")
+        sets = self.sets.join(lookup_side(docs.select("doc_id", "component")), "doc_id")
+        held = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+        spread = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS foreign")).where("foreign")
+        counts = held.join(lookup_side(spread.select("shingle")), "shingle", "left_semi").groupBy("doc_id").count()
+        reached = self.similarity.reached(F.col("count"), F.col("n_shingles"))
+        return docs.join(lookup_side(counts), "doc_id").where(reached).drop("count")
 
     def _in_sides(self, docs: DataFrame) -> DataFrame:
         """Blocks for the second sweep. A large component is one `side`, whose blocks need not meet each other."""
-        large = docs.groupBy("component").agg((self._blocks_filled() >= 0.5).alias("connected")).where("connected")
+        large = docs.groupBy("component").agg((F.sum(self._share_of_block()) >= 1).alias("connected"))
         grouped = (
-            docs.join(lookup_side(large), "component", "left")
+            docs.join(lookup_side(large.where("connected")), "component", "left")
             .fillna({"connected": False})
-            .withColumn("group", F.when(F.col("connected"), F.xxhash64("component")).otherwise(F.col("family")))
+            .withColumn("group", F.expr("if(connected, xxhash64(component), family)"))
         )
-        side = F.when(F.col("connected"), F.col("group")).otherwise(F.col("block"))
-        return self._in_blocks(grouped, "group").select("doc_id", "block", "connected", side.alias("side"))
+        return self._in_blocks(grouped, "group").withColumn("side", F.expr("if(connected, group, block)"))
 
     @staticmethod
-    def _remaining_tiles(members: DataFrame, entries: DataFrame) -> DataFrame:
-        """The tiles between all sides that meet in a list."""
-        listed = weigh(entries.join(members, "doc_id").select("value", "side", "connected").distinct())
+    def _remaining_tiles(members: DataFrame, open_lists: DataFrame) -> DataFrame:
+        """The tiles between all sides whose families meet in an open list."""
+        sides = lookup_side(members.select("family", "side", "connected").distinct())
+        listed = weigh(open_lists.join(sides, "family").drop("family").distinct())
         meetings = (
             listed.table.join(listed.as_join_side().select("value", F.col("side").alias("other_side")), "value")
             .where("side < other_side OR (side = other_side AND NOT connected)")

@@ -68,11 +68,12 @@ def test_the_threshold_itself_links_and_one_shingle_less_does_not(spark):
     assert_rows(found.select("doc_id", "component_id"), enumerate([0, 0, 2, 2, 4, 5]))
 
 
-@pytest.mark.parametrize("own_words", [1, 60])
-def test_crowds_of_copies_or_of_one_template_take_a_linear_number_of_tiles(spark, monkeypatch, own_words):
+@pytest.mark.parametrize(("own_words", "classes"), [(0, 1), (60, 300)])
+def test_crowds_of_copies_or_of_one_template_take_a_linear_number_of_tiles(spark, monkeypatch, own_words, classes):
     random, tiles, links = Random(2), [], near_duplicates._Linker._links
     shared = prose(random, 200)
-    texts = [f"{shared} own{n} {prose(random, own_words - 1)}" for n in range(600)]
+    pages = [f"{shared} {prose(random, own_words)} page{n}" for n in range(300)]
+    texts = pages + [f"{page} again" for page in pages]
 
     def counting(linker, members, wanted):
         tiles.append(wanted.distinct().count())
@@ -80,8 +81,8 @@ def test_crowds_of_copies_or_of_one_template_take_a_linear_number_of_tiles(spark
 
     monkeypatch.setattr(near_duplicates._Linker, "_links", counting)
     found = duplicate_classes(documents(spark, texts), block_weight=12_000)
-    assert found.where("kept").count() == (1 if own_words == 1 else 600)
-    assert sum(tiles) < 200
+    assert found.where("kept").count() == classes
+    assert sum(tiles) < 100
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
