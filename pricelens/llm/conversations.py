@@ -5,21 +5,22 @@ a quoted passage is joined to the first message of the conversation that said it
 the message that it quotes at the lowest level, and otherwise the one before it. Following each message's first answer
 gives a thread; every later answer opens a thread of its own.
 
-No step gathers a conversation: messages are numbered in blocks and threads are followed by pointer doubling.
+No step gathers a conversation: messages are numbered by a range sort and threads are followed by pointer doubling.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.storage.scratch import LoopScratch, keeps_only_result, materialize, measure
+from pricelens.llm.bulk import in_bulk
+from pricelens.storage.scratch import LoopScratch, keeps_only_result, lookup_side, materialize, measure
 
 _QUOTE_MARKS = r"\A(?:[ \t]*+>)++"
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:\n]{0,80}:\s*\z"
-_SENTENCE_BREAK = r"(?<=[.!?])\s|\n\s*\n"
-_TURNS_PER_BLOCK_BITS = 16
-_LAST_TURN = 2**63 - 1
+_SENTENCE_END = r"[.!?](?=\s)|\n[ \t]*+(?=\n)"
+_MESSAGE = ["conv", "message_no"]
 
 
+@in_bulk
 @keeps_only_result
 def link_replies(messages: DataFrame, min_passage_chars: int = 3) -> DataFrame:
     """One row per message (conv_id, turn, role, text), with `text` free of quotes and of the lines that announce them.
@@ -33,24 +34,15 @@ def link_replies(messages: DataFrame, min_passage_chars: int = 3) -> DataFrame:
     quote that no earlier message said is removed all the same. Among several quoted messages, the one with the most
     quoted characters wins, then the latest.
     """
-    numbered = _numbered(materialize(_parsed(messages)))
-    own_text = F.regexp_replace(_text_of(F.filter("lines", lambda line: line["level"] == 0)), r"\n{3,}+", "\n\n")
-    trimmed = F.btrim(own_text, F.lit(" \t\n")).alias("text")
+    numbered = _numbered(materialize(_parsed(_in_order(messages), min_passage_chars)))
     replies = materialize(
-        numbered.select("conv", "message_no")
-        .join(_quoted_messages(numbered, min_passage_chars), ["conv", "message_no"], "left")
-        .withColumn("reply_to", F.coalesce("quoted", F.nullif(F.col("message_no") - 1, F.lit(-1))))
-    )
-    return (
-        numbered.select("conv", "message_no", "turn", "role", trimmed, F.array_max("lines.level").alias("quote_depth"))
-        .join(replies, ["conv", "message_no"])
-        .join(_threads(replies), ["conv", "message_no"])
-        .select(
-            *("conv.conv_id", "turn", "role", "text", "message_no", "reply_to"),
-            F.isnotnull("quoted").alias("by_quote"),
-            *("quote_depth", "thread", "position"),
-        )
+        numbered.select(_MESSAGE)
+        .join(_quoted_messages(numbered), _MESSAGE, "left")
+        .selectExpr(*_MESSAGE, "coalesce(quoted, nullif(message_no - 1, -1)) reply_to", "quoted IS NOT NULL by_quote")
     )
+    placed = numbered.join(lookup_side(replies.join(_threads(replies), _MESSAGE)), _MESSAGE)
+    added = ("message_no", "reply_to", "by_quote", "quote_depth", "thread", "position")
+    return placed.select("conv.conv_id", "turn", "role", "text", *added)
 
 
 def transcripts(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
@@ -71,75 +63,94 @@ def transcripts(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
     )
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """The distinct messages with `lines`, an array of (level, text). As a struct, `conv` joins even a null id."""
+def _in_order(messages: DataFrame) -> DataFrame:
+    """The distinct messages in sorted ranges, each with its `range` and a `place` that counts on within that."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    tidy = messages.select("conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), text)
+    order = ["conv_id", F.asc_nulls_last("turn"), "digest"]
+    return (
+        tidy.distinct()
+        .withColumn("digest", F.xxhash64("role", "text"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
+
+
+def _numbered(messages: DataFrame) -> DataFrame:
+    """Add `message_no`: the place within a range plus the conversation's messages in the ranges before it."""
+    ranges = messages.groupBy("conv", "range").agg(F.count("*").alias("messages"), F.min("place").alias("first"))
+    earlier = F.sum("messages").over(Window.partitionBy("conv").orderBy("range")) - F.col("messages")
+    shifts = lookup_side(ranges.select("conv", "range", (earlier - F.col("first")).alias("shift")))
+    return messages.join(shifts, ["conv", "range"]).withColumn("message_no", F.col("place") + F.col("shift"))
+
+
+def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
+    """Each message's own `text` and its `passages` by level. As a struct, `conv` joins even where the id is null."""
 
     def line(text: Column, is_code: Column) -> Column:
-        marks = F.when(is_code, "").otherwise(F.regexp_extract(text, _QUOTE_MARKS, 0))
+        marks = F.when(is_code | ~text.contains(">"), "").otherwise(F.regexp_extract(text, _QUOTE_MARKS, 0))
         level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
         return F.struct(level.alias("level"), F.substr(text, F.length(marks) + 1).alias("text"))
 
-    def announces_quote(current: Column, index: Column) -> Column:
+    def lines(part: Column, number: Column) -> Column:
+        return F.transform(F.split(part, "\n"), lambda text: line(text, number % 2 == 1))
+
+    def is_no_attribution(current: Column, index: Column) -> Column:
         below = F.get("lines", index + 1)
-        following = F.when((below["level"] == current["level"]) & (F.trim(below["text"]) == ""), F.get("lines", index + 2))
-        return F.when(F.coalesce(following, below)["level"] > current["level"], current["text"].rlike(_ATTRIBUTION)).otherwise(False)
+        is_gap = (below["level"] == current["level"]) & (F.trim(below["text"]) == "")
+        following = F.when(is_gap, F.get("lines", index + 2)).otherwise(below)
+        is_suspect = (following["level"] > current["level"]) & F.rtrim(current["text"]).endswith(":")
+        return F.when(is_suspect, ~current["text"].rlike(_ATTRIBUTION)).otherwise(True)
+
+    def of_level(level: Column) -> Column:
+        text = F.array_join(F.transform("lines", lambda at: F.when(at["level"] == level, at["text"])), "\n", "")
+        return F.struct(level.alias("level"), _passages(text, min_chars).alias("passages"))
 
-    text = F.concat(F.lit("\n"), F.regexp_replace("text", "\r\n?", "\n"))
-    between_fences = F.split(text, "\n(?=```)")
-    lines = F.transform(between_fences, lambda part, n: F.transform(F.split(part, "\n"), lambda row: line(row, n % 2 == 1)))
+    between_fences = F.split(F.concat(F.lit("\n"), F.regexp_replace("text", "\r\n?", "\n")), "\n(?=```)")
+    own_text = F.array_join(F.filter("lines", lambda at: at["level"] == 0)["text"], "\n")
     return (
-        messages.select(
+        messages.withColumn("lines", F.flatten(F.transform(between_fences, lines)))
+        .withColumn("lines", F.filter("lines", is_no_attribution))
+        .select(
             F.struct("conv_id").alias("conv"),
-            F.col("turn").cast("long"),
-            F.col("role").cast("string"),
-            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+            *("range", "place", "turn", "role"),
+            F.btrim(F.regexp_replace(own_text, "\n\n\n+", "\n\n"), F.lit(" \t\n")).alias("text"),
+            F.array_max("lines.level").alias("quote_depth"),
+            F.transform(F.array_distinct("lines.level"), of_level).alias("passages"),
         )
-        .distinct()
-        .select("conv", "turn", "role", F.xxhash64("role", "text").alias("tie_break"), F.flatten(lines).alias("lines"))
-        .withColumn("lines", F.filter("lines", lambda current, index: ~announces_quote(current, index)))
     )
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """Add `message_no`: the place within a block of turns plus the number of messages in the blocks before it."""
-    turn = F.coalesce("turn", F.lit(_LAST_TURN))
-    blocked = messages.withColumn("block", F.shiftright(turn, _TURNS_PER_BLOCK_BITS))
-    earlier = F.sum("count").over(Window.partitionBy("conv").orderBy("block")) - F.col("count")
-    starts = blocked.groupBy("conv", "block").count().select("conv", "block", earlier.alias("earlier"))
-    place = F.row_number().over(Window.partitionBy("conv", "block").orderBy(turn, "tie_break"))
-    numbered = blocked.join(starts, ["conv", "block"]).withColumn("message_no", F.col("earlier") + place - 1)
-    return materialize(numbered.select("conv", "message_no", "turn", "role", "lines"))
+def _passages(text: Column, min_chars: int) -> Column:
+    """(passage, chars) for the letters and digits of each line and each sentence, hashed in lower case.
 
+    Sentences survive rewrapping, and lines the lack of punctuation. A carriage return marks where a sentence ends.
+    """
 
-def _text_of(lines: Column) -> Column:
-    return F.array_join(lines["text"], "\n")
+    def both_ways(marked: Column) -> Column:
+        return F.concat(F.split(F.replace(marked, F.lit("\r")), "\n"), F.split(F.replace(marked, F.lit("\n")), "\r"))
 
+    def hashed(piece: Column) -> Column:
+        return F.struct(F.xxhash64(piece).alias("passage"), F.length(piece).alias("chars"))
 
-def _passages(messages: DataFrame, levels: Column, min_chars: int) -> DataFrame:
-    """The hashed lines and sentences of some levels. Sentences survive rewrapping, lines the lack of punctuation."""
-    of_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["text"]).otherwise(""))
-    pieces = F.concat(F.split("text", "\n"), F.split("text", _SENTENCE_BREAK))
-    return (
-        messages.select("conv", "message_no", "lines", F.explode(levels).alias("level"))
-        .select("conv", "message_no", "level", F.lower(F.array_join(of_level, "\n")).alias("text"))
-        .select("conv", "message_no", "level", F.explode(F.array_distinct(pieces)).alias("piece"))
-        .withColumn("piece", F.regexp_replace("piece", r"[^\p{L}\p{N}]++", ""))
-        .select("conv", "message_no", "level", F.xxhash64("piece").alias("passage"), F.length("piece").alias("chars"))
-        .where(F.col("chars") >= min_chars)
-    )
+    bare = F.regexp_replace(F.regexp_replace(F.lower(text), _SENTENCE_END, "\r$0"), r"[^\p{L}\p{N}\r\n]++", "")
+    pieces = F.array_distinct(F.flatten(F.transform(F.array(bare), both_ways)))
+    return F.filter(F.transform(pieces, hashed), lambda passage: passage["chars"] >= min_chars)
 
 
-def _quoted_messages(messages: DataFrame, min_chars: int) -> DataFrame:
+def _quoted_messages(messages: DataFrame) -> DataFrame:
     """(conv, message_no, quoted). Each passage has one original, so a common phrase cannot multiply rows."""
-    quotes = _passages(messages, F.array_remove(F.array_distinct("lines.level"), 0), min_chars)
-    said = _passages(messages, F.array(F.lit(0)), min_chars)
+    levels = messages.select(*_MESSAGE, F.inline("passages"))
+    passages = levels.select(*_MESSAGE, "level", F.inline("passages"))
+    quotes, said = passages.where("level > 0"), passages.where("level = 0")
     originals = materialize(said.groupBy("conv", "passage").agg(F.min("message_no").alias("quoted")))
     return (
-        quotes.join(originals, ["conv", "passage"])
+        quotes.join(originals.hint("merge"), ["passage", "conv"])
         .where("quoted < message_no")
-        .groupBy("conv", "message_no", "level", "quoted")
+        .groupBy(*_MESSAGE, "level", "quoted")
         .agg(F.sum("chars").alias("chars"))
-        .groupBy("conv", "message_no")
+        .groupBy(_MESSAGE)
         .agg(F.max(F.struct(-F.col("level"), "chars", "quoted"))["quoted"].alias("quoted"))
     )
 
@@ -147,21 +158,15 @@ def _quoted_messages(messages: DataFrame, min_chars: int) -> DataFrame:
 def _threads(replies: DataFrame) -> DataFrame:
     """(conv, message_no, thread, position). Each pass doubles how far up its thread a message has looked."""
     first_answers = replies.groupBy("conv", "reply_to").agg(F.min("message_no").alias("message_no"))
-    steps = replies.select("conv", "message_no").join(first_answers, ["conv", "message_no"], "left")
-    state = steps.select(
-        "conv",
-        "message_no",
-        F.coalesce("reply_to", "message_no").alias("thread"),
-        F.isnotnull("reply_to").cast("long").alias("position"),
-    )
+    steps = replies.select(_MESSAGE).join(first_answers, _MESSAGE, "left")
+    state = steps.selectExpr(*_MESSAGE, "coalesce(reply_to, message_no) thread", "nvl2(reply_to, 1L, 0L) position")
     scratch, reach = LoopScratch(replies.sparkSession), 1
     while True:
         with scratch.next_pass():
             state, found = measure(state, farthest=F.zeroifnull(F.max("position")))
         if found["farthest"] < reach:
             return state
-        above = state.toDF("conv", "thread", "further", "distance")
-        state = state.join(above, ["conv", "thread"]).select(
-            "conv", "message_no", F.col("further").alias("thread"), (F.col("position") + F.col("distance")).alias("position")
-        )
+        above = state.toDF("conv", "thread", "further", "distance").hint("merge")
+        hops = state.join(above, ["conv", "thread"])
+        state = hops.selectExpr(*_MESSAGE, "further AS thread", "position + distance AS position")
         reach *= 2

@@ -2,7 +2,6 @@
 
 from random import Random
 
-from pricelens.llm import conversations
 from pricelens.llm.conversations import link_replies, transcripts
 from pricelens.storage import scratch
 from pricelens.storage.tables import literal_table
@@ -44,7 +43,8 @@ def test_quotes_decide_the_order_and_vanish_without_any_python(spark, monkeypatc
         ],
     )
     parts = transcripts(linked, messages_per_part=3).where("conv_id = 1")
-    assert_rows(parts.select("thread", "part", "replies_to", "turns"), [(0, 0, None, [0, 1, 3]), (0, 1, 3, [4]), (2, 0, 0, [2])])
+    threads = [(0, 0, None, [0, 1, 3]), (0, 1, 3, [4]), (2, 0, 0, [2])]
+    assert_rows(parts.select("thread", "part", "replies_to", "turns"), threads)
     assert parts.where("thread = 2").first().text == "<|helper|>\nAt the market.<|end|>"
     assert plans and not any(name in plan for plan in plans for name in ("Python", "Pandas", "Arrow"))
 
@@ -59,8 +59,9 @@ def test_nulls_ties_and_very_long_messages(spark):
     assert_rows(transcripts(linked).select("conv_id", "turns"), [(None, [5, 9, None]), (3, [-(2**63), 0, 0])])
 
 
-def test_a_long_tangled_conversation_is_rebuilt(spark, monkeypatch):
-    monkeypatch.setattr(conversations, "_TURNS_PER_BLOCK_BITS", 5)
+def test_a_long_tangled_conversation_is_rebuilt_from_many_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure(scratch.BROADCAST_LIMIT_SETTING, -1)
     random = Random(1)
     rows, expected, answered = [(1, 0, "user", "Hello all. Point 0 stands.")], [(0, None, 0, 0)], set()
     for n in range(1, 400):
