@@ -10,6 +10,7 @@ scores the caps save depends on the data: nearly all in a few effective dimensio
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -21,8 +22,8 @@ from pricelens.llm.arrays import Ragged
 from pricelens.llm.rows import one_per_id
 from pricelens.storage.scratch import materialize, measure
 
-# Below this squared length, no inner product overflows 64 bits.
-_MAX_SQUARED_NORM = 2.0**62
+# Below this size, sums and differences of two numbers fit into 64 bits.
+_SAFE, _LONG = 2.0**62, np.iinfo(np.int64)
 # Caps are computed in floating point and widened by far more than its error.
 _ROUNDING_MARGIN = 1e-9
 _FIRST_ROUND, _ROUND_GROWTH = 32, 4
@@ -39,13 +40,12 @@ class PivotIndex:
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, vector) with each component x of `embedding` as floor(scale * x).
 
-    Vectors that are null, hold a null or non-finite component, or are too long for 64-bit scores take no part. Ids
-    follow `rows.one_per_id`.
+    A vector takes no part if it is null or has a component that is null, not finite or, once scaled, beyond 62 bits.
+    Ids follow `rows.one_per_id`.
     """
     rows = one_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(squared_norm < _MAX_SQUARED_NORM)
+    usable = rows.where(F.forall(scaled, lambda x: F.abs(x) < _SAFE))
     return usable.select("vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
 
@@ -61,7 +61,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, block_values: int = 1 <
     """(query_id, rank, vec_id, score): the k highest inner products of each query (vec_id, vector), or all if fewer.
 
     A query never finds the row with its own id. Ties go to the smaller vec_id. Of vectors that differ in length, the
-    shorter counts as filled up with zeros.
+    shorter counts as filled up with zeros. A score beyond 64 bits counts as the nearest that fits.
     """
     dealt, query_blocks = _in_blocks(queries, "query_block", block_values)
     tile = ["block", "query_block"]
@@ -118,10 +118,12 @@ def _search_tile(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if len(block):
         vectors, points = _matrices(block, queries)
         ids, score_caps = block["vec_id"].to_numpy(), _score_caps(block, vectors)
+        longest = _distances(vectors, 0).max()
         for query_id, point in zip(queries["vec_id"].to_pylist(), points, strict=True):
             caps = score_caps(point)
             order = np.argsort(-caps)
-            best_ids, scores = _best(point, vectors, ids, order[ids[order] != query_id], caps, k)
+            products = partial(_products if longest * np.linalg.norm(point) < _SAFE else _wide_products, vectors, point)
+            best_ids, scores = _best(products, ids, order[ids[order] != query_id], caps, k)
             found.append(np.stack([np.full(len(scores), query_id), best_ids, scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
@@ -134,24 +136,32 @@ def _score_caps(block: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray],
     longest, gaps = squared_norms.max(), np.empty_like(table)
 
     def caps(point: np.ndarray) -> np.ndarray:
-        own = float(point @ point)
+        own = np.linalg.norm(point) ** 2
         np.subtract(table, _distances(pivots, point)[:, None], out=gaps)
         least_distance = np.abs(gaps, out=gaps).max(axis=0)
-        return (own + squared_norms - least_distance**2) / 2 + _ROUNDING_MARGIN * (own + longest)
+        return np.maximum((own + squared_norms - least_distance**2) / 2 + _ROUNDING_MARGIN * (own + longest), _LONG.min)
 
     return caps
 
 
+def _products(vectors: np.ndarray, point: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,j->i", vectors.take(rows, axis=0), point)
+
+
+def _wide_products(vectors: np.ndarray, point: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return (vectors[rows].astype(object) @ point.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
 def _best(
-    point: np.ndarray, vectors: np.ndarray, ids: np.ndarray, waiting: np.ndarray, caps: np.ndarray, k: int
+    products_of: Callable[[np.ndarray], np.ndarray], ids: np.ndarray, waiting: np.ndarray, caps: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Score the waiting rows, which come by falling cap, in growing rounds until none of the rest can enter or tie."""
     best_ids = scores = np.empty(0, np.int64)
-    to_beat, size = np.iinfo(np.int64).min, _FIRST_ROUND
+    to_beat, size = _LONG.min, _FIRST_ROUND
     while len(waiting) and caps[waiting[0]] >= to_beat:
         rows, waiting = waiting[:size], waiting[size:]
         rows = rows[caps[rows] >= to_beat]
-        products = np.einsum("ij,j->i", vectors.take(rows, axis=0), point)
+        products = products_of(rows)
         best_ids = np.append(best_ids, ids[rows[products >= to_beat]])
         scores = np.append(scores, products[products >= to_beat])
         leaders = np.lexsort((best_ids, -scores))[:k]

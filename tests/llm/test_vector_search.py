@@ -14,7 +14,7 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 
 
 def by_all_products(embeddings: list, step: int, k: int) -> list[tuple]:
-    usable = ((n, v) for n, v in enumerate(embeddings) if v is not None and all(x is not None and isfinite(x) for x in v))
+    usable = ((n, v) for n, v in enumerate(embeddings) if v is not None and None not in v and all(map(isfinite, v)))
     vectors = {n: [floor(256 * x) for x in vector] for n, vector in usable}
     rows = []
     for query_id in (n for n in vectors if n % step == 0):
@@ -28,7 +28,8 @@ def test_results_equal_those_of_all_products(spark, dimensions, block_values):
     random = np.random.default_rng(dimensions)
     embeddings = (random.normal(size=(500, dimensions)) * random.uniform(0, 3, (500, 1))).astype("f4").tolist()
     embeddings += [embeddings[0]] * 200 + [None, [], [0.0], [1.0, None], [nan], [inf, 1.0], [-inf], [1.0] * 60] * 7
-    index = build_index(quantize(untidy(literal_table(spark, enumerate(embeddings), EMBEDDINGS), "vec_id")), 8, block_values)
+    table = untidy(literal_table(spark, enumerate(embeddings), EMBEDDINGS), "vec_id")
+    index = build_index(quantize(table), 8, block_values)
     found = top_k(index, index.table.where("vec_id % 7 = 0"), 5, block_values // 2)
     assert_rows(found, by_all_products(embeddings, 7, 5))
 
@@ -42,9 +43,11 @@ def test_caps_hold_and_spare_most_scores_in_few_dimensions():
         assert (caps >= scores).all() and np.mean(caps >= np.sort(scores)[-5]) < 0.15
 
 
-def test_fewer_candidates_than_asked_for_and_vectors_too_long_to_score(spark):
-    index = build_index(quantize(literal_table(spark, [(0, [1.0]), (1, [-0.5]), (2, [1e30])], EMBEDDINGS)))
-    assert_rows(top_k(index, index.table, 5), [(0, 1, 1, -32_768), (1, 1, 0, -32_768)])
+def test_fewer_candidates_than_asked_for_and_huge_components(spark):
+    embeddings = [[2.0**40], [-0.5], [2.0**41], [1e30]]
+    index = build_index(quantize(literal_table(spark, enumerate(embeddings), EMBEDDINGS)))
+    expected = [(0, 1, 2, 2**63 - 1), (0, 2, 1, -(2**55)), (1, 1, 0, -(2**55)), (1, 2, 2, -(2**56))]
+    assert_rows(top_k(index, index.table.where("vec_id < 2"), 5), expected)
 
 
 def test_an_empty_index_and_no_queries(spark):
