@@ -11,7 +11,7 @@ all others are joined. Tokens travel between tasks in compressed batches, with f
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 from math import ceil, log10
 from operator import itemgetter
@@ -175,16 +175,15 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     texts, constants = texts_by_id(docs), model.constants
     asked = _down_to_shards(texts.mapInArrow(partial(_requests, constants.coding), _BATCHES), constants.coding)
     busy = lookup_side(model.grams.where("copies > 1").select("shard", "copies"))
-    requests = asked.join(busy, "shard", "left").select(
-        "shard", F.zeroifnull(F.pmod(F.xxhash64("records"), "copies")).alias("copy"), F.lit(True).alias("asks"), "records"
-    )
+    any_copy = F.zeroifnull(F.pmod(F.xxhash64("records"), "copies")).alias("copy")
+    requests = asked.join(busy, "shard", "left").select("shard", any_copy, F.lit(True).alias("asks"), "records")
     every_copy = F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))
     shards = model.grams.select("shard", every_copy, F.lit(False), "records")
     arrivals = _each_shard(requests.union(shards), ["shard", "copy"], "asks")
     terms = materialize(arrivals.mapInArrow(partial(_answer, constants), from_arrow_schema(_TERMS)))
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "score")]
     rare = terms.where("context IS NOT NULL").join(model.contexts.hint("merge"), "context")
-    weights = rare.select("doc_id", (F.col("missed") * F.col("log_weight") - F.col("found") * F.col("log_total")).alias("score"))
+    weights = rare.selectExpr("doc_id", "missed * log_weight - found * log_total AS score")
     totals = terms.where("context IS NULL").unionByName(weights, allowMissingColumns=True).groupBy("doc_id").agg(*sums)
     base = F.col("log_counts") - F.col("n_tokens") * log10(model.tokens + model.vocabulary_size + 1)
     return totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
@@ -224,7 +223,9 @@ def _each_shard(rows: DataFrame, key: list[str], *order: str) -> DataFrame:
 def _down_to_shards(dealt: DataFrame, coding: _Coding) -> DataFrame:
     """Pool the batches for each run of shards, in as many portions as it has shards, and deal them more finely."""
     for step, span in enumerate(coding.spans[:-1], 1):
-        portions = dealt.repartition("shard", F.pmod(F.xxhash64("records"), F.lit(span))).sortWithinPartitions("shard")
+        # Batches are routed by their digest, so a repeated task must pool them in the same order.
+        digest = F.xxhash64("records")
+        portions = dealt.repartition("shard", F.pmod(digest, F.lit(span))).sortWithinPartitions("shard", "records")
         dealt = portions.mapInArrow(partial(_deal_again, coding, step), _BATCHES)
     return dealt
 
@@ -294,7 +295,8 @@ def _backoff_weights(grams: DataFrame, coding: _Coding, taken: dict[int, np.ndar
     """
     schema = "context long, shorter long, count long, freed double, covered double"
     partial_sums = grams.select("records").mapInArrow(partial(_context_sums, coding, taken), schema)
-    sums = partial_sums.groupBy("context", "shorter").agg(*(F.sum(name).alias(name) for name in ("count", "freed", "covered")))
+    added = (F.sum(name).alias(name) for name in ("count", "freed", "covered"))
+    sums = partial_sums.groupBy("context", "shorter").agg(*added)
     reserve = (F.col("freed") == 0).cast("int")
     contexts = materialize(sums.withColumns({"total": F.col("count") + reserve, "freed": F.col("freed") + reserve}))
     shorter_totals = contexts.select(F.col("context").alias("shorter"), F.col("total").alias("shorter_total"))
@@ -305,7 +307,9 @@ def _backoff_weights(grams: DataFrame, coding: _Coding, taken: dict[int, np.ndar
     return linked.select("context", "count", F.log10("total").alias("log_total"), F.log10(weight).alias("log_weight"))
 
 
-def _context_sums(coding: _Coding, taken: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _context_sums(
+    coding: _Coding, taken: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per shard and context: its count, what discounting frees, and its followers' counts after the shorter context."""
     for row in _rows(batches):
         shard = _Shard(_unpack(row["records"]), coding)
