@@ -55,7 +55,7 @@ class Features:
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. At most `max_examples` labelled texts with `max_bytes` in all are used, chosen by hash, each whole."""
+    """How to fit. At most `max_examples` whole labelled texts with `max_bytes` in all are used, chosen by hash."""
 
     max_examples: int = 5_000
     max_bytes: int = 16 << 20
@@ -64,7 +64,7 @@ class Training:
     max_epochs: int = 40
     learning_rate: float = 0.1
     # A feature's share of the mean is tiny, and so is its gradient.
-    embedding_rate: float = 30.0
+    embedding_rate: float = 150.0
     seed: int = 0
 
 
