@@ -69,7 +69,7 @@ class _Search:
         self._put_back(lengths)
 
     def packings_below(self, bins: int) -> Iterator[list[Bin]]:
-        """Ever better packings of fewer than `bins` bins; if the steps run out, the open branch finished by best fit."""
+        """Ever better packings of under `bins` bins; if the steps run out, the open branch finished by best fit."""
         self._allowed_waste = (bins - 1) * self._capacity - sum(self._lengths)
         branches, packed = [self._completions(0)], []
         while branches:

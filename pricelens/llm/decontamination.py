@@ -33,7 +33,7 @@ _SPANS = "array<struct<start: long, end: long>>"
 
 @dataclass(frozen=True)
 class Matching:
-    """A window occurs where a stretch of as many words holds the share `containment` of its shingles in their places."""
+    """A window occurs where a stretch of as many words holds the share `containment` of its shingles in place."""
 
     window_words: int = 10
     shingle_words: int = 3
@@ -158,10 +158,13 @@ def _join_shard(texts: DataFrame, shard: DataFrame, matching: Matching) -> DataF
     indexes = [_PrefixIndex(windows, vocabulary, frequency) for windows in by_length]
     id_type = shard.schema["item_id"].dataType.simpleString()
     schema = f"doc_id long, n_words long, spans {_SPANS}, item_ids array<{id_type}>"
-    return materialize(texts.mapInArrow(partial(_probe, vocabulary, indexes, items["item_id"].combine_chunks()), schema))
+    probe = partial(_probe, vocabulary, indexes, items["item_id"].combine_chunks())
+    return materialize(texts.mapInArrow(probe, schema))
 
 
-def _count_shingles(vocabulary: pd.Index, widths: set[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(
+    vocabulary: pd.Index, widths: set[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(vocabulary), np.int64)
     for batch in text_slices(batches):
         words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC)

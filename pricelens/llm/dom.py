@@ -14,7 +14,9 @@ _INLINE = set(
     " samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas datalist iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
 _SCOPES = ("table", "ul", "ol", "dl")
 # The open elements that a start tag ends; any block also ends an open paragraph.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
@@ -38,7 +40,7 @@ class Node:
 def parse(html: str | None) -> list[Node]:
     """The nodes of a page in page order, the root first. Any string is a page; unclosed elements end with it."""
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("�", _MARKED_SECTION.sub("<! [", html or "")).lstrip("﻿"))
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", _MARKED_SECTION.sub("<! [", html or "")).lstrip("\ufeff"))
     builder.close()
     return builder.nodes
 

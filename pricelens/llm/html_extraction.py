@@ -42,7 +42,7 @@ _NAME_HINTS = {
 }
 _HINT_OF = {word: hint for hint, words in _NAME_HINTS.items() for word in words.split()}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Elements that the model treats alike; all others count as "div".
+# Elements that the model treats alike, and those that it knows singly; all others count as "div".
 _TAG_GROUPS = {
     "subheading": "h2 h3 h4 h5 h6",
     "list": "dl ol ul",
@@ -51,8 +51,9 @@ _TAG_GROUPS = {
     "cell": "td th",
     "caption": "caption figcaption",
     "nav": "dialog menu nav",
-} | {tag: tag for tag in (TEXT, *"article aside blockquote body figure footer form h1 header main p pre section table".split())}
-_GROUP_OF = {tag: group for group, tags in _TAG_GROUPS.items() for tag in tags.split()}
+}
+_SINGLE_TAGS = (TEXT, *"article aside blockquote body figure footer form h1 header main p pre section table".split())
+_GROUP_OF = {tag: group for group, tags in _TAG_GROUPS.items() for tag in tags.split()} | {t: t for t in _SINGLE_TAGS}
 _CONTAINERS = {"article", "body", "cell", "div", "main", "section"}
 # A node's level chooses the potential between it and its parent.
 _LEVELS = ("box", "part", "text")
@@ -130,7 +131,7 @@ def _forest(pages: Sequence[list[Node]]) -> Forest:
     return Forest(np.array(parents), np.array(depths), levels[kinds], features)
 
 
-def _features(group: str, hints: tuple[str, ...], place: str, share: int, links: int, length: int, note: str) -> list[str]:
+def _features(group: str, hints: tuple, place: str, share: int, links: int, length: int, note: str) -> list[str]:
     level = _level(group)
     return [
         *(group, place, f"{group} {place}", f"{group} {note}", f"{group} links {links}"),
@@ -236,7 +237,8 @@ def _states(nodes: list[Node], text: str) -> list[int]:
             wanted[nodes[index].text] -= 1
             content[index] = 1
     below = _subtree_sums(nodes, content)
-    frames = {0} | {node.parent for index, node in enumerate(nodes) if _group(node) in _CONTAINERS and 0 < below[index] == below[0]}
+    holding_all = (node for index, node in enumerate(nodes) if 0 < below[index] == below[0])
+    frames = {0} | {node.parent for node in holding_all if _group(node) in _CONTAINERS}
     return [FRAME if index in frames else CONTENT if below[index] else OTHER for index in range(len(nodes))]
 
 

@@ -63,7 +63,9 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(vocabulary: Vocabulary, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    vocabulary: Vocabulary, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in text_slices(batches):
         encoder = encoder or Encoder(vocabulary)

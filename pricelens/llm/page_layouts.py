@@ -54,7 +54,8 @@ class _Site:
 
         top = margin(0.8, self._header) + margin(0.7, self._menu) + margin(0.4, self._notice, self._advert)
         left = margin(0.25, self._sidebar)
-        centre = margin(0.25, self._menu, self._advert) + self._some(1 if self._style == "opaque" else 0.96, self._article)
+        centre = margin(0.25, self._menu, self._advert)
+        centre += self._some(1 if self._style == "opaque" else 0.96, self._article)
         centre += margin(0.6, self._comments) + margin(0.3, self._link_box, self._form)
         right = margin(0.5, self._sidebar)
         if self._chance(0.1):
@@ -112,7 +113,8 @@ class _Site:
         return self._random.choice([self._link_box, self._form, *telling])()
 
     def _header(self) -> str:
-        name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>", '<a href="/">{}</a>'])
+        shapes = ['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>", '<a href="/">{}</a>']
+        name = self._random.choice(shapes)
         motto = self._some(0.4, lambda: f"<p>{self._words(3, 14)}</p>")
         return self._part("header", name.format(self._words(1, 3)) + motto + self._some(0.6, self._menu))
 
@@ -123,10 +125,12 @@ class _Site:
         return self._part("links", self._some(0.5, self._label) + self._links(9))
 
     def _notice(self) -> str:
-        return self._part("notice", self._prose(8, 50) + self._some(0.5, lambda: f'<a href="/ok">{self._words(1, 2)}</a>'))
+        text = self._prose(8, 50)
+        return self._part("notice", text + self._some(0.5, lambda: f'<a href="/ok">{self._words(1, 2)}</a>'))
 
     def _advert(self) -> str:
-        return self._part("advert", f'<a href="/go">{self._words(3, 12)}</a>' if self._chance(0.4) else self._prose(3, 40))
+        text = f'<a href="/go">{self._words(3, 12)}</a>' if self._chance(0.4) else self._prose(3, 40)
+        return self._part("advert", text)
 
     def _sidebar(self) -> str:
         def box() -> str:
@@ -142,7 +146,8 @@ class _Site:
             author = self._random.choice(["<b>{}</b>", '<div><a href="/user">{}</a></div>', "<h4>{}</h4>", ""])
             return self._part("comment", author.format(self._words(1, 4)) + self._prose(4, 100))
 
-        return self._part("comments", self._some(0.7, self._label) + self._times(1, 6, comment) + self._some(0.3, self._form))
+        thread = self._some(0.7, self._label) + self._times(1, 6, comment)
+        return self._part("comments", thread + self._some(0.3, self._form))
 
     def _footer(self) -> str:
         return self._part("footer", self._some(0.5, lambda: self._links(2)) + self._prose(3, 40))

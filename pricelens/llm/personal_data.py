@@ -28,6 +28,14 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _has_domain(text: str) -> bool:
+    return "@" in text
+
+
+def _is_phone(text: str) -> bool:
+    return 10 <= len(_digits(text)) <= 15
+
+
 def _is_ip(text: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split("."))
 
@@ -41,19 +49,21 @@ def _is_card(text: str) -> bool:
 # Per kind: a character that every match holds, its format, and the test that a match must pass. The formats consume
 # what cannot match instead of retrying inside it, which keeps them linear on long runs of letters or digits.
 _SEED_FORMATS: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
-    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++)?"), lambda text: "@" in text),
+    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++)?"), _has_domain),
     "ip": (".", re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ip),
     "card": ("", re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    "phone": ("+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 10 <= len(_digits(text)) <= 15),
+    "phone": ("+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 KINDS = tuple(_SEED_FORMATS)
 
 # Addresses, also with "at" and "dot" spelt out; seven or more digits in groups; codes of letters and digits.
+# Dates such as 2020-01-31 are none of these.
 _CANDIDATE = re.compile(
     r"""(?<![\w.%+-])(?:
         [\w.%+-]++ (?:@|\ ?[\[(]at[\])]\ ?) [\w-]++ (?:(?:\.|\ ?[\[(]dot[\])]\ ?)[\w-]++)*+
       | (?![0-9]{4}-[0-9]{2}-[0-9]{2}\b) [+(]? [0-9] (?:[ ()./-]{0,2}[0-9]){6,24}+ (?![\w-])
-      | (?=(?:[A-Za-z:-]{0,64}+[0-9]){3}) [A-Za-z0-9] (?:[:-]{0,2}[A-Za-z0-9]){6,63}+ (?<![0-9]{4}-[0-9]{2}-[0-9]{2}) (?!\w)
+      | (?=(?:[A-Za-z:-]{0,64}+[0-9]){3}) [A-Za-z0-9] (?:[:-]{0,2}[A-Za-z0-9]){6,63}+
+        (?<![0-9]{4}-[0-9]{2}-[0-9]{2}) (?!\w)
     )""",
     re.VERBOSE,
 )
@@ -92,7 +102,9 @@ class Bootstrap:
             raise ValueError("min_confidence must be above 0.5, so that a pattern has one kind, and decay below 1")
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Per document: doc_id and `spans`, an array of (start, end, kind, learned) by start, then kind as in KINDS.
 
     Offsets count code points, end exclusive. Matches of the strict formats are always spans, and those of different
@@ -143,7 +155,8 @@ def _spans(texts: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> D
     fields = ["doc_id", "start", "end", "kind"]
     spans = strict.select(*fields, F.lit(False).alias("learned")).union(learned.select(*fields, F.lit(True)))
     span = F.struct("start", "end", "kind", "learned").alias("span")
-    in_order = F.sort_array(F.collect_list(F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span)))
+    kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", kind_order, span)))
     return spans.groupBy("doc_id").agg(in_order["span"].alias("spans"))
 
 
@@ -161,15 +174,15 @@ def _propagate(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> Data
             patterns = lookup_side(_confident_patterns(labelled, bootstrap))
             offers = labelled.where("kind IS NULL").select("pattern", "instance").join(patterns, "pattern")
             best = offers.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-            known = weigh(known.table.union(best.select("instance", "best.kind", F.col("best.confidence") * bootstrap.decay)))
+            discovered = best.select("instance", "best.kind", F.col("best.confidence") * bootstrap.decay)
+            known = weigh(known.table.union(discovered))
     return known.as_join_side()
 
 
 def _confident_patterns(labelled: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """(pattern, kind, confidence). Sums are taken as decimals, so that they do not depend on the order of rows."""
-    by_kind = labelled.groupBy("pattern", "kind").agg(
-        F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double").alias("support"), F.count("*").alias("instances")
-    )
+    support = F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double")
+    by_kind = labelled.groupBy("pattern", "kind").agg(support.alias("support"), F.count("*").alias("instances"))
 
     def instances(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("instances"))))

@@ -22,7 +22,7 @@ _TOTALS = "source string, lang string, tokenizer_version string, n_docs long, n_
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, source, lang, n_tokens, tokenizer_version) for every row, repeated ones too. A null text has 0."""
-    texts = docs.select(F.col("doc_id").cast("long"), *(F.col(name).cast("string") for name in ("source", "lang", "text")))
+    texts = docs.selectExpr("bigint(doc_id) doc_id", "string(source) source", "string(lang) lang", "string(text) text")
     counts = texts.mapInArrow(partial(_count, vocabulary), "doc_id long, source string, lang string, n_tokens long")
     return counts.withColumn("tokenizer_version", F.lit(vocabulary.version))
 

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "One",
     "ONE",
     "two words",
-    "École ÉCOLE école İ ß   no break   \x00 nul\x00 😀😀 漢字",
+    "École ÉCOLE école İ ß \u00a0 no\u00a0break \u2003 \x00 nul\x00 😀😀 漢字",
     "x" * 70_000,
     "x" * 69_999 + "y",
     "again " * 3_000,

@@ -38,7 +38,8 @@ def test_hits_equal_those_of_trying_every_position(spark, shard_bytes):
     items += [(30, "ONE"), (31, "again " * 12), (32, None), (33, "?!"), (None, "two words"), (3, "ÉCOLE"), *items[:2]]
     items += [(100, items[5][1])]
     texts = [prose(random, random.randrange(200), vocabulary=6) for _ in range(60)] + ODD_TEXTS
-    texts += [f"{prose(random, n % 3)} {text.upper().replace(' ', ', ')}.{prose(random, n % 2)}" for n, text in items[:30]]
+    for n, text in items[:30]:
+        texts.append(f"{prose(random, n % 3)} {text.upper().replace(' ', ', ')}.{prose(random, n % 2)}")
     found = find_contamination(documents(spark, texts), benchmark(spark, items), shard_bytes=shard_bytes)
     assert_rows(found.drop("spans"), by_every_position(texts, items))
 
@@ -53,7 +54,8 @@ def test_spans_are_merged_and_never_reach_into_the_next_document(spark):
 def test_lower_containment_finds_a_window_whichever_word_was_changed(spark):
     words = TWELVE.split()[:10]
     texts = [" ".join([*words[:n], "changed", *words[n + 1 :]]) for n in range(10)] + ["one two x four five x 7 8 9 10"]
-    found = find_contamination(documents(spark, texts), benchmark(spark, [(1, " ".join(words))]), Matching(containment=0.6))
+    item = benchmark(spark, [(1, " ".join(words))])
+    found = find_contamination(documents(spark, texts), item, Matching(containment=0.6))
     assert_rows(found.select("doc_id", "n_hit"), enumerate([10] * 10 + [0]))
 
 

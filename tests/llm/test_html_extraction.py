@@ -38,7 +38,8 @@ EXPECTED = {
 
 
 def pages(spark, htmls):
-    return literal_table(spark, [(n, None, html) for n, html in enumerate(htmls)], "page_id long, url string, html string")
+    rows = [(n, None, html) for n, html in enumerate(htmls)]
+    return literal_table(spark, rows, "page_id long, url string, html string")
 
 
 def extracted(spark, htmls, model) -> list[str]:
@@ -72,13 +73,14 @@ def test_handwritten_pages(spark, model):
 
 def test_held_out_layouts(spark, model):
     htmls, texts = zip(*example_pages(300, seed=1))
-    found, wanted = ({line for text in side for line in text.split("\n")} for side in (extracted(spark, htmls, model), texts))
+    found, wanted = (set("\n".join(side).split("\n")) for side in (extracted(spark, htmls, model), texts))
     assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
 
 
 def test_the_labels_decide_what_is_kept(spark):
     htmls = [f"<article><p>Story {n}. {LONG}</p></article><aside><p>Remark {n}.</p></aside>" for n in range(21)]
-    labelled = literal_table(spark, [*((html, f"Remark {n}.") for n, html in enumerate(htmls[:20])), (None, "x")], LABELLED)
+    remarks = [(html, f"Remark {n}.") for n, html in enumerate(htmls[:20])]
+    labelled = literal_table(spark, [*remarks, (None, "x")], LABELLED)
     assert extracted(spark, htmls[20:], fit_extractor(labelled)) == ["Remark 20."]
 
 
@@ -101,9 +103,10 @@ def test_repeated_rows_extra_columns_and_empty_tables(spark, model):
     [
         ("<ul><li>a<ul><li>b<li>c</ul><li>d</ul>", [("a", 3), ("b", 5), ("c", 5), ("d", 3)]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d", [("a", 4), ("b", 4), ("c", 4), ("d", 1)]),
-        ('<p>a<span hidden>x<span>y</span></span> b<div style="display: none">z</div></p></div>c', [("a b", 2), ("c", 1)]),
+        ("<p>a<span hidden>x<span>y</span></span> b", [("a b", 2)]),
+        ('<p>a<div style="display: none">z</div></p></div>c', [("a", 2), ("c", 1)]),
         ("<p hidden>x<p>a<div><button>go</div><p>b", [("a", 2), ("b", 2)]),
-        ("<![bogus[ x ]]>a <!-- b --> &#" + "9" * 5_000 + "; 1 < 2", [("a � 1 < 2", 1)]),
+        ("<![bogus[ x ]]>a <!-- b --> &#" + "9" * 5_000 + "; 1 < 2", [("a \ufffd 1 < 2", 1)]),
     ],
 )
 def test_omitted_end_tags_hidden_parts_and_broken_markup(html, blocks):

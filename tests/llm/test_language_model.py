@@ -52,8 +52,10 @@ class PlainKatz:
         return len(grams), sum(map(bool, counts)), sum(log10((n + 1) / total) for n in counts), logs
 
 
-@pytest.mark.parametrize(("order", "shard_tokens", "frequent"), [(2, 2_000_000, 1 << 19), (2, 700, 20), (3, 1_500, 50), (4, 3_000, 0)])
-def test_scores_equal_the_plain_recursion_however_the_tables_are_split(spark, monkeypatch, order, shard_tokens, frequent):
+@pytest.mark.parametrize(
+    ("order", "shard_tokens", "frequent"), [(2, 2_000_000, 1 << 19), (2, 700, 20), (3, 1_500, 50), (4, 3_000, 0)]
+)
+def test_scores_equal_the_plain_recursion_however_sharded(spark, monkeypatch, order, shard_tokens, frequent):
     monkeypatch.setattr(language_model, "_FAN_OUT", 4)
     random = Random(order)
     training = [*ODD_TEXTS, *(prose(random, random.randrange(120)) for _ in range(150)), *["always the same"] * 9]
@@ -88,7 +90,8 @@ def test_held_out_text_scores_above_its_shuffled_words(spark):
     *training, held_out = (" ".join(random.choices(phrases, k=20)) for _ in range(40))
     shuffled = " ".join(random.sample(held_out.split(), 120))
     rows = score(documents(spark, [held_out, shuffled]), fit(documents(spark, training))).orderBy("doc_id").collect()
-    assert rows[0].score > rows[0].base_score == pytest.approx(rows[1].base_score) and rows[1].base_score > rows[1].score
+    assert rows[0].score > rows[0].base_score == pytest.approx(rows[1].base_score)
+    assert rows[1].base_score > rows[1].score
 
 
 def test_empty_tables(spark):

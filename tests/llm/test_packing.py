@@ -17,7 +17,7 @@ from pricelens.storage.tables import literal_table
 from tests.llm.made_up import ODD_TEXTS, documents, prose, untidy, with_clashing_columns
 
 PIECES = "doc_id long, piece int, length long"
-FRAGMENTS = [*"aZ9 .,'\n\r\t\x1c\x85  　é😀", "'s", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9 .,'\n\r\t\x1c\x85\u00a0\u2003\u3000é😀", "'s", "the", "  ", "<|endoftext|>"]
 
 
 @cache

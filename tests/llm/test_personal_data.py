@@ -75,7 +75,8 @@ def test_mixed_contexts_and_copies_of_one_seed_teach_nothing(spark):
 
 def test_given_seeds_start_a_new_kind(spark):
     codes = [f"PX{n:07d}" for n in range(24)]
-    seeds = literal_table(spark, [*((code, "passport") for code in codes[:20]), (None, "x")], "value string, kind string")
+    known = [(code, "passport") for code in codes[:20]]
+    seeds = literal_table(spark, [*known, (None, "x")], "value string, kind string")
     assert learned(spark, [f"passport no. {code}" for code in codes], seeds) == {(code, "passport") for code in codes}
 
 
@@ -84,7 +85,8 @@ def test_redaction_changes_only_the_spans(spark):
     docs = untidy(documents(spark, texts))
     result = redact(docs)
     assert result.dtypes == docs.dtypes
-    assert_rows(result.select("doc_id", "text", "n_chars"), [(0, "é [CARD], [EMAIL].", 18), (1, texts[1], 20), (2, None, None)])
+    expected = [(0, "é [CARD], [EMAIL].", 18), (1, texts[1], 20), (2, None, None)]
+    assert_rows(result.select("doc_id", "text", "n_chars"), expected)
 
 
 def test_an_empty_table_has_no_spans(spark):

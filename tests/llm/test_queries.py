@@ -76,7 +76,8 @@ def test_packed_pieces(spark, larger_dir, texts):
     pieces, ids = queries.packed_pieces(spark, larger_dir).collect(), [[*plain_ids(text), 2] for text in texts]
     for row in pieces:
         assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4"))
-    assert sum(row.length for row in pieces) == sum(map(len, ids)) >= 0.99 * 1024 * len({row.sequence_id for row in pieces})
+    room = 1024 * len({row.sequence_id for row in pieces})
+    assert sum(row.length for row in pieces) == sum(map(len, ids)) >= 0.99 * room
 
 
 def test_contamination_report(spark, larger_dir, table, texts):
@@ -95,7 +96,8 @@ def test_language_model_scores(spark, larger_dir, texts):
 def test_quality_scores_on_held_out_labels(spark, larger_dir, table):
     labels, rows = table("labels", "quality"), queries.quality_scores(spark, larger_dir).collect()
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) >= 0.97
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) >= 0.97
 
 
 def corpus_folder(spark, folder, examples: list[tuple[str, int]], items: list[tuple]) -> str:
@@ -110,8 +112,8 @@ def test_each_stage_of_the_pipeline_does_its_part(spark, tmp_path):
     folder, random = corpus_folder(spark, tmp_path, labelled_texts(1, 200), [(0, TWELVE)]), Random(7)
     clean, other = prose(random, 900), prose(random, 100)
     # The junk and the address are made up for the test.
-    planted = [clean, "BO!! KA!! " * 50, clean + " bo", f"{prose(random, 99)} {TWELVE}", f"{other} jo@example.com", None]
-    docs = untidy(documents(spark, planted))
+    planted = [clean, "BO!! KA!! " * 50, clean + " bo", f"{prose(random, 99)} {TWELVE}", f"{other} jo@example.com"]
+    docs = untidy(documents(spark, [*planted, None]))
     survivors = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs.dtypes, materialize(stage(spark, docs, folder))

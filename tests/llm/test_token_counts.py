@@ -11,7 +11,8 @@ from tests.llm.test_packing import plain_ids
 
 @pytest.fixture
 def counts(spark):
-    return lambda *rows: literal_table(spark, rows, "source string, lang string, tokenizer_version string, n_tokens long")
+    schema = "source string, lang string, tokenizer_version string, n_tokens long"
+    return lambda *rows: literal_table(spark, rows, schema)
 
 
 @pytest.fixture
@@ -30,8 +31,9 @@ def test_totals_of_two_tokenizers_equal_plain_counts_of_every_row(spark, totals)
 
 
 def test_revisions_move_counts_and_emptied_groups_go(totals, counts):
-    totals.commit(0, inserted(counts(("a", "en", "v1", 10), ("a", "en", "v1", 5), (None, None, "v1", 7), ("b", "de", "v1", None))))
-    totals.commit(1, revised(counts(("a", "en", "v1", 5), (None, None, "v1", 7)), counts(("a", "en", "v1", 8), (None, None, "v2", 6))))
+    drafts = [("a", "en", "v1", 5), (None, None, "v1", 7)]
+    totals.commit(0, inserted(counts(("a", "en", "v1", 10), *drafts, ("b", "de", "v1", None))))
+    totals.commit(1, revised(counts(*drafts), counts(("a", "en", "v1", 8), (None, None, "v2", 6))))
     assert_rows(totals.read(), [("a", "en", "v1", 2, 18), (None, None, "v2", 1, 6), ("b", "de", "v1", 1, 0)])
     totals.commit(2, deleted(counts(("a", "en", "v1", 10), ("b", "de", "v1", None))))
     assert_rows(totals.read(), [("a", "en", "v1", 1, 8), (None, None, "v2", 1, 6)])

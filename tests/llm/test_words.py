@@ -6,7 +6,7 @@ from pricelens.llm.arrays import text_slices
 from pricelens.llm.words import ASCII_NON_ALPHANUMERIC, shingles, split_words
 from tests.llm.made_up import ODD_TEXTS, words_of
 
-TEXTS = st.lists(st.none() | st.text("aAbéÉ.\x00 \n 😀", max_size=60), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAbéÉ.\x00 \n\u00a0😀", max_size=60), max_size=6)
 
 
 def assert_same_up_to_naming(hashed, plain: list[list]) -> None:
