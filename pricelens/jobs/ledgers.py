@@ -63,7 +63,7 @@ def load_sheets(cells: DataFrame, out_dir: str) -> SheetLoad:
             {target: partial(_target_table, values, types, target) for target in widths.keys() - failed}
         )
         outcomes = [(target, version.rows, None) for target, version in loaded.items()]
-        outcomes += [(target, None, f"{widths[target]} columns; at most {MAX_COLUMNS} can be loaded") for target in failed]
+        outcomes += [(name, None, f"{widths[name]} columns; at most {MAX_COLUMNS} can be loaded") for name in failed]
         loads = literal_table(spark, outcomes, "target_table string, rows_loaded long, problem string")
         audit.publish(report | audit.stage({MISFITS: misfits(values, lookup_side(types)), LOADS: loads}))
 

@@ -107,7 +107,8 @@ def attach_labels(cells: DataFrame, rows: DataFrame, header: DataFrame) -> DataF
     broadcast, and then Spark splits the columns of a long sheet as it does any hot key.
     """
     rows, header = lookup_sides(rows, header)
-    parsed = computed_once(cells.withColumn("cell_text", strip("cell_text")), cpi_value=safe_cast("cell_text", "double"))
+    stripped = cells.withColumn("cell_text", strip("cell_text"))
+    parsed = computed_once(stripped, cpi_value=safe_cast("cell_text", "double"))
     numbers = parsed.where("cpi_value IS NOT NULL").drop("cell_text")
     return numbers.join(rows, ["source_file", "row_idx"]).join(header, ["source_file", "col_idx"])
 

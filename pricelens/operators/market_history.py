@@ -27,7 +27,7 @@ def versioned_days(prices: DataFrame) -> DataFrame:
 
 
 def market_versions(days: DataFrame) -> DataFrame:
-    """One row per version of `versioned_days`, valid from its first date until just before `valid_to`, if it has one."""
+    """One row per version of `versioned_days`, valid from its first date until just before `valid_to`, if any."""
     next_start = F.lead("valid_from").over(Window.partitionBy(*MARKET).orderBy("version_no"))
     return (
         days.groupBy(*VERSION, *SITE)

@@ -74,11 +74,11 @@ def _link_join(links: DataFrame, key: str, entries: int) -> Iterator[_LinkJoin]:
     part = F.pmod(F.xxhash64("market", "item"), F.ceil(F.col(f"{key}_weight") / PRICES_PER_KEY))
     dealt = links.select("market", "item", "n", "item_weight", part.alias("part"))
     partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = dealt.repartition(partitions, key, "part").sortWithinPartitions(key, "part").persist(StorageLevel.DISK_ONLY)
+    placed = dealt.repartition(partitions, key, "part").sortWithinPartitions(key, "part")
     each_part = F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") / PRICES_PER_KEY) - 1))
     try:
         # Spark relies on the partitioning of a persisted table only once that has been computed.
-        placed.count()
+        placed.persist(StorageLevel.DISK_ONLY).count()
         yield lambda vector: placed.join(vector.withColumn("part", each_part).hint("merge"), [key, "part"])
     finally:
         placed.unpersist()

@@ -184,7 +184,8 @@ def _mode(posterior: _Posterior, tolerance: float) -> np.ndarray:
         residuals, slopes = posterior.linearised(weights)
         size = np.hypot(weights, _MIN_BEND)
         stiffness = (1 - signs * weights / size) / size
-        pull = _times(slopes.mT, residuals) - posterior.variance * weights * (posterior.normal + posterior.laplace / size)
+        shrinkage = posterior.variance * weights * (posterior.normal + posterior.laplace / size)
+        pull = _times(slopes.mT, residuals) - shrinkage
         step = np.linalg.solve(posterior.curvature(slopes, stiffness), pull[:, :, None])[:, :, 0]
         signs = np.clip(weights / size + stiffness * step, 0.1 * signs - 0.9, 0.1 * signs + 0.9)
 
@@ -217,7 +218,7 @@ def _uncertainty(posterior: _Posterior, weights: np.ndarray) -> tuple[np.ndarray
     line = slopes[:, :, :2]
     shocks = posterior.y - _times(line, _times(np.linalg.pinv(line), posterior.y))
     measured = (shocks[:, 1:] * shocks[:, :-1]).sum(axis=1) / np.square(shocks).sum(axis=1).clip(_MIN_NOISE**2)
-    # Fitting the line hides some persistence (Marriott and Pope, 1954), and the more of the shocks the longer they last.
+    # Fitting the line hides some persistence (Marriott and Pope, 1954) and absorbs part of any lasting shock.
     persistence = (measured + (2 + 4 * measured) / length).clip(0, 0.99)
     absorbed = (2 * (1 + persistence) / (1 - persistence)).clip(max=length / 2)
     shock_variance = variance_of(shocks, absorbed + spent[:, split:].sum(axis=1))

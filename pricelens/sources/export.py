@@ -85,7 +85,8 @@ def _checked_width(headers: DataFrame) -> int:
     """The most columns that any file has, once every file is known to name each required column once."""
     required = headers.select("*", F.explode(F.lit(list(REQUIRED_COLUMNS))).alias("required"))
     uses = F.size(F.filter("names", lambda name: name == F.col("required")))
-    width, fault = required.agg(F.max(F.size("names")), F.min(F.when(uses != 1, F.struct("file", "required", uses)))).first()
+    first_fault = F.min(F.when(uses != 1, F.struct("file", "required", uses)))
+    width, fault = required.agg(F.max(F.size("names")), first_fault).first()
     if fault:
         file, name, count = fault
         raise ValueError(f"{file} {'repeats' if count else 'lacks'} the column {name}")

@@ -79,7 +79,8 @@ def with_full_names(rows: DataFrame, folder: str) -> DataFrame:
 
 def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """`source_file`, `landed_at`, `length` and `content` of each non-empty file that matches the glob."""
-    return with_full_names(_binary_files(spark, folder, pattern).select(*delivery_columns(), "length", "content"), folder)
+    files = _binary_files(spark, folder, pattern).select(*delivery_columns(), "length", "content")
+    return with_full_names(files, folder)
 
 
 def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

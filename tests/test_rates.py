@@ -75,7 +75,7 @@ def test_a_missing_history_keeps_the_earlier_table(bronze, tmp_path):
 
 @pytest.mark.parametrize("history", [{}, {"rates/history/h.csv": HISTORY}], ids=["no file", "a file"])
 def test_the_archive_supplies_the_months_that_the_raw_folder_lacks(bronze, tmp_path, history):
-    archived = [("2017-12-01", 2017, 12, "Dec", 49.0, 19, "historical_file"), (*KNOWN[0][:4], 1.0, 1, "historical_file")]
+    archived = [("2017-12-01", 2017, 12, "Dec", 49.0, 19, "archive"), (*KNOWN[0][:4], 1.0, 1, "archive")]
     quotes = quote_lines((1, "2017-12-20T00:00:00", 99.0), (2, "2018-03-09T00:00:00", 53.0))
     raw = write_files(tmp_path / "raw", {"rates/quotes/q.json": quotes, **history})
     deliveries = ingest.Deliveries(raw, write_archive(tmp_path / "archive", {"rate_history": archived}))

@@ -40,7 +40,7 @@ def test_every_stored_table_equals_its_query_on_an_export_in_two_layouts(spark,
 
 def test_quoted_names_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     quoted = ",".join(f'"{name.title()}"' for name in REQUIRED_COLUMNS)
-    files = {"a.csv": f"﻿{quoted}\r\n{RECORD}\r\n", "b.csv": f"line_no,{HEADER}\n7,{RECORD}", "c.csv": HEADER}
+    files = {"a.csv": f"\ufeff{quoted}\r\n{RECORD}\r\n", "b.csv": f"line_no,{HEADER}\n7,{RECORD}", "c.csv": HEADER}
     rows = import_csv(spark, write_files(tmp_path, files))
     values = ('Mar,"ket"', "", None, 40.0)
     chosen = rows.select("line_no", "market_name", "commodity_category", "price_usd", "price_to_cpi_ratio")
@@ -49,7 +49,10 @@ def test_quoted_names_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("header", "complaint"),
-    [(HEADER.replace("price_usd", "usd"), "lacks the column price_usd"), (f"{HEADER},PRICE_PHP", "repeats the column price_php")],
+    [
+        (HEADER.replace("price_usd", "usd"), "lacks the column price_usd"),
+        (f"{HEADER},PRICE_PHP", "repeats the column price_php"),
+    ],
 )
 def test_a_faulty_header_names_its_file_and_column(spark, tmp_path, header, complaint):
     with pytest.raises(ValueError, match=f"bad.csv {complaint}"):

@@ -26,11 +26,12 @@ def rate(year: int, pesos: float) -> tuple:
 
 @pytest.fixture
 def ask(spark, tmp_path):
-    """Runs a query on the given prices and tables. Hills and Plains lie in the North, all other regions in the South."""
+    """Runs a query on the given prices and tables. Hills and Plains lie in the North, all others in the South."""
 
     def run(query, *reports: dict, **tables: list):
         islands = [("Hills", "North"), ("Plains", "North")]
-        return query(spark, write_archive(tmp_path, {"price_reports": report_rows(reports), "island_members": islands} | tables))
+        tables |= {"price_reports": report_rows(reports), "island_members": islands}
+        return query(spark, write_archive(tmp_path, tables))
 
     return run
 
@@ -44,7 +45,8 @@ def test_the_basket_premium_counts_only_shared_items_once_each(ask):
 
 def test_the_rollup_weighs_prices_and_tells_namesake_markets_apart(ask):
     reports = [price(40), price(60), price(20, region="Plains"), price(80, region="Coast", market=None)]
-    rollup = ask(prices.dashboard_rollup, *reports, rate_history=[rate(2020, 20)], index_cells=sheet("a", ["Hills", "FOOD", 200]))
+    index = sheet("a", ["Hills", "FOOD", 200])
+    rollup = ask(prices.dashboard_rollup, *reports, rate_history=[rate(2020, 20)], index_cells=index)
     expected = [
         ("region", "Hills", 2, 1, 50.0, 2.5, 25.0),
         ("region", "Plains", 1, 1, 20.0, 1.0, None),
@@ -75,7 +77,8 @@ def test_members_that_landed_later_are_orphans_of_the_earlier_dimensions(ask):
     earlier = price(40, landed_at=datetime(2022, 12, 31))
     moved_market = [price(40, market="B"), price(40, "2020-02-15", market="B", geo_lat="1")]
     found = ask(quality.check_relationships, earlier, *moved_market, price(40, item_name=None))
-    expected = [("current", f"{key}_key", int(key == "commodity"), 0, 0, True) for key in ("region", "commodity", "market", "date")]
+    null_keys = {"region_key": 0, "commodity_key": 1, "market_key": 0, "date_key": 0}
+    expected = [("current", key, nulls, 0, 0, True) for key, nulls in null_keys.items()]
     expected += [("stale", "region_key", 0, 0, 0, True), ("stale", "commodity_key", 1, 0, 0, True)]
     assert_rows(found, [*expected, ("stale", "market_key", 0, 4, 1, False), ("stale", "date_key", 0, 2, 1, False)])
 
@@ -89,7 +92,8 @@ def test_yearly_inflation_compares_only_food_that_was_there_in_both_years(ask, o
 
 
 def test_a_slipped_digit_is_found_among_four_prices(ask):
-    found = ask(quality.price_outliers, *(price(value, f"2020-0{n}-15") for n, value in enumerate((40, 41, 400, 42), 1)))
+    reports = (price(value, f"2020-0{month}-15") for month, value in enumerate((40, 41, 400, 42), 1))
+    found = ask(quality.price_outliers, *reports)
     assert_rows(found.select("price_php", "typical_price"), [(400.0, 41.5)])
 
 
