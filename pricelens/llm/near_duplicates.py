@@ -20,6 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,7 +181,7 @@ class _Linker:
         if not open_lists.rows:
             return components
         undecided = labelled.join(lookup_side(open_lists.table.select("family").distinct()), "family")
-        members = materialize(self._in_sides(self._within_reach(undecided.select(*docs.columns, "component"))))
+        members = materialize(self._in_sides(self._within_reach(undecided.drop("parts", "part"))))
         links = self._links(members, self._remaining_tiles(members, open_lists.table))
         return connected_components(components.union(links))
 
@@ -218,11 +219,16 @@ class _Linker:
         return listed.join(lookup_side(still_open), "value", "left_semi")
 
     def _within_reach(self, docs: DataFrame) -> DataFrame:
-        """The documents that have enough shingles in other components for a link to one of them."""
-        sets = self.sets.join(lookup_side(docs.select("doc_id", "component")), "doc_id")
-        held = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-        spread = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS foreign")).where("foreign")
-        counts = held.join(lookup_side(spread.select("shingle")), "shingle", "left_semi").groupBy("doc_id").count()
+        """The documents that have enough shingles in other components for a link to one of them.
+
+        A block speaks for all its members, so a shingle makes one row for each block that holds it.
+        """
+        placed = lookup_side(docs.select("doc_id", "block", "component"))
+        blocks = self.sets.join(placed, "doc_id").groupBy("block")
+        held = materialize(blocks.applyInArrow(_shingles_of_block, "block long, shingle long, low long, high long"))
+        spread = held.groupBy("shingle").agg(F.expr("min(low) < max(high) AS foreign")).where("foreign")
+        foreign = held.join(lookup_side(spread.select("shingle")), "shingle", "left_semi").select("block", "shingle")
+        counts = blocks.cogroup(foreign.groupBy("block")).applyInArrow(_count_among, "doc_id long, count long")
         reached = self.similarity.reached(F.col("count"), F.col("n_shingles"))
         return docs.join(lookup_side(counts), "doc_id").where(reached).drop("count")
 
@@ -263,6 +269,22 @@ class _Linker:
         )
 
 
+def _shingles_of_block(block: pa.Table) -> pa.Table:
+    """Each shingle of a block once, with the lowest and the highest component that holds it."""
+    owners = block.select(["block", "component"]).take(pc.list_parent_indices(block["shingles"]))
+    held = owners.append_column("shingle", pc.list_flatten(block["shingles"]))
+    grouped = held.group_by(["block", "shingle"], use_threads=False)
+    spans = grouped.aggregate([("component", "min"), ("component", "max")])
+    return spans.rename_columns({"component_min": "low", "component_max": "high"})
+
+
+def _count_among(block: pa.Table, chosen: pa.Table) -> pa.Table:
+    """How many of the chosen shingles each document of a block holds."""
+    sets = Ragged.from_arrow(block["shingles"])
+    counts = Ragged(np.isin(sets.values, chosen["shingle"].to_numpy()), sets.offsets).sums(np.int64)
+    return pa.table({"doc_id": block["doc_id"], "count": counts})
+
+
 def _spanning_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Point each document of a tile at the first one that it is connected with. Connected pairs are not compared."""
     tile = tile.sort_by("doc_id")
