@@ -9,17 +9,19 @@ if it is rare. The most frequent words and contexts, which would be hot keys, go
 all others are joined. Tokens travel between tasks in compressed batches, with frequent words as short codes.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from math import ceil, log10
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +30,7 @@ from pricelens.llm.bulk import in_bulk
 from pricelens.llm.good_turing import MAX_DISCOUNTED, count_frequencies, discounted, reductions
 from pricelens.llm.rows import texts_by_id
 from pricelens.llm.words import split_words
+from pricelens.storage.files import Location, literal_path
 from pricelens.storage.scratch import keeps_only_result, lookup_side, materialize, measure
 
 # Words are hashes with the sign bit set, which leaves the other numbers as codes: 0 pads the start of a text, and the
@@ -38,6 +41,7 @@ _SLICE_BYTES, _SLICE_RECORDS = 4 << 20, 600_000
 # A slice is dealt into at most this many batches, so that they stay worth compressing however many shards there are.
 _FAN_OUT = 2_048
 _SHARD_FILE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "compression": "none"}
+_TABLES = ("grams", "contexts", "frequent_words")
 _BATCHES = "shard long, records binary"
 _TERMS = pa.schema(
     dict.fromkeys(["doc_id", "context", "found", "missed", "n_tokens", "n_known"], pa.int64())
@@ -46,29 +50,27 @@ _TERMS = pa.schema(
 
 
 class _Frequent:
-    """The rows of a table with the greatest `count`, at most `limit` of them, for lookup by key inside tasks."""
+    """A table of bounded size with a key and a `count`, for lookup inside tasks."""
 
-    def __init__(self, table: DataFrame, key: str, limit: int):
-        magnitude = F.floor(F.log2("count"))
-        sizes = table.groupBy(magnitude.alias("magnitude")).count().collect()
-        fitting = [low for low, _ in sizes if sum(rows for size, rows in sizes if size >= low) <= limit]
-        rows = table.where(magnitude.isin(fitting)).toArrow().sort_by([("count", "descending"), (key, "ascending")])
+    def __init__(self, table: DataFrame):
+        key, *names = table.columns
+        rows = table.toArrow().sort_by([("count", "descending"), (key, "ascending")])
         self.keys = pd.Index(rows[key].to_numpy())
-        self.values = {name: np.append(0, rows[name].to_numpy()) for name in rows.column_names if name != key}
+        self.values = {name: np.append(0, rows[name].to_numpy()) for name in names}
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
         """The index of each key in `values`, from 1; 0 if it is not here."""
         return self.keys.get_indexer(keys) + 1
 
 
-@dataclass(frozen=True)
 class _Coding:
-    """Turns texts into n-grams, as matrices with a row for each word, and n-grams into shard numbers."""
+    """Turns texts into n-grams, as matrices with a row for each word, and deals n-grams to shards."""
 
-    order: int
-    shards: int
-    spans: list[int]
-    words: _Frequent
+    def __init__(self, order: int, shards: int, frequent_words: DataFrame):
+        self.order, self.shards, self.words = order, shards, _Frequent(frequent_words)
+        self.spans = [1]
+        while self.spans[0] * _FAN_OUT < shards:
+            self.spans.insert(0, self.spans[0] * _FAN_OUT)
 
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token, and the offsets of the texts among them."""
@@ -119,14 +121,34 @@ class _Constants:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model: `grams` has a row for each shard, `contexts` one for each context of every length."""
+    """A fitted model. Its tables last as long as the application, unless it is saved.
+
+    `grams` has a row for each shard, `contexts` one for each context of every length, and `frequent_words` one for each
+    of at most `frequent` words. `frequencies[n - 1][r]` counts the n-grams that were seen r times.
+    """
 
     grams: DataFrame
     contexts: DataFrame
-    constants: _Constants
+    frequent_words: DataFrame
+    frequencies: list[list[int]]
+    frequent: int
+    shards: int
     tokens: int
     vocabulary_size: int
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Its description comes last, so half a model cannot be loaded."""
+        for name in _TABLES:
+            options = _SHARD_FILE_OPTIONS if name == "grams" else {}
+            getattr(self, name).write.options(**options).parquet(f"{folder}/{name}")
+        figures = {name: value for name, value in vars(self).items() if name not in _TABLES}
+        Location(self.grams.sparkSession, f"{folder}/model.json").write_text(json.dumps(figures))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        figures = json.loads(Location(spark, f"{folder}/model.json").read_text())
+        return cls(*(spark.read.parquet(literal_path(f"{folder}/{name}")) for name in _TABLES), **figures)
+
 
 @in_bulk
 def fit(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000, frequent: int = 1 << 19) -> KatzModel:
@@ -142,10 +164,8 @@ def fit(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000, frequent
     counted = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     how_often = {f"seen_{count}": F.count_if(F.col("count") == count) for count in range(MAX_DISCOUNTED + 2)}
     words, totals = measure(counted, tokens=F.zeroifnull(F.sum("count")), distinct=F.count("*"), **how_often)
-    shards, spans = max(ceil(totals["tokens"] / shard_tokens), 1), [1]
-    while spans[0] * _FAN_OUT < shards:
-        spans.insert(0, spans[0] * _FAN_OUT)
-    coding = _Coding(order, shards, spans, _Frequent(words, "word", frequent))
+    frequent_words = _most_frequent(words, frequent)
+    coding = _Coding(order, max(ceil(totals["tokens"] / shard_tokens), 1), frequent_words)
 
     dealt = _down_to_shards(texts.mapInArrow(partial(_count_grams, coding), _BATCHES), coding)
     merged = _each_shard(dealt, ["shard"]).mapInArrow(
@@ -155,13 +175,11 @@ def fit(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000, frequent
     copies = F.greatest(F.round(F.col("tokens") / shard_tokens), F.lit(1)).cast("long")
     grams = materialize(merged.withColumn("copies", copies), **_SHARD_FILE_OPTIONS)
 
-    frequencies = {1: np.array([totals[name] for name in how_often])} | _frequencies(grams, order)
-    taken = {size: reductions(seen) for size, seen in frequencies.items()}
-    freed = float(taken[1] @ frequencies[1])
-    word_total = totals["tokens"] + (not freed)
+    frequencies = [[totals[name] for name in how_often], *_frequencies(grams, order)]
+    taken, word_total, _ = _discounting(frequencies, totals["tokens"])
     contexts = _backoff_weights(grams, coding, taken, word_total)
-    constants = _Constants(coding, _Frequent(contexts, "context", frequent), taken, word_total, freed or 1.0)
-    return KatzModel(grams, contexts, constants, totals["tokens"], totals["distinct"])
+    sizes = frequent, coding.shards, totals["tokens"], totals["distinct"]
+    return KatzModel(grams, contexts, frequent_words, frequencies, *sizes)
 
 
 @in_bulk
@@ -172,8 +190,10 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     `score` is the log10 probability of the text, always finite, and `base_score` that under single words with add-one
     smoothing. Under a model fitted to nothing, both are 0.
     """
-    texts, constants = texts_by_id(docs), model.constants
-    asked = _down_to_shards(texts.mapInArrow(partial(_requests, constants.coding), _BATCHES), constants.coding)
+    coding = _Coding(len(model.frequencies), model.shards, model.frequent_words)
+    frequent_contexts = _Frequent(_most_frequent(model.contexts, model.frequent))
+    constants = _Constants(coding, frequent_contexts, *_discounting(model.frequencies, model.tokens))
+    asked = _down_to_shards(texts_by_id(docs).mapInArrow(partial(_requests, coding), _BATCHES), coding)
     busy = lookup_side(model.grams.where("copies > 1").select("shard", "copies"))
     any_copy = F.zeroifnull(F.pmod(F.xxhash64("records"), "copies")).alias("copy")
     requests = asked.join(busy, "shard", "left").select("shard", any_copy, F.lit(True).alias("asks"), "records")
@@ -189,6 +209,21 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     return totals.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
 
 
+def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows: those whose `count` reaches the lowest power of two that leaves no more."""
+    magnitude = F.floor(F.log2("count"))
+    # At most one row for each bit of a count.
+    sizes = table.groupBy(magnitude.alias("magnitude")).count().collect()
+    return table.where(magnitude.isin([low for low, _ in sizes if sum(n for size, n in sizes if size >= low) <= limit]))
+
+
+def _discounting(frequencies: list[list[int]], tokens: int) -> tuple[dict[int, np.ndarray], float, float]:
+    """The reductions for each length, the total that single words are divided by, and the count of an unknown word."""
+    taken = {size: reductions(np.array(seen)) for size, seen in enumerate(frequencies, 1)}
+    freed = float(taken[1] @ frequencies[0])
+    return taken, tokens + (not freed), freed or 1.0
+
+
 def _tokens(texts: pa.Array) -> Ragged:
     words = split_words(texts)
     return Ragged.of_lengths(np.insert(words.values | _SIGN_BIT, words.offsets[1:], _END), words.lengths + 1)
@@ -279,11 +314,11 @@ def _merge_grams(coding: _Coding, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
-def _frequencies(grams: DataFrame, order: int) -> dict[int, np.ndarray]:
+def _frequencies(grams: DataFrame, order: int) -> list[list[int]]:
     """For each length from 2, how many n-grams were seen once, twice and so on."""
     cells = [F.col("frequencies")[row][count] for row in range(order - 1) for count in range(MAX_DISCOUNTED + 2)]
     totals = grams.agg(*(F.zeroifnull(F.sum(cell)) for cell in cells)).first()
-    return dict(enumerate(np.reshape(totals, (order - 1, -1)), 2))
+    return np.reshape(totals, (order - 1, -1)).tolist()
 
 
 @keeps_only_result

@@ -8,7 +8,7 @@ import pytest
 
 from pricelens.llm import language_model
 from pricelens.llm.good_turing import reductions
-from pricelens.llm.language_model import fit, score
+from pricelens.llm.language_model import KatzModel, fit, score
 from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, untidy, words_of
 
@@ -84,12 +84,15 @@ def test_discounts_free_as_much_as_was_seen_once():
     assert reductions(np.array([0, 0, 4, 0, 0, 0, 0])).tolist() == [0, 0.5, 0.5, 0.5, 0.5, 0.5, 0]
 
 
-def test_held_out_text_scores_above_its_shuffled_words(spark):
+def test_a_saved_model_scores_held_out_text_above_its_shuffled_words(spark, tmp_path):
     random = Random(2)
     phrases = [prose(random, 6) for _ in range(60)]
     *training, held_out = (" ".join(random.choices(phrases, k=20)) for _ in range(40))
     shuffled = " ".join(random.sample(held_out.split(), 120))
-    rows = score(documents(spark, [held_out, shuffled]), fit(documents(spark, training))).orderBy("doc_id").collect()
+    model, texts = fit(documents(spark, training)), documents(spark, [held_out, shuffled])
+    model.save(str(tmp_path))
+    rows = sorted(score(texts, KatzModel.load(spark, str(tmp_path))).collect())
+    assert_rows(score(texts, model), rows)
     assert rows[0].score > rows[0].base_score == pytest.approx(rows[1].base_score)
     assert rows[1].base_score > rows[1].score
 
