@@ -27,7 +27,10 @@ _MARKED_SECTION, _ENDLESS_REFERENCE = re.compile(r"<!\["), re.compile(r"&#[0-9]{
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a block of text with the tag TEXT. `names` holds an element's class, id and role."""
+    """An element, or a block of text with the tag TEXT.
+
+    `names` holds the class, id and role of the element, or of an inline element that wraps the whole block.
+    """
 
     tag: str
     parent: int
@@ -53,6 +56,7 @@ class _TreeBuilder(HTMLParser):
         self._depths_of: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._link_depth = 0
+        self._wrapper_tag = self._wrapper_names = ""
         self._hiding_tag, self._hiding_count, self._hidden_from = "", 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -61,10 +65,13 @@ class _TreeBuilder(HTMLParser):
                 self._end_block()
             return
         attributes = dict(attrs)
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+        if names and tag in _INLINE and not self._pieces and not self._wrapper_tag:
+            self._wrapper_tag, self._wrapper_names = tag, names
         if tag == "a" and "href" in attributes:
             self._link_depth = len(self._open)
         elif tag not in _INLINE and tag not in _UNSEEN:
-            self._open_block(tag, " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))))
+            self._open_block(tag, names)
         if self._hiding_count:
             self._hiding_count += tag == self._hiding_tag
         elif tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
@@ -73,6 +80,8 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self._hiding_count and tag == self._hiding_tag:
             self._hiding_count -= 1
+        if tag == self._wrapper_tag:
+            self._wrapper_tag = ""
         if tag == "a":
             self._link_depth = 0
         elif self._depths_of[tag]:
@@ -81,10 +90,14 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._hiding_count:
-            self._pieces.append(data)
-            if self._link_depth:
-                self._link_chars += len(data.strip())
+        is_blank = data.isspace()
+        if self._hiding_count or is_blank and not self._pieces:
+            return
+        self._pieces.append(data)
+        if self._link_depth:
+            self._link_chars += len(data.strip())
+        if not is_blank and not self._wrapper_tag:
+            self._wrapper_names = ""
 
     def close(self) -> None:
         super().close()
@@ -95,8 +108,10 @@ class _TreeBuilder(HTMLParser):
         if self._hiding_count:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.nodes.append(Node(TEXT, self._open[-1], len(self._open), "", text, min(self._link_chars, len(text))))
+            link_chars = min(self._link_chars, len(text))
+            self.nodes.append(Node(TEXT, self._open[-1], len(self._open), self._wrapper_names, text, link_chars))
         self._pieces, self._link_chars = [], 0
+        self._wrapper_tag = self._wrapper_names = ""
 
     def _open_block(self, tag: str, names: str) -> None:
         self._end_block()

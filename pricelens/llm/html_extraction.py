@@ -30,18 +30,20 @@ _FEATURE_BUCKETS = 1 << 15
 # A page has no main text if none of its blocks reaches this probability.
 _LEAST_CHANCE = 0.15
 # Words that site builders put in class, id and role attributes, by what they suggest.
-_NAME_HINTS = {
-    "comments": "comment comments commentlist discussion disqus feedback replies reply respond responses reviews",
-    "clutter": "ad ads adsense adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
-    " byline complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr legal login masthead"
-    " menu meta modal nav navbar navigation newsletter notice pager pagination popular popup promo rail recommended"
-    " related search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar"
-    " trending widget",
-    "header": "head header top",
-    "content": "article body content entry main post prose story text",
-}
-_HINT_OF = {word: hint for hint, words in _NAME_HINTS.items() for word in words.split()}
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_HINTS = re.compile(
+    r"""(?P<comments> \w*comment(?!ary)\w* | cmts? | discuss\w* | disqus | feedback | repl(?:y|ies) | respond
+          | responses | reviews)
+      | (?P<clutter> ad(?:box|slot|unit|v)? | ads\w* | advert\w* | alert | announcement | aside | \w*banner\w*
+          | \w*crumbs? | byline | complementary | consent | contentinfo | cookie\w* | copyright | dialog | disclaimer
+          | foot | \w*footer\w* | gdpr | legal | login | masthead | \w*menu\w* | meta | modal | \w*nav | navbar
+          | navigation | newsletter | notice | notification | pager | pagination | paywall | popular | popup | promo\w*
+          | rail | recommended | related | search | share | sharing | side | \w*sidebar\w* | signup | skip | social
+          | sponsor\w* | subscri\w* | tags | teaser | toolbar | topbar | trending | widgets?)
+      | (?P<header> head | header | top)
+      | (?P<content> article | body | content | entry | main | post | prose | story | text)""",
+    re.VERBOSE,
+)
+_NAME_WORD = re.compile("[A-Z]?[a-z]{1,40}|[A-Z]{1,40}(?![a-z])")
 # Elements that the model treats alike, and those that it knows singly; all others count as "div".
 _TAG_GROUPS = {
     "subheading": "h2 h3 h4 h5 h6",
@@ -154,7 +156,8 @@ def _level(group: str) -> str:
 def _hints(node: Node) -> tuple[str, ...]:
     if not node.names:
         return ()
-    return tuple(sorted({_HINT_OF.get(word.lower(), "") for word in _NAME_WORD.findall(node.names)} - {""}))
+    matches = (_NAME_HINTS.fullmatch(word.lower()) for word in _NAME_WORD.findall(node.names))
+    return tuple(sorted({match.lastgroup for match in matches if match}))
 
 
 def _is_margin(group: str, hints: tuple[str, ...]) -> bool:

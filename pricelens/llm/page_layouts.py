@@ -63,7 +63,8 @@ class _Site:
         else:
             middle = left + (self._part("main", centre) if self._chance(0.5) else centre) + right
         bottom = margin(0.2, self._comments, self._advert) + self._some(0.8, self._footer) + margin(0.2, self._notice)
-        return f"<html><body>{self._wrapped(top + self._wrapped(middle) + bottom)}</body></html>"
+        body = self._wrapped(top + self._wrapped(middle) + bottom)
+        return f"<body><form>{body}</form></body>" if self._chance(0.04) else f"<body>{body}</body>"
 
     def _article(self) -> str:
         heading = "h1" if self._chance(0.8) else "h2"
@@ -169,6 +170,8 @@ class _Site:
         if self._style == "named":
             tag = "div"
         speaks_for_itself = tag != "div" and not part.startswith("comment") and self._chance(0.7)
+        if tag == "div" and "<" not in inner:
+            tag = self._random.choice(["div", "div", "p", "span"])
         return f'<{tag} class="{"" if speaks_for_itself else self._random.choice(names)}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:

@@ -32,6 +32,10 @@ EXPECTED = {
     f'<p>{LONG}?</p></div><div class="cookie-bar">We use cookies.</div>': f"{LONG}\nok\n{LONG}?",
     f'<div><a href="/1">A</a> <a href="/2">B</a></div><div><h2>Title</h2><p>{LONG}</p><p>ok</p><p>{LONG}!</p></div>'
     "<div><div><b>kim</b><p>I strongly disagree.</p></div></div><div>(c) Us</div>": f"Title\n{LONG}\nok\n{LONG}!",
+    f'<form><div class="topnav">Home</div><div><h1>Title</h1><p><span class="tags">All</span> {LONG}</p>'
+    f'<span class="adsbygoogle">Buy it.</span><p class="sponsored">Or this.</p><p>{LONG}</p></div></form>': (
+        f"Title\nAll {LONG}\n{LONG}"
+    ),
     "<article>" + f"<p>{LONG}" * 20_000: "\n".join([LONG] * 20_000),
     "<div>" * 3_000 + f"<p>{LONG}": LONG,
 }
