@@ -10,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import presets
-from pricelens.jobs import incremental, ingest, layers, ledgers, studies
+from pricelens.jobs import incremental, ingest, layers, ledgers, markets, restate, studies
 from pricelens.jobs.refresh import STAGES, refresh, run_report
 from pricelens.operators.comparison import ISLAND_GROUPS
 from pricelens.operators.enrichment import basket_index, enrich_prices
@@ -24,7 +24,7 @@ from pricelens.sources.landing import land_deliveries
 from pricelens.sources.rate_files import read_rate_history
 from pricelens.sources.workbooks import INDEX_WORKBOOKS
 from pricelens.storage.scratch import lookup_side
-from pricelens.storage.tables import Warehouse, superseded_versions
+from pricelens.storage.tables import Store, Warehouse, superseded_versions
 from pricelens.streaming import prices as price_streams
 from pricelens.streaming.inbox import watch
 from pricelens.streaming.rates import update_rate_history
@@ -99,6 +99,27 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     log.info("exported to %s", write_export(rows, args.export))
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer a SQL query from the published tables of a warehouse."""
+    Warehouse(spark, args.warehouse).register_views()
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Carry a warehouse's index and rates into a table of enriched prices, which the first call fills from silver."""
+    silver = Warehouse(spark, args.warehouse).silver
+    prices, index, rates = map(silver.read, (layers.PRICES, layers.INDEX, layers.RATES))
+    if restate.enriched_table(spark, args.table).parts():
+        _deliver(restate.restate(basket_index(index), rates, args.table), args.output)
+    else:
+        restate.start_enriched_table(enrich_prices(prices, lookup_side(basket_index(index)), rates), args.table)
+
+
+def _market_history(spark: SparkSession, args: Namespace) -> None:
+    """Store the dated versions of every market, and the silver prices with their version."""
+    markets.build_market_history(Warehouse(spark, args.warehouse).silver.read(layers.PRICES), Store(spark, args.output))
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the version folders that nothing refers to any more."""
     for path in superseded_versions(spark, args.folder):
@@ -165,9 +186,12 @@ def _stream_rate_history(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on an archive."""
-    result = args.name(spark, args.archive)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(args.name(spark, args.archive), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -193,6 +217,7 @@ _ARGUMENTS = {
     "history": "CSV file or folder of the rate history to start from",
     "folder": "a layer of a warehouse, a report, an export or a table",
     "output": "folder to write to",
+    "statement": "a query that names tables such as fact_prices",
 }
 
 
@@ -220,6 +245,9 @@ def _parser() -> ArgumentParser:
     monthly.add_argument("--positive-rates", action="store_true", help="drop exchange rates up to zero")
     monthly.add_argument("--quarantine", action="store_true", help="set aside what would fail the assertions")
     command("check", _check, "warehouse")
+    command("sql", _sql, "warehouse", "statement", "--output")
+    command("restate", _restate, "warehouse", "table", "--output")
+    command("market-history", _market_history, "warehouse", "output")
     exporting = command("export", _export, "warehouse", "export")
     exporting.add_argument("--unchecked", action="store_true", help="export all silver prices, enriched, instead")
     rates = command("rate-study", _rate_study, "export", "report")

@@ -2,11 +2,12 @@ import pytest
 
 from pricelens.cli import main
 from pricelens.jobs.incremental import current_prices
+from pricelens.jobs.markets import versions_with_counts
 from pricelens.plans import prices_sql
 from pricelens.sources.archive import read_table
 from pricelens.storage.tables import BatchTable, PartitionedTable, Store
 from tests.building import TAG_ROW, reports, sound_raw_files, workbook, write_files
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -33,6 +34,22 @@ def test_from_raw_files_to_reports(spark, cli, tmp_path):
     assert PartitionedTable(spark, str(tmp_path / "gaps")).read().first().avg_gap == -60
 
 
+def test_sql_market_history_and_a_late_rate(spark, cli, tmp_path):
+    write_files(tmp_path / "raw", sound_raw_files())
+    assert cli("refresh @warehouse --raw @raw --rules philippines") == 0
+    question = "SELECT max(price_php) FROM fact_prices"
+    assert main(["sql", f"{tmp_path}/warehouse", question, "--output", f"{tmp_path}/answer"], spark) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [(63.0,)])
+    assert cli("market-history @warehouse @history") == 0
+    assert versions_with_counts(Store(spark, f"{tmp_path}/history")).first().n_prices == 24
+
+    assert cli("restate @warehouse @enriched") == 0
+    write_files(tmp_path / "raw", {"rates/history/late.csv": "header\n2018-02-01,2018,2,Feb,41,20,file"})
+    assert cli("refresh @warehouse --raw @raw --rules philippines --stop-after silver") == 0
+    assert cli("restate @warehouse @enriched --output @changed") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/changed").select("old_rate", "price_usd_current_rate"), [(51.0, 1.0)])
+
+
 def test_faults_and_errors_give_a_failure_status(cli, tmp_path):
     write_files(tmp_path / "raw", sound_raw_files() | {"prices/untagged.csv": "date,value\n2020-01-15,3\n"})
     assert cli("ingest @warehouse --raw @raw") == 1
