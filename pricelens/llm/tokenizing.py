@@ -1,5 +1,6 @@
 """Token ids of whole texts from a `tokenizers` vocabulary file."""
 
+import codecs
 import hashlib
 import json
 import os
@@ -22,7 +23,8 @@ _MEMO_SLOTS, _MEMO_IDS = 1 << 21, 1 << 22
 _MEMO_ENTRY = np.dtype([("key", np.int64), ("start", np.int32), ("length", np.int32)])
 # A word that the byte-level splitter leaves whole, and how it spells bytes: the unprintable ones count on from 256.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
-_BYTE_SPELLING = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -88,7 +90,7 @@ class Encoder:
 
     def _word_ids(self, word: bytes) -> list[int]:
         if _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_SPELLING))]
+            return [token.id for token in self._merge(codecs.charmap_decode(word, "strict", _BYTE_SPELLING)[0])]
         return self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
 
     def _remember(self, keys: np.ndarray, ids: list[list[int]]) -> np.ndarray:
@@ -106,7 +108,8 @@ def _splits_at_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     # Added tokens must neither span a cut nor hide inside a plain word.
-    apart = all(re.fullmatch(r"<[^\s.,]*>", token["content"]) and not token["rstrip"] for token in definition["added_tokens"])
+    added = definition["added_tokens"]
+    apart = all(re.fullmatch(r"<[^\s.,]*>", token["content"]) and not token["rstrip"] for token in added)
     return plain and apart and not definition.get("normalizer")
 
 
