@@ -26,6 +26,8 @@ _NEUTRAL_FEATURES = 100
 # The shared hash of all pairs of twice the same word, so that stuttering is recognised in unseen words too.
 _STUTTER = 1
 
+_Bag = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Features:
@@ -104,8 +106,8 @@ def fit_classifier(
     chosen = present.orderBy(F.xxhash64("doc_id", "label")).limit(training.max_examples)
     examples = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").drop("doc_id")
     sample = training_sample(examples, "text", training.max_examples, training.max_bytes)
-    bags = [bag for part in text_slices(sample.to_batches(), _SLICE_BYTES) for bag in _bags(features, part["text"])]
-    return _descend(bags, sample["label"].to_numpy(), features, training)
+    bags = (bag for part in text_slices(sample.to_batches(), _SLICE_BYTES) for bag in _bags(features, part["text"]))
+    return _descend(_in_two_buffers(bags), sample["label"].to_numpy(), features, training)
 
 
 def classify(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.5) -> DataFrame:
@@ -127,16 +129,25 @@ def _chances(features: Features, margins: np.ndarray, bias: float, texts: pa.Arr
     return (1 + np.tanh((total / count + bias) / 2)) / 2
 
 
-def _bags(features: Features, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bags(features: Features, texts: pa.Array) -> Iterator[_Bag]:
     """Each text's distinct buckets and their weights in its mean."""
     for kinds in zip(*(buckets.rows() for buckets in features.of(texts)), strict=True):
         buckets, counts = np.unique(np.concatenate(kinds, dtype=np.int32, casting="unsafe"), return_counts=True)
         yield buckets, (counts / (counts.sum() + _NEUTRAL_FEATURES)).astype(np.float32)
 
 
-def _descend(
-    bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, features: Features, training: Training
-) -> SubwordClassifier:
+def _in_two_buffers(bags: Iterator[_Bag]) -> list[_Bag]:
+    """The same bags. Unlike thousands of small arrays, large buffers go back to the system once they are freed."""
+    all_buckets, all_weights, lengths = bytearray(), bytearray(), []
+    for buckets, weights in bags:
+        all_buckets += buckets.data
+        all_weights += weights.data
+        lengths.append(len(buckets))
+    buffers = np.frombuffer(all_buckets, np.int32), np.frombuffer(all_weights, np.float32)
+    return list(zip(*(Ragged.of_lengths(values, lengths).rows() for values in buffers), strict=True))
+
+
+def _descend(bags: list[_Bag], labels: np.ndarray, features: Features, training: Training) -> SubwordClassifier:
     """Minimise the cross-entropy one example at a time, with step sizes that fall linearly to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << features.bucket_bits, training.dimensions), np.float32)

@@ -51,4 +51,4 @@ def training_sample(rows: DataFrame, text: str, max_rows: int, max_bytes: int) -
             chosen.append(draw)
             room -= size
     wanted = rows.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    return drawn.join(F.broadcast(wanted), "draw").toArrow().sort_by("draw").drop_columns("draw")
+    return drawn.join(F.broadcast(wanted), "draw").orderBy("draw").drop("draw").toArrow()
