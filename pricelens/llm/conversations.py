@@ -6,13 +6,14 @@ the message that it quotes at the lowest level, and otherwise the one before it.
 gives a thread; every later answer opens a thread of its own.
 
 No step gathers a conversation: messages are numbered by a range sort and threads are followed by pointer doubling.
+Texts are parsed where they lie and stored once; all of that work is done on numbers and hashes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.bulk import in_bulk
-from pricelens.storage.scratch import LoopScratch, keeps_only_result, lookup_side, materialize, measure
+from pricelens.storage.scratch import LoopScratch, keeps_only_result, lookup_side, materialize, measure, weigh
 
 _QUOTE_MARKS = r"\A(?:[ \t]*+>)++"
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:\n]{0,80}:\s*\z"
@@ -21,7 +22,6 @@ _MESSAGE = ["conv", "message_no"]
 
 
 @in_bulk
-@keeps_only_result
 def link_replies(messages: DataFrame, min_passage_chars: int = 3) -> DataFrame:
     """One row per message (conv_id, turn, role, text), with `text` free of quotes and of the lines that announce them.
 
@@ -29,20 +29,14 @@ def link_replies(messages: DataFrame, min_passage_chars: int = 3) -> DataFrame:
     (whether a quote showed that), `quote_depth` (its deepest level), `thread` (the message_no that opens its thread)
     and `position` (its place there).
 
-    Equal rows count once. Messages that share a turn are ordered by a hash of their content, those without a turn come
-    last, and those without a conv_id form one conversation. A null text is empty. ">" in fenced code is no quote. A
-    quote that no earlier message said is removed all the same. Among several quoted messages, the one with the most
-    quoted characters wins, then the latest.
+    Equal rows count once. Messages that share a turn are told apart and ordered by a hash of their content, those
+    without a turn come last, and those without a conv_id form one conversation. A null text is empty. ">" in fenced
+    code is no quote. A quote that no earlier message said is removed all the same. Among several quoted messages, the
+    one with the most quoted characters wins, then the latest.
     """
-    numbered = _numbered(materialize(_parsed(_in_order(messages), min_passage_chars)))
-    replies = materialize(
-        numbered.select(_MESSAGE)
-        .join(_quoted_messages(numbered), _MESSAGE, "left")
-        .selectExpr(*_MESSAGE, "coalesce(quoted, nullif(message_no - 1, -1)) reply_to", "quoted IS NOT NULL by_quote")
-    )
-    placed = numbered.join(lookup_side(replies.join(_threads(replies), _MESSAGE)), _MESSAGE)
+    parsed = materialize(_parsed(_identified(messages), min_passage_chars), compression="zstd")
     added = ("message_no", "reply_to", "by_quote", "quote_depth", "thread", "position")
-    return placed.select("conv.conv_id", "turn", "role", "text", *added)
+    return parsed.join(lookup_side(_placements(parsed)), "row").select("conv_id", "turn", "role", "text", *added)
 
 
 def transcripts(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
@@ -63,30 +57,48 @@ def transcripts(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
     )
 
 
-def _in_order(messages: DataFrame) -> DataFrame:
-    """The distinct messages in sorted ranges, each with its `range` and a `place` that counts on within that."""
+def _identified(messages: DataFrame) -> DataFrame:
+    """Add a `digest` of each message's content and a unique `row`, which is stable once the table is written."""
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     tidy = messages.select("conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), text)
+    return tidy.withColumns({"digest": F.xxhash64("role", "text"), "row": F.monotonically_increasing_id()})
+
+
+@keeps_only_result
+def _placements(parsed: DataFrame) -> DataFrame:
+    """(row, message_no, reply_to, by_quote, thread, position) for one row of each distinct message."""
+    numbers = weigh(_numbers(parsed))
+    quoted = _quoted_messages(parsed.join(numbers.as_join_side(), "row"))
+    reply = ("coalesce(quoted, nullif(message_no - 1, -1)) reply_to", "quoted IS NOT NULL by_quote")
+    replies = materialize(numbers.table.join(quoted, _MESSAGE, "left").selectExpr("row", *_MESSAGE, *reply))
+    return replies.join(_threads(replies), _MESSAGE).drop("conv")
+
+
+def _numbers(parsed: DataFrame) -> DataFrame:
+    """(row, conv, message_no) of the distinct messages; `conv` numbers the conversation, even one without an id.
+
+    A message's number is its place within a sorted range plus its conversation's messages in the ranges before it.
+    """
     order = ["conv_id", F.asc_nulls_last("turn"), "digest"]
-    return (
-        tidy.distinct()
-        .withColumn("digest", F.xxhash64("role", "text"))
+    places = materialize(
+        parsed.groupBy("conv_id", "turn", "digest")
+        .agg(F.min("row").alias("row"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+        .select("conv_id", "row", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place"))
     )
-
-
-def _numbered(messages: DataFrame) -> DataFrame:
-    """Add `message_no`: the place within a range plus the conversation's messages in the ranges before it."""
-    ranges = messages.groupBy("conv", "range").agg(F.count("*").alias("messages"), F.min("place").alias("first"))
-    earlier = F.sum("messages").over(Window.partitionBy("conv").orderBy("range")) - F.col("messages")
-    shifts = lookup_side(ranges.select("conv", "range", (earlier - F.col("first")).alias("shift")))
-    return messages.join(shifts, ["conv", "range"]).withColumn("message_no", F.col("place") + F.col("shift"))
+    ranges = places.groupBy("conv_id", "range").agg(F.count("*").alias("messages"), F.min("place").alias("first"))
+    so_far = Window.partitionBy("conv_id").orderBy("range")
+    shift = F.sum("messages").over(so_far) - F.col("messages") - F.col("first")
+    # As a struct, the key joins even where the id is null.
+    stretch = F.struct("conv_id", "range").alias("stretch")
+    shifts = lookup_side(ranges.select(stretch, F.min("first").over(so_far).alias("conv"), shift.alias("shift")))
+    shifted = places.select(stretch, "row", "place").join(shifts, "stretch")
+    return shifted.selectExpr("row", "conv", "place + shift AS message_no")
 
 
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
-    """Each message's own `text` and its `passages` by level. As a struct, `conv` joins even where the id is null."""
+    """Each message with its own `text`, the passages that it `said`, and its `quotes`: passages by level."""
 
     def line(text: Column, is_code: Column) -> Column:
         marks = F.when(is_code | ~text.contains(">"), "").otherwise(F.regexp_extract(text, _QUOTE_MARKS, 0))
@@ -103,9 +115,12 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
         is_suspect = (following["level"] > current["level"]) & F.rtrim(current["text"]).endswith(":")
         return F.when(is_suspect, ~current["text"].rlike(_ATTRIBUTION)).otherwise(True)
 
-    def of_level(level: Column) -> Column:
+    def passages(level: Column) -> Column:
         text = F.array_join(F.transform("lines", lambda at: F.when(at["level"] == level, at["text"])), "\n", "")
-        return F.struct(level.alias("level"), _passages(text, min_chars).alias("passages"))
+        return _passages(text, min_chars)
+
+    def quote(level: Column) -> Column:
+        return F.struct(level.alias("level"), passages(level).alias("passages"))
 
     between_fences = F.split(F.concat(F.lit("\n"), F.regexp_replace("text", "\r\n?", "\n")), "\n(?=```)")
     own_text = F.array_join(F.filter("lines", lambda at: at["level"] == 0)["text"], "\n")
@@ -113,11 +128,11 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
         messages.withColumn("lines", F.flatten(F.transform(between_fences, lines)))
         .withColumn("lines", F.filter("lines", is_no_attribution))
         .select(
-            F.struct("conv_id").alias("conv"),
-            *("range", "place", "turn", "role"),
+            *("row", "conv_id", "turn", "digest", "role"),
             F.btrim(F.regexp_replace(own_text, "\n\n\n+", "\n\n"), F.lit(" \t\n")).alias("text"),
             F.array_max("lines.level").alias("quote_depth"),
-            F.transform(F.array_distinct("lines.level"), of_level).alias("passages"),
+            passages(F.lit(0))["passage"].alias("said"),
+            F.transform(F.array_remove(F.array_distinct("lines.level"), 0), quote).alias("quotes"),
         )
     )
 
@@ -141,9 +156,8 @@ def _passages(text: Column, min_chars: int) -> Column:
 
 def _quoted_messages(messages: DataFrame) -> DataFrame:
     """(conv, message_no, quoted). Each passage has one original, so a common phrase cannot multiply rows."""
-    levels = messages.select(*_MESSAGE, F.inline("passages"))
-    passages = levels.select(*_MESSAGE, "level", F.inline("passages"))
-    quotes, said = passages.where("level > 0"), passages.where("level = 0")
+    said = messages.select(*_MESSAGE, F.explode("said").alias("passage"))
+    quotes = messages.select(*_MESSAGE, F.inline("quotes")).select(*_MESSAGE, "level", F.inline("passages"))
     originals = materialize(said.groupBy("conv", "passage").agg(F.min("message_no").alias("quoted")))
     return (
         quotes.join(originals.hint("merge"), ["passage", "conv"])

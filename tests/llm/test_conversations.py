@@ -49,6 +49,19 @@ def test_quotes_decide_the_order_and_vanish_without_any_python(spark, monkeypatc
     assert plans and not any(name in plan for plan in plans for name in ("Python", "Pandas", "Arrow"))
 
 
+def test_linking_stores_the_texts_once_and_never_shuffles_them(spark, monkeypatch):
+    plans, store = [], scratch._store
+
+    def recording(df, path, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, path, **options)
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    link_replies(messages(spark, CHAT * 2))
+    (with_texts,) = (plan for plan in plans if "text#" in plan)
+    assert "Exchange" not in with_texts
+
+
 def test_nulls_ties_and_very_long_messages(spark):
     long = "A line.\n" * 20_000 + "The end."
     rows = [(None, None, None, None), (None, 5, "user", long), (None, 9, "user", ">" * 5_000 + " the end\nok")]
