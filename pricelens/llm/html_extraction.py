@@ -12,6 +12,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,13 @@ _NAME_HINTS = re.compile(
       | (?P<content> article | body | content | entry | main | post | prose | story | text)""",
     re.VERBOSE,
 )
+# Headings that announce readers' comments, and the openings of a legal line.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments|responses|replies|leave a (?:comment|reply)|kommentare|commentaires|comentarios)"
+    r"[\d\W]*",
+    re.IGNORECASE,
+)
+_LEGAL_OPENINGS = ("©", "(c) ", "Copyright ©", "All rights reserved")
 _NAME_WORD = re.compile("[A-Z]?[a-z]{1,40}|[A-Z]{1,40}(?![a-z])")
 # Elements that the model treats alike, and those that it knows singly; all others count as "div".
 _TAG_GROUPS = {
@@ -133,7 +141,9 @@ def _forest(pages: Sequence[list[Node]]) -> Forest:
     return Forest(np.array(parents), np.array(depths), levels[kinds], features)
 
 
-def _features(group: str, hints: tuple, place: str, share: int, links: int, length: int, note: str) -> list[str]:
+def _features(
+    group: str, hints: tuple, place: str, region: str, share: int, links: int, length: int, note: str
+) -> list[str]:
     level = _level(group)
     return [
         *(group, place, f"{group} {place}", f"{group} {note}", f"{group} links {links}"),
@@ -141,6 +151,7 @@ def _features(group: str, hints: tuple, place: str, share: int, links: int, leng
         f"{level} {place} {note}",
         f"{level} {place} links {links}",
         f"{level} {place} margin {_is_margin(group, hints)}",
+        *(f"in {region}", f"{group} in {region}", f"{level} in {region} {place}", f"{level} in {region} links {links}"),
         *(f"{hint} {detail}" for hint in hints for detail in ("", place, note)),
     ]
 
@@ -160,6 +171,17 @@ def _hints(node: Node) -> tuple[str, ...]:
     return tuple(sorted({match.lastgroup for match in matches if match}))
 
 
+def _headed_as_comments(nodes: list[Node]) -> Iterator[int]:
+    """The boxes that open with a heading such as "3 Comments"."""
+    for box, (heading, text) in enumerate(pairwise(nodes[2:]), 1):
+        if heading.parent == box and _group(heading) == "subheading" and _COMMENTS_HEADING.fullmatch(text.text):
+            yield box
+
+
+def _wording(text: str) -> str:
+    return "legal" if text.startswith(_LEGAL_OPENINGS) else "sentence" if text.endswith((".", "!", "?")) else "plain"
+
+
 def _is_margin(group: str, hints: tuple[str, ...]) -> bool:
     return group in _MARGINS or "comments" in hints or "clutter" in hints
 
@@ -168,16 +190,19 @@ def _traits(nodes: list[Node]) -> Iterator[tuple]:
     """The arguments of `_features` for each node."""
     groups = list(map(_group, nodes))
     hints = list(map(_hints, nodes))
+    for index in _headed_as_comments(nodes):
+        hints[index] = ("comments",)
     chars = _subtree_sums(nodes, [len(node.text) for node in nodes])
     links = _subtree_sums(nodes, [node.link_chars for node in nodes])
     headlines = _subtree_sums(nodes, [node.tag == "h1" for node in nodes])
     landmark = _densest_container(nodes, groups, hints, headlines)
     places = _places(nodes, landmark, headlines[landmark] > 0 or groups[landmark + 1 : landmark + 2] == ["subheading"])
+    regions = _regions(nodes, groups, hints, places, headlines)
     for index, node in enumerate(nodes):
-        note = "sentence" if node.text.endswith((".", "!", "?")) else "headline" if headlines[index] else "plain"
+        note = "headline" if headlines[index] else _wording(node.text)
         share, linked = chars[index] / (chars[0] or 1), links[index] / (chars[index] or 1)
         steps = bisect(_SHARE_STEPS, share), bisect(_LINK_STEPS, linked), bisect(_LENGTH_STEPS, chars[index])
-        yield groups[index], hints[index], places[index], *steps, note
+        yield groups[index], hints[index], places[index], regions[index], *steps, note
 
 
 def _subtree_sums(nodes: list[Node], values: list) -> list:
@@ -188,15 +213,20 @@ def _subtree_sums(nodes: list[Node], values: list) -> list:
 
 def _densest_container(nodes: list[Node], groups: list[str], hints: list[tuple], headlines: list[int]) -> int:
     """The container with the most unlinked text in several blocks, favouring marked ones: a landmark for features."""
-    container, trust = [0] * len(nodes), [1.0] * len(nodes)
+    texts = _subtree_sums(nodes, [int(node.tag == TEXT) for node in nodes])
+    container, whole, trust = [0] * len(nodes), [0] * len(nodes), [1.0] * len(nodes)
     mass, blocks = Counter({0: 0.0}), Counter()
     for index, node in enumerate(nodes[1:], 1):
-        container[index] = own = index if groups[index] in _CONTAINERS else container[node.parent]
-        trust[index] = _trust(groups[index], hints[index], headlines[index] > 0, trust[node.parent])
+        group, outer = groups[index], container[node.parent]
+        container[index] = index if group in _CONTAINERS else outer
+        # Sections, boxes around a single block, and the boxes inside either are parts of a larger whole.
+        is_part = group == "section" or texts[index] == 1 or whole[outer] != outer and not headlines[outer]
+        whole[index] = index if group in ("article", "main") or group in _CONTAINERS and not is_part else whole[outer]
+        trust[index] = _trust(group, hints[index], headlines[index] > 0, trust[node.parent])
         if node.link_chars < len(node.text) / 2:
-            # A box of bare text is a paragraph, and a section is part of something larger.
-            is_part = own and (own == node.parent or groups[own] == "section")
-            for holder, share in [(own, 1), (container[nodes[own].parent], 0.7)][: 1 + is_part]:
+            # A box of bare text is a paragraph.
+            larger = whole[container[nodes[outer].parent]] if outer and outer == node.parent else whole[outer]
+            for holder, share in {larger: 0.7, outer: 1}.items():
                 mass[holder] += share * (len(node.text) - node.link_chars) * trust[index]
                 blocks[holder] += 1
     return max(mass, key=lambda index: mass[index] * min(blocks[index], 5) * (4 if headlines[index] and index else 1))
@@ -212,22 +242,52 @@ def _trust(group: str, hints: tuple[str, ...], has_headline: bool, inherited: fl
 
 
 def _places(nodes: list[Node], landmark: int, titled: bool) -> list[str]:
-    """Where each node stands relative to the landmark, which is more often the whole article if it is `titled`."""
+    """Where each node stands relative to the landmark, which is more often the whole article if it is `titled`.
+
+    Siblings with the landmark's tag and names continue it, as where an advert divides an article.
+    """
     places = [""] * len(nodes)
     places[landmark], index = "landmark", nodes[landmark].parent
     while index >= 0:
         places[index], index = "above", nodes[index].parent
+    mark = nodes[landmark]
     for index, node in enumerate(nodes):
+        if node.names and (node.parent, node.tag, node.names) == (mark.parent, mark.tag, mark.names):
+            places[index] = "landmark" if index == landmark else "twin"
         if not places[index]:
             side = "before" if index < landmark else "after"
             if places[node.parent] == "above":
-                places[index] = f"just {side}" if node.parent == nodes[landmark].parent else side
+                places[index] = f"just {side}" if node.parent == mark.parent else side
                 places[index] += " titled" * titled
             else:
                 places[index] = "inside" if node.parent == landmark else places[node.parent]
     return places
 
 
+def _regions(
+    nodes: list[Node], groups: list[str], hints: list[tuple], places: list[str], headlines: list[int]
+) -> list[str]:
+    """What the markup around each node says: a margin covers all below it, as does a marked box with the landmark.
+
+    The innermost box with the landmark that is an <article> or has a headline is taken for the article. What lies
+    outside it is "beyond", and a <header> out there is a margin too.
+    """
+    path = {index for index, place in enumerate(places) if place in ("above", "landmark")}
+    article = max((index for index in path if groups[index] == "article" or headlines[index]), default=0)
+    regions = ["beyond" if article else "page"] * len(nodes)
+    for index, node in enumerate(nodes[1:], 1):
+        region = regions[node.parent]
+        if index not in path:
+            heads_page = region in ("page", "beyond") and groups[index] == "header" and "content" not in hints[index]
+            region = "margin" if heads_page or _is_margin(groups[index], hints[index]) else region
+        elif index >= article and (groups[index] in ("article", "main") or "content" in hints[index]):
+            region = "content" if region == "page" else "article"
+        elif index == article:
+            region = "titled"
+        regions[index] = region
+    return regions
+
+
 def _states(nodes: list[Node], text: str) -> list[int]:
     """The states that a page's wanted text implies. Of blocks with the same words, those amid wanted ones count."""
     wanted = Counter(" ".join(line.split()) for line in text.split("\n") if line.strip())

@@ -28,7 +28,7 @@ _PARTS = {
 }
 
 
-def example_pages(count: int = 600, seed: int = 0) -> Iterator[tuple[str, str]]:
+def example_pages(count: int = 1_000, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page and its main text."""
     random = Random(seed)
     for _ in range(count):
@@ -43,6 +43,7 @@ class _Site:
         self._random = random
         self._style = random.choice(["semantic", "semantic", "named", "named", "opaque"])
         self._paragraph_tag = random.choice(["p"] * 8 + ["div", "br"])
+        self._boxes_around_blocks = random.choice([0] * 8 + [1, 2])
         self._typical_words = random.choice([8, 25, 60])
         self.content: list[str] = []
 
@@ -73,14 +74,21 @@ class _Site:
         if "<h1>" in title and self._chance(0.25):
             title = self._part("title", title)
         if self._chance(0.2):
-            body = "".join(self._part("section", self._blocks(4)) for _ in range(self._random.randint(2, 4)))
+            body = self._times(2, 4, self._section)
         else:
             body = self._blocks(self._random.choice([1, 4, 12]))
         if self._chance(0.3):
+            title, body = ("", title + body) if self._chance(0.3) else (title, body)
             body = self._part("body", body)
+            if self._chance(0.4):
+                same_opening = body[: body.index(">") + 1]
+                body += f"{self._intrusion()}{same_opening}{self._blocks(4)}</div>"
         article = title + body + self._some(0.15, self._link_box, self._comments, self._footer)
         needs_no_box = self._style != "opaque" and body.startswith("<p>")
-        return article if needs_no_box and self._chance(0.12) else self._part("article", article)
+        return article if needs_no_box and self._chance(0.25) else self._part("article", article)
+
+    def _section(self) -> str:
+        return self._part("section", self._wrapped(self._wrapped(self._blocks(4))) + self._some(0.25, self._section))
 
     def _blocks(self, most: int) -> str:
         makers = [self._paragraph] * 10 + [self._subheading, self._list, self._quote, self._table, self._intrusion]
@@ -91,7 +99,8 @@ class _Site:
         if len(words) > 4 and self._chance(0.25):
             words[1:3] = [f'<a href="/x">{words[1]} {words[2]}</a>']
         text, tag = " ".join(words), self._paragraph_tag
-        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
+        block = f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
+        return "<div>" * self._boxes_around_blocks + block + "</div>" * self._boxes_around_blocks
 
     def _subheading(self) -> str:
         return f"<h2>{self._kept(1, 7, '')}</h2>{self._paragraph()}"
@@ -145,13 +154,16 @@ class _Site:
     def _comments(self) -> str:
         def comment() -> str:
             author = self._random.choice(["<b>{}</b>", '<div><a href="/user">{}</a></div>', "<h4>{}</h4>", ""])
-            return self._part("comment", author.format(self._words(1, 4)) + self._prose(4, 100))
+            said = author.format(self._words(1, 4)) + self._prose(4, 100)
+            return self._part("comment", said) if marks_each else f"<div>{said}</div>"
 
+        marks_each = self._chance(0.6)
         thread = self._some(0.7, self._label) + self._times(1, 6, comment)
         return self._part("comments", thread + self._some(0.3, self._form))
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(0.5, lambda: self._links(2)) + self._prose(3, 40))
+        text = f"&copy; {self._words(2, 12)}" if self._chance(0.4) else self._prose(3, 40)
+        return self._part("footer", self._some(0.5, lambda: self._links(2)) + text)
 
     def _links(self, most_words: int) -> str:
         links = [f'<a href="/x">{self._words(1, most_words)}</a>' for _ in range(self._random.randint(2, 7))]

@@ -75,6 +75,26 @@ def test_handwritten_pages(spark, model):
         assert found.split("\n") == wanted.split("\n")
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article>{title}{one}{two}<section id="comments"><div>{remark}</div><div>{remark}</div></section></article>',
+        '<div>{title}{one}{two}</div><div id="comments"><ol><li><div class="content">{remark}{remark}</div></ol></div>',
+        '<div id="main"><div class="post">{title}{one}{two}</div><div><h3>2 Comments</h3>{remark}{remark}</div></div>',
+        '{title}{one}{two}<div class="comments"><div>{remark}</div><div>{remark}</div></div>',
+        "<article>{title}<div><div>{one}</div></div><div><div>{two}</div></div></article>",
+        "<article>{title}<div>{one}</div><aside>{remark}{remark}</aside><div>{two}</div></article>",
+        "<main>{title}<section><div>{one}</div><section>{two}</section></section></main>",
+        '<main><div class="part">{title}{one}</div><div class="ad">{remark}</div><div class="part">{two}</div></main>',
+    ],
+)
+def test_divided_articles_stay_whole_and_nothing_below_a_margin_is_kept(spark, model, layout):
+    one, two = f"{LONG} {LONG} First.", f"{LONG} Second."
+    middle = layout.format(title="<h1>Title</h1>", one=f"<p>{one}</p>", two=f"<p>{two}</p>", remark=f"<p>{LONG}!</p>")
+    html = f'<header><nav><a href="/">Home</a></nav></header>{middle}<footer>&copy; Us</footer>'
+    assert extracted(spark, [html], model) == [f"Title\n{one}\n{two}"]
+
+
 def test_held_out_layouts(spark, model):
     htmls, texts = zip(*example_pages(300, seed=1))
     found, wanted = (set("\n".join(side).split("\n")) for side in (extracted(spark, htmls, model), texts))
