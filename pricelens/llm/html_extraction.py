@@ -136,9 +136,9 @@ def _forest(pages: Sequence[list[Node]]) -> Forest:
         depths += (node.depth for node in nodes)
         kinds += (kind_of.setdefault(traits, len(kind_of)) for traits in _traits(nodes))
     buckets = [[zlib.crc32(name.encode()) % _FEATURE_BUCKETS for name in _features(*traits)] for traits in kind_of]
-    features = Ragged.of_lengths(np.concatenate(buckets), list(map(len, buckets))).take(np.array(kinds))
+    features = Ragged.of_lengths(np.concatenate(buckets), list(map(len, buckets)))
     levels = np.array([_LEVELS.index(_level(group)) for group, *_ in kind_of])
-    return Forest(np.array(parents), np.array(depths), levels[kinds], features)
+    return Forest(np.array(parents), np.array(depths), levels[kinds], features, np.array(kinds))
 
 
 def _features(

@@ -14,12 +14,16 @@ from pricelens.llm.arrays import Ragged
 
 @dataclass(frozen=True)
 class Forest:
-    """Nodes with the index of their parent (-1 for a root), their depth, their kind of edge and their features."""
+    """Nodes with the index of their parent (-1 for a root), their depth, their kind of edge and their features.
+
+    Nodes that look alike share a row of `features`; `feature_rows` names that of each node.
+    """
 
     parents: np.ndarray
     depths: np.ndarray
     edge_kinds: np.ndarray
     features: Ragged
+    feature_rows: np.ndarray
 
     @cached_property
     def levels(self) -> list[np.ndarray]:
@@ -38,20 +42,20 @@ class TreeModel:
         """The probability of each state at each node, and of each pair of states at the edge above it."""
         evidence = np.column_stack(
             [Ragged(column[forest.features.values], forest.features.offsets).sums() for column in self.weights.T]
-        )
+        ).take(forest.feature_rows, axis=0)
         # Upward, each node tells its parent how well its subtree suits each parent state, and keeps P(own | parent).
         factors = np.exp(self.potentials)
         edges = np.zeros((len(evidence), *factors.shape[1:]))
         for nodes in reversed(forest.levels):
             joint = factors[forest.edge_kinds[nodes]] * _softmax(evidence[nodes])[:, None, :]
-            message = joint.sum(axis=2)
+            message = np.einsum("npc->np", joint)
             edges[nodes] = joint / message[:, :, None]
             np.add.at(evidence, forest.parents[nodes], np.log(message))
         # Downward, a root has heard everything, and each parent's marginal fixes those of its children.
         states = _softmax(evidence)
         for nodes in forest.levels:
             edges[nodes] *= states[forest.parents[nodes], :, None]
-            states[nodes] = edges[nodes].sum(axis=1)
+            states[nodes] = np.einsum("npc->nc", edges[nodes])
         return states, edges
 
 
@@ -64,11 +68,11 @@ def fit_tree_model(
     actual = np.eye(weights.shape[1])[labels]
     actual_edges = actual[forest.parents][:, :, None] * actual[:, None, :] * (forest.parents >= 0)[:, None, None]
     kinds = np.eye(len(potentials))[forest.edge_kinds]
-    owner = np.repeat(np.arange(len(labels)), forest.features.lengths)
     moments = [np.zeros((2, *values.shape)) for values in (weights, potentials)]
     for step in range(steps):
         states, edges = model.marginals(forest)
-        by_feature = [np.bincount(forest.features.values, gap[owner], len(weights)) for gap in (actual - states).T]
+        gaps = (np.bincount(forest.feature_rows, gap).repeat(forest.features.lengths) for gap in (actual - states).T)
+        by_feature = [np.bincount(forest.features.values, gap, len(weights)) for gap in gaps]
         gradients = np.column_stack(by_feature), np.tensordot(kinds, actual_edges - edges, (0, 0))
         for values, gradient, (mean, square) in zip((weights, potentials), gradients, moments, strict=True):
             gradient -= penalty * values

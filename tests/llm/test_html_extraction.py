@@ -58,7 +58,7 @@ def model(spark):
 def test_marginals_equal_those_of_enumerating_every_labelling():
     random = np.random.default_rng(1)
     parents, kinds = np.array([-1, 0, 1, 1, 0, -1, 5]), np.array([0, 0, 1, 1, 1, 0, 1])
-    forest = Forest(parents, np.array([0, 1, 2, 2, 1, 0, 1]), kinds, Ragged(np.arange(7), np.arange(8)))
+    forest = Forest(parents, np.array([0, 1, 2, 2, 1, 0, 1]), kinds, Ragged(np.arange(7), np.arange(8)), np.arange(7))
     model = TreeModel(random.normal(size=(7, 3)), random.normal(size=(2, 3, 3)))
     states, edges, below = np.zeros((7, 3)), np.zeros((7, 3, 3)), np.flatnonzero(parents >= 0)
     for labels in map(np.array, product(range(3), repeat=7)):
