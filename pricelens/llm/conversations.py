@@ -17,7 +17,8 @@ from pricelens.storage.scratch import LoopScratch, keeps_only_result, lookup_sid
 
 _QUOTE_MARKS = r"\A(?:[ \t]*+>)++"
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:\n]{0,80}:\s*\z"
-_SENTENCE_END = r"[.!?](?=\s)|\n[ \t]*+(?=\n)"
+# A stop before white space, or a blank line. The leading class lets the matcher pass over other characters quickly.
+_SENTENCE_END = r"[.!?\n](?:(?<!\n)(?=\s)|(?<=\n)[ \t]*+(?=\n))"
 _MESSAGE = ["conv", "message_no"]
 
 
@@ -122,7 +123,9 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     def quote(level: Column) -> Column:
         return F.struct(level.alias("level"), passages(level).alias("passages"))
 
-    between_fences = F.split(F.concat(F.lit("\n"), F.regexp_replace("text", "\r\n?", "\n")), "\n(?=```)")
+    # Once no carriage return ends a line, one can mark each code fence.
+    unix_lines = F.concat(F.lit("\n"), F.regexp_replace("text", "\r\n?", "\n"))
+    between_fences = F.split(F.replace(unix_lines, F.lit("\n```"), F.lit("\r```")), "\r")
     own_text = F.array_join(F.filter("lines", lambda at: at["level"] == 0)["text"], "\n")
     return (
         messages.withColumn("lines", F.flatten(F.transform(between_fences, lines)))
