@@ -10,7 +10,7 @@ scores the caps save depends on the data: nearly all in a few effective dimensio
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from math import ceil
 
 import numpy as np
@@ -24,6 +24,8 @@ from pricelens.storage.scratch import materialize, measure
 
 # Below this size, sums and differences of two numbers fit into 64 bits.
 _SAFE, _LONG = 2.0**62, np.iinfo(np.int64)
+# Number types from the fastest on, each with a size up to which it holds every whole number, with room to spare.
+_EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: _SAFE, object: np.inf}
 # Caps are computed in floating point and widened by far more than its error.
 _ROUNDING_MARGIN = 1e-9
 _FIRST_ROUND, _ROUND_GROWTH = 32, 4
@@ -118,11 +120,13 @@ def _search_tile(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if len(block):
         vectors, points = _matrices(block, queries)
         ids, score_caps = block["vec_id"].to_numpy(), _score_caps(block, vectors)
-        longest = _distances(vectors, 0).max()
+        longest, vectors_as = _distances(vectors, 0).max(), cache(vectors.astype)
         for query_id, point in zip(queries["vec_id"].to_pylist(), points, strict=True):
             caps = score_caps(point)
             order = np.argsort(-caps)
-            products = partial(_products if longest * np.linalg.norm(point) < _SAFE else _wide_products, vectors, point)
+            # No partial sum of an inner product exceeds the product of the two norms.
+            exact = _exact_type(longest * np.linalg.norm(point))
+            products = partial(_products, vectors_as(exact), point.astype(exact))
             best_ids, scores = _best(products, ids, order[ids[order] != query_id], caps, k)
             found.append(np.stack([np.full(len(scores), query_id), best_ids, scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
@@ -144,12 +148,13 @@ def _score_caps(block: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray],
     return caps
 
 
-def _products(vectors: np.ndarray, point: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,j->i", vectors.take(rows, axis=0), point)
+def _exact_type(largest: float) -> type:
+    return next(number_type for number_type, limit in _EXACT_BELOW.items() if largest < limit)
 
 
-def _wide_products(vectors: np.ndarray, point: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return (vectors[rows].astype(object) @ point.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
+def _products(vectors: np.ndarray, point: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    products = vectors.take(rows, axis=0) @ point
+    return (products.clip(_LONG.min, _LONG.max) if products.dtype == object else products).astype(np.int64)
 
 
 def _best(

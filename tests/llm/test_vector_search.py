@@ -50,6 +50,16 @@ def test_fewer_candidates_than_asked_for_and_huge_components(spark):
     assert_rows(top_k(index, index.table.where("vec_id < 2"), 5), expected)
 
 
+@pytest.mark.parametrize("bits", [4, 9, 10, 11, 12, 24, 25, 26, 27, 29, 30])
+def test_scores_are_exact_around_the_limits_of_each_number_type(bits):
+    vectors = np.random.default_rng(bits).integers(2**bits - 9, 2**bits, (40, 5))
+    table = pa.table({"vec_id": range(40), "vector": list(vectors)})
+    found = vector_search._search_tile(vector_search._pivot_table(table, pivots=4), table.slice(0, 1), k=5)
+    scores = vectors.astype(object) @ vectors[0].astype(object)
+    best = sorted(range(1, 40), key=lambda n: -scores[n])[:5]
+    assert found.to_pylist() == [{"query_id": 0, "vec_id": n, "score": scores[n]} for n in best]
+
+
 def test_an_empty_index_and_no_queries(spark):
     empty = build_index(quantize(literal_table(spark, [], EMBEDDINGS)))
     filled = build_index(quantize(literal_table(spark, [(0, [1.0])], EMBEDDINGS)))
