@@ -1,7 +1,8 @@
 """How dear each market is for like goods: a two-way fixed-effects fit of log prices, solved on the cluster.
 
 With the item effects eliminated, the market effects solve a sparse linear system. It is never formed: applying it to a
-vector takes two joins and two sums over the market-item links, and conjugate gradients need only a few such passes.
+vector takes two joins and two sums over the links, and conjugate gradients need only a few such passes. A link is one
+good in one market, with a cell for each of its dates, so its length is bounded by the calendar.
 Every vector is a table; only two dot products and the remaining error come back from each pass.
 """
 
@@ -15,8 +16,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.columns import ITEM, MARKET
-from pricelens.operators.frames import aggregate_known, append_rows
+from pricelens.columns import GOOD, ITEM, MARKET, MARKET_SERIES, OBSERVATION
+from pricelens.operators.frames import aggregate_known, append_rows, group_for_sorting
+from pricelens.operators.placement import gathered, tasks_for
 from pricelens.parallel import concurrently
 from pricelens.storage.scratch import LoopScratch, fits_broadcast, keeps_only_result, materialize, measure, weigh
 
@@ -25,9 +27,11 @@ log = logging.getLogger(__name__)
 PRICES_PER_KEY = 1_000_000
 
 _VECTOR_ENTRY_BYTES = 24
+# A broadcast goes through the driver again in every pass, so this many of them must fit the limit together.
+_BUDGETED_PASSES = 64
 _FLOAT_ERROR_PER_PRICE = 1e-14
 
-# Joins a vector, which has its entries' `weight` in prices, to the links between markets and items.
+# Joins a vector, which has its entries' `weight` in prices, to the links between markets and goods.
 _LinkJoin = Callable[[DataFrame], DataFrame]
 
 
@@ -39,42 +43,77 @@ def market_price_levels(prices: DataFrame, tolerance: float = 1e-6) -> DataFrame
     Even a market that hangs on one price is then off by about that share, and a chain of a thousand such by 0.1%.
     There is no limit on the passes; the fit fails only if one makes no progress.
     """
-    totals = (F.count("*").alias("n"), F.sum(F.log("price_php")).alias("log_sum"))
-    cells = materialize(aggregate_known(prices, [*MARKET, *ITEM], *totals))
+    series = materialize(_log_series(prices))
     number = F.monotonically_increasing_id()
-    by_market = cells.groupBy(*MARKET).agg(F.sum("n").alias("n_obs"))
-    by_item = cells.groupBy(*ITEM).agg(
-        F.expr("sum(log_sum) / sum(n) AS log_mean"), F.sum("n").alias("item_weight"), F.count("*").alias("n_sellers")
-    )
+    by_market = series.groupBy(*MARKET).agg(F.sum("n_obs").alias("n_obs"))
     numbering = {
         "markets": partial(weigh, by_market.withColumn("market", number)),
-        "items": partial(weigh, by_item.where("n_sellers > 1").withColumn("item", number)),
+        "goods": partial(weigh, _shared_goods(series).withColumn("good", number)),
     }
-    markets, items = concurrently(prices.sparkSession, numbering).values()
-    links = materialize(
-        cells.join(items.as_join_side(), list(ITEM))
-        .join(markets.as_join_side(), list(MARKET))
-        .selectExpr("market", "item", "n", "n_obs AS market_weight", "item_weight", "log_sum - n * log_mean AS excess")
-    )
-    with _link_join(links, "market", markets.rows) as by_markets, _link_join(links, "item", items.rows) as by_items:
-        effects = _solve(links, partial(_with_pull, by_markets, by_items), tolerance)
+    markets, goods = concurrently(prices.sparkSession, numbering).values()
+    links = materialize(_links(series, markets.as_join_side(), goods.as_join_side()))
+    n_items, n_prices = goods.table.selectExpr("zeroifnull(sum(size(dates)))", "zeroifnull(sum(good_weight))").first()
+    pattern = links.drop("n", "excess")
+    with (
+        _link_join(pattern, "market", markets.rows, n_prices) as by_markets,
+        _link_join(pattern, "good", n_items, n_prices) as by_goods,
+    ):
+        effects = _solve(links, partial(_with_pull, by_markets, by_goods), tolerance)
     level = 100 * F.exp(F.zeroifnull("effect"))
     return markets.table.join(effects, "market", "left").select(*MARKET, "n_obs", level.alias("price_level"))
 
 
+def _log_series(prices: DataFrame) -> DataFrame:
+    """One row per good in a market, with the number of its prices and the sum of their logs on each date."""
+    totals = (F.count("*").alias("n"), F.sum(F.log("price_php")).alias("log_sum"))
+    cells = aggregate_known(gathered(prices, MARKET_SERIES), OBSERVATION, *totals)
+    packed = F.collect_list(F.struct("price_date", "n", "log_sum")).alias("cells")
+    return group_for_sorting(cells, MARKET_SERIES).agg(F.sum("n").alias("n_obs"), packed).drop("_hash")
+
+
+def _shared_goods(series: DataFrame) -> DataFrame:
+    """Per good: the `dates` on which several markets sold it, their mean log prices, and the number of those prices."""
+    return (
+        series.select(*GOOD, F.inline("cells"))
+        .groupBy(*ITEM)
+        .agg(F.expr("sum(log_sum) / sum(n) AS log_mean"), F.sum("n").alias("n"), F.count("*").alias("n_sellers"))
+        .where("n_sellers > 1")
+        .groupBy(*GOOD)
+        .agg(F.sum("n").alias("good_weight"), F.expr("sort_array(collect_list(struct(price_date, log_mean))) AS items"))
+        .selectExpr(*GOOD, "good_weight", "items.price_date AS dates", "items.log_mean AS log_means")
+    )
+
+
+def _links(series: DataFrame, markets: DataFrame, goods: DataFrame) -> DataFrame:
+    """The series by number, with their shared cells. A cell's `slot` is the place of its date among its good's."""
+    slotted = "transform(cells, c -> struct(int(array_position(dates, c.price_date)) - 1 AS slot, c.n, c.log_sum))"
+    return (
+        series.drop("n_obs")
+        .join(markets, list(MARKET))
+        .join(goods, list(GOOD))
+        .where("arrays_overlap(dates, cells.price_date)")
+        .withColumn("shared", F.expr(f"sort_array(filter({slotted}, c -> c.slot >= 0))"))
+        .selectExpr(
+            *("market", "good", "n_obs AS market_weight", "good_weight"),
+            "transform(shared, c -> struct(c.slot, c.n)) AS cells",
+            "aggregate(shared, 0L, (total, c) -> total + c.n) AS n",
+            "aggregate(shared, 0D, (total, c) -> total + (c.log_sum - c.n * log_means[c.slot])) AS excess",
+        )
+    )
+
+
 @contextmanager
-def _link_join(links: DataFrame, key: str, entries: int) -> Iterator[_LinkJoin]:
+def _link_join(links: DataFrame, key: str, entries: int, n_prices: int = 0) -> Iterator[_LinkJoin]:
     """A join in which only the vector moves: by broadcast if it fits, or else to links partitioned once for all passes.
 
     The links of a heavy key are dealt to several parts, and its entry is copied to each.
     """
-    if fits_broadcast(links.sparkSession, entries * _VECTOR_ENTRY_BYTES):
+    if fits_broadcast(links.sparkSession, entries * _VECTOR_ENTRY_BYTES * _BUDGETED_PASSES):
         yield lambda vector: links.join(F.broadcast(vector), key)
         return
-    part = F.pmod(F.xxhash64("market", "item"), F.ceil(F.col(f"{key}_weight") / PRICES_PER_KEY))
-    dealt = links.select("market", "item", "n", "item_weight", part.alias("part"))
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = dealt.repartition(partitions, key, "part").sortWithinPartitions(key, "part")
+    part = F.pmod(F.xxhash64(*links.columns), F.ceil(F.col(f"{key}_weight") / PRICES_PER_KEY))
+    dealt = links.withColumn("part", part).drop(f"{key}_weight")
+    placed = dealt.repartition(tasks_for(links.sparkSession, n_prices), key, "part").sortWithinPartitions(key, "part")
     each_part = F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") / PRICES_PER_KEY) - 1))
     try:
         # Spark relies on the partitioning of a persisted table only once that has been computed.
@@ -123,17 +162,21 @@ def _solve(links: DataFrame, with_pull: Callable[[DataFrame], DataFrame], tolera
         )
 
 
-def _with_pull(by_markets: _LinkJoin, by_items: _LinkJoin, state: DataFrame) -> DataFrame:
+def _with_pull(by_markets: _LinkJoin, by_goods: _LinkJoin, state: DataFrame) -> DataFrame:
     """Add `pull`: how far a market's `guess` exceeds the mean guess behind its items, summed over its prices."""
     item_means = (
         by_markets(state.select("market", "weight", "guess"))
-        .groupBy("item")
-        .agg(F.max("item_weight").alias("weight"), F.expr("sum(n * guess) / sum(n) AS item_mean"))
+        .select("good", "good_weight", "guess", F.inline("cells"))
+        .groupBy("good", "slot")
+        .agg(F.max("good_weight").alias("weight"), F.expr("sum(n * guess) / sum(n) AS mean"))
+        .groupBy("good")
+        .agg(F.max("weight").alias("weight"), F.expr("sort_array(collect_list(struct(slot, mean))).mean AS means"))
     )
     own = state.withColumn("pull", F.expr("n_linked * guess"))
+    others = "-aggregate(cells, 0D, (total, c) -> total + c.n * means[c.slot]) AS pull"
     # Each market has one state row, so summing carries its columns along without a third join.
     return (
-        append_rows([own, by_items(item_means).selectExpr("market", "-n * item_mean AS pull")])
+        append_rows([own, by_goods(item_means).selectExpr("market", others)])
         .groupBy("market")
         .agg(*(F.sum(name).alias(name) for name in own.columns if name != "market"))
     )
