@@ -1,12 +1,14 @@
 """The plans that large inputs get, tried on small ones by lowering what counts as large."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from pricelens.operators import price_levels
 from pricelens.operators.placement import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING, gathering_tasks
+from pricelens.plans import warehouse
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
 from tests.test_plan_shapes import plan_of
 
@@ -36,3 +38,33 @@ def test_a_vector_that_fits_one_broadcast_but_not_one_per_pass_avoids_the_driver
     links = spark.range(100).selectExpr("id % 7 market", "id item", "1L n", "15L market_weight", "1L item_weight")
     with price_levels._link_join(links, "market", 7) as join:
         assert "BroadcastExchange" not in plan_of(join(spark.range(7).selectExpr("id market", "15L weight")))
+
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@pytest.fixture
+def writes(spark, monkeypatch) -> list[tuple[str, str, bool]]:
+    """The path and plan of each Parquet write, and whether Spark would sort its rows by their partition."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        seen.append((path, writer._df._jdf.queryExecution().explainString(mode), spark.conf.get(OPEN_FILES) == "0"))
+        write(writer, path)
+
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        warehouse.monthly_refresh,
+    ],
+)
+def test_the_fact_is_stored_by_year_without_a_sort(spark, sample_dir, writes, job):
+    job(spark, sample_dir)
+    ((path, is_sorted),) = [(path, is_sorted) for path, _, is_sorted in writes if "/fact_prices/" in path]
+    assert not is_sorted and any(Path(path.removeprefix("file:")).glob("price_year=2020"))
+    assert spark.conf.get(OPEN_FILES, None) is None
