@@ -7,6 +7,7 @@ from pricelens.columns import OBSERVATION
 from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.dedupe import latest_per_key, latest_reports
 from pricelens.operators.frames import append_rows
+from pricelens.operators.placement import gathered, gathering_tasks
 from pricelens.operators.regions import RegionRules
 from pricelens.sources.landing import list_files
 from pricelens.sources.price_files import PriceFiles
@@ -29,7 +30,11 @@ def start_current_prices(prices: DataFrame, folder: str) -> None:
     table = current_prices(prices.sparkSession, folder)
     if table.parts():
         raise FileExistsError(f"{folder} already holds current prices")
-    table.replace_parts(_as_kept(latest_reports(prices.select(*_CURRENT_COLUMNS, "line_no"))))
+    reports = prices.select(*_CURRENT_COLUMNS, "line_no")
+    if tasks := gathering_tasks(reports, OBSERVATION):
+        # An observation begins with its date, so one shuffle brings together both its reports and those of its month.
+        reports = reports.repartitionByRange(tasks, *OBSERVATION)
+    table.replace_parts(_as_kept(latest_reports(reports)), in_ranges=bool(tasks))
 
 
 def merge_deliveries(prices: DataFrame, folder: str) -> None:
@@ -60,7 +65,7 @@ def _as_kept(prices: DataFrame) -> DataFrame:
 def _newer_price_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     rows = append_rows([stored, incoming]).withColumn("is_stored", F.isnotnull("outcome"))
     order = ["landed_at", "is_stored", "source_file", "price_php"]
-    winners = latest_per_key(rows, OBSERVATION, order, was_known=F.bool_or("is_stored"))
+    winners = latest_per_key(gathered(rows, OBSERVATION), OBSERVATION, order, was_known=F.bool_or("is_stored"))
     return winners.selectExpr(*_CURRENT_COLUMNS, "coalesce(outcome, if(was_known, 'updated', 'inserted')) AS outcome")
 
 

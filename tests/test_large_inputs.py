@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from pricelens.operators import price_levels
 from pricelens.operators.placement import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING, gathering_tasks
-from pricelens.plans import warehouse
+from pricelens.plans import warehouse, warehouse_sql
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
+from tests.comparing import assert_matches_sql
 from tests.test_plan_shapes import plan_of
 
 
@@ -68,3 +69,9 @@ def test_the_fact_is_stored_by_year_without_a_sort(spark, sample_dir, writes, jo
     ((path, is_sorted),) = [(path, is_sorted) for path, _, is_sorted in writes if "/fact_prices/" in path]
     assert not is_sorted and any(Path(path.removeprefix("file:")).glob("price_year=2020"))
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_current_prices_are_started_with_one_shuffle(spark, odd_dir, as_large, writes):
+    assert_matches_sql(warehouse.upsert_price_deliveries(spark, odd_dir), warehouse_sql.MERGED_PRICES, odd_dir)
+    start = next(plan for path, plan, _ in writes if "/current-prices" in path)
+    assert shuffles(start, "market_name") == ["REPARTITION_BY_NUM"] and not shuffles(start, "_part")
