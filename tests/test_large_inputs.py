@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pricelens.operators import price_levels
+from pricelens.operators import price_levels, star
+from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.placement import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING, gathering_tasks
 from pricelens.plans import warehouse, warehouse_sql
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
-from tests.comparing import assert_matches_sql
+from tests.building import reports
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.test_plan_shapes import plan_of
 
 
@@ -75,3 +77,15 @@ def test_current_prices_are_started_with_one_shuffle(spark, odd_dir, as_large, w
     assert_matches_sql(warehouse.upsert_price_deliveries(spark, odd_dir), warehouse_sql.MERGED_PRICES, odd_dir)
     start = next(plan for path, plan, _ in writes if "/current-prices" in path)
     assert shuffles(start, "market_name") == ["REPARTITION_BY_NUM"] and not shuffles(start, "_part")
+
+
+def test_only_the_last_prices_of_contested_members_are_sorted(spark, rules, monkeypatch):
+    settled = [{"loc_market_name": "Settled"}] * 20
+    moved = [{"obs_date": "2019-01-15"}] * 20 + [{}, {"adm2_name": "Moved"}]
+    unplaced = [{"adm1_name": None, "obs_date": "bad", "adm2_name": name} for name in ("Z", None)]
+    prices = clean_prices(reports(spark, *settled, *moved, *unplaced), rules)
+    sizes, pick = [], star.latest_per_key
+    monkeypatch.setattr(star, "latest_per_key", lambda df, *args: sizes.append(df.count()) or pick(df, *args))
+    markets = star.dim_market(prices, latest_only=True).select("market_name", "province_name")
+    assert_rows(markets, [("Settled", "North Province"), ("Market A", "Moved"), ("Market A", None)])
+    assert max(sizes) == 5
