@@ -66,6 +66,7 @@ def writes(spark, monkeypatch) -> list[tuple[str, str, bool]]:
         warehouse.monthly_refresh,
         warehouse.refresh_resume,
         warehouse.warehouse_catalog,
+        warehouse.build_gold_layer,
     ],
 )
 def test_the_fact_is_stored_by_year_without_a_sort(spark, sample_dir, writes, job):
