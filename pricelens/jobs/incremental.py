@@ -34,7 +34,7 @@ def start_current_prices(prices: DataFrame, folder: str) -> None:
     if tasks := gathering_tasks(reports, OBSERVATION):
         # An observation begins with its date, so one shuffle brings together both its reports and those of its month.
         reports = reports.repartitionByRange(tasks, *OBSERVATION)
-    table.replace_parts(_as_kept(latest_reports(reports)), in_ranges=bool(tasks))
+    table.replace_parts(_as_kept(latest_reports(reports, gather=False)), in_ranges=bool(tasks))
 
 
 def merge_deliveries(prices: DataFrame, folder: str) -> None:

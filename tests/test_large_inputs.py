@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pricelens.operators import price_levels, star
 from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.placement import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING, gathering_tasks
-from pricelens.plans import warehouse, warehouse_sql
+from pricelens.plans import models, models_sql, warehouse, warehouse_sql
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
 from tests.building import reports
 from tests.comparing import assert_matches_sql, assert_rows
@@ -92,3 +92,9 @@ def test_only_the_last_prices_of_contested_members_are_sorted(spark, rules, monk
     markets = star.dim_market(prices, latest_only=True).select("market_name", "province_name")
     assert_rows(markets, [("Settled", "North Province"), ("Market A", "Moved"), ("Market A", None)])
     assert max(sizes) == 5
+
+
+def test_many_reports_move_once_to_be_deduplicated(spark, odd_dir, as_large):
+    latest = models.dedupe_prices(spark, odd_dir)
+    assert shuffles(plan_of(latest), "market_name") == ["REPARTITION_BY_NUM"]
+    assert_matches_sql(latest, models_sql.LATEST_REPORTS, odd_dir)
