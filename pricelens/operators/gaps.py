@@ -14,6 +14,7 @@ from pricelens.operators.comparison import BASE_YEAR, END_YEAR, mean_price
 from pricelens.operators.enrichment import attach_index
 from pricelens.operators.frames import append_rows
 from pricelens.operators.ordering import top_k
+from pricelens.operators.placement import gathered
 from pricelens.storage.scratch import materialize
 
 _MONTH = ("price_year", "price_month")
@@ -83,7 +84,7 @@ def yearly_inflation(prices: DataFrame, index: DataFrame) -> DataFrame:
     Unlike the gap, both are percentages, and both are geometric means over what was reported in both months: the goods
     of each market, and the food items of the index. A shift in what is reported does not pass for a change in prices.
     """
-    goods = mean_price(prices, [*MARKET_SERIES, *_MONTH])
+    goods = mean_price(gathered(prices, MARKET_SERIES), [*MARKET_SERIES, *_MONTH])
     market = _yearly_change(goods, MARKET_SERIES, "avg_price_php", "market_inflation_pct")
     item, description = ["region_name", "commodity_description"], F.upper("commodity_description")
     items = (
@@ -98,9 +99,11 @@ def yearly_inflation(prices: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _yearly_change(monthly: DataFrame, keys: Sequence[str], value: str, output: str) -> DataFrame:
-    a_year_ago = Window.partitionBy(*keys).orderBy(F.expr("price_year * 12 + price_month")).rangeBetween(-12, -12)
+    # With a hash in front, the sort compares numbers instead of long texts that mostly begin alike.
+    years = Window.partitionBy(F.xxhash64(*keys, "price_month"), *keys, "price_month").orderBy("price_year")
+    a_year_ago = F.when(F.lag("price_year").over(years) + 1 == F.col("price_year"), F.lag(value).over(years))
     return (
-        monthly.withColumn("ratio", F.try_divide(value, F.max(value).over(a_year_ago)))
+        monthly.withColumn("ratio", F.try_divide(value, a_year_ago))
         .groupBy("region_name", *_MONTH)
         .agg(F.count("ratio").alias("n_series"), F.expr("expm1(avg(ln(ratio))) * 100").alias(output))
     )

@@ -7,7 +7,7 @@ from pricelens.plans.models import (
     analysed_enriched_prices,
     analysed_prices,
     food_basket_index,
-    silver_index,
+    food_index,
     silver_prices,
 )
 
@@ -39,4 +39,4 @@ def gap_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like-for-like market inflation beside official food inflation, per region and month."""
-    return gaps.yearly_inflation(silver_prices(spark, data_dir), silver_index(spark, data_dir))
+    return gaps.yearly_inflation(silver_prices(spark, data_dir), food_index(spark, data_dir))

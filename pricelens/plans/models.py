@@ -57,8 +57,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def food_basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official food index per region and month."""
-    cells, rules = read_table(spark, data_dir, "index_cells"), read_rules(spark, data_dir)
-    return enrichment.basket_index(clean_index_sheets(cells, rules, enrichment.FOOD_ITEMS))
+    return enrichment.basket_index(food_index(spark, data_dir))
 
 
 def enriched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +108,12 @@ def prices_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_prices(reports, read_rules(spark, data_dir))
 
 
+def food_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index records whose item mentions food. The labels of other rows are never joined to the cells."""
+    cells, rules = read_table(spark, data_dir, "index_cells"), read_rules(spark, data_dir)
+    return clean_index_sheets(cells, rules, enrichment.FOOD_ITEMS)
+
+
 def stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gold layer and its checks read of the index, unpivoted once because they read it several times."""
     columns = ("region_name", "commodity_description", "cpi_year", "cpi_month_num", "cpi_value")
