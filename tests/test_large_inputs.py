@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pricelens.operators import price_levels, star
 from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.placement import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING, gathering_tasks
-from pricelens.plans import gaps, gaps_sql, models, models_sql, warehouse, warehouse_sql
+from pricelens.plans import gaps, gaps_sql, models, models_sql, quality, quality_sql, warehouse, warehouse_sql
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
 from tests.building import reports
 from tests.comparing import assert_matches_sql, assert_rows
@@ -104,3 +104,8 @@ def test_yearly_inflation_moves_the_prices_once(spark, odd_dir, as_large):
     inflation = gaps.yearly_inflation(spark, odd_dir)
     assert shuffles(plan_of(inflation), "market_name") == ["REPARTITION_BY_NUM"]
     assert_matches_sql(inflation, gaps_sql.YEARLY_INFLATION, odd_dir)
+
+
+def test_typical_prices_take_one_shuffle(spark, odd_dir, as_large, writes):
+    assert_matches_sql(quality.price_outliers(spark, odd_dir), quality_sql.PRICE_OUTLIERS, odd_dir)
+    assert [shuffles(plan, "market_name") for _, plan, _ in writes] == [["REPARTITION_BY_NUM"]]
