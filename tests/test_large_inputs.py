@@ -109,3 +109,9 @@ def test_yearly_inflation_moves_the_prices_once(spark, odd_dir, as_large):
 def test_typical_prices_take_one_shuffle(spark, odd_dir, as_large, writes):
     assert_matches_sql(quality.price_outliers(spark, odd_dir), quality_sql.PRICE_OUTLIERS, odd_dir)
     assert [shuffles(plan, "market_name") for _, plan, _ in writes] == [["REPARTITION_BY_NUM"]]
+
+
+def test_index_values_move_once_to_be_compared(spark, odd_dir, as_large):
+    revisions = quality.index_revisions(spark, odd_dir)
+    assert shuffles(plan_of(revisions), "commodity_description") == ["REPARTITION_BY_NUM"]
+    assert_matches_sql(revisions, quality_sql.INDEX_REVISIONS, odd_dir)
