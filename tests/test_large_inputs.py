@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pricelens.operators import price_levels, star
 from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.placement import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING, gathering_tasks
-from pricelens.plans import gaps, gaps_sql, models, models_sql, quality, quality_sql, warehouse, warehouse_sql
+from pricelens.plans import gaps, gaps_sql, models, models_sql, quality, quality_sql, series, warehouse, warehouse_sql
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
 from tests.building import reports
 from tests.comparing import assert_matches_sql, assert_rows
@@ -115,3 +115,17 @@ def test_index_values_move_once_to_be_compared(spark, odd_dir, as_large):
     revisions = quality.index_revisions(spark, odd_dir)
     assert shuffles(plan_of(revisions), "commodity_description") == ["REPARTITION_BY_NUM"]
     assert_matches_sql(revisions, quality_sql.INDEX_REVISIONS, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        series.market_series,
+    ],
+)
+def test_market_series_move_once_and_give_the_same_rows(spark, odd_dir, request, query):
+    expected = query(spark, odd_dir).collect()
+    request.getfixturevalue("as_large")
+    result = query(spark, odd_dir)
+    assert shuffles(plan_of(result), "market_name") == ["REPARTITION_BY_NUM"]
+    assert_rows(result, expected, margin=1e-6)
