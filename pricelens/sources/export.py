@@ -42,14 +42,15 @@ ANALYSED_COLUMNS = tuple(
 REQUIRED_COLUMNS = ANALYSED_COLUMNS[2:]
 
 
-def write_export(enriched: DataFrame, folder: str) -> str:
+def write_export(enriched: DataFrame, folder: str, gzip: bool = False) -> str:
     """Export enriched prices or facts under upper-case headings, in place of an earlier export.
 
-    Returns the new subfolder that holds the CSV files.
+    Returns the new subfolder that holds the CSV files. With `gzip` they take about a fifth of the space.
     """
     version = new_version()
     renamed = enriched.withColumnRenamed(RATE, EXPORTED_RATE)
-    write_csv(renamed.select(*(F.col(name).alias(name.upper()) for name in EXPORT_COLUMNS)), f"{folder}/{version}")
+    headed = renamed.select(*(F.col(name).alias(name.upper()) for name in EXPORT_COLUMNS))
+    write_csv(headed, f"{folder}/{version}", gzip)
     Journal(enriched.sparkSession, f"{folder}/{CURRENT}").append({"path": version})
     return f"{folder}/{version}"
 

@@ -1,5 +1,6 @@
 """The plans that large inputs get, tried on small ones by lowering what counts as large."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -129,3 +130,18 @@ def test_market_series_move_once_and_give_the_same_rows(spark, odd_dir, request,
     result = query(spark, odd_dir)
     assert shuffles(plan_of(result), "market_name") == ["REPARTITION_BY_NUM"]
     assert_rows(result, expected, margin=1e-6)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        warehouse.inflation_forecast_study,
+    ],
+)
+def test_the_export_behind_an_analysis_is_compressed(spark, sample_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(warehouse, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
+    assert not job(spark, sample_dir).isEmpty()
+    stored = [file.read_bytes() for file in tmp_path.glob("export/v-*/part-*")]
+    texts = list(map(gzip.decompress, stored))
+    assert all(text.startswith(b"SOURCE_FILE,LINE_NO,") for text in texts)
+    assert 3 * sum(map(len, stored)) < sum(map(len, texts))
