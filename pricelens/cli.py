@@ -96,7 +96,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
         rows = enrich_prices(prices, lookup_side(basket_index(index)), rates)
     else:
         rows = warehouse.gold.read(FACT)
-    log.info("exported to %s", write_export(rows, args.export))
+    log.info("exported to %s", write_export(rows, args.export, args.gzip))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -250,6 +250,7 @@ def _parser() -> ArgumentParser:
     command("market-history", _market_history, "warehouse", "output")
     exporting = command("export", _export, "warehouse", "export")
     exporting.add_argument("--unchecked", action="store_true", help="export all silver prices, enriched, instead")
+    exporting.add_argument("--gzip", action="store_true", help="write .csv.gz files, about a fifth of the size")
     rates = command("rate-study", _rate_study, "export", "report")
     rates.add_argument("--islands", nargs="+", default=ISLAND_GROUPS, help="the island groups to show")
     forecasts = command("forecast-study", _forecast_study, "export", "report")

@@ -136,6 +136,7 @@ def test_market_series_move_once_and_give_the_same_rows(spark, odd_dir, request,
     "job",
     [
         warehouse.inflation_forecast_study,
+        warehouse.export_gold_csv,
     ],
 )
 def test_the_export_behind_an_analysis_is_compressed(spark, sample_dir, tmp_path, monkeypatch, job):
