@@ -137,6 +137,7 @@ def test_market_series_move_once_and_give_the_same_rows(spark, odd_dir, request,
     [
         warehouse.inflation_forecast_study,
         warehouse.export_gold_csv,
+        warehouse.exchange_rate_study,
     ],
 )
 def test_the_export_behind_an_analysis_is_compressed(spark, sample_dir, tmp_path, monkeypatch, job):
