@@ -122,6 +122,7 @@ def test_index_values_move_once_to_be_compared(spark, odd_dir, as_large):
     "query",
     [
         series.market_series,
+        series.series_summary,
     ],
 )
 def test_market_series_move_once_and_give_the_same_rows(spark, odd_dir, request, query):
