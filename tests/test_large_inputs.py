@@ -10,7 +10,18 @@ from pyspark.sql import DataFrameWriter
 from pricelens.operators import price_levels, star
 from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.placement import ROWS_PER_TASK_SETTING, SMALL_INPUT_SETTING, gathering_tasks
-from pricelens.plans import gaps, gaps_sql, models, models_sql, quality, quality_sql, series, warehouse, warehouse_sql
+from pricelens.plans import (
+    forecasts,
+    gaps,
+    gaps_sql,
+    models,
+    models_sql,
+    quality,
+    quality_sql,
+    series,
+    warehouse,
+    warehouse_sql,
+)
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
 from tests.building import reports
 from tests.comparing import assert_matches_sql, assert_rows
@@ -123,6 +134,7 @@ def test_index_values_move_once_to_be_compared(spark, odd_dir, as_large):
     [
         series.market_series,
         series.series_summary,
+        forecasts.market_forecast_accuracy,
     ],
 )
 def test_market_series_move_once_and_give_the_same_rows(spark, odd_dir, request, query):
