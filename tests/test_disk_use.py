@@ -1,5 +1,8 @@
 """What the warehouse jobs and the studies put on disk."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,3 +30,20 @@ def test_stray_years_do_not_make_a_task_sort_the_usual_prices(spark, sample_dir,
     warehouse.build_gold_layer(spark, archive)
     tasks = staged[star.FACT].groupBy(F.spark_partition_id()).agg(F.collect_set("price_year").alias("years"))
     assert max(len(task.years) for task in tasks.collect() if 2020 in task.years) < 32
+
+
+def codecs(folder: Path) -> set[str]:
+    footers = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_every_table_of_the_catalog_is_stored_compactly(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "scratch_folder", lambda *_: str(tmp_path))
+    warehouse.warehouse_catalog(spark, sample_dir)
+    assert [codecs(table) for table in tmp_path.glob("*/*/v-*")] == [{"ZSTD"}] * 11
+
+
+def test_a_codec_chosen_for_the_session_is_kept(spark, tmp_path, configure):
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    Store(spark, str(tmp_path)).replace({"numbers": spark.range(10)})
+    assert codecs(tmp_path) == {"SNAPPY"}
