@@ -11,6 +11,7 @@ from pricelens.plans import warehouse, warehouse_sql
 from pricelens.storage.tables import Store
 from tests.building import report_rows, write_archive
 from tests.comparing import assert_matches_sql
+from tests.test_plan_shapes import plan_of
 
 
 @pytest.mark.parametrize("n_undated", [1, 30])
@@ -47,3 +48,11 @@ def test_a_codec_chosen_for_the_session_is_kept(spark, tmp_path, configure):
     configure("spark.sql.parquet.compression.codec", "snappy")
     Store(spark, str(tmp_path)).replace({"numbers": spark.range(10)})
     assert codecs(tmp_path) == {"SNAPPY"}
+
+
+def test_the_star_is_built_from_a_compact_copy_and_reported_by_binary_keys(spark, sample_dir):
+    copy = warehouse._silver(spark, sample_dir)["silver_prices"].inputFiles()
+    assert copy and all(file.endswith(".zstd.parquet") for file in copy)
+    report = warehouse.build_gold_layer(spark, sample_dir)
+    assert "unhex(market_key" in plan_of(report) and "unhex(commodity_key" in plan_of(report)
+    assert_matches_sql(report, warehouse_sql.QUARTERLY_REPORT, sample_dir)
