@@ -1,5 +1,9 @@
 """The flat CSV export of enriched prices, for the studies and for tools outside Spark."""
 
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +45,10 @@ ANALYSED_COLUMNS = tuple(
 )
 REQUIRED_COLUMNS = ANALYSED_COLUMNS[2:]
 
+# Up to these numbers each layout gets its own scan of named files. Beyond them each row looks up its file's layout.
+_MAX_LAYOUT_SCANS = 8
+_MAX_NAMED_FILES = 10_000
+
 
 def write_export(enriched: DataFrame, folder: str, gzip: bool = False) -> str:
     """Export enriched prices or facts under upper-case headings, in place of an earlier export.
@@ -73,8 +81,12 @@ def import_csv(spark: SparkSession, path: str) -> DataFrame:
     names = F.transform("names", lambda name: F.lower(F.trim(name)))
     headers = weigh(read_headers(spark, path).withColumn("names", names))
     width = _checked_width(headers.table)
+    if 0 < headers.rows <= _MAX_NAMED_FILES:
+        layouts = headers.table.groupBy("names").agg(F.collect_list("file")).take(_MAX_LAYOUT_SCANS + 1)
+        if len(layouts) <= _MAX_LAYOUT_SCANS:
+            return reduce(DataFrame.union, (_read_layout(spark, *layout) for layout in layouts))
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in EXPORT_COLUMNS))
-    rows = read_csv(spark, path, ", ".join(f"field_{number} string" for number in range(width)))
+    rows = _read_fields(spark, path, width)
     return (
         rows.select(F.col("_metadata.file_path").alias("file"), F.array(*rows.columns).alias("fields"))
         .join(headers.as_join_side().select("file", places.alias("places")), "file")
@@ -82,6 +94,18 @@ def import_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_fields(spark: SparkSession, path: str | Sequence[str], width: int) -> DataFrame:
+    return read_csv(spark, path, ", ".join(f"field_{number} string" for number in range(width)))
+
+
+def _read_layout(spark: SparkSession, names: Sequence[str], uris: Sequence[str]) -> DataFrame:
+    """Files with the same header. Each column has a fixed place, so the parser skips those that nobody asks for."""
+    rows = _read_fields(spark, sorted(map(unquote, uris)), len(names))
+    fields = dict(zip(names, map(F.col, rows.columns)))
+    typed = (_typed(fields.get(name, F.lit(None).cast("string")), name) for name in EXPORT_COLUMNS)
+    return rows.withColumn("file", F.col("_metadata.file_path")).select(*typed)
+
+
 def _checked_width(headers: DataFrame) -> int:
     """The most columns that any file has, once every file is known to name each required column once."""
     required = headers.select("*", F.explode(F.lit(list(REQUIRED_COLUMNS))).alias("required"))
