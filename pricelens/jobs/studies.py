@@ -14,7 +14,7 @@ from pricelens.operators.forecasting import RICE, forecast
 from pricelens.operators.frames import append_rows
 from pricelens.sources.export import EXPORTED_RATE, read_export
 from pricelens.storage.scratch import materialize, materialize_all, scratch_scope
-from pricelens.storage.tables import Store, TableSource
+from pricelens.storage.tables import COMPACT_CODEC, Store, TableSource
 
 ISLAND_INTERVAL_WIDTH = 0.9
 
@@ -38,7 +38,8 @@ def _run_study(
     exported = read_export(spark, export_dir).withColumnRenamed(EXPORTED_RATE, RATE)
     report = Store(spark, report_dir)
     with scratch_scope(spark):
-        report.replace(results(materialize(analysis_slice(exported).select(*_ANALYSED_COLUMNS))))
+        prices = materialize(analysis_slice(exported).select(*_ANALYSED_COLUMNS), compression=COMPACT_CODEC)
+        report.replace(results(prices))
     return report.read_all()
 
 

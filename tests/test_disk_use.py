@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.jobs import studies
 from pricelens.operators import star
 from pricelens.plans import warehouse, warehouse_sql
 from pricelens.storage.tables import Store
@@ -56,3 +57,16 @@ def test_the_star_is_built_from_a_compact_copy_and_reported_by_binary_keys(spark
     report = warehouse.build_gold_layer(spark, sample_dir)
     assert "unhex(market_key" in plan_of(report) and "unhex(commodity_key" in plan_of(report)
     assert_matches_sql(report, warehouse_sql.QUARTERLY_REPORT, sample_dir)
+
+
+def test_a_study_keeps_its_parsed_prices_compactly(spark, sample_dir, monkeypatch):
+    copy, results = [], studies._exchange_rate_results
+
+    def watched(prices, islands):
+        copy.extend(prices.inputFiles())
+        return results(prices, islands)
+
+    monkeypatch.setattr(studies, "_exchange_rate_results", watched)
+    headline = warehouse.exchange_rate_study(spark, sample_dir)
+    assert copy and all(file.endswith(".zstd.parquet") for file in copy)
+    assert_matches_sql(headline, warehouse_sql.EXCHANGE_RATE_HEADLINE, sample_dir)
