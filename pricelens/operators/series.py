@@ -14,7 +14,7 @@ from pricelens.functions import ColumnOrName
 from pricelens.functions.dates import month_index, month_start
 from pricelens.functions.numbers import percent_change
 from pricelens.operators.frames import aggregate_known
-from pricelens.operators.placement import gathered
+from pricelens.operators.placement import aggregate_gathered
 
 # Fewer points than a year of monthly prices say too little to fit anything.
 MIN_POINTS = 12
@@ -28,11 +28,13 @@ def in_time_order(keys: Sequence[str]) -> WindowSpec:
 
 def price_series(prices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The mean price `y` of each group with non-null keys on each date, with the date's exchange rate if it has one."""
-    if set(MARKET) <= set(keys):
-        # The series of single markets have nearly a point for each price.
-        prices = gathered(prices, keys)
     point = (F.avg("price_php").alias("y"), F.min(RATE).alias("rate"), F.count("*").alias("n_obs"))
-    return aggregate_known(prices, [*keys, "price_date"], *point).withColumnRenamed("price_date", "ds")
+
+    def points(rows: DataFrame) -> DataFrame:
+        return aggregate_known(rows, [*keys, "price_date"], *point).withColumnRenamed("price_date", "ds")
+
+    # The series of single markets have nearly a point for each price.
+    return aggregate_gathered(prices, keys, points) if set(MARKET) <= set(keys) else points(prices)
 
 
 def with_rate(series: DataFrame) -> DataFrame:

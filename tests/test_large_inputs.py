@@ -23,7 +23,7 @@ from pricelens.plans import (
     warehouse_sql,
 )
 from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
-from tests.building import reports
+from tests.building import report_rows, reports, write_archive
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.test_plan_shapes import plan_of
 
@@ -146,6 +146,22 @@ def test_market_series_move_once_and_give_the_same_rows(spark, odd_dir, request,
     assert_rows(result, expected, margin=1e-6)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        series.series_summary,
+    ],
+)
+def test_one_flooded_series_leaves_the_others_in_bounded_tasks(spark, odd_dir, tmp_path, request, query):
+    flood = [{"obs_date": f"{2018 + n % 5}-{1 + n % 12:02d}-15", "value_php": str(40 + n % 7)} for n in range(2000)]
+    archive = write_archive(tmp_path, {"price_reports": report_rows(flood)}, base=odd_dir)
+    expected = query(spark, archive).collect()
+    request.getfixturevalue("as_large")
+    result = query(spark, archive)
+    assert shuffles(plan_of(result), "market_name").count("REPARTITION_BY_NUM") == 2
+    assert_rows(result, expected, margin=1e-6)
+
+
 @pytest.mark.parametrize(
     "job",
     [
