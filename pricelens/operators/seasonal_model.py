@@ -222,9 +222,7 @@ def _uncertainty(posterior: _Posterior, weights: np.ndarray) -> tuple[np.ndarray
     persistence = (measured + (2 + 4 * measured) / length).clip(0, 0.99)
     absorbed = (2 * (1 + persistence) / (1 - persistence)).clip(max=length / 2)
     shock_variance = variance_of(shocks, absorbed + spent[:, split:].sum(axis=1))
-    lags = np.abs(np.arange(length) - np.arange(length)[:, None])
-    correlation = (persistence[:, None] ** np.arange(length)).take(lags, axis=1)
-    covariance = influence @ correlation @ influence.mT * shock_variance[:, None, None]
+    covariance = _shock_covariance(influence, persistence) * shock_variance[:, None, None]
 
     last = posterior.trend_terms[:, -1]
     level_and_slope = np.dstack([last, np.broadcast_to(np.arange(split) > 0, last.shape)])
@@ -239,6 +237,19 @@ def _uncertainty(posterior: _Posterior, weights: np.ndarray) -> tuple[np.ndarray
     return variance_of(residuals, spent.sum(axis=1))[:, None], doubt * risen
 
 
+def _shock_covariance(influence: np.ndarray, persistence: np.ndarray) -> np.ndarray:
+    """The covariance of the weights under unit shocks that correlate by `persistence ** n` when n points apart.
+
+    Each shock is what is left of the one before plus an independent part. Summing backwards what each such part does
+    to the weights takes memory in proportion to the series; the correlations of all pairs would take its square.
+    """
+    reach = influence.copy()
+    for point in reversed(range(reach.shape[2] - 1)):
+        reach[:, :, point] += persistence[:, None] * reach[:, :, point + 1]
+    reach[:, :, 1:] *= np.sqrt(1 - persistence**2)[:, None, None]
+    return reach @ reach.mT
+
+
 def predict(rows: DataFrame, width: float = 0.95) -> DataFrame:
     """For rows of `model`, `ds` and `rate`, add the three components, `yhat`, and an interval of the given coverage."""
     wave = f"amplitude * sin(_day * (n + 1) * {_RADIANS_PER_DAY!r}D + model.phases[n])"
