@@ -43,6 +43,8 @@ _MIN_BEND = 1e-4
 # A falling trend levels off at this share of the lowest price seen.
 _FLOOR_SHARE = 0.1
 _SERIES_PER_SOLVE = 64
+# A solve holds a few kilobytes for each point, so long series share one with fewer others, or get their own.
+_POINTS_PER_SOLVE = 8192
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,8 @@ def fit(points: Column, settings: ModelSettings = DEFAULT_SETTINGS) -> Column:
     def solve(days: pd.Series, prices: pd.Series, rates: pd.Series) -> pd.DataFrame:
         models = {}
         # Series of equal length are solved as one stack. Nothing is padded, so none can affect another.
-        for rows in days.groupby(days.map(len)).indices.values():
-            for some in batched(rows, _SERIES_PER_SOLVE):
+        for length, rows in days.groupby(days.map(len)).indices.items():
+            for some in batched(rows, max(min(_SERIES_PER_SOLVE, _POINTS_PER_SOLVE // length), 1)):
                 stacks = (np.stack(column.to_numpy()[list(some)]).astype(float) for column in (days, prices, rates))
                 fitted = fit_stack(*stacks, settings)
                 models.update(zip(some, zip(*(fitted[name] for name in MODEL_FIELDS))))
