restate_gold_prices: stop shuffling whole prices

Symptom: Restating shuffled 685 MB for 72 MB of input.
Evidence: Whole price rows moved three times: 388 MB to store them by year, 177 MB to rewrite the changed years, and 112 MB to join them to their old values.
Fix: Tasks write their own rows into the year folders, and only rare years move. Old values come from a table of regions and months, broadcast only while it weighs little. Repeated keys, or mixed values within a month, still get the join by key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1858 -> 1787 s, shuffle 7.47 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.38 GB, longest task 31 -> 49 s, peak JVM execution memory of a task 638 -> 447 MB; at 6 GB of input CPU 8248 -> 7947 s, shuffle 52.76 -> 12.25 GB, spill 5.61 -> 0.00 GB, read 14.82 -> 14.95 GB, longest task 78 -> 72 s, peak JVM execution memory of a task 940 -> 508 MB; with hot keys, at 1 GB of input CPU 1700 -> 1769 s, shuffle 7.14 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.26 GB, longest task 28 -> 52 s, peak JVM execution memory of a task 671 -> 447 MB.

@@ -1,13 +1,14 @@
 """Carry late index values and exchange rates into stored enriched prices, rewriting only the years they change."""
 
-import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.columns import FOOD_INDEX, RATE, RATIO
 from pricelens.operators.enrichment import attach_index, attach_rate, monthly_rates
-from pricelens.storage.scratch import lookup_side, measure
+from pricelens.operators.placement import tasks_for
+from pricelens.storage.scratch import Weighed, lookup_side, materialize, weigh
 from pricelens.storage.tables import PartitionedTable
 
 # A mean taken in another order differs by less than this, and is no change.
@@ -15,6 +16,8 @@ TOLERANCE = 1e-9
 
 _KEY = ["source_file", "line_no"]
 _LOOKED_UP = (RATE, FOOD_INDEX, "price_usd_current_rate", RATIO)
+_OLD = {"old_rate": RATE, "old_food_cpi": FOOD_INDEX}
+_REGION_MONTH = ("region_name", "price_year", "price_month")
 _YEAR = "zeroifnull(price_year)"
 
 
@@ -28,7 +31,7 @@ def start_enriched_table(enriched: DataFrame, folder: str) -> None:
     table = enriched_table(enriched.sparkSession, folder)
     if table.parts():
         raise FileExistsError(f"{folder} already holds enriched prices")
-    table.replace_parts(enriched)
+    table.replace_large_parts(enriched, counted=enriched)
 
 
 def restate(basket: DataFrame, rates: DataFrame, folder: str) -> DataFrame:
@@ -43,20 +46,39 @@ def restate(basket: DataFrame, rates: DataFrame, folder: str) -> DataFrame:
         fresh = attach_index(attach_rate(bare, monthly_rates(rates)), basket)
         return fresh.withColumn("changed", _differs(RATE) | _differs(FOOD_INDEX))
 
-    old_values = (f"old.{RATE} AS old_rate", f"old.{FOOD_INDEX} AS old_food_cpi", f"{_YEAR} AS year")
-    changed = looked_up_again(table.read()).where("changed").selectExpr(*_KEY, *old_values)
-    before, found = measure(changed, years=F.to_json(F.collect_set("year")))
-    if years := json.loads(found["years"]):
+    before = looked_up_again(table.read()).withColumns({old: F.col(f"old.{name}") for old, name in _OLD.items()})
+    months = weigh(before.groupBy(*_REGION_MONTH, *_OLD, "changed").agg(F.count("*").alias("n_prices")))
+    by_year = months.table.groupBy(F.expr(_YEAR)).agg(F.sum("n_prices"), F.bool_or("changed"))
+    # At most one row per calendar year.
+    years = {year: n_prices for year, n_prices, changed in by_year.collect() if changed}
+    if years:
         stored = table.read(years)
         values = {name: F.expr(f"if(changed, {name}, old.{name})") for name in _LOOKED_UP}
-        table.replace_parts(looked_up_again(stored).withColumns(values).select(stored.columns))
-    return (
-        table.read(years)
-        .join(before.hint("merge"), _KEY)
-        .select(*_KEY, "price_date", "region_name", "price_php", "old_rate", RATE, "old_food_cpi", *_LOOKED_UP[1:])
+        restated = looked_up_again(stored).withColumns(values).select(stored.columns)
+        table.replace_large_parts(restated, months.table.where(F.expr(_YEAR).isin(*years)), weight="n_prices")
+    return _changed_prices(table.read(years), sum(years.values()), before, months).select(
+        *_KEY, "price_date", "region_name", "price_php", "old_rate", RATE, "old_food_cpi", *_LOOKED_UP[1:]
     )
 
 
+def _changed_prices(after: DataFrame, n_prices: int, before: DataFrame, months: Weighed) -> DataFrame:
+    """Pair each of the `n_prices` rewritten prices with the old values of the changed ones that had its key `before`.
+
+    As a rule a key names one price, and the prices of a region and month share their old values. These then come from
+    `months`, which spares the prices a shuffle.
+    """
+    keyed = after.dropna(subset=_KEY)
+    keys = keyed.select(_KEY).repartition(tasks_for(after.sparkSession, n_prices), *_KEY)
+    if n_prices and (_repeats(months.table, _REGION_MONTH) or _repeats(keys, _KEY)):
+        return keyed.join(materialize(before.where("changed").select(*_KEY, *_OLD)).hint("merge"), _KEY)
+    changes = months.as_join_side().where("changed").withColumnsRenamed({name: f"_{name}" for name in _REGION_MONTH})
+    return keyed.join(changes, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in _REGION_MONTH])
+
+
+def _repeats(df: DataFrame, keys: Sequence[str]) -> bool:
+    return df.groupBy(*keys).count().where("count > 1").count() > 0
+
+
 def _differs(name: str) -> Column:
     old, new = F.col(f"old.{name}"), F.col(name)
     return ~old.eqNullSafe(new) & F.coalesce(F.abs(new - old) > TOLERANCE, F.lit(True))

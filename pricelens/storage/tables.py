@@ -79,13 +79,16 @@ def _writer(df: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrameWri
         conf.unset(_OPEN_FILES_SETTING)
 
 
-def rare_partitions_apart(df: DataFrame, column: str, counted: DataFrame) -> DataFrame:
+def rare_partitions_apart(df: DataFrame, column: str, counted: DataFrame, weight: str | None = None) -> DataFrame:
     """The same rows, arranged for a write that is partitioned by `column`, whose values are counted in `counted`.
 
     A task that runs out of open files sorts all the rest of its rows, which a few stray values can bring about. So the
     most frequent values stay where they lie, and only rows with other ones move, to small tasks of their own.
+
+    If a row of `counted` stands for several, the column `weight` says for how many.
     """
-    frequent = counted.groupBy(column).count().orderBy(F.desc("count"), column).take(_OPEN_FILES)
+    counts = counted.groupBy(column).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
+    frequent = counts.orderBy(F.desc("count"), column).take(_OPEN_FILES)
     if len(frequent) < _OPEN_FILES:
         return df
     values = [row[column] for row in frequent[:-1]]
@@ -228,8 +231,18 @@ class PartitionedTable:
         # Rebalancing gives small parts one file each and spreads a hot part over many tasks.
         arranged = parted if in_ranges else parted.hint("rebalance", "_part")
         arranged.write.partitionBy("_part").parquet(f"{self.folder}/{version}")
-        folders = Location(self.spark, f"{self.folder}/{version}").names("_part=*")
-        self._publish(rows.schema, {name.removeprefix("_part="): f"{version}/{name}" for name in folders})
+        self._publish(rows.schema, self._parts_in(version))
+
+    def replace_large_parts(self, rows: DataFrame, counted: DataFrame, weight: str | None = None) -> None:
+        """`replace_parts` where a few parts, such as years, hold nearly all rows: each task writes the rows it has.
+
+        Only the rows of rare parts are shuffled; see `rare_partitions_apart` for `counted` and `weight`.
+        """
+        version, parted = new_version(), rows.withColumn("_part", self._part)
+        arranged = rare_partitions_apart(parted, "_part", counted.withColumn("_part", self._part), weight)
+        with _writer(arranged, ["_part"]) as writer:
+            writer.parquet(f"{self.folder}/{version}")
+        self._publish(rows.schema, self._parts_in(version))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that `changes` touch by `combine(their stored rows, changes)`."""
@@ -238,6 +251,10 @@ class PartitionedTable:
             if parts := json.loads(touched["parts"]):
                 self.replace_parts(combine(self.read(parts), changes))
 
+    def _parts_in(self, version: str) -> dict[str, str]:
+        folders = Location(self.spark, f"{self.folder}/{version}").names("_part=*")
+        return {name.removeprefix("_part="): f"{version}/{name}" for name in folders}
+
     def _publish(self, schema: StructType, parts: dict[str, str]) -> None:
         self._journal.append({"schema": schema.jsonValue(), "parts": self.parts() | parts})
 

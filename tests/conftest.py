@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pricelens import presets
 from pricelens.operators.regions import RegionRules
@@ -42,6 +42,14 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The frames that are written as Parquet during one test."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (frames.append(self._df), write(self, path)))
+    return frames
+
+
 @pytest.fixture(scope="session")
 def rules(spark) -> RegionRules:
     return presets.philippines(spark)

@@ -1,15 +1,19 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricelens.columns import RATE
 from pricelens.jobs.restate import enriched_table, restate, start_enriched_table
 from pricelens.operators.cleaning import clean_prices
 from pricelens.operators.enrichment import enrich_prices
 from pricelens.plans import ingestion, ingestion_sql, models_sql, warehouse
 from pricelens.storage.files import Journal
+from pricelens.storage.scratch import BROADCAST_LIMIT_SETTING
 from pricelens.storage.tables import literal_table
 from tests.building import data_files, reports, write_archive
 from tests.comparing import assert_rows, run_sql
+from tests.test_plan_shapes import nodes, plan_of, shuffled_columns
 
 
 def test_only_changed_years_are_rewritten_once_and_a_crash_leaves_the_table(spark, rules, tmp_path, monkeypatch):
@@ -58,3 +62,62 @@ def test_the_restated_prices_are_those_in_which_a_full_rebuild_differs(spark, od
 
 def test_an_empty_archive_restates_nothing(spark, empty_dir):
     assert warehouse.restate_gold_prices(spark, empty_dir).isEmpty()
+
+
+def test_prices_are_stored_restated_and_listed_without_a_shuffle(spark, sample_dir, written):
+    restated = warehouse.restate_gold_prices(spark, sample_dir)
+    assert not restated.isEmpty()
+    assert not any("price_php" in shuffled_columns(plan_of(df)) for df in [*written, restated])
+
+
+def january_lookups(spark, rate: float) -> tuple:
+    basket = literal_table(spark, [], "region_name string, cpi_year int, cpi_month_num int, avg_food_cpi double")
+    return basket, literal_table(spark, [(2020, 1, rate)], "rate_year int, rate_month int, usd_php_rate double")
+
+
+@pytest.fixture
+def enriched(spark, rules):
+    """Builds enriched prices from a rate for January 2020 and made-up reports."""
+    return lambda rate, *rows: enrich_prices(clean_prices(reports(spark, *rows), rules), *january_lookups(spark, rate))
+
+
+@pytest.mark.parametrize(
+    ("rows", "listed"),
+    [
+        ([{}, {"adm1_name": None}, {"obs_date": "soon"}, {"obs_date": "2020-02-15"}], [(0, 20.0), (1, 20.0)]),
+        ([{}, {"line_no": None}, {"line_no": None}, {"source_file": None}], [(0, 20.0)]),
+        ([{}, {"line_no": 0}, {}], [(0, 20.0)] * 4 + [(2, 20.0)]),
+        ([{}, {"line_no": 0, "obs_date": "2020-02-15"}], [(0, 20.0), (0, None)]),
+        ([{}, {"line_no": 0, "obs_date": "2021-01-15"}], [(0, 20.0)]),
+    ],
+    ids=["no region or date", "null keys", "copies", "a key in two months", "a key in two years"],
+)
+def test_odd_prices_are_listed_by_their_keys(spark, enriched, tmp_path, rows, listed):
+    start_enriched_table(enriched(50.0, *rows), str(tmp_path))
+    restated = restate(*january_lookups(spark, 20.0), str(tmp_path))
+    assert_rows(restated.select("line_no", RATE, "old_rate"), [(*row, 50.0) for row in listed])
+    assert_rows(enriched_table(spark, str(tmp_path)).read(), enriched(20.0, *rows).collect())
+
+
+def test_prices_of_one_month_keep_their_own_old_values(spark, enriched, tmp_path):
+    first, second, current = (enriched(rate, {"line_no": line}) for line, rate in enumerate([50.0, 40.0, 20.0]))
+    start_enriched_table(first.union(second).union(current), str(tmp_path))
+    restated = restate(*january_lookups(spark, 20.0), str(tmp_path))
+    assert_rows(restated.select("line_no", "old_rate", RATE), [(0, 50.0, 20.0), (1, 40.0, 20.0)])
+
+
+def test_old_values_beyond_the_broadcast_limit_are_joined_by_shuffle(spark, enriched, tmp_path, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    start_enriched_table(enriched(50.0, {}, {"adm1_name": None}), str(tmp_path))
+    restated = restate(*january_lookups(spark, 20.0), str(tmp_path))
+    assert "BroadcastExchange" not in nodes(plan_of(restated))
+    assert_rows(restated.select("line_no", "old_rate", RATE), [(0, 50.0, 20.0), (1, 50.0, 20.0)])
+
+
+def test_stray_years_are_written_apart_from_the_usual_prices(spark, enriched, tmp_path, written):
+    # Made-up reports with mistyped years.
+    prices = enriched(50.0, {}, {}, *({"obs_date": f"{year}-01-15"} for year in range(1900, 1940))).coalesce(1)
+    start_enriched_table(prices, str(tmp_path))
+    tasks = written[-1].groupBy(F.spark_partition_id()).agg(F.collect_set("price_year").alias("years"))
+    assert max(len(task.years) for task in tasks.collect() if 2020 in task.years) < 32
+    assert_rows(enriched_table(spark, str(tmp_path)).read(), prices.collect())
