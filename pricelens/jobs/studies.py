@@ -12,6 +12,7 @@ from pricelens.operators import comparison, correlation, gaps, profiling, regres
 from pricelens.operators.enrichment import analysis_slice
 from pricelens.operators.forecasting import RICE, forecast
 from pricelens.operators.frames import append_rows
+from pricelens.operators.totals import price_totals
 from pricelens.sources.export import EXPORTED_RATE, read_export
 from pricelens.storage.scratch import materialize, materialize_all, scratch_scope
 from pricelens.storage.tables import COMPACT_CODEC, Store, TableSource
@@ -28,6 +29,13 @@ _ANALYSED_COLUMNS = (
     "commodity_category",
     *MEASURES,
 )
+# Everything by which the exchange-rate study groups prices, or of which it counts the distinct values.
+_RATE_STUDY_GROUPINGS = (
+    ("price_date", "commodity_category", "island_group"),
+    ("region_name",),
+    ("commodity_name",),
+    ("market_name",),
+)
 _INTERVAL = ("yhat", "yhat_lower", "yhat_upper")
 
 
@@ -51,15 +59,17 @@ def exchange_rate_study(
 
 
 def _exchange_rate_results(prices: DataFrame, islands: Sequence[str]) -> dict[str, TableSource]:
-    national, trend = materialize_all(series.price_series(prices), comparison.category_trend(prices))
+    """Only the quartiles need single prices. All other tables are worked out from one pass's totals."""
+    totals = materialize(price_totals(prices, _RATE_STUDY_GROUPINGS, nulls_of=LOOKED_UP_MEASURES))
+    national, trend = materialize_all(series.price_series(totals), comparison.category_trend(totals))
     return {
-        "dataset_profile": partial(profiling.profile, prices),
-        "null_profile": partial(profiling.null_profile, prices, LOOKED_UP_MEASURES),
+        "dataset_profile": partial(profiling.profile, totals),
+        "null_profile": partial(profiling.null_profile, totals, LOOKED_UP_MEASURES),
         "describe_measures": partial(profiling.describe, prices, MEASURES),
-        "region_price_ranking": partial(comparison.region_ranking, prices),
-        "region_price_extremes": partial(comparison.region_extremes, prices),
-        "category_island_pivot": partial(comparison.category_by_island, prices, islands),
-        "category_rate_sensitivity": partial(correlation.rate_sensitivity, prices),
+        "region_price_ranking": partial(comparison.region_ranking, totals),
+        "region_price_extremes": partial(comparison.region_extremes, totals),
+        "category_island_pivot": partial(comparison.category_by_island, totals, islands),
+        "category_rate_sensitivity": partial(correlation.rate_sensitivity, totals),
         "category_trend": trend,
         "category_growth": partial(comparison.category_growth, trend),
         "rate_price_series": partial(series.rate_and_price, national),

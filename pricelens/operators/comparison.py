@@ -13,6 +13,7 @@ from pricelens.functions.dates import month_start
 from pricelens.functions.numbers import percent_change
 from pricelens.operators.frames import aggregate_known, labelled_rows
 from pricelens.operators.ordering import highest, lowest, ranked
+from pricelens.operators.totals import avg_price, count_group
 
 BASE_YEAR = 2018
 END_YEAR = 2023
@@ -23,8 +24,8 @@ _VOLATILITY_PLACES = 6
 
 
 def mean_price(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of prices and their mean for each group."""
-    return aggregate_known(prices, keys, F.count("*").alias("n_obs"), F.avg("price_php").alias("avg_price_php"))
+    """The number of prices and their mean for each group, from prices or their `price_totals`."""
+    return aggregate_known(prices, keys, count_group(prices).alias("n_obs"), avg_price(prices).alias("avg_price_php"))
 
 
 def region_ranking(prices: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def region_extremes(prices: DataFrame) -> DataFrame:
 
 
 def category_by_island(prices: DataFrame, groups: Sequence[str] = ISLAND_GROUPS) -> DataFrame:
-    """Mean price with a row per category and a lower-case column per island group."""
-    cells = (F.avg(F.when(F.col("island_group") == name, F.col("price_php"))).alias(name.lower()) for name in groups)
+    """Mean price with a row per category and a lower-case column per island group, from prices or `price_totals`."""
+    cells = (avg_price(prices, where=F.col("island_group") == name).alias(name.lower()) for name in groups)
     return aggregate_known(prices, ["commodity_category"], *cells)
 
 

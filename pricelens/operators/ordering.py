@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelens.functions import ColumnOrName, as_column
@@ -13,27 +13,45 @@ MAX_ROWS_PER_SORT = 500_000
 
 
 def running_total(
-    df: DataFrame, order: Sequence[ColumnOrName], weight: ColumnOrName, output: str, within: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    weight: ColumnOrName,
+    output: str,
+    within: Sequence[str] = (),
+    **sums: Column,
 ) -> DataFrame:
     """Add the sum of `weight` over all rows up to this one in a strict `order`, restarting for each `within` group.
 
+    Each of the named `sums` adds a column with the sum of its value over the whole group.
+
     Meant for a few non-null groups of any length. The input is computed once, so the result is cheap to reuse.
     """
     stored, size = measure(df, rows=F.count("*"))
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if size["rows"] <= MAX_ROWS_PER_SORT:
-        return stored.withColumn(output, F.sum(weight).over(so_far.partitionBy(*within)))
+        in_group = so_far.partitionBy(*within)
+        whole = {name: _sum_of_all(value, in_group) for name, value in sums.items()}
+        return stored.withColumns({output: F.sum(weight).over(in_group), **whole})
 
     ranges = materialize(stored.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = {name: _sum_of_all(name, earlier) for name in sums}
     # One row per shuffle partition and group, whatever the length of the table.
     offsets = (
         ranges.groupBy(*within, "_range")
-        .agg(F.sum(weight).alias("_offset"))
-        .withColumn("_offset", F.zeroifnull(F.sum("_offset").over(earlier)))
+        .agg(F.sum(weight).alias("_offset"), *(F.sum(value).alias(name) for name, value in sums.items()))
+        .withColumns({"_offset": F.zeroifnull(F.sum("_offset").over(earlier)), **whole})
+    )
+    return (
+        ranges.withColumn("_in_range", F.sum(weight).over(so_far.partitionBy(*within, "_range")))
+        .join(F.broadcast(offsets), [*within, "_range"])
+        .select(*df.columns, F.expr("_offset + _in_range").alias(output), *sums)
     )
-    total = F.col("_offset") + F.sum(weight).over(so_far.partitionBy(*within, "_range"))
-    return ranges.join(F.broadcast(offsets), [*within, "_range"]).select(*df.columns, total.alias(output))
+
+
+def _sum_of_all(value: ColumnOrName, window: WindowSpec) -> Column:
+    """The sum over a whole partition of the window, taken in the same pass as the window's other sums."""
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
 def ranked(df: DataFrame, order: Sequence[ColumnOrName], output: str = "rank") -> DataFrame:

@@ -11,6 +11,7 @@ from pricelens.functions.keys import fingerprint
 from pricelens.functions.numbers import safe_ratio
 from pricelens.operators.frames import aggregate_known, labelled_rows, with_placeholders
 from pricelens.operators.ordering import running_total
+from pricelens.operators.totals import count_all, count_nulls
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 BAND = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -23,10 +24,13 @@ _MERGE_GROUPS = 256
 
 
 def profile(prices: DataFrame) -> DataFrame:
-    """One row: the number of prices, the period they span, and how many regions, commodities and markets they name."""
+    """One row: the number of prices, the period they span, and how many regions, commodities and markets they name.
+
+    Takes prices or their `price_totals`.
+    """
     first, last = F.min("price_date"), F.max("price_date")
     return prices.agg(
-        F.count("*").alias("n_rows"),
+        count_all(prices).alias("n_rows"),
         first.alias("first_date"),
         last.alias("last_date"),
         F.concat(month_label(first), F.lit(" to "), month_label(last)).alias("period_label"),
@@ -42,8 +46,8 @@ def preview(prices: DataFrame, n: int = 5) -> DataFrame:
 
 
 def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, how many rows lack a value and what percentage that is."""
-    counts = df.agg(F.count("*").alias("n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns))
+    """Per column, how many rows lack a value and what percentage that is, from the rows or their `price_totals`."""
+    counts = df.agg(count_all(df).alias("n_rows"), *(count_nulls(df, name).alias(name) for name in columns))
     return counts.unpivot("n_rows", list(columns), "column_name", "n_nulls").select(
         "column_name", "n_rows", "n_nulls", safe_ratio("n_nulls", "n_rows", 100).alias("null_pct")
     )
@@ -67,11 +71,10 @@ def describe(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     values = df.unpivot([], list(measures), "measure", "value").where("value IS NOT NULL")
     counts = values.groupBy("measure", "value").agg(F.count("*").alias("n"))
-    placed = running_total(counts, ["value"], "n", "end", within=["measure"])
-    # One row per measure.
-    totals = placed.groupBy("measure").agg(F.sum("n").alias("total"), F.expr("sum(n * value) / sum(n) AS mean"))
+    sums = {"total": F.col("n"), "amount": F.expr("n * value")}
+    placed = running_total(counts, ["value"], "n", "end", within=["measure"], **sums)
     return (
-        with_placeholders(placed.join(F.broadcast(totals), "measure"), "measure", measures)
+        with_placeholders(placed.withColumn("mean", F.expr("amount / total")), "measure", measures)
         .groupBy("measure")
         .agg(
             F.zeroifnull(F.sum("n")).alias("n_values"),

@@ -9,12 +9,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelens.columns import MARKET, RATE
+from pricelens.columns import MARKET
 from pricelens.functions import ColumnOrName
 from pricelens.functions.dates import month_index, month_start
 from pricelens.functions.numbers import percent_change
 from pricelens.operators.frames import aggregate_known
 from pricelens.operators.placement import aggregate_gathered
+from pricelens.operators.totals import avg_price, count_group, min_rate
 
 # Fewer points than a year of monthly prices say too little to fit anything.
 MIN_POINTS = 12
@@ -27,8 +28,11 @@ def in_time_order(keys: Sequence[str]) -> WindowSpec:
 
 
 def price_series(prices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The mean price `y` of each group with non-null keys on each date, with the date's exchange rate if it has one."""
-    point = (F.avg("price_php").alias("y"), F.min(RATE).alias("rate"), F.count("*").alias("n_obs"))
+    """The mean price `y` of each group with non-null keys on each date, with the date's exchange rate if it has one.
+
+    Takes prices or their `price_totals`.
+    """
+    point = (avg_price(prices).alias("y"), min_rate(prices).alias("rate"), count_group(prices).alias("n_obs"))
 
     def points(rows: DataFrame) -> DataFrame:
         return aggregate_known(rows, [*keys, "price_date"], *point).withColumnRenamed("price_date", "ds")

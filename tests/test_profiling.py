@@ -10,6 +10,7 @@ from pricelens.operators import comparison, ordering, profiling
 from pricelens.plans import models_sql, prices
 from pricelens.storage.tables import literal_table
 from tests.comparing import assert_rows, run_sql
+from tests.test_plan_shapes import nodes, plan_of
 
 
 @pytest.fixture(params=["in one piece", "in ranges"])
@@ -48,6 +49,14 @@ def test_exact_summaries_agree_with_numpy(spark):
     assert_rows(profiling.describe(table, names), expected)
 
 
+@pytest.mark.parametrize(("rows_per_sort", "scans"), [(100, 1), (0, 2)])
+def test_exact_summaries_place_their_values_once(spark, monkeypatch, rows_per_sort, scans):
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_SORT", rows_per_sort)
+    summaries = profiling.describe(spark.range(5).selectExpr("double(id) AS number"), ["number"])
+    assert nodes(plan_of(summaries)).count("Scan") == scans
+    assert_rows(summaries, [("number", 5, 2.0, math.sqrt(2.5), 0.0, 1.0, 2.0, 3.0, 4.0)])
+
+
 def test_the_national_average_weighs_regions_equally_and_ties_go_by_name(spark):
     rows = [("B", 10.0)] * 3 + [("A", 10.0), ("D", 30.0), ("C", 30.0), (None, 1000.0)]
     table = literal_table(spark, rows, "region_name string, price_php double")

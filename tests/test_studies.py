@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pricelens.columns import RATE
 from pricelens.jobs import studies
-from pricelens.plans import forecasts, models
+from pricelens.plans import forecasts, models, warehouse
 from pricelens.sources.exact_csv import write_csv
 from pricelens.sources.export import EXPORTED_RATE, REQUIRED_COLUMNS, import_csv
 from pricelens.storage.scratch import materialize
@@ -38,6 +38,18 @@ def test_every_stored_table_equals_its_query_on_an_export_in_two_layouts(spark,
             assert_rows(table, getattr(forecasts, name)(spark, odd_dir).collect(), margin=1e-4)
 
 
+def test_the_exchange_rate_study_reads_its_parsed_prices_twice(spark, sample_dir, monkeypatch, written):
+    copy, results = set(), studies._exchange_rate_results
+
+    def watched(prices, islands):
+        copy.update(prices.inputFiles())
+        return results(prices, islands)
+
+    monkeypatch.setattr(studies, "_exchange_rate_results", watched)
+    warehouse.exchange_rate_study(spark, sample_dir)
+    assert sum(not copy.isdisjoint(df.inputFiles()) for df in written) == 2
+
+
 def test_quoted_names_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     quoted = ",".join(f'"{name.title()}"' for name in REQUIRED_COLUMNS)
     files = {"a.csv": f"\ufeff{quoted}\r\n{RECORD}\r\n", "b.csv": f"line_no,{HEADER}\n7,{RECORD}", "c.csv": HEADER}
